@@ -61,9 +61,9 @@ class Selection:
         return chosen
 
 
-def selected_lines(star: Star, selection: Selection) -> DataFrame:
-    """The eligible lines that pass every filter, as input for any measure query or drill-down."""
-    lines = eligible_lines(star)
+def selected_lines(star: Star, selection: Selection, include_cancelled: bool = False) -> DataFrame:
+    """The lines that pass every filter, as input for any measure query or drill-down."""
+    lines = star["fact_sales"] if include_cancelled else eligible_lines(star)
     for name, keys in selection.chosen_keys(star).items():
         lines = with_parent(lines, keys, FILTERS[name][0].key)
     return lines

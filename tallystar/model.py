@@ -26,10 +26,14 @@ SEGMENTS = ("Enterprise", "Mid-Market", "SMB", "Startup")
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 
-class SchemaError(ValueError):
+class SchemaError(LookupError):
     """A declared table or column is not there."""
 
 
+class MissingTable(SchemaError, KeyError):
+    """A table was asked of a collection that does not hold it."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A column with its declared type and the rules its values should keep."""
@@ -230,6 +234,8 @@ class LazyTables(Mapping[str, DataFrame]):
         self._locks = {name: Lock() for name in self._tables}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise MissingTable(f"table {name} is missing")
         with self._locks[name]:
             if self._tables[name] is None:
                 self._tables[name] = self._open_table(name)
