@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.dimensions import PRICES
-from tallystar.functions.arithmetic import money_sum
+from tallystar.functions.arithmetic import line_sum, money_sum
 from tallystar.functions.sales import discount_impact
 from tallystar.measures import aggregate, eligible_lines, totals_by, with_attributes
 from tallystar.model import TOTAL, Star
@@ -93,7 +93,7 @@ def discount_impact_by_band(star: Star) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("gross_margin") < 0).alias("loss_lines"),
-            F.sum("sales_amount").alias("revenue"),
+            line_sum("sales_amount").alias("revenue"),
             F.sum(discount_impact()).alias("discount_impact"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import money_sum, ratio
+from tallystar.functions.arithmetic import line_sum, money_sum, ratio
 from tallystar.measures import aggregate, eligible_lines, with_attributes, with_month_start
 from tallystar.model import Star
 
@@ -42,7 +42,7 @@ def cube_counts(star: Star, by: Sequence[str] = ("year", "category", "channel"))
         with_attributes(eligible_lines(star), star, by)
         .groupBy(*by)
         .agg(
-            money_sum("sales_amount").alias("revenue"),
+            line_sum("sales_amount").alias("revenue"),
             _sketch("order_id").alias("orders"),
             _sketch("customer_key").alias("customers"),
         )

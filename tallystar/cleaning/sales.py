@@ -41,7 +41,7 @@ def screen_lines(raw: DataFrame, dimensions: Star) -> DataFrame:
 
 def with_line_measures(lines: DataFrame) -> DataFrame:
     """Add margin and attainment in percent, the discount given and whether the line is revenue."""
-    margin, sales, target = (cents(F.col(name)) for name in ("gross_margin", "sales_amount", "target_amount"))
+    margin, sales, target = map(cents, ("gross_margin", "sales_amount", "target_amount"))
     return lines.withColumns(
         {
             "gross_margin_pct": rounded_ratio(margin, sales, 100),

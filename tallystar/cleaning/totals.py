@@ -35,16 +35,16 @@ def load_summary(cleaned: Star) -> DataFrame:
     Revenue and the mean of the lines' margins cover eligible lines. The distinct counts cover all
     lines, cancelled ones too.
     """
-    eligible = "is_revenue_eligible"
+    lines, eligible = cleaned["fact_sales"], "is_revenue_eligible"
     margin = F.when(F.col(eligible), F.col("gross_margin_pct").cast(TOTAL))
     span = cleaned["dim_date"].agg(
         F.struct(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"))
     )
-    figures = cleaned["fact_sales"].agg(
-        TOTALS["line_count"].over_lines().alias("total_rows"),
-        TOTALS["line_count"].over_lines(eligible).alias("eligible_rows"),
-        TOTALS["revenue"].over_lines(eligible).alias("revenue"),
+    figures = lines.agg(
+        TOTALS["line_count"].over(lines).alias("total_rows"),
+        TOTALS["line_count"].over(lines, eligible).alias("eligible_rows"),
+        TOTALS["revenue"].over(lines, eligible).alias("revenue"),
         ratio(F.sum(margin).cast(TOTAL), F.count(margin)).alias("avg_gross_margin_pct"),
-        *(TOTALS[name].over_lines().alias(name) for name in ("orders", "customers", "products")),
+        *(TOTALS[name].over(lines).alias(name) for name in ("orders", "customers", "products")),
     )
     return figures.withColumn("span", span.scalar()).select(*figures.columns, "span.*")

@@ -81,7 +81,7 @@ def filtered_overview(
     conditions["all"] = " AND ".join(conditions.values())
 
     def overview(name: str) -> Column:
-        values = (TOTALS[total].over_lines(conditions[name]).alias(total) for total in totals)
+        values = (TOTALS[total].over(lines, conditions[name]).alias(total) for total in totals)
         return F.struct(F.lit(name).alias("filter_name"), *values)
 
     return lines.agg(F.array(*map(overview, conditions)).alias("rows")).select(F.inline("rows"))

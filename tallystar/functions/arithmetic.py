@@ -1,6 +1,6 @@
 """Sums and ratios of money.
 
-Money is added up as decimals, so a total does not depend on how the rows were partitioned.
+Money is added up exactly, so a total does not depend on how the rows were partitioned.
 Operands are amounts with at most two places, or counts. A zero divisor gives null.
 """
 
@@ -11,15 +11,29 @@ from pyspark.sql import functions as F
 
 from tallystar.model import TOTAL
 
+# Cents are added in two 64-bit parts, below and above this unit. The low part holds nine trillion
+# lines and the high part the whole range of a total, where a single sum of cents would overflow.
+_CARRY = 1_000_000
+
 
 def money_sum(amount: Column | str) -> Column:
     """The sum of an amount, skipping nulls; 0 if there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
-def cents(amount: Column) -> Column:
-    """One line's amount in whole cents, which are much cheaper to divide than decimals."""
-    return (amount * 100).cast("bigint")
+def cents(amount: str) -> str:
+    """SQL for one line's amount in whole cents. A double holds its 14 digits without loss."""
+    return f"bigint(rint(double({amount}) * 100))"
+
+
+def line_sum(amount: str, condition: str = "true") -> Column:
+    """:func:`money_sum` of a line's amount over the lines that meet a SQL condition.
+
+    Spark adds decimals of this size as heap objects. Whole cents give the same total in about a
+    quarter of the time.
+    """
+    high, low = (f"sum({cents(amount)} {part} {_CARRY}) FILTER (WHERE {condition})" for part in ("DIV", "%"))
+    return F.expr(f"CAST(nvl(CAST({high} AS decimal(20)) * {_CARRY} + {low}, 0) * 0.01 AS {TOTAL})")
 
 
 def ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
@@ -36,16 +50,14 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part, whole, 100)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, factor: int = 1, places: int = 2) -> Column:
-    """:func:`ratio` rounded half-even from its exact value.
+def rounded_ratio(numerator: str, denominator: str, factor: int = 1, places: int = 2) -> Column:
+    """The :func:`ratio` of two SQL expressions, rounded half-even from its exact value.
 
     The remainder of a whole-number division decides, as a quotient that has already been cut to
     a double or a decimal can look like a tie without being one.
     """
-    dividend = F.abs(numerator) * (factor * 10**places)
-    divisor = F.nullifzero(F.abs(denominator))
-    units = F.call_function("div", dividend, divisor)
-    excess = dividend % divisor * 2 - divisor
-    goes_up = (excess > 0) | ((excess == 0) & (units % 2 == 1))
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("int")
-    return sign * (units + goes_up.cast("int")) / 10**places
+    dividend, divisor = f"abs({numerator}) * {factor * 10**places}", f"abs({denominator})"
+    units, twice_the_rest = f"{dividend} DIV {divisor}", f"{dividend} % {divisor} * 2"
+    goes_up = f"{twice_the_rest} > {divisor} OR ({twice_the_rest} = {divisor} AND {units} % 2 = 1)"
+    sign = f"int(sign({numerator}) * sign({denominator}))"
+    return F.expr(f"if({denominator} = 0, NULL, {sign} * ({units} + int({goes_up})) / {10**places})")

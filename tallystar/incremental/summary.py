@@ -19,7 +19,7 @@ def _days(calendar: DataFrame) -> DataFrame:
 def monthly_summary(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Eligible revenue, orders and customers of each month that has a line of any status."""
     dated = lines.withColumn("eligible", ~is_cancelled()).join(_days(calendar), "date_key")
-    return dated.groupBy(*MONTH).agg(*(TOTALS[name].over_lines("eligible").alias(name) for name in MEASURES))
+    return dated.groupBy(*MONTH).agg(*(TOTALS[name].over(dated, "eligible").alias(name) for name in MEASURES))
 
 
 def months_of(date_keys: DataFrame, calendar: DataFrame) -> DataFrame:

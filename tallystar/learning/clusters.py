@@ -19,7 +19,7 @@ def customer_traits(star: Star) -> DataFrame:
     lines = eligible_lines(star).dropna(subset=["customer_key", "created_at"])
     last_day = F.max("created_at").cast("date")
     customers = lines.groupBy("customer_key").agg(
-        last_day.alias("last_day"), *(TOTALS[name].over_lines().alias(name) for name in ("orders", "revenue"))
+        last_day.alias("last_day"), *(TOTALS[name].over(lines).alias(name) for name in ("orders", "revenue"))
     )
     recency = F.datediff(lines.agg(last_day).scalar(), "last_day")
     return customers.select("customer_key", recency.alias("recency_days"), "orders", "revenue")

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import money_sum
+from tallystar.functions.arithmetic import line_sum
 from tallystar.functions.literals import records_frame
 from tallystar.functions.sales import is_cancelled
 from tallystar.measures import eligible_lines, with_attributes
@@ -65,7 +65,7 @@ def cancellation_risk(star: Star, cutoff: date) -> DataFrame:
         .agg(
             F.min("created_at").alias("entered_at"),
             F.bool_and(is_cancelled()).alias("is_cancelled"),
-            money_sum("sales_amount").alias("order_value"),
+            line_sum("sales_amount").alias("order_value"),
             F.count("*").alias("line_count"),
             F.min("customer_key").alias("customer_key"),
             F.expr("avg(discount_pct) FILTER (WHERE discount_pct BETWEEN 0 AND 1) AS discount"),

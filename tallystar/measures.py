@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import ratio, rounded_ratio
+from tallystar.functions.arithmetic import line_sum, ratio, rounded_ratio
 from tallystar.functions.sales import is_cancelled
-from tallystar.model import DIM_DATE, DIMENSIONS, TOTAL, Star, Table
+from tallystar.model import AMOUNT, DIM_DATE, DIMENSIONS, TOTAL, Star, Table
 from tallystar.operators.keys import lookup, members
 from tallystar.operators.series import growth_pct
 
@@ -31,10 +31,12 @@ class Total:
     type: str = "bigint"
     distinct: bool = False
 
-    def over_lines(self, condition: str | None = None) -> Column:
-        """The aggregate, optionally over only the lines that meet a SQL condition."""
-        call = f"{self.function}({'DISTINCT ' if self.distinct else ''}{self.column})"
-        return self._typed(f"{call} FILTER (WHERE {condition})" if condition else call)
+    def over(self, lines: DataFrame, condition: str = "true") -> Column:
+        """The aggregate for ``lines``, counting only those that meet a SQL condition."""
+        if self.function == "sum" and lines.schema[self.column].dataType.simpleString() == AMOUNT:
+            return line_sum(self.column, condition)
+        argument = f"DISTINCT {self.column}" if self.distinct else self.column
+        return self._typed(f"{self.function}({argument}) FILTER (WHERE {condition})")
 
     def over_parts(self, name: str) -> Column:
         """The total of partial results, held in column ``name``, that do not overlap."""
@@ -54,8 +56,9 @@ class Ratio:
 
     def value(self, places: int | None = None) -> Column:
         """The ratio, unrounded or rounded half-even to ``places``."""
-        operands = F.col(self.numerator), F.col(self.denominator), self.factor
-        return ratio(*operands) if places is None else rounded_ratio(*operands, places)
+        if places is None:
+            return ratio(F.col(self.numerator), F.col(self.denominator), self.factor)
+        return rounded_ratio(self.numerator, self.denominator, self.factor, places)
 
 
 TOTALS = {
@@ -140,7 +143,7 @@ def with_month_start(rows: DataFrame, star: Star) -> DataFrame:
 
 def aggregate(lines: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """The totals behind some measures, grouped by columns that the lines already have."""
-    return lines.groupBy(*by).agg(*(TOTALS[name].over_lines().alias(name) for name in totals_behind(measures)))
+    return lines.groupBy(*by).agg(*(TOTALS[name].over(lines).alias(name) for name in totals_behind(measures)))
 
 
 def add_up(parts: DataFrame, by: Sequence[str | Column], measures: Iterable[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.dashboard import datasets, tiles
-from tallystar.functions.arithmetic import money_sum
+from tallystar.functions.arithmetic import line_sum
 from tallystar.measures import eligible_lines
 from tallystar.model import FACT_SALES, LazyTables, Star
 from tallystar.session import run_together
@@ -42,7 +42,7 @@ def publish_dashboard(spark: SparkSession, star: Star, root: str) -> Release:
 
     def summarise(name: str) -> Star:
         grain, amounts = SUMMARIES[name]
-        sums = eligible_lines(star).groupBy(*grain).agg(*(money_sum(amount).alias(amount) for amount in amounts))
+        sums = eligible_lines(star).groupBy(*grain).agg(*(line_sum(amount).alias(amount) for amount in amounts))
         return ChainMap({FACT_SALES.name: materialize(sums, name).withColumn("is_revenue_eligible", F.lit(True))}, star)
 
     summarised = run_together(spark, summarise, SUMMARIES)
