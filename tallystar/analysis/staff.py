@@ -10,7 +10,7 @@ from tallystar.kpis.catalog import with_attainment
 from tallystar.measures import aggregate, eligible_lines, with_attributes
 from tallystar.model import Star
 from tallystar.operators.graph import ancestors
-from tallystar.operators.keys import first_per_key, flag_orphans, members
+from tallystar.operators.keys import first_per_key, flag_matches, members
 from tallystar.operators.ranking import with_rank
 
 
@@ -47,8 +47,8 @@ def management_chain(employees: DataFrame) -> DataFrame:
     chain = _superiors(employees)
     managed = chain.where("distance = 1").selectExpr("employee_key AS manager_key")
     looped = chain.where("employee_key = manager_key")
-    flagged = flag_orphans(flag_orphans(chain, managed, "manager_key", "is_top"), looped, "manager_key", "off_loop")
-    return flagged.withColumn("manager_in_loop", ~F.col("off_loop")).drop("off_loop")
+    topped = flag_matches(chain, managed, "manager_key", "is_managed").withColumn("is_top", ~F.col("is_managed"))
+    return flag_matches(topped.drop("is_managed"), looped, "manager_key", "manager_in_loop")
 
 
 def team_revenue(star: Star) -> DataFrame:

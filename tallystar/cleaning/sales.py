@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.dimensions import with_declared_types
-from tallystar.functions.arithmetic import cents, rounded_ratio
+from tallystar.functions.arithmetic import line_percent
 from tallystar.functions.sales import discount_impact, is_cancelled
 from tallystar.functions.text import names_where
 from tallystar.model import AMOUNT, DIMENSIONS, FACT_SALES, SOURCE_ROW, Star
@@ -27,25 +27,19 @@ def type_lines(raw: DataFrame) -> DataFrame:
 
 def screen_lines(raw: DataFrame, dimensions: Star) -> DataFrame:
     """Every raw line, typed, with the ``reason`` to drop it (or null) and the ``bad_columns``."""
-    flags = {dimension: f"_unknown_{dimension.key}" for dimension in DIMENSIONS}
-    lines = type_lines(raw)
-    for dimension, flag in flags.items():
-        lines = flag_orphans(lines, dimensions[dimension.name], dimension.key, flag)
-    unknown = {dimension.key: F.col(flag) for dimension, flag in flags.items()}
+    lines = flag_orphans(type_lines(raw), {dimension.key: dimensions[dimension.name] for dimension in DIMENSIONS})
+    unknown = {dimension.key: F.col(f"orphan.{dimension.key}") for dimension in DIMENSIONS}
     missing = {measure: F.isnull(measure) for measure in CRITICAL_MEASURES}
     reason = F.when(F.greatest(*unknown.values()), ORPHAN).when(F.greatest(*missing.values()), NULL_MEASURE)
-    return lines.withColumns({"reason": reason, "bad_columns": names_where(unknown | missing)}).drop(
-        *flags.values()
-    )
+    return lines.withColumns({"reason": reason, "bad_columns": names_where(unknown | missing)}).drop("orphan")
 
 
 def with_line_measures(lines: DataFrame) -> DataFrame:
     """Add margin and attainment in percent, the discount given and whether the line is revenue."""
-    margin, sales, target = map(cents, ("gross_margin", "sales_amount", "target_amount"))
     return lines.withColumns(
         {
-            "gross_margin_pct": rounded_ratio(margin, sales, 100),
-            "target_attainment_pct": rounded_ratio(sales, target, 100),
+            "gross_margin_pct": line_percent("gross_margin", "sales_amount"),
+            "target_attainment_pct": line_percent("sales_amount", "target_amount"),
             "discount_impact": discount_impact().try_cast(AMOUNT),
             "is_revenue_eligible": ~is_cancelled(),
         }

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.cleaning.sales import clean_lines
 from tallystar.cleaning.star import clean_dimensions, reporting_star
-from tallystar.dashboard.filters import Selection, selected_lines
+from tallystar.dashboard.drill import drill
+from tallystar.dashboard.filters import Selection, narrowed, selected_lines
 from tallystar.incremental.sales import merge_lines
 from tallystar.kpis.catalog import CATALOG, Kpi, parse_catalog
 from tallystar.measures import measure_query
-from tallystar.model import TABLES, SchemaError, Star
+from tallystar.model import DIMENSIONS, TABLES, SchemaError, Star
 from tallystar.plans.dashboard import publish_dashboard
 from tallystar.plans.export import export_csv, write_fact_by_month
 from tallystar.plans.gate import publish_if_valid, run_gate
@@ -71,6 +72,11 @@ def _catalog(spark: SparkSession, args: Namespace) -> Sequence[Kpi]:
     return parse_catalog(read_json(spark, args.catalog)) if args.catalog else CATALOG
 
 
+def _selected(star: Star, args: Namespace) -> DataFrame:
+    selection = Selection(args.first_day, args.last_day, args.last_months, args.regions, args.segments)
+    return selected_lines(star, selection, args.include_cancelled)
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     """Write all rows to a new Parquet folder or, without one, show the first."""
     if output:
@@ -130,8 +136,9 @@ def _merge(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> bool:
-    """Publish the datasets behind the dashboard."""
-    publish_dashboard(spark, _star(spark, args), args.root)
+    """Publish the datasets behind the dashboard, for all sales or for some regions and segments."""
+    audience = Selection(regions=args.regions, segments=args.segments)
+    publish_dashboard(spark, narrowed(_star(spark, args), audience), args.root)
     return True
 
 
@@ -151,9 +158,15 @@ def _partition(spark: SparkSession, args: Namespace) -> bool:
 def _measure(spark: SparkSession, args: Namespace) -> bool:
     """Answer any measures by any attributes, under the dashboard's filters."""
     star = _star(spark, args)
-    selection = Selection(args.first_day, args.last_day, args.last_months, args.regions, args.segments)
-    lines = selected_lines(star, selection, args.include_cancelled)
-    _deliver(measure_query(star, args.by, args.measures, lines), args.output)
+    _deliver(measure_query(star, args.by, args.measures, _selected(star, args)), args.output)
+    return True
+
+
+def _drill(spark: SparkSession, args: Namespace) -> bool:
+    """Answer any measures at every level of a dimension's hierarchy, under the dashboard's filters."""
+    star, dimension = _star(spark, args), TABLES[args.dimension]
+    nodes = drill(star, dimension, args.measures, args.depth, _selected(star, args))
+    _deliver(nodes.orderBy("level", *dimension.hierarchy[: args.depth]), args.output)
     return True
 
 
@@ -200,18 +213,23 @@ def _parser() -> argparse.ArgumentParser:
     for reporting in (reports, staged, command(_quarantine, "raw", "folder")):
         reporting.add_argument("--catalog", help="a JSON file that replaces the standard KPI catalog")
     command(_merge, "raw", "root")
-    command(_dashboard, "star", "root")
+    dashboard = command(_dashboard, "star", "root")
     command(_export, "star", "folder")
     command(_partition, "star", "folder")
 
-    measure = command(_measure, "star")
-    measure.add_argument("--measures", nargs="+", default=["revenue"])
-    for option in ("--by", "--regions", "--segments"):
-        measure.add_argument(option, nargs="+", default=[])
-    for option in ("--first-day", "--last-day"):
-        measure.add_argument(option, type=date.fromisoformat)
-    measure.add_argument("--last-months", type=int)
-    measure.add_argument("--include-cancelled", action="store_true")
+    measure, drill_down = command(_measure, "star"), command(_drill, "star")
+    measure.add_argument("--by", nargs="+", default=[], help="attributes of the lines or of any dimension")
+    drill_down.add_argument("dimension", choices=[dimension.name for dimension in DIMENSIONS])
+    drill_down.add_argument("--depth", type=int, help="the number of levels below the grand total (default: all)")
+    for filtered in (measure, drill_down, dashboard):
+        filtered.add_argument("--regions", nargs="+", default=[], help="macro regions (default: all)")
+        filtered.add_argument("--segments", nargs="+", default=[], help="customer segments (default: all)")
+    for measuring in (measure, drill_down):
+        measuring.add_argument("--measures", nargs="+", default=["revenue"])
+        measuring.add_argument("--first-day", type=date.fromisoformat)
+        measuring.add_argument("--last-day", type=date.fromisoformat)
+        measuring.add_argument("--last-months", type=int, help="up to --last-day or else the latest sale")
+        measuring.add_argument("--include-cancelled", action="store_true")
 
     stream = command(_stream, "inbox", "folder", "--star")
     stream.add_argument("--job", required=True, choices=[*STREAMS_WITH_DIMENSIONS, *STREAMS])
@@ -221,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("landing")
-    for answering in (measure, query):
+    for answering in (measure, drill_down, query):
         answering.add_argument("--output", help="a new folder that receives the whole result as Parquet")
     return parser
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -69,6 +70,11 @@ def selected_lines(star: Star, selection: Selection, include_cancelled: bool = F
     return lines
 
 
+def narrowed(star: Star, selection: Selection) -> Star:
+    """The star with only the selected lines, as input for any report or dataset."""
+    return ChainMap({"fact_sales": selected_lines(star, selection, include_cancelled=True)}, star)
+
+
 def filtered_overview(
     star: Star, selection: Selection, totals: Sequence[str] = ("line_count", "revenue", "orders", "customers")
 ) -> DataFrame:

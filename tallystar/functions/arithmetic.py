@@ -15,6 +15,9 @@ from tallystar.model import TOTAL
 # lines and the high part the whole range of a total, where a single sum of cents would overflow.
 _CARRY = 1_000_000
 
+# Up to this dividend, a quotient of whole numbers is a tie as a double only if it really is one.
+_EXACT_DIVIDEND = 2**52
+
 
 def money_sum(amount: Column | str) -> Column:
     """The sum of an amount, skipping nulls; 0 if there is nothing to add."""
@@ -50,6 +53,17 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part, whole, 100)
 
 
+def line_percent(part: str, whole: str) -> Column:
+    """One amount of a line as a percentage of another, rounded half-even from its exact value.
+
+    Only amounts of several billions need the division in decimals, which is far slower.
+    """
+    dividend = F.expr(f"{cents(part)} * 10000")
+    in_doubles = F.rint(F.try_divide(dividend, F.expr(cents(whole)))).cast("bigint") / 100
+    in_decimals = F.expr(f"double(bround(try_divide({part} * 100, {whole}), 2))")
+    return F.when(F.abs(dividend) < _EXACT_DIVIDEND, in_doubles).otherwise(in_decimals)
+
+
 def rounded_ratio(numerator: str, denominator: str, factor: int = 1, places: int = 2) -> Column:
     """The :func:`ratio` of two SQL expressions, rounded half-even from its exact value.
 

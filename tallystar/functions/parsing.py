@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+# The cast to a decimal rejects misplaced signs and points itself, so these test only the characters.
+_DIGITS = r"[0123456789.+-]++"
 _SCIENTIFIC = _DIGITS + r"[eE][+-]?[0-9]++"
-_WHOLE = r"[+-]?(?:[0-9]++(?:\.0*+)?|\.0++)"
+_WHOLE = r"[0123456789+-]*+(?:\.0*+)?"
+_ZERO_MANTISSA = r"\A[ 0.+-]*+[eE]"
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 _TRUE = "(?i:true|t|yes|y|1)"
@@ -23,21 +26,23 @@ def _has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A *+{form} *+\z")
 
 
+def _unless_vanishing(text: Column) -> Column:
+    """Rescaling ``1e-999999999`` as a decimal would build a billion digits only to drop them."""
+    return F.when(text.try_cast("double") == 0, "0").otherwise(text)
+
+
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A number such as ``12.50``, ``-3`` or ``1.2E3``, rounded half away from zero."""
-    # Rescaling 1e-999999999 as a decimal would build a billion digits only to drop them.
-    vanishes = text.try_cast("double") == 0
-    number = F.when(_has_form(text, _DIGITS), text).when(
-        _has_form(text, _SCIENTIFIC), F.when(vanishes, "0").otherwise(text)
-    )
+    number = F.when(_has_form(text, _DIGITS), text).when(_has_form(text, _SCIENTIFIC), _unless_vanishing(text))
     return number.try_cast(decimal_type)
 
 
 def parse_whole(text: Column) -> Column:
     """A number without a fractional part as an int: ``2.0`` is 2, ``2.5`` is null."""
-    precise = parse_decimal(text, "decimal(38,28)")
+    precise = _unless_vanishing(text).try_cast("decimal(38,28)")
+    is_whole = (precise % 1 == 0) & ((precise != 0) | text.rlike(_ZERO_MANTISSA))
     return F.when(_has_form(text, _WHOLE), text.try_cast("decimal(10,0)").try_cast("int")).when(
-        _has_form(text, _SCIENTIFIC) & (precise % 1 == 0), precise.try_cast("int")
+        _has_form(text, _SCIENTIFIC) & is_whole, precise.try_cast("int")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _CONTENT = r"(?sU)\S(?:.*\S)?"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD_START = f"(?<!{_CASED})(?={_CASED})"
+_MAY_BE_MISCASED = r"\P{ASCII}|\p{Alpha}\p{Upper}|(?<!\p{Alpha})\p{Lower}"
 
 
 def strip(text: Column) -> Column:
@@ -23,9 +24,11 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of cased letters: ``o'dray co-op 4x`` becomes ``O'Dray Co-Op 4X``.
 
-    ``initcap`` alone starts a word only after a space.
+    ``initcap`` alone starts a word only after a space. Splitting is slow, so text that is plainly
+    in order skips it.
     """
-    return F.array_join(F.transform(F.split(text, _WORD_START), F.initcap), "")
+    recased = F.array_join(F.transform(F.split(text, _WORD_START), F.initcap), "")
+    return F.when(text.rlike(_MAY_BE_MISCASED), recased).otherwise(text)
 
 
 def canonical_label(text: Column, labels: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.sales import NEWEST_LAST
-from tallystar.model import FACT_SALES
+from tallystar.model import FACT_SALES, SOURCE_ROW
 from tallystar.operators.keys import last_per_key, with_parent, without_parent
 from tallystar.sources.publication import Draft, read_parts
 from tallystar.sources.storage import materialize
@@ -46,7 +46,7 @@ def merge_lines(draft: Draft, cleaned_lines: DataFrame) -> Merge:
     """
     stored = draft.base[FACT_SALES.name]
     spark, types = stored.sparkSession, dict(stored.dtypes)
-    versions = cleaned_lines.dropna(subset=[_KEY, "updated_at"])
+    versions = cleaned_lines.select(*dict.fromkeys([*types, SOURCE_ROW])).dropna(subset=[_KEY, "updated_at"])
     changes = materialize(last_per_key(versions, [_KEY], NEWEST_LAST).select(*types), "changes")
 
     located = stored.select(_KEY, "updated_at", "date_key", F.col("_metadata.file_path").alias("file"))

@@ -11,15 +11,34 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.literals import records
 from tallystar.functions.status import TIER_TYPES, rag_status
-from tallystar.measures import RATIOS, Ratio
+from tallystar.measures import RATIOS, TOTALS, Ratio
 
 Tier = Mapping[str, Any]
 """A threshold such as ``{"operator": ">=", "value": 40}``."""
 
+# Each standard KPI is a column of totals or a ratio of two.
+FORMULAS: dict[str, str | Ratio] = {
+    "KPI-001": "revenue",
+    "KPI-002": RATIOS["gross_margin_pct"],
+    "KPI-003": Ratio("last_month_change", "prior_month_revenue", 100),
+    "KPI-004": RATIOS["avg_order_value"],
+    "KPI-005": RATIOS["target_attainment_pct"],
+    "KPI-006": "orders",
+    "KPI-007": RATIOS["avg_discount_pct"],
+    "KPI-008": RATIOS["revenue_per_rep"],
+    "KPI-009": "customers",
+    "KPI-010": Ratio("top_product_revenue", "product_revenue", 100),
+}
+
+ATTAINMENT = "KPI-005"
+
 
 @dataclass(frozen=True)
 class Kpi:
-    """A catalog entry. ``formula`` is a label for readers; ``id`` selects the computation."""
+    """A catalog entry. ``formula`` is a label for readers.
+
+    A standard ``id`` selects its computation. Any other KPI names a ``measure`` of the model.
+    """
 
     id: str
     name: str
@@ -27,6 +46,28 @@ class Kpi:
     unit: str
     formula: str
     thresholds: Mapping[str, Tier] = field(default_factory=dict)
+    measure: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.measure not in (None, *TOTALS, *RATIOS):
+            raise ValueError(f"{self.id} names the unknown measure {self.measure!r}")
+
+    @property
+    def computation(self) -> str | Ratio | None:
+        """A column of totals or a ratio of two; None if the KPI cannot be computed."""
+        return RATIOS.get(self.measure, self.measure) or FORMULAS.get(self.id)
+
+    def value(self, places: int | None = None) -> Column:
+        """The KPI over a frame of totals, unrounded or rounded half-even.
+
+        A ratio is 0 unless its divisor is positive. A mean discount is null instead, as 0 would
+        grade a lack of data as the best result.
+        """
+        computation = self.computation
+        if isinstance(computation, str):
+            return F.col(computation).cast("double")
+        value = F.when(F.col(computation.denominator) > 0, computation.value(places))
+        return value if computation.denominator == "discount_lines" else value.otherwise(0.0)
 
 
 def _tiers(met: str, missed: str, **limits: float) -> dict[str, Tier]:
@@ -106,23 +147,6 @@ CATALOG = (
     ),
 )
 
-# Each KPI is a column of totals or a ratio of two.
-FORMULAS: dict[str, str | Ratio] = {
-    "KPI-001": "revenue",
-    "KPI-002": RATIOS["gross_margin_pct"],
-    "KPI-003": Ratio("last_month_change", "prior_month_revenue", 100),
-    "KPI-004": RATIOS["avg_order_value"],
-    "KPI-005": RATIOS["target_attainment_pct"],
-    "KPI-006": "orders",
-    "KPI-007": RATIOS["avg_discount_pct"],
-    "KPI-008": RATIOS["revenue_per_rep"],
-    "KPI-009": "customers",
-    "KPI-010": Ratio("top_product_revenue", "product_revenue", 100),
-}
-
-ATTAINMENT = "KPI-005"
-DISCOUNT_RATE = "KPI-007"
-
 
 def parse_catalog(document: Mapping[str, Any]) -> tuple[Kpi, ...]:
     """The catalog in a JSON document of the form ``{"kpi_catalog": {"kpis": [...]}}``.
@@ -131,32 +155,24 @@ def parse_catalog(document: Mapping[str, Any]) -> tuple[Kpi, ...]:
     """
     labels = ("id", "name", "category", "unit", "formula")
     return tuple(
-        Kpi(*(entry[label] for label in labels), entry.get("thresholds") or {})
+        Kpi(*(entry[label] for label in labels), entry.get("thresholds") or {}, entry.get("measure"))
         for entry in document["kpi_catalog"]["kpis"]
     )
 
 
-def inputs_of(kpi_ids: Sequence[str]) -> list[str]:
+def with_ids(catalog: Sequence[Kpi], kpi_ids: Sequence[str]) -> list[Kpi]:
+    """The entries of a catalog that have one of some ids."""
+    return [kpi for kpi in catalog if kpi.id in kpi_ids]
+
+
+def inputs_of(kpis: Sequence[Kpi]) -> list[str]:
     """The columns of totals that some KPIs are computed from."""
     names: list[str] = []
-    for formula in map(FORMULAS.__getitem__, kpi_ids):
-        names += [formula] if isinstance(formula, str) else [formula.numerator, formula.denominator]
+    for computation in (kpi.computation for kpi in kpis):
+        names += [computation] if isinstance(computation, str) else [computation.numerator, computation.denominator]
     return list(dict.fromkeys(names))
 
 
-def kpi_value(kpi_id: str, places: int | None = None) -> Column:
-    """A KPI over a frame of totals, unrounded or rounded half-even.
-
-    A ratio is 0 unless its divisor is positive. The discount rate is null instead, as 0 would
-    grade a lack of data as the best result.
-    """
-    formula = FORMULAS[kpi_id]
-    if isinstance(formula, str):
-        return F.col(formula).cast("double")
-    value = F.when(F.col(formula.denominator) > 0, formula.value(places))
-    return value if kpi_id == DISCOUNT_RATE else value.otherwise(0.0)
-
-
 def graded(totals: DataFrame, catalog: Sequence[Kpi], places: int | None = None) -> DataFrame:
     """Each row of totals once per KPI, with its labels, ``value`` and ``rag_status``.
 
@@ -169,7 +185,7 @@ def graded(totals: DataFrame, catalog: Sequence[Kpi], places: int | None = None)
     )
 
     def value(places: int | None) -> Column:
-        values = F.array(*(kpi_value(kpi.id, places) for kpi in catalog))
+        values = F.array(*(kpi.value(places) for kpi in catalog))
         return values.cast("array<double>")[F.col("_slot")]
 
     rows = (
@@ -182,7 +198,7 @@ def graded(totals: DataFrame, catalog: Sequence[Kpi], places: int | None = None)
     return rows.drop("_slot", "_kpi", *TIER_TYPES)
 
 
-def with_attainment(totals: DataFrame, catalog: Sequence[Kpi] = CATALOG) -> DataFrame:
+def with_attainment(totals: DataFrame) -> DataFrame:
     """Add ``target_attainment_pct`` and its ``rag_status`` to rows with ``revenue`` and ``target``."""
-    rows = graded(totals, [next(kpi for kpi in catalog if kpi.id == ATTAINMENT)])
+    rows = graded(totals, with_ids(CATALOG, [ATTAINMENT]))
     return rows.select(*totals.columns, F.col("value").alias("target_attainment_pct"), "rag_status")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.status import rag_status
-from tallystar.kpis.catalog import CATALOG, Kpi, graded, inputs_of, kpi_value
+from tallystar.kpis.catalog import CATALOG, Kpi, graded, inputs_of, with_ids
 from tallystar.measures import MONTH, aggregate, eligible_lines, monthly_totals
 from tallystar.model import SOURCE_ROW, Star
 from tallystar.operators.series import previous
@@ -24,9 +24,10 @@ def status_by_location(star: Star, thresholds: DataFrame, kpi_ids: Sequence[str]
 
     A location without sales is graded on zeros. Rows for other KPIs or no location are left out.
     """
-    inputs = inputs_of(kpi_ids)
+    kpis = with_ids(CATALOG, kpi_ids)
+    inputs = inputs_of(kpis)
     totals = aggregate(eligible_lines(star), ["region_key"], inputs)
-    values = F.map_from_arrays(F.lit(list(kpi_ids)), F.array(*map(kpi_value, kpi_ids)))
+    values = F.map_from_arrays(F.lit([kpi.id for kpi in kpis]), F.array(*(kpi.value() for kpi in kpis)))
     return (
         thresholds.where(F.col("region_key").isNotNull() & F.col("kpi_id").isin(*kpi_ids))
         .join(totals, "region_key", "left")
@@ -40,10 +41,11 @@ def status_changes(
     star: Star, kpi_ids: Sequence[str] = ALERT_KPIS, catalog: Sequence[Kpi] = CATALOG
 ) -> DataFrame:
     """The months in which a location's KPI has another status than in its month with lines before."""
-    totals = monthly_totals(star, inputs_of(kpi_ids), ["region_key"]).dropna(subset="region_key")
+    kpis = with_ids(catalog, kpi_ids)
+    totals = monthly_totals(star, inputs_of(kpis), ["region_key"]).dropna(subset="region_key")
     series = ["region_key", "kpi_id"]
     return (
-        graded(totals, [kpi for kpi in catalog if kpi.id in kpi_ids])
+        graded(totals, kpis)
         .select(*series, *MONTH, "value", "rag_status")
         .withColumn("previous_status", previous("rag_status", MONTH, series))
         .where(F.col("rag_status") != F.col("previous_status"))

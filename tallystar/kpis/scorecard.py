@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import money_sum
-from tallystar.kpis.catalog import CATALOG, FORMULAS, Kpi, graded, inputs_of
+from tallystar.kpis.catalog import CATALOG, Kpi, graded, inputs_of
 from tallystar.measures import MONTH, TOTALS, aggregate, eligible_lines, totals_by
 from tallystar.model import Star
 from tallystar.operators.keys import union_all
@@ -54,8 +54,8 @@ def scorecard_totals(star: Star, wanted: Sequence[str]) -> DataFrame:
 
 
 def scorecard(star: Star, catalog: Sequence[Kpi] = CATALOG) -> DataFrame:
-    """A row for each KPI with its value and status. Ids without a formula are skipped."""
-    known = [kpi for kpi in catalog if kpi.id in FORMULAS]
-    totals = scorecard_totals(star, inputs_of([kpi.id for kpi in known]))
+    """A row for each KPI with its value and status. Entries that cannot be computed are skipped."""
+    known = [kpi for kpi in catalog if kpi.computation]
+    totals = scorecard_totals(star, inputs_of(known))
     columns = ("kpi_id", "kpi_name", "category", "value", "unit", "rag_status", "formula")
     return graded(totals, known, PLACES).select(*columns)

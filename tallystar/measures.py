@@ -129,9 +129,13 @@ def _owners(rows: DataFrame, attributes: Iterable[str]) -> dict[Table, list[str]
 
 
 def with_attributes(rows: DataFrame, star: Star, attributes: Iterable[str]) -> DataFrame:
-    """Add dimension attributes by the keys in ``rows``. They are null where a key has no match."""
-    for dimension, columns in _owners(rows, attributes).items():
-        rows = lookup(rows, star[dimension.name], dimension.key, columns)
+    """Add dimension attributes by the keys in ``rows``. They are null where a key has no match.
+
+    Dimensions of fixed size come last, so that their labels are not carried through a shuffle.
+    """
+    owners = _owners(rows, attributes)
+    for dimension in sorted(owners, key=lambda owner: not owner.grows):
+        rows = lookup(rows, star[dimension.name], dimension.key, owners[dimension])
     return rows
 
 

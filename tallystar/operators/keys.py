@@ -9,13 +9,14 @@ an aggregated value and drop the grouping column.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.model import SOURCE_ROW
+from tallystar.sources.storage import fits_broadcast, materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,7 +69,43 @@ def without_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return rows.join(parent.select(key), key, "left_anti")
 
 
-def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a column that is true where the key is null or does not occur in ``parent``."""
+def flag_matches(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a column that is true where the key occurs in ``parent``."""
     known = parent.groupBy(key).agg(F.min(key).alias(flag)).select(flag)
-    return rows.join(known, F.col(key) == F.col(flag), "left").withColumn(flag, F.isnull(flag))
+    return rows.join(known, F.expr(f"{key} = {flag}"), "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+
+
+def orphan_keys(rows: DataFrame, parents: Sequence[tuple[str, DataFrame]], *totals: Column) -> DataFrame:
+    """Each ``key``, null included, that some rows use and its parent lacks, with their ``row_count``.
+
+    ``parents`` pairs key columns with the tables they refer to, and ``slot`` is a position in it.
+    One pass counts the rows per key before any join, so a hot key is a single row there.
+    """
+    uses = (
+        rows.select("*", F.posexplode(F.array(*(key for key, _ in parents))).alias("_slot", "_key"))
+        .groupBy(F.expr("_slot AS slot"), F.expr("_key AS key"))
+        .agg(F.count("*").alias("row_count"), *totals)
+    )
+    known = union_all(table.selectExpr(f"{slot} AS slot", f"{key} AS key") for slot, (key, table) in enumerate(parents))
+    return uses.join(known, ["slot", "key"], "left_anti")
+
+
+def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a struct ``orphan`` that tells, for each key column, if it is null or not in its parent.
+
+    Joining a parent that is too large to broadcast would shuffle all columns of the rows, once per
+    parent. The keys that such parents lack are therefore found first, from the key columns alone.
+    Those are few in sound data, and are broadcast in the parents' place unless they are large too.
+    """
+    large = [] if rows.isStreaming else [key for key in parents if not fits_broadcast(parents[key].select(key))]
+    strays = materialize(orphan_keys(rows, [(key, parents[key]) for key in large]), "orphans") if large else None
+    flagged, verdicts = rows, []
+    for key, parent in parents.items():
+        if key in large:
+            listed = strays.where(f"slot = {large.index(key)}").selectExpr(f"key AS {key}")
+            verdicts.append(f"{key} IS NULL OR _listed_{key} AS {key}")
+        else:
+            listed = parent
+            verdicts.append(f"NOT _listed_{key} AS {key}")
+        flagged = flag_matches(flagged, listed, key, f"_listed_{key}")
+    return flagged.selectExpr("*", f"struct({', '.join(verdicts)}) AS orphan").drop(*(f"_listed_{k}" for k in parents))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import money_sum
 from tallystar.functions.sales import is_cancelled
 from tallystar.functions.text import names_where
-from tallystar.model import CHANNELS, Star
-from tallystar.quality.checks import ForeignKey, evaluate, holds, in_range, not_null, one_of
-from tallystar.quality.suites import FACT_KEYS
+from tallystar.model import CHANNELS, DIMENSIONS, Star
+from tallystar.operators.keys import orphan_keys
+from tallystar.quality.checks import evaluate, holds, in_range, not_null, one_of
 
 # The prefixes of business ids, and the width of a date key.
 ID_FORMATS = (
@@ -95,14 +95,15 @@ def reconcile_amounts(star: Star, tolerance: float = 1.0, required_rate: float =
     )
 
 
-def orphan_keys(cleaned: Star) -> DataFrame:
+def missing_members(cleaned: Star) -> DataFrame:
     """Each key that order lines use but its dimension lacks, with the eligible revenue at stake.
 
     This is the repair list behind a failed foreign-key check. Null keys share one row per column.
     """
     revenue = money_sum(F.when(~is_cancelled(), F.col("sales_amount"))).alias("revenue")
-    return ForeignKey.orphans(cleaned["fact_sales"], FACT_KEYS, cleaned, revenue).select(
-        F.lit([check.column for check in FACT_KEYS])[F.col("slot")].alias("column_name"),
+    parents = [(dimension.key, cleaned[dimension.name]) for dimension in DIMENSIONS]
+    return orphan_keys(cleaned["fact_sales"], parents, revenue).select(
+        F.lit([key for key, _ in parents])[F.col("slot")].alias("column_name"),
         F.col("key").alias("key_value"),
         F.col("row_count").alias("line_count"),
         "revenue",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.literals import records
 from tallystar.model import Star
-from tallystar.operators.keys import union_all
+from tallystar.operators.keys import orphan_keys, union_all
 
 ERROR = "ERROR"
 WARNING = "WARNING"
@@ -97,25 +97,13 @@ class ForeignKey(Check):
     nulls_fail: bool = True
 
     @classmethod
-    def orphans(cls, rows: DataFrame, checks: Sequence[ForeignKey], star: Star, *totals: Column) -> DataFrame:
-        """Each dangling ``key`` with its ``row_count``; ``slot`` is the position of its check.
-
-        The rows are counted per key before the join, so a hot key is one row there.
-        """
-        keys = F.posexplode(F.array(*(check.column for check in checks))).alias("slot", "key")
-        uses = rows.select("*", keys).groupBy("slot", "key").agg(F.count("*").alias("row_count"), *totals)
-        known = union_all(
-            star[check.parent].selectExpr(f"{slot} AS slot", f"{check.column} AS key")
+    def count(cls, rows: DataFrame, checks: Sequence[ForeignKey], star: Star) -> DataFrame:
+        counts = (
+            f"nvl(sum(row_count) FILTER (WHERE slot = {slot} AND ({check.nulls_fail} OR key IS NOT NULL)), 0)"
             for slot, check in enumerate(checks)
         )
-        strict = [slot for slot, check in enumerate(checks) if check.nulls_fail]
-        judged = uses.where(F.col("key").isNotNull() | F.col("slot").isin(strict))
-        return judged.join(known, ["slot", "key"], "left_anti")
-
-    @classmethod
-    def count(cls, rows: DataFrame, checks: Sequence[ForeignKey], star: Star) -> DataFrame:
-        counts = (f"nvl(sum(row_count) FILTER (WHERE slot = {slot}), 0)" for slot in range(len(checks)))
-        return cls.orphans(rows, checks, star).agg(F.array(*map(F.expr, counts)).alias("counts"))
+        orphans = orphan_keys(rows, [(check.column, star[check.parent]) for check in checks])
+        return orphans.agg(F.array(*map(F.expr, counts)).alias("counts"))
 
 
 def not_null(table: str, *columns: str) -> list[RowRule]:

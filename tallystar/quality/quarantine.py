@@ -48,17 +48,14 @@ def _withhold_all_but_one(
 
 def _withhold_offenders(rows: DataFrame, table: Table, parents: Star) -> DataFrame:
     """Withhold the rows that offend a blocking check, under that check's name."""
-    columns, reasons = rows.columns, []
-    for check in GATE_CHECKS:
-        if check.table != table.name or check.severity != ERROR:
-            continue
-        if isinstance(check, RowRule):
-            reasons.append(F.when(check.offended(), check.name))
-        elif isinstance(check, ForeignKey):
-            flag = f"_dangling_{check.column}"
-            rows = flag_orphans(rows, parents[check.parent], check.column, flag)
-            reasons.append(F.when(F.col(flag), check.name))
-    return _withhold(rows, *reasons).select(*columns)
+    checks = [check for check in GATE_CHECKS if check.table == table.name and check.severity == ERROR]
+    references = {check.column: parents[check.parent] for check in checks if isinstance(check, ForeignKey)}
+    reasons = (
+        F.when(check.offended() if isinstance(check, RowRule) else F.col(f"orphan.{check.column}"), check.name)
+        for check in checks
+        if isinstance(check, (RowRule, ForeignKey))
+    )
+    return _withhold(flag_orphans(rows, references), *reasons).drop("orphan")
 
 
 def judge_dimension(raw: Star, dimension: Table) -> DataFrame:

@@ -71,7 +71,7 @@ def dq_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the cleaned dimensions lack, with the lines and revenue that use them."""
-    return audits.orphan_keys(dimension_keys(landed_star(spark, data_dir)))
+    return audits.missing_members(dimension_keys(landed_star(spark, data_dir)))
 
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:

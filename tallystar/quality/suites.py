@@ -21,8 +21,6 @@ from tallystar.quality.checks import (
     unique_key,
 )
 
-FACT_KEYS = tuple(foreign_key("fact_sales", dimension.key, dimension.name) for dimension in DIMENSIONS)
-
 # Required columns, keys, ranges and allowed labels, table by table.
 GATE_CHECKS = (
     *not_null("dim_date", "date_key", "full_date", "year", "month_number"),
@@ -46,7 +44,7 @@ GATE_CHECKS = (
     *not_null("fact_sales", "sales_key", "order_id", *(dimension.key for dimension in DIMENSIONS)),
     *not_null("fact_sales", "quantity", "unit_price", "sales_amount", "cogs"),
     unique_key("fact_sales", "sales_key"),
-    *FACT_KEYS,
+    *(foreign_key("fact_sales", dimension.key, dimension.name) for dimension in DIMENSIONS),
     in_range("fact_sales", "quantity", 1),
     in_range("fact_sales", "unit_price", 0.01),
     in_range("fact_sales", "discount_pct", 0, 1.0),

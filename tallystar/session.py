@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
 # Results never depend on these settings; speed and memory use do.
@@ -39,9 +40,7 @@ def build_session(name: str = "tallystar", settings: Mapping[str, str] | None =
     return spark
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
+def run_together(spark: SparkSession, action: Callable[[Name], Result], names: Iterable[Name]) -> dict[Name, Result]:
     """Run an action for each name at once, so that small tables do not wait for large ones.
 
     All actions have ended when this returns or raises the first one's error.

@@ -90,6 +90,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's broadcast threshold, going by the size of their files."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 

@@ -10,35 +10,28 @@ from tallystar.cleaning.sales import NEWEST_LAST, type_lines
 from tallystar.functions.sales import is_cancelled
 from tallystar.kpis.catalog import with_attainment
 from tallystar.measures import aggregate
-from tallystar.operators.keys import last_per_key, with_parent
+from tallystar.operators.keys import last_per_key
 from tallystar.sources.publication import Draft
-from tallystar.streaming.sinks import added_to_stored, append_compacting, publish_each_batch
+from tallystar.streaming.sinks import KeyedHistory, added_to_stored, publish_each_batch
 
 TABLE = "live_attainment"
 
-_VERSIONS = "line_versions"
 _TOTALS = ("line_count", "revenue", "target")
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return last_per_key(versions, ["sales_key"], NEWEST_LAST)
+_VERSIONS = KeyedHistory("line_versions", "sales_key", lambda rows: last_per_key(rows, ["sales_key"], NEWEST_LAST))
 
 
 def _contribution(versions: DataFrame) -> DataFrame:
-    """What the newest of some versions add to each location."""
-    return aggregate(_newest(versions).where(~is_cancelled()), ["region_key"], _TOTALS)
+    """What one version of each line adds to the totals of its location."""
+    return aggregate(versions.where(~is_cancelled()), ["region_key"], _TOTALS)
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    arrived = append_compacting(draft, _VERSIONS, _newest(batch), _newest)
-    if _VERSIONS in draft.base:
-        earlier = with_parent(draft.base[_VERSIONS], arrived, "sales_key")
-        taken_back = _contribution(earlier).withColumns({name: -F.col(name) for name in _TOTALS})
-        changes = _contribution(earlier.unionByName(arrived)).unionByName(taken_back)
-    else:
-        changes = _contribution(arrived)
-    totals = added_to_stored(draft, TABLE, ["region_key"], changes).where("line_count > 0")
-    draft.write(TABLE, with_attainment(totals))
+    arrived, earlier = _VERSIONS.record(draft, batch)
+    before = _VERSIONS.compact(earlier)
+    taken_back = _contribution(before).withColumns({name: -F.col(name) for name in _TOTALS})
+    added = _contribution(_VERSIONS.compact(before.unionByName(arrived)))
+    totals = added_to_stored(draft, TABLE, ["region_key"], added.unionByName(taken_back))
+    draft.write(TABLE, with_attainment(totals.where("line_count > 0")))
 
 
 def track_attainment(arrivals: DataFrame, folder: str) -> DataStreamWriter:

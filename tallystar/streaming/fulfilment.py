@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.cleaning.sales import type_lines
-from tallystar.operators.keys import first_per_key, last_per_key, with_parent
+from tallystar.operators.keys import first_per_key, last_per_key
 from tallystar.sources.publication import Draft, current_release
-from tallystar.streaming.sinks import append_compacting, publish_each_batch
+from tallystar.streaming.sinks import KeyedHistory, publish_each_batch
 
 OPENING = "Open"
 CLOSINGS = ("Cancelled", "Delivered")
 PENDING = "Pending"
 
-_MILESTONES = "order_milestones"
-_OUTCOMES = "order_outcomes"
+_MILESTONES = KeyedHistory("order_milestones", "order_id", lambda rows: rows.distinct())
+_OUTCOMES = KeyedHistory("order_outcomes", "order_id", lambda rows: last_per_key(rows, ["order_id"], ["release"]))
 
 
 def order_outcomes(milestones: DataFrame) -> DataFrame:
@@ -41,16 +41,10 @@ def order_outcomes(milestones: DataFrame) -> DataFrame:
     )
 
 
-def _latest(outcomes: DataFrame) -> DataFrame:
-    return last_per_key(outcomes, ["order_id"], ["release"])
-
-
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    milestones = append_compacting(draft, _MILESTONES, batch.distinct(), lambda stored: stored.distinct())
-    if _MILESTONES in draft.base:
-        milestones = milestones.unionByName(with_parent(draft.base[_MILESTONES], milestones, "order_id"))
-    outcomes = order_outcomes(milestones).withColumn("release", F.lit(draft.base.number + 1))
-    append_compacting(draft, _OUTCOMES, outcomes, _latest)
+    arrived, earlier = _MILESTONES.record(draft, batch)
+    outcomes = order_outcomes(arrived.unionByName(earlier))
+    _OUTCOMES.append(draft, outcomes.withColumn("release", F.lit(draft.base.number + 1)))
 
 
 def track_fulfilment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
@@ -65,4 +59,4 @@ def track_fulfilment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
 
 def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every order as of the last batch that :func:`track_fulfilment` finished."""
-    return _latest(current_release(spark, folder)[_OUTCOMES]).drop("release")
+    return _OUTCOMES.compact(current_release(spark, folder)[_OUTCOMES.table]).drop("release")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallystar.operators.keys import union_all
+from tallystar.operators.keys import union_all, with_parent
 from tallystar.sources.publication import Draft, current_release
 
 # An append-only table is rewritten as one part once it has this many.
@@ -45,10 +46,30 @@ def added_to_stored(draft: Draft, table: str, keys: Sequence[str], changes: Data
     return union_all(parts).groupBy(*keys).agg(*amounts)
 
 
-def append_compacting(
-    draft: Draft, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append rows to a table and return them as stored. ``compact`` drops outdated rows when due."""
-    if table in draft.base and len(draft.base.parts[table]["paths"]) >= MAX_PARTS:
-        draft.write(table, compact(draft.base[table]))
-    return draft.write(table, rows, append=True)
+@dataclass(frozen=True)
+class KeyedHistory:
+    """An append-only table of what a stream has seen. ``compact`` drops the rows that are outdated."""
+
+    table: str
+    key: str
+    compact: Callable[[DataFrame], DataFrame]
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as stored. When due, the older parts are merged in key order."""
+        if self.table in draft.base and len(draft.base.parts[self.table]["paths"]) >= MAX_PARTS:
+            draft.write(self.table, self.compact(draft.base[self.table]).orderBy(self.key))
+        return draft.write(self.table, rows, append=True)
+
+    def record(self, draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Append a compacted batch. Returns it, and the earlier rows of its keys.
+
+        The batch's range of keys goes into the scan. As keys rise with time and changes concern
+        recent orders, Parquet then skips most of the history.
+        """
+        span = Observation()
+        bounds = F.min(self.key).alias("low"), F.max(self.key).alias("high")
+        arrived = self.append(draft, self.compact(batch).observe(span, *bounds))
+        if self.table not in draft.base:
+            return arrived, arrived.limit(0)
+        nearby = draft.base[self.table].where(F.col(self.key).between(span.get["low"], span.get["high"]))
+        return arrived, with_parent(nearby, arrived, self.key)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallystar.crosscheck import duckdb_sql
@@ -31,6 +32,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def stored_rows(table: DataFrame) -> list[dict]:
+    """The rows in the Parquet files behind a table, read without Spark."""
+    return [row for file in table.inputFiles() for row in pq.read_table(file).to_pylist()]
+
+
 def in_order(unsorted: Iterable[tuple]) -> list[tuple]:
     """Sort tuples by their exact values, nulls first, before their floating-point ones."""
     tuples = [tuple(row) for row in unsorted]

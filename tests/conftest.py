@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallystar.session import build_session
 from tests.landing import odd_tables, sound_tables, write_landing
@@ -30,6 +35,36 @@ def spark():
     )
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame from a schema and tuples. Arrow spares each one the Python workers."""
+
+    def make(schema: str, tuples: Iterable[tuple]) -> DataFrame:
+        fields = StructType.fromDDL(schema)
+        named = [dict(zip(fields.names, values, strict=True)) for values in tuples]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+    return make
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for the length of one test."""
+    before: dict[str, str | None] = {}
+
+    def change(values: Mapping[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds the sample tables at three sizes."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -36,13 +37,14 @@ def _column(values: list, kind: str) -> pa.Array:
 def write_feed(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows as one feed's Parquet file, numbering those that have no ``source_row``."""
     numbered = [{SOURCE_ROW: number} | row for number, row in enumerate(rows, start=1)]
-    columns = {column: _column([row.get(column) for row in numbered], kind) for column, kind in FEED_TYPES[name].items()}
+    types = FEED_TYPES[name]
+    columns = {column: _column([row.get(column) for row in numbered], kind) for column, kind in types.items()}
     pq.write_table(pa.table(columns), path)
 
 
-def write_landing(folder: Path, tables: Tables) -> str:
-    """Write every feed into a folder."""
-    for name in FEED_TYPES:
+def write_landing(folder: Path, tables: Tables, without: Sequence[str] = ()) -> str:
+    """Write the feeds into a folder. Those that ``tables`` lacks are empty."""
+    for name in FEED_TYPES.keys() - without:
         write_feed(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -178,7 +180,8 @@ def _orders(rng: random.Random, days: list[dict], count: int) -> list[dict]:
             sales, cogs = quantity * 100 * (1 - discount), quantity * rng.choice((40, 60, 75))
             amounts = {"quantity": quantity, "unit_price": 100, "discount_pct": discount, "cogs": cogs}
             amounts |= {"gross_margin": sales - cogs, "target_amount": sales * rng.choice((3, 4, 5)) / 4}
-            lines.append(line(len(lines) + 1, sales, line_number=number, product_key=rng.randint(1, 30), **amounts) | header)
+            position = {"line_number": number, "product_key": rng.randint(1, 30)}
+            lines.append(line(len(lines) + 1, sales) | header | position | amounts)
     return lines
 
 
@@ -200,7 +203,9 @@ def sound_tables(seed: int = 1) -> Tables:
             {"file_name": f"accounts_{key % 2}.csv", "record_text": ",".join(map(str, customer(key).values()))}
             for key in range(25, 55)
         ],
-        "unpriced_lines": [stored | {"target_factor": Decimal(rng.randint(8500, 12000)) / 10000} for stored in lines[:80]],
+        "unpriced_lines": [
+            stored | {"target_factor": Decimal(rng.randint(8500, 12000)) / 10000} for stored in lines[:80]
+        ],
         "inventory_snapshots": [
             {"date_key": counted["date_key"], "product_key": key, "inventory_value": rng.randint(0, 900)}
             for counted in days[::10]
@@ -245,7 +250,8 @@ def _odd_value(rng: random.Random, column: str, kind: str, value: object) -> obj
     if kind == "string":
         return rng.choice(next((odd for endings, odd in _ODD_TEXT.items() if column.endswith(endings)), [value]))
     if kind.startswith("struct"):
-        return {"operator": rng.choice(["<", "=", "<=", ">", "=>", None]), "value": rng.choice([0.0, float("nan"), None])}
+        symbol = rng.choice(["<", "=", "<=", ">", "=>", None])
+        return {"operator": symbol, "value": rng.choice([0.0, float("nan"), None])}
     if kind.startswith("decimal"):
         return rng.choice([0, -CENT, 1, 8])
     return value if kind == "timestamp_ntz" else rng.choice([0, -1, 1, 2, 13, 64, 9999])
@@ -265,6 +271,7 @@ def odd_tables(seed: int = 2, fault_rate: float = 0.04) -> Tables:
         rng.shuffle(rows)
         for row in rows:
             for column, kind in FEED_TYPES[name].items():
-                if column != SOURCE_ROW and rng.random() < fault_rate * (3 if kind == "string" and len(rows) < 200 else 1):
+                emphasis = 3 if kind == "string" and len(rows) < 200 else 1
+                if column != SOURCE_ROW and rng.random() < fault_rate * emphasis:
                     row[column] = _odd_value(rng, column, kind, row.get(column))
     return tables
