@@ -32,6 +32,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """A frame's physical plan as text. After a ``collect`` it shows what adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_rows(table: DataFrame) -> list[dict]:
     """The rows in the Parquet files behind a table, read without Spark."""
     return [row for file in table.inputFiles() for row in pq.read_table(file).to_pylist()]

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallystar.crosscheck import has_sql
 from tallystar.registry import named_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 
+# Steps of a physical plan that pair all rows with all, or that pass rows through Python.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
@@ -19,7 +23,9 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample": str(sample_dir / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), name, folders[tables])
+        result = QUERIES[name](spark, folders[tables])
+        assert not UNSCALABLE.findall(physical_plan(result))
+        assert_matches_sql(result, name, folders[tables])
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)

@@ -13,12 +13,12 @@ from tallystar.model import DIM_REGION, SchemaError
 from tallystar.sources.csv import read_csv, write_csv
 from tallystar.sources.feeds import read_feed
 from tallystar.sources.publication import Draft, current_release, publish
-from tallystar.sources.storage import materialize, shared_root
+from tallystar.sources.storage import CHECKPOINT_DIR, materialize, shared_root
 from tallystar.sources.zones import read_raw
 from tests.compare import rows
 
 # Text that careless CSV handling damages, made up for the test.
-AWKWARD = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", " pad\t", "back\\", '\\"', "#1", "NA", "霧", "", None]
+AWKWARD = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "a\rb", " pad\t", "back\\", '\\"', "#1", "NA", "霧", "", None]
 
 
 def test_csv_comes_back_unchanged_and_other_tools_read_it_alike(spark, frame, tmp_path):
@@ -75,14 +75,19 @@ def test_of_two_publishers_at_once_the_second_fails(spark, tmp_path):
     assert current_release(spark, str(tmp_path)).notes == {"by": "first"}
 
 
+def naming_folder(folder: str) -> dict[str, str]:
+    return {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_DIR: folder}
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names(spark, settings, tmp_path):
-    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    settings(naming_folder(str(tmp_path)))
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypatch):
+    settings(naming_folder(""))
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_root(spark)
