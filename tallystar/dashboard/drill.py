@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,25 @@ from tallystar.measures import (
 from tallystar.model import Star, Table
 from tallystar.operators.keys import union_all
 from tallystar.operators.rollup import distinct_subtotals, distinct_subtotals_in_one_sort, subtotals
+from tallystar.operators.skew import split_hot
+
+
+def _distinct_counts(
+    lines: DataFrame, star: Star, dimension: Table, hierarchy: Sequence[str], name: str
+) -> Iterator[DataFrame]:
+    """A distinct count for every node, in parts that count different values and so add up.
+
+    A value has at most a row per key. Only a dimension that grows lets that become too many.
+    """
+    value = TOTALS[name].column
+    visits = lines.select(dimension.key, value).where(F.isnotnull(value))
+    if dimension.grows:
+        ordinary, hot = split_hot(visits, value)
+        # Shuffled before they are labelled, the rows stay in place if the labels are broadcast.
+        visits = ordinary.repartition(value)
+        if hot is not None:
+            yield distinct_subtotals(with_attributes(hot.distinct(), star, hierarchy), hierarchy, value, name)
+    yield distinct_subtotals_in_one_sort(with_attributes(visits.distinct(), star, hierarchy), hierarchy, value, name)
 
 
 def drill(
@@ -41,14 +60,11 @@ def drill(
     per_key = aggregate(lines, [key], sums)
     parts = []
     for name in distinct:
-        value = TOTALS[name].column
-        if value == key:
+        if TOTALS[name].column == key:
             per_key = per_key.withColumn(name, F.col(key).isNotNull().cast("bigint"))
             sums.append(name)
         else:
-            visits = with_attributes(lines.select(key, value).distinct(), star, hierarchy)
-            count = distinct_subtotals if dimension.grows else distinct_subtotals_in_one_sort
-            parts.append(count(visits, hierarchy, value, name))
+            parts += _distinct_counts(lines, star, dimension, hierarchy, name)
     labelled = with_attributes(per_key, star, hierarchy)
     parts.append(subtotals(labelled, hierarchy, *(TOTALS[name].over_parts(name) for name in sums)))
 

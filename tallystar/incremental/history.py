@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.model import SOURCE_ROW
-from tallystar.operators.keys import last_per_key
 from tallystar.operators.runs import periods
 
 
@@ -16,6 +14,21 @@ def status_history(typed_lines: DataFrame) -> DataFrame:
     Deliveries are ordered by ``updated_at``, whatever their arrival. Of two with the same time,
     the later arrival stands.
     """
-    moment = ["sales_key", "updated_at"]
-    reports = last_per_key(typed_lines.select(SOURCE_ROW, *moment, "order_status").dropna(subset=moment), moment)
-    return periods(reports, *moment, "order_status").withColumn("is_current", F.isnull("valid_to"))
+    history = periods(typed_lines, "sales_key", "updated_at", "order_status")
+    return history.withColumn("is_current", F.isnull("valid_to"))
+
+
+def daily_backlog(history: DataFrame) -> DataFrame:
+    """How often lines entered and left each status on a day, and how many were in it at day's end.
+
+    A status has a row for each day on which it saw a change. A period counts only on its first
+    and last day, so its length costs nothing.
+    """
+    moves = history.selectExpr("order_status", "stack(2, date(valid_from), 1, date(valid_to), -1) AS (day, step)")
+    days = (
+        moves.dropna(subset="day")
+        .groupBy(F.col("day").alias("status_date"), "order_status")
+        .agg(F.expr("count_if(step > 0) AS entered"), F.expr("count_if(step < 0) AS exited"))
+    )
+    so_far = Window.partitionBy("order_status").orderBy("status_date")
+    return days.withColumn("closing_lines", F.sum(F.col("entered") - F.col("exited")).over(so_far))

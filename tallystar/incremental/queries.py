@@ -16,7 +16,7 @@ from tallystar.cleaning.sales import type_lines
 from tallystar.cleaning.star import clean_star
 from tallystar.incremental import summary
 from tallystar.incremental.customers import merge_customers, unusable_records
-from tallystar.incremental.history import status_history
+from tallystar.incremental.history import daily_backlog, status_history
 from tallystar.incremental.sales import merge_lines
 from tallystar.model import DIM_CUSTOMER, FACT_SALES
 from tallystar.operators.keys import members
@@ -81,3 +81,8 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | No
 def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated deliveries of each order line as a history of status periods."""
     return status_history(type_lines(read_feed(spark, data_dir, "sales_extract")))
+
+
+def status_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines stood in each status at the end of each day, and how many came and went."""
+    return daily_backlog(line_status_history(spark, data_dir))

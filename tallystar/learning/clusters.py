@@ -17,11 +17,10 @@ TRAITS = ("recency_days", "orders", "revenue")
 def customer_traits(star: Star) -> DataFrame:
     """Each customer's days since the last purchase (up to anyone's latest), orders and revenue."""
     lines = eligible_lines(star).dropna(subset=["customer_key", "created_at"])
-    last_day = F.max("created_at").cast("date")
-    customers = lines.groupBy("customer_key").agg(
-        last_day.alias("last_day"), *(TOTALS[name].over(lines).alias(name) for name in ("orders", "revenue"))
-    )
-    recency = F.datediff(lines.agg(last_day).scalar(), "last_day")
+    totals = (TOTALS[name].over(lines).alias(name) for name in ("orders", "revenue"))
+    customers = lines.groupBy("customer_key").agg(F.max("created_at").cast("date").alias("last_day"), *totals)
+    customers = materialize(customers, "customer-traits")
+    recency = F.datediff(F.lit(customers.agg(F.max("last_day")).first()[0]), "last_day")
     return customers.select("customer_key", recency.alias("recency_days"), "orders", "revenue")
 
 
@@ -31,7 +30,7 @@ def customer_clusters(star: Star, clusters: int = 4, seed: int = 1) -> DataFrame
     The traits are compared as standardised logarithms, so that a few very large customers do not
     get clusters of their own.
     """
-    customers = materialize(customer_traits(star), "customer-traits")
+    customers = customer_traits(star)
     logs = [F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0))) for trait in TRAITS]
     moments = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
     count, means, spreads = moments.first()

@@ -8,24 +8,41 @@ from pyspark.sql import functions as F
 from tallystar.measures import eligible_lines, with_attributes
 from tallystar.model import Star
 
+# What a least-squares line needs to know of its points. Each can be merged by its own aggregate.
+_MOMENTS = (
+    ("n", "sum", "1"),
+    ("sum_xx", "sum", "x * x"),
+    ("sum_xy", "sum", "x * y"),
+    ("sum_yy", "sum", "y * y"),
+    *((f"{of}_{axis}", of, axis) for axis in ("x", "y") for of in ("sum", "min", "max")),
+)
+
 
 def discount_response(star: Star) -> DataFrame:
     """Per category, the least-squares line of the logarithm of quantity on the discount.
 
     A slope of 2 means that ten points of discount go with about 22% more units per line. There is
     no line unless the discount varies, and no ``r_squared`` unless the quantity does too.
+
+    The sums behind the fit are taken per product first, so no line has to meet the catalog.
     """
     lines = eligible_lines(star).where("quantity > 0 AND discount_pct BETWEEN 0 AND 1")
-    y, x = F.log("quantity"), F.col("discount_pct").cast("double")
-    discount_varies = F.min("discount_pct") < F.max("discount_pct")
-    quantity_varies = F.min("quantity") < F.max("quantity")
-    return (
-        with_attributes(lines, star, ["category"])
+    points = lines.selectExpr("product_key", "double(discount_pct) AS x", "ln(quantity) AS y")
+    products = points.groupBy("product_key").agg(*(F.expr(f"{of}({term}) AS {name}") for name, of, term in _MOMENTS))
+    categories = (
+        with_attributes(products, star, ["category"])
         .groupBy("category")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.when(discount_varies, F.regr_intercept(y, x)).alias("intercept"),
-            F.when(discount_varies, F.regr_slope(y, x)).alias("slope"),
-            F.when(discount_varies & quantity_varies, F.regr_r2(y, x)).alias("r_squared"),
-        )
+        .agg(*(F.expr(f"{of}({name}) AS {name}") for name, of, _ in _MOMENTS))
+    )
+    return categories.selectExpr(
+        "*",
+        "if(min_x < max_x, sum_xx - sum_x * sum_x / n, NULL) AS scatter_x",
+        "if(min_y < max_y, sum_yy - sum_y * sum_y / n, NULL) AS scatter_y",
+        "if(min_y < max_y, sum_xy - sum_x * sum_y / n, 0) AS scatter_xy",
+    ).selectExpr(
+        "category",
+        "n AS line_count",
+        "(sum_y - sum_x * try_divide(scatter_xy, scatter_x)) / n AS intercept",
+        "try_divide(scatter_xy, scatter_x) AS slope",
+        "try_divide(scatter_xy * scatter_xy, scatter_x * scatter_y) AS r_squared",
     )

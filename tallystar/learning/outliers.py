@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,12 +16,13 @@ from tallystar.model import FACT_SALES, Star
 from tallystar.operators.keys import with_group_totals
 from tallystar.quality.checks import RowRule
 from tallystar.quality.suites import GATE_CHECKS
+from tallystar.session import run_together
 from tallystar.sources.storage import materialize
 
 # What is compared, on scales where the normal scatter is the same for large and small values.
 SIGNALS = {
     "price": f"ln(double(unit_price) / (1 - double(discount_pct) * {DISCOUNT_IN_PRICE}))",
-    "quantity": "ln(quantity)",
+    "quantity": "log1p(quantity)",
     "discount": "double(discount_pct)",
 }
 
@@ -29,6 +30,9 @@ SIGNALS = {
 # points of discount. Without it, a cent would stand out where a price has never varied.
 LEAST_SPREAD = {"price": 0.02, "quantity": 0.1, "discount": 0.02}
 
+# The standard deviations between the outer quartiles of a normal distribution.
+_QUARTILE_DISTANCE = 1.349
+
 _LINE_COLUMNS = (
     "sales_key",
     "order_id",
@@ -42,44 +46,41 @@ _LINE_COLUMNS = (
 )
 
 
-def _moments(lines: DataFrame, key: str, signals: Sequence[str]) -> DataFrame:
-    """The count, mean and variance of some signals for each key."""
-    parts = (f"{of}(x_{signal}) AS {of}_{signal}" for signal in signals for of in ("count", "avg", "variance"))
-    return lines.groupBy(key).agg(*map(F.expr, parts))
+def _moments(lines: DataFrame, key: str, signals: Iterable[str]) -> DataFrame:
+    """The count, mean, variance and extremes of some signals for each key."""
+    aggregates = ("count", "avg", "variance", "min", "max")
+    return lines.groupBy(key).agg(*(F.expr(f"{of}(x_{name}) AS {of}_{name}") for name in signals for of in aggregates))
 
 
-def _norms(moments: DataFrame, key: str, peers: Sequence[str], baselines: Mapping[str, str]) -> DataFrame:
-    """Per key and signal, a struct of its own lines' moments and of what is usual among its peers.
+def _with_norms(moments: DataFrame, peers: Sequence[str], baselines: Mapping[str, str]) -> DataFrame:
+    """Add each key's ``usual_<signal>`` value and the ``spread_<signal>`` to expect around it.
 
-    ``baselines`` gives, as SQL, what is known about each signal's level without any line. Every
-    key counts once among its peers, so a hot key does not set the norm for the others.
+    The usual value is the key's mean without its highest and lowest line, so that a slip neither
+    hides behind its own weight nor makes the other lines look odd. A key with too few lines for
+    that gets its ``baselines``, given as SQL, plus the median offset of its peers. Every key counts
+    once among its peers, so a hot key does not set the norm for the others.
     """
-    usual, norms = [], []
+    among_peers, norms = [], []
     for signal, baseline in baselines.items():
-        least = LEAST_SPREAD[signal] ** 2
-        usual += [
-            f"avg(avg_{signal} - {baseline}) AS shift_{signal}",
-            f"greatest(variance(avg_{signal} - {baseline}), {least}D) AS between_{signal}",
-            f"greatest(avg(variance_{signal}), {least}D) AS within_{signal}",
+        # Rounding bounds the number of distinct values that the exact quartiles have to keep.
+        among_peers += [
+            f"percentile(round(avg_{signal} - {baseline}, 2), array(0.25, 0.5, 0.75)) AS offsets_{signal}",
+            f"greatest(avg(variance_{signal}), {LEAST_SPREAD[signal] ** 2}D) AS scatter_{signal}",
         ]
-        norms.append(
-            f"struct(count_{signal} AS lines, avg_{signal} AS mean, {baseline} + shift_{signal} AS prior,"
-            f" between_{signal} AS between_keys, within_{signal} AS within_key) AS norm_{signal}"
-        )
-    return with_group_totals(materialize(moments, "moments"), peers, *map(F.expr, usual)).selectExpr(key, *norms)
-
+        inner_lines = f"nullif(greatest(count_{signal} - 2, 0), 0)"
+        inner_mean = f"(avg_{signal} * count_{signal} - min_{signal} - max_{signal}) / {inner_lines}"
+        between_keys = f"pow((offsets_{signal}[2] - offsets_{signal}[0]) / {_QUARTILE_DISTANCE}, 2)"
+        norms += [
+            f"nvl({inner_mean}, {baseline} + offsets_{signal}[1]) AS usual_{signal}",
+            f"sqrt(scatter_{signal} + nvl(scatter_{signal} / {inner_lines}, {between_keys})) AS spread_{signal}",
+        ]
+    return with_group_totals(materialize(moments, "moments"), peers, *map(F.expr, among_peers)).selectExpr("*", *norms)
 
-def _deviation(signal: str) -> Column:
-    """How many standard deviations a line lies from what its key's other lines lead one to expect.
 
-    The line itself is left out, so it cannot hide behind its own weight. The fewer other lines
-    there are, the more the expectation rests on the peers and the wider it is.
-    """
-    value, norm = F.col(f"x_{signal}"), F.col(f"norm_{signal}")
-    prior_weight = norm["within_key"] / norm["between_keys"]
-    weight = F.greatest(norm["lines"] - 1, F.lit(0)) + prior_weight
-    expected = (norm["mean"] * norm["lines"] - value + norm["prior"] * prior_weight) / weight
-    return (value - expected) / F.sqrt(norm["within_key"] * (1 + 1 / weight))
+def _deviation(signal: str, of: str, threshold: float) -> Column:
+    """By how many standard deviations a value stands out; null if by at most ``threshold``."""
+    deviation = F.expr(f"({of}_{signal} - usual_{signal}) / spread_{signal}")
+    return F.when(F.abs(deviation) > threshold, deviation)
 
 
 def unusual_lines(star: Star, threshold: float = 3.5) -> DataFrame:
@@ -87,7 +88,11 @@ def unusual_lines(star: Star, threshold: float = 3.5) -> DataFrame:
 
     The price before discount is compared with the product's other sales and its list price.
     Quantity and discount are compared with the customer's other purchases and with its segment.
-    ``reasons`` names the signals that stand out, and ``score`` is the largest deviation.
+    ``reasons`` names the signals that stand out, each of which has its deviation beside it, and
+    ``score`` is the largest of those.
+
+    A key has an unusual line only if its lowest or highest value is one. The lines are joined to
+    these keys alone, which can be broadcast long after the dimensions cannot.
     """
     rules = [check for check in GATE_CHECKS if check.table == FACT_SALES.name and isinstance(check, RowRule)]
     offends = reduce(or_, (rule.offended() for rule in rules))
@@ -100,15 +105,25 @@ def unusual_lines(star: Star, threshold: float = 3.5) -> DataFrame:
     products = with_attributes(_moments(lines, "product_key", ["price"]), star, ["category", "list_price"])
     products = products.withColumn("is_listed", F.expr("(list_price > 0) IS TRUE"))
     customers = with_attributes(_moments(lines, "customer_key", ["quantity", "discount"]), star, ["segment"])
-    by_product = _norms(products, "product_key", ["category", "is_listed"], {"price": "nvl(ln(list_price), 0)"})
-    by_customer = _norms(customers, "customer_key", ["segment"], {"quantity": "0", "discount": "0"})
-
-    distances = {signal: F.abs(f"{signal}_deviation") for signal in SIGNALS}
+    comparisons = {
+        "product_key": (products, ["category", "is_listed"], {"price": "nvl(ln(list_price), 0)"}),
+        "customer_key": (customers, ["segment"], {"quantity": "0", "discount": "0"}),
+    }
+
+    def suspects(key: str) -> DataFrame:
+        moments, peers, baselines = comparisons[key]
+        extremes = (_deviation(signal, of, threshold) for signal in baselines for of in ("min", "max"))
+        norms = _with_norms(moments, peers, baselines).where(F.coalesce(*extremes).isNotNull())
+        columns = (f"{part}_{signal}" for signal in baselines for part in ("usual", "spread"))
+        return materialize(norms.select(key, *columns), "suspects")
+
+    judged = lines
+    for key, norms in run_together(lines.sparkSession, suspects, comparisons).items():
+        judged = judged.join(norms, key, "left")
+    deviations = {signal: f"{signal}_deviation" for signal in SIGNALS}
     return (
-        lines.join(by_product, "product_key")
-        .join(by_customer, "customer_key")
-        .select(*_LINE_COLUMNS, *(_deviation(signal).alias(f"{signal}_deviation") for signal in SIGNALS))
-        .withColumn("score", F.greatest(*distances.values()))
-        .where(F.col("score") > threshold)
-        .withColumn("reasons", names_where({signal: far > threshold for signal, far in distances.items()}))
+        judged.select(*_LINE_COLUMNS, *(_deviation(s, "x", threshold).alias(name) for s, name in deviations.items()))
+        .withColumn("score", F.greatest(*map(F.abs, deviations.values())))
+        .dropna(subset="score")
+        .withColumn("reasons", names_where({signal: F.isnotnull(name) for signal, name in deviations.items()}))
     )

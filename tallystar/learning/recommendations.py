@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.measures import eligible_lines
 from tallystar.model import Star
-from tallystar.operators.keys import with_group_totals, without_parent
+from tallystar.operators.keys import without_parent
 from tallystar.operators.ranking import largest_first, running_totals, top_n_per_group
 from tallystar.sources.storage import materialize
 
@@ -34,26 +34,32 @@ SEQUENCE_LENGTH = 100_000
 _PAIR = ["customer_key", "product_key"]
 
 
-def learn_rules(owned: DataFrame) -> DataFrame:
-    """``(product_key, offer, confidence)`` from each customer's products and ``first_bought`` times."""
-    sized = with_group_totals(owned, ["customer_key"], F.count("*").alias("products"))
-    lane = F.pmod(F.hash("product_key"), F.ceil(F.col("products") / SEQUENCE_LENGTH))
+def _neighbours(owned: DataFrame) -> DataFrame:
+    """A row ``(one, other)``, lower key first, each time two products were taken up close together."""
+    sizes = owned.groupBy("customer_key").agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("lanes"))
+    long_histories = materialize(sizes.where("lanes > 1"), "long-histories")
     sequence = Window.partitionBy("customer_key", "lane").orderBy("first_bought", "shuffled")
     following = F.array(*(F.lead("product_key", step).over(sequence) for step in range(1, REACH + 1)))
-    sightings = (
-        sized.withColumns({"lane": lane, "shuffled": F.xxhash64(*_PAIR)})
+    return (
+        owned.join(long_histories, "customer_key", "left")
+        .withColumns({"lane": F.expr("pmod(hash(product_key), lanes)"), "shuffled": F.xxhash64(*_PAIR)})
         .select("product_key", following.alias("following"))
-        .selectExpr("product_key AS one", "explode(following) AS other")
+        .selectExpr("product_key", "explode(following) AS neighbour")
         .dropna()
-        .selectExpr("stack(2, one, other, other, one) AS (product_key, offer)")
-        .groupBy("product_key", "offer")
-        .agg(F.count("*").alias("support"))
+        .selectExpr("least(product_key, neighbour) AS one", "greatest(product_key, neighbour) AS other")
     )
+
+
+def learn_rules(owned: DataFrame) -> DataFrame:
+    """``(product_key, offer, confidence)`` from each customer's products and ``first_bought`` times."""
+    pairs = _neighbours(owned).groupBy("one", "other").agg(F.count("*").alias("support"))
+    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (product_key, offer)", "support")
+    sightings = both_ways.groupBy("product_key").agg(F.sum("support").alias("sightings"))
     return (
-        with_group_totals(sightings, ["product_key"], F.sum("support").alias("sightings"))
-        .withColumn("confidence", F.col("support") / (F.col("sightings") + SMOOTHING))
-        .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE))
-        .select("product_key", "offer", "confidence")
+        both_ways.where(F.col("support") >= MIN_SUPPORT)
+        .join(sightings, "product_key")
+        .select("product_key", "offer", (F.col("support") / (F.col("sightings") + SMOOTHING)).alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
@@ -93,7 +99,7 @@ def recommend(star: Star, cutoff: date, n: int = 5) -> DataFrame:
     # Added up in whole millionths, so that the order of addition cannot break a tie differently.
     evidence = F.sum(F.col("purchases") * (F.col("confidence") * 1e6).cast("bigint")) / 1e6
     scored = (
-        owned.join(learn_rules(owned), "product_key")
+        owned.join(materialize(learn_rules(owned), "rules"), "product_key")
         .groupBy("customer_key", F.col("offer").alias("product_key"))
         .agg(evidence.alias("score"))
     )

@@ -39,6 +39,7 @@ def learn_probability(examples: DataFrame, features: Sequence[str], label: str)
     """
     values = [F.expr(f"nvl(double({feature}), 0)") for feature in features]
     cells = examples.groupBy(F.array(*values).alias("x"), F.col(label).cast("double").alias("label")).count()
+    cells = materialize(cells, "examples")
     prior = ({"x": [0] * len(features), "label": outcome, "count": 1} for outcome in (0, 1))
     training = (
         cells.unionByName(records_frame(examples.sparkSession, prior, dict(cells.dtypes)))

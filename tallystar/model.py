@@ -89,6 +89,10 @@ class Table:
         derived = {field.name: field.type for field in self.derived}
         return {SOURCE_ROW: "bigint"} | self.types | derived
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """A table of fixed size as one partition, which spares every aggregate over it a shuffle."""
+        return rows if self.grows else rows.coalesce(1)
+
 
 DIM_DATE = Table(
     "dim_date",

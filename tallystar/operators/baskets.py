@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.ranking import largest_first, top_n_per_group
-from tallystar.sources.storage import materialize
+from tallystar.sources.storage import materialize, materialize_counted
 
 BLOCK_SIZE = 256
 
@@ -42,7 +42,11 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     ``contents`` holds distinct, non-null ``(basket, item)`` rows, and ``item_a`` is the lower item.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size), "large-baskets")
+    large, large_baskets = materialize_counted(sizes.where(F.col("size") > block_size), "large-baskets")
+    is_frequent = F.col("baskets") >= min_baskets
+    if not large_baskets:
+        return _tiled_pairs(contents.withColumn("blocks", F.lit(1))).where(is_frequent)
+
     in_large = contents.join(large, "basket")
     vacated = top_n_per_group(in_large, min_baskets - 1, ["item"], largest_first("size", "basket"))
     vacated = materialize(vacated.select("basket", "item"), "vacated-baskets")
@@ -63,4 +67,4 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
         .agg(F.count_distinct("basket").alias("baskets"))
     )
     pairs = counted.unionByName(looked_up).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-    return pairs.where(F.col("baskets") >= min_baskets)
+    return pairs.where(is_frequent)

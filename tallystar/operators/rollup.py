@@ -35,15 +35,17 @@ def distinct_subtotals_in_one_sort(
     nodes below the point where its path leaves that of the row before. Counting these first
     visits makes the distinct count a plain sum.
 
-    One task sorts all rows of a value, so their number must be bounded: for instance one row per
-    value and calendar day.
+    One task sorts all rows of a value, so their number must be bounded: by the calendar, for
+    instance, or by setting hot values apart.
     """
-    along_paths = Window.partitionBy(value).orderBy(*hierarchy)
+    # Ids share their first characters, so leading with their hash saves the sort most comparisons.
+    along_paths = Window.partitionBy("_hash", value).orderBy(*hierarchy)
     new_from = F.when(F.row_number().over(along_paths) == 1, 0)
     for depth, label in enumerate(hierarchy, start=1):
         new_from = new_from.when(~F.col(label).eqNullSafe(F.lag(label).over(along_paths)), depth)
     first_visits = (
         visits.where(F.col(value).isNotNull())
+        .withColumn("_hash", F.hash(value))
         .withColumn("_new_from", new_from)
         .groupBy(*hierarchy, "_new_from")
         .agg(F.count("*").alias(name))

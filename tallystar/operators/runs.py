@@ -2,54 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.model import SOURCE_ROW
+from tallystar.operators.keys import last_per_key
+from tallystar.operators.skew import HOT_ROWS, split_hot
 
-def periods(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """One row per run of equal values of a key: ``version``, the value, ``valid_from``, ``valid_to``.
-
-    A key's times must be distinct and not null. Nulls are equal values, and the last run is open.
 
-    No window covers all observations of a key. Runs are found month by month, and only one
-    summary row per key and month is needed to stitch and number them across the months.
-    """
-    month = Window.partitionBy(key, "_month").orderBy(time)
-    whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changed = F.lag(time).over(month).isNull() | ~F.col(value).eqNullSafe(F.lag(value).over(month))
-    starts = (
-        observations.select(key, time, value, F.trunc(F.col(time).cast("date"), "month").alias("_month"))
+def _runs(observations: DataFrame, group: Sequence[str], time: str, value: str) -> DataFrame:
+    """The runs within each group, from one sort of its observations."""
+    in_order = Window.partitionBy(*group).orderBy(time, SOURCE_ROW)
+    changed = F.lag(time).over(in_order).isNull() | ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
+    return (
+        observations.withColumn("_overruled", F.col(time).eqNullSafe(F.lead(time).over(in_order)))
+        .where("NOT _overruled")
         .withColumn("_changed", changed)
         .where("_changed")
-        .withColumns({"_number": F.row_number().over(month), "_next": F.lead(time).over(month)})
+        .select(
+            *group,
+            F.row_number().over(in_order).alias("version"),
+            value,
+            F.col(time).alias("valid_from"),
+            F.lead(time).over(in_order).alias("valid_to"),
+        )
     )
 
-    months = Window.partitionBy(key).orderBy("_month")
-    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("_month")).rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.lag("_month").over(months).isNotNull() & F.col(value).eqNullSafe(F.lag("_last").over(months))
+
+def _runs_day_by_day(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """:func:`_runs` of each key without a window over all its observations.
+
+    Runs are found within each day. One summary row per key and day is then enough to join the
+    runs that cross midnight and to number them.
+    """
+    standing = last_per_key(observations, [key, time]).withColumn("_day", F.col(time).cast("date"))
+    runs = _runs(standing, [key, "_day"], time, value)
+    whole_day = Window.partitionBy(key, "_day")
+    openings = runs.withColumns(
+        {"_runs": F.count("*").over(whole_day), "_last": F.max_by(value, "version").over(whole_day)}
+    ).where("version = 1")
+
+    days = Window.partitionBy(key).orderBy("_day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.lag("_day").over(days).isNotNull() & F.col(value).eqNullSafe(F.lag("_last").over(days))
     carried = F.col("_continues").cast("int")
-    first_change = F.when(F.col("_continues"), F.col("_next")).otherwise(F.col(time))
-    seams = (
-        starts.withColumns({"_runs": F.count("*").over(whole_month), "_last": F.last(value).over(whole_month)})
-        .where("_number = 1")
-        .withColumn("_continues", continues)
-        .select(
-            key,
-            "_month",
-            "_continues",
-            (F.zeroifnull(F.sum(F.col("_runs") - carried).over(earlier)) - carried).alias("_offset"),
-            F.min(first_change).over(later).alias("_later_change"),
-        )
+    seams = openings.withColumn("_continues", continues).select(
+        key,
+        "_day",
+        "_continues",
+        (F.zeroifnull(F.sum(F.col("_runs") - carried).over(earlier)) - carried).alias("_offset"),
+        F.min(F.expr("if(_continues, valid_to, valid_from)")).over(later).alias("_later_change"),
     )
     return (
-        starts.join(seams, [key, "_month"])
-        .where("_number > 1 OR NOT _continues")
-        .select(
-            key,
-            F.expr("CAST(_offset + _number AS int) AS version"),
-            value,
-            F.col(time).alias("valid_from"),
-            F.coalesce("_next", "_later_change").alias("valid_to"),
+        runs.join(seams, [key, "_day"])
+        .where("version > 1 OR NOT _continues")
+        .selectExpr(
+            key, "int(_offset + version) AS version", value, "valid_from", "nvl(valid_to, _later_change) AS valid_to"
         )
     )
+
+
+def periods(observations: DataFrame, key: str, time: str, value: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """One row per run of equal values of a key: ``version``, the value, ``valid_from``, ``valid_to``.
+
+    Observations without a key or a time are left out, and of those with the same time the last
+    to arrive stands. Nulls are equal values, and the last run is open.
+    """
+    keyed = observations.select(SOURCE_ROW, key, time, value).where(F.isnotnull(key))
+    ordinary, hot = split_hot(keyed, key, hot_rows)
+    found = _runs(ordinary.dropna(subset=time), [key], time, value)
+    return found if hot is None else found.unionByName(_runs_day_by_day(hot.dropna(subset=time), key, time, value))

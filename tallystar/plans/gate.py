@@ -34,7 +34,7 @@ def run_gate(spark: SparkSession, cleaned: Star, checks_dir: str) -> Verdict:
     path = f"{checks_dir}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     checked = validate(cleaned)
     checked.repartition(1).write.parquet(path)
-    results = spark.read.schema(checked.schema).parquet(path)
+    results = spark.read.schema(checked.schema).parquet(path).coalesce(1)
     for failed in results.where("NOT passed").collect():
         level = logging.ERROR if failed.severity == ERROR else logging.WARNING
         log.log(level, "%s: %s: %s", failed.table_name, failed.check_name, failed.message)

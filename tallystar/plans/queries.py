@@ -36,25 +36,24 @@ _LOAD_TYPES = {"table_name": "string"} | dict.fromkeys(
 )
 _STAGE_TYPES = {"stage_number": "int", "stage": "string", "status": "string", "items": "bigint", "problems": "bigint"}
 
-# The revenue that an output adds up to, where that is not the plain sum of its revenue column.
+# What a row adds to its output's revenue, where that is not plainly its revenue column.
 _REVENUE = {
-    "kpi_results": "nvl(max(value) FILTER (WHERE kpi_id = 'KPI-001'), 0)",
+    "kpi_results": "if(kpi_id = 'KPI-001', value, 0)",
     "executive_tiles": "NULL",
-    "region_kpi_table": "nvl(sum(revenue) FILTER (WHERE NOT is_total), 0)",
-    "revenue_category_tree": "nvl(sum(revenue) FILTER (WHERE level = 2), 0)",
+    "region_kpi_table": "if(is_total, 0, revenue)",
+    "revenue_category_tree": "if(level = 2, revenue, 0)",
 }
 
 
-def _control_figures(written: Mapping[str, DataFrame], label: str) -> DataFrame:
+def _control_figures(spark: SparkSession, written: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows and the revenue of each written output, to hold them against each other."""
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS {label}",
-            "count(*) AS row_count",
-            f"CAST({_REVENUE.get(name, 'nvl(sum(revenue), 0)')} AS {TOTAL}) AS revenue",
-        )
+    parts = [
+        rows.selectExpr(f"'{name}' AS {label}", "1 AS row", f"CAST({_REVENUE.get(name, 'revenue')} AS {TOTAL}) AS part")
         for name, rows in written.items()
-    )
+    ]
+    every_name = records_frame(spark, ({label: name} for name in written), {label: "string"})
+    figures = "count(row) AS row_count", f"CAST(if(count(row) = 0, 0, sum(part)) AS {TOTAL}) AS revenue"
+    return union_all([*parts, every_name]).groupBy(label).agg(*map(F.expr, figures))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +79,8 @@ def write_kpi_reports(
 ) -> DataFrame:
     """Write the five KPI reports as CSV; a row per report, taken from its file."""
     folder = output_dir or scratch_folder(spark, "reports")
-    return _control_figures(write_reports(spark, reporting_star(spark, data_dir), folder, catalog), "report_name")
+    written = write_reports(spark, reporting_star(spark, data_dir), folder, catalog)
+    return _control_figures(spark, written, "report_name")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def refresh_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's eleven datasets; a row per dataset, taken from what was written."""
     root = output_dir or scratch_folder(spark, "dashboard")
-    return _control_figures(publish_dashboard(spark, reporting_star(spark, data_dir), root), "dataset")
+    return _control_figures(spark, publish_dashboard(spark, reporting_star(spark, data_dir), root), "dataset")
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

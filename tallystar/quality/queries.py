@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.cleaning.star import clean_dimensions, dimension_keys, reporting_star
 from tallystar.kpis.reports import kpi_reports
-from tallystar.quality import audits
+from tallystar.quality import audits, repairs
 from tallystar.quality.acceptance import acceptance
 from tallystar.quality.conformance import schema_conformance
 from tallystar.quality.suites import validate
@@ -66,12 +66,22 @@ def dq_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose lines contradict each other."""
-    return audits.inconsistent_orders(read_feed(spark, data_dir, "fact_sales"))
+    return repairs.inconsistent_orders(read_feed(spark, data_dir, "fact_sales"))
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the cleaned dimensions lack, with the lines and revenue that use them."""
-    return audits.missing_members(dimension_keys(landed_star(spark, data_dir)))
+    return repairs.missing_members(dimension_keys(landed_star(spark, data_dir)))
+
+
+def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each table holds more than once, and whether their rows differ."""
+    return repairs.repeated_keys(landed_star(spark, data_dir))
+
+
+def dq_premature_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, customers and reps with sales from before their launch, acquisition or hiring."""
+    return repairs.premature_sales(reporting_star(spark, data_dir))
 
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def feed_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A feed with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(ddl(FEED_TYPES[name])).parquet(feed_path(spark, folder, name))
+    rows = spark.read.schema(ddl(FEED_TYPES[name])).parquet(feed_path(spark, folder, name))
+    return TABLES[name].partitioned(rows) if name in TABLES else rows
 
 
 def landed_star(spark: SparkSession, folder: str) -> Star:

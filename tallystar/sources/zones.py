@@ -55,4 +55,4 @@ def read_processed(spark: SparkSession, folder: str, file_format: str = "parquet
             return read_csv_by_name(spark, path, types)
         return spark.read.load(path, format=file_format, schema=ddl(types))
 
-    return LazyTables(TABLES, read)
+    return LazyTables(TABLES, lambda name: TABLES[name].partitioned(read(name)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,19 @@ def cut_into_deliveries(extract: DataFrame, folder: str, deliveries: int) -> lis
     return [path for path in paths if exists(extract.sparkSession, path)]
 
 
-def replay(extract: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES) -> None:
-    """Feed a stored extract to a new streaming job, one delivery after the other."""
+def replay(
+    extract: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = DELIVERIES,
+    columns: Sequence[str] = (),
+) -> None:
+    """Feed a stored extract to a new streaming job, one delivery after the other.
+
+    If ``columns`` names those that the job reads, the others are not copied into the deliveries.
+    """
     spark = extract.sparkSession
+    if columns:
+        extract = extract.select(*dict.fromkeys(["received_at", *columns]))
     folder = scratch_folder(spark, "replay")
     inbox = f"{folder}/inbox"
     waiting = cut_into_deliveries(extract, f"{folder}/waiting", deliveries)

@@ -15,6 +15,7 @@ from tallystar.sources.publication import Draft
 from tallystar.streaming.sinks import KeyedHistory, added_to_stored, publish_each_batch
 
 TABLE = "live_attainment"
+COLUMNS = ("sales_key", *NEWEST_LAST, "region_key", "order_status", "sales_amount", "target_amount")
 
 _TOTALS = ("line_count", "revenue", "target")
 _VERSIONS = KeyedHistory("line_versions", "sales_key", lambda rows: last_per_key(rows, ["sales_key"], NEWEST_LAST))
@@ -41,6 +42,5 @@ def track_attainment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     they counted for before is taken back and what they count for now is added. That also holds
     when a line moves to another location, is cancelled or arrives outdated.
     """
-    columns = ("sales_key", *NEWEST_LAST, "region_key", "order_status", "sales_amount", "target_amount")
-    versions = type_lines(arrivals).select(*columns).dropna(subset=["sales_key", "updated_at"])
+    versions = type_lines(arrivals).select(*COLUMNS).dropna(subset=["sales_key", "updated_at"])
     return publish_each_batch(versions, folder, _apply)

@@ -13,6 +13,7 @@ from tallystar.streaming.sinks import added_to_stored, publish_each_batch
 
 TABLE = "daily_bookings"
 EVENT = ("sales_key", "updated_at", "order_status", "sales_amount")
+COLUMNS = (*EVENT, "received_at")
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:

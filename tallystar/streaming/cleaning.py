@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallystar.cleaning.sales import ORPHAN, clean_lines, screen_lines
-from tallystar.model import FACT_SALES, ORDER_STATUSES, Star, ddl
+from tallystar.cleaning.sales import CRITICAL_MEASURES, ORPHAN, clean_lines, screen_lines
+from tallystar.model import DIMENSIONS, FACT_SALES, ORDER_STATUSES, Star, ddl
 from tallystar.sources.publication import Draft
 from tallystar.streaming.sinks import added_to_stored, publish_each_batch
 
 QUALITY_TABLE = "daily_quality"
+QUALITY_COLUMNS = ("received_at", *(dimension.key for dimension in DIMENSIONS), *CRITICAL_MEASURES, "order_status")
 
 
 def append_clean_lines(arrivals: DataFrame, dimensions: Star, folder: str) -> DataStreamWriter:

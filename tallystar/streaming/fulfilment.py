@@ -11,6 +11,8 @@ from tallystar.operators.keys import first_per_key, last_per_key
 from tallystar.sources.publication import Draft, current_release
 from tallystar.streaming.sinks import KeyedHistory, publish_each_batch
 
+COLUMNS = ("order_id", "order_status", "updated_at")
+
 OPENING = "Open"
 CLOSINGS = ("Cancelled", "Delivered")
 PENDING = "Pending"
@@ -53,7 +55,7 @@ def track_fulfilment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     A late opening can make an earlier closing count, so the distinct milestones are kept, as rows
     of a table and not as a list per order. A batch redoes and appends only the orders it touches.
     """
-    milestones = type_lines(arrivals).select("order_id", "order_status", "updated_at").dropna()
+    milestones = type_lines(arrivals).select(*COLUMNS).dropna()
     return publish_each_batch(milestones.where(F.col("order_status").isin(OPENING, *CLOSINGS)), folder, _apply)
 
 

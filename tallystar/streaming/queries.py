@@ -33,26 +33,27 @@ def stream_clean_sales(spark: SparkSession, data_dir: str, deliveries: int = DEL
 def stream_quality_monitor(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Orphans, missing measures and bad statuses per day of delivery, with an alert."""
     star, folder = dimension_keys(raw_star(spark, data_dir)), scratch_folder(spark, "quality")
-    replay(star["fact_sales"], lambda lines: cleaning.monitor_quality(lines, star, folder), deliveries)
+    extract = star["fact_sales"]
+    replay(extract, lambda lines: cleaning.monitor_quality(lines, star, folder), deliveries, cleaning.QUALITY_COLUMNS)
     return current_release(spark, folder)[cleaning.QUALITY_TABLE]
 
 
 def stream_daily_bookings(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The number and value of status reports per day and status, with late ones counted apart."""
     extract, folder = read_feed(spark, data_dir, "sales_extract"), scratch_folder(spark, "bookings")
-    replay(extract, lambda lines: bookings.track_bookings(lines, folder), deliveries)
+    replay(extract, lambda lines: bookings.track_bookings(lines, folder), deliveries, bookings.COLUMNS)
     return current_release(spark, folder)[bookings.TABLE]
 
 
 def stream_live_attainment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Revenue, attainment and status per location, by the newest version of each line."""
     extract, folder = read_feed(spark, data_dir, "sales_extract"), scratch_folder(spark, "attainment")
-    replay(extract, lambda lines: attainment.track_attainment(lines, folder), deliveries)
+    replay(extract, lambda lines: attainment.track_attainment(lines, folder), deliveries, attainment.COLUMNS)
     return current_release(spark, folder)[attainment.TABLE]
 
 
 def stream_order_fulfilment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """When each order opened, and when and how it closed."""
     extract, folder = read_feed(spark, data_dir, "sales_extract"), scratch_folder(spark, "fulfilment")
-    replay(extract, lambda lines: fulfilment.track_fulfilment(lines, folder), deliveries)
+    replay(extract, lambda lines: fulfilment.track_fulfilment(lines, folder), deliveries, fulfilment.COLUMNS)
     return fulfilment.current_outcomes(spark, folder)

@@ -16,17 +16,20 @@ from tallystar.sources.feeds import FEED_TYPES
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(data_dir: str | Path, *statements: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each feed of a landing folder and each named statement."""
+def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each feed of a landing folder."""
     connection = duckdb.connect()
     for name in FEED_TYPES:
         path = Path(data_dir) / f"{name}.parquet"
         connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    for name in statements:
-        connection.execute(f"CREATE VIEW {name} AS {duckdb_sql(name)}")
     return connection
 
 
+def sql_rows(name: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a named statement over a landing folder."""
+    return connect(data_dir).sql(duckdb_sql(name)).fetchall()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a frame, or all, as sorted tuples."""
     return in_order((frame.select(*columns) if columns else frame).collect())

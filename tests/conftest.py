@@ -28,6 +28,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # Tiny tables are all planning: describe plans briefly and keep generated code.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

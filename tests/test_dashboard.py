@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -10,10 +11,12 @@ from tallystar.cleaning.star import reporting_star
 from tallystar.dashboard.datasets import revenue_by_country
 from tallystar.dashboard.drill import drill
 from tallystar.dashboard.filters import Selection, narrowed, selected_lines
+from tallystar.dashboard.queries import drill_product
 from tallystar.dashboard.tiles import executive_tiles
 from tallystar.measures import GROWTH, measure_query
 from tallystar.model import DIM_PRODUCT
-from tests.compare import rows
+from tallystar.operators.skew import split_hot
+from tests.compare import assert_matches_sql, rows
 from tests.landing import customer, day, line, product, region, write_landing
 
 
@@ -87,6 +90,11 @@ def test_an_order_counts_once_in_each_node_it_touches(star):
     ]
 
 
+def test_hot_and_ordinary_orders_add_up_to_the_same_drill_down(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tallystar.dashboard.drill.split_hot", partial(split_hot, hot_rows=5))
+    assert_matches_sql(drill_product(spark, odd_dir), "drill_product", odd_dir)
+
+
 def test_tiles_end_at_the_latest_sale_and_exclude_the_same_day_a_year_before(star):
     tiles = {tile: tuple(rest) for tile, *rest in executive_tiles(star).collect()}
     assert tiles["revenue"] == (date(2023, 3, 31), 1500, 100, "red")

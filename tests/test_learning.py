@@ -13,7 +13,8 @@ import pytest
 from tallystar.learning import queries
 from tallystar.learning.clusters import TRAITS
 from tallystar.session import run_together
-from tests.compare import assert_same_rows, connect, rows
+from tallystar.sources.feeds import read_feed
+from tests.compare import assert_same_rows, rows, sql_rows
 from tests.landing import customer, line, odd_tables, product, write_landing
 
 CUTOFF = datetime.combine(queries.CUTOFF, time())
@@ -44,16 +45,12 @@ def area_under_curve(outcomes: list[bool], risks: list[float]) -> float:
     return (ranks.sum() - positives * (positives + 1) / 2) / (positives * (len(outcomes) - positives))
 
 
-def purchases(folder: str, period: str) -> dict[int, set[int]]:
-    """Each customer's products in the lines whose time of entry meets a comparison with the cutoff."""
-    pairs = connect(folder, "eligible_lines").sql(
-        f"SELECT customer_key, product_key FROM eligible_lines WHERE created_at {period} '{CUTOFF}'"
-    )
-    products = defaultdict(set)
-    for buyer, item in pairs.fetchall():
-        if None not in (buyer, item):
-            products[buyer].add(item)
-    return products
+def purchases(folder: str) -> tuple[dict[int, set[int]], dict[int, set[int]]]:
+    """Each customer's products before the cutoff, and from it on."""
+    owned, later = {}, defaultdict(set)
+    for is_earlier, buyer, products in sql_rows("customer_purchases", folder):
+        (owned if is_earlier else later)[buyer] = set(products)
+    return owned, later
 
 
 def test_cancellation_risk_ranks_later_orders_and_is_calibrated(results):
@@ -67,22 +64,12 @@ def test_churn_risk_ranks_the_customers_who_stop_buying(results):
     assert area_under_curve(outcomes, risks) >= 0.72
 
 
-def test_odd_orders_and_customers_all_get_a_risk(results, odd_dir):
-    scored = {
-        "cancellation_risk": f"""
-            SELECT order_id, coalesce(sum(sales_amount), 0), bool_and(order_status IS NOT DISTINCT FROM 'Cancelled')
-            FROM fact_sales WHERE order_id IS NOT NULL GROUP BY 1 HAVING min(created_at) >= '{CUTOFF}'
-            """,
-        "customer_churn_risk": f"""
-            SELECT customer_key, count(DISTINCT order_id) FILTER (created_at < '{CUTOFF}'), max(created_at) < '{CUTOFF}'
-            FROM eligible_lines WHERE customer_key IS NOT NULL AND created_at < '2024-01-01'
-            GROUP BY 1 HAVING min(created_at) < '{CUTOFF}'
-            """,
-    }
-    for model, statement in scored.items():
-        expected = connect(odd_dir, "eligible_lines").sql(statement).fetchall()
-        assert_same_rows([row[:3] for row in results[model, "odd"]], expected)
-        assert all(0 <= row.risk <= 1 for row in results[model, "odd"])
+@pytest.mark.parametrize(
+    ("model", "statement"), [("cancellation_risk", "recent_orders"), ("customer_churn_risk", "earlier_customers")]
+)
+def test_odd_orders_and_customers_all_get_a_risk(results, odd_dir, model, statement):
+    assert_same_rows([row[:3] for row in results[model, "odd"]], sql_rows(statement, odd_dir))
+    assert all(0 <= row.risk <= 1 for row in results[model, "odd"])
 
 
 @pytest.mark.parametrize(
@@ -99,7 +86,7 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(results, model, col
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_each_customer_is_offered_five_known_products_that_they_lack(results, folders, tables):
-    owned = purchases(folders[tables], "<")
+    owned, _ = purchases(folders[tables])
     known, offers = set().union(*owned.values()), defaultdict(list)
     for offer in sorted(results["product_recommendations", tables]):
         offers[offer.customer_key].append(offer)
@@ -112,7 +99,7 @@ def test_each_customer_is_offered_five_known_products_that_they_lack(results, fo
 
 
 def test_offers_hit_more_later_purchases_than_best_sellers_do(results, folders):
-    owned, later = purchases(folders["sample"], "<"), purchases(folders["sample"], ">=")
+    owned, later = purchases(folders["sample"])
     buyers = Counter(item for own in owned.values() for item in own)
     best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
     plain_hits = sum(
@@ -125,13 +112,8 @@ def test_offers_hit_more_later_purchases_than_best_sellers_do(results, folders):
 
 
 def test_the_forecast_beats_repeating_last_year(results, folders):
-    months = connect(folders["sample"], "dated_lines", "region_members").sql(
-        """
-        SELECT region, date_trunc('month', full_date)::DATE, sum(sales_amount)
-        FROM dated_lines JOIN region_members USING (region_key) GROUP BY ALL
-        """
-    )
-    actual = defaultdict(int, {(region, month): revenue for region, month, revenue in months.fetchall()})
+    months = sql_rows("regional_monthly_revenue", folders["sample"])
+    actual = defaultdict(int, {(region, month): revenue for region, month, revenue in months})
     tested = [row for row in results["forecast_monthly_revenue", "sample"] if row.month_start.year == 2023]
     assert all(revenue == actual[region, month] for region, month, revenue, _ in tested)
     error = sum(abs(forecast - float(revenue)) for _, _, revenue, forecast in tested)
@@ -148,14 +130,7 @@ def test_every_region_gets_twelve_usable_forecasts(results):
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_clusters_are_compact_and_customers_lie_in_their_nearest(results, folders, tables):
     customers = results["customer_clusters", tables]
-    traits = connect(folders[tables], "eligible_lines").sql(
-        """
-        SELECT customer_key, max(max(created_at::DATE)) OVER () - max(created_at::DATE),
-            count(DISTINCT order_id), coalesce(sum(sales_amount), 0)
-        FROM eligible_lines WHERE customer_key IS NOT NULL AND created_at IS NOT NULL GROUP BY 1
-        """
-    )
-    assert_same_rows([row[:4] for row in customers], traits.fetchall())
+    assert_same_rows([row[:4] for row in customers], sql_rows("customer_traits", folders[tables]))
 
     logs = np.log1p(np.array([[max(float(row[trait]), 0) for trait in TRAITS] for row in customers]))
     points, assigned = (logs - logs.mean(0)) / logs.std(0), np.array([row.cluster for row in customers])
@@ -182,6 +157,6 @@ def test_planted_slips_are_flagged_and_ordinary_or_invalid_lines_are_not(spark,
     assert flagged == [(10, "price"), (20, "quantity"), (30, "discount")]
 
 
-def test_few_enough_lines_are_flagged_for_someone_to_look_at(results, folders):
-    [(lines,)] = connect(folders["sample"]).sql("SELECT count(*) FROM fact_sales").fetchall()
+def test_few_enough_lines_are_flagged_for_someone_to_look_at(spark, results, folders):
+    lines = read_feed(spark, folders["sample"], "fact_sales").count()
     assert 0 < len(results["unusual_sales_lines", "sample"]) < 0.02 * lines

@@ -16,17 +16,20 @@ from tallystar.operators.keys import first_per_key, flag_orphans, last_per_key,
 from tallystar.operators.ranking import largest_first, running_totals, top_n, with_rank
 from tallystar.operators.rollup import distinct_subtotals, distinct_subtotals_in_one_sort
 from tallystar.operators.runs import periods
+from tallystar.operators.skew import split_hot
 from tests.compare import in_order, rows
 
+LABELLED = "source_row int, key int, label string"
+
 
 def test_one_row_per_key_is_a_whole_row_and_nulls_are_one_key(frame):
-    versions = frame("source_row int, key int, label string", [(4, 1, "b"), (2, 1, None), (3, None, "c"), (1, None, "d")])
+    versions = frame(LABELLED, [(4, 1, "b"), (2, 1, None), (3, None, "c"), (1, None, "d")])
     assert rows(first_per_key(versions, ["key"])) == [(1, None, "d"), (2, 1, None)]
     assert rows(last_per_key(versions, ["key"])) == [(3, None, "c"), (4, 1, "b")]
 
 
 def test_a_lookup_neither_multiplies_nor_loses_rows(frame):
-    dimension = frame("source_row int, key int, label string", [(2, 1, "later"), (1, 1, "first"), (3, None, "keyless")])
+    dimension = frame(LABELLED, [(2, 1, "later"), (1, 1, "first"), (3, None, "keyless")])
     labelled = lookup(frame("key int", [(1,), (1,), (9,), (None,)]), dimension, "key", ["label"])
     assert rows(labelled) == [(None, None), (1, "first"), (1, "first"), (9, None)]
 
@@ -79,19 +82,29 @@ def test_distinct_subtotals_count_a_value_once_under_each_node(frame, count):
     assert rows(counted, "level", "a", "b", "c", "n") == in_order((*node, len(values)) for node, values in seen.items())
 
 
-def test_periods_are_stitched_across_months(frame):
+def test_hot_keys_are_set_apart_with_all_their_rows(spark):
+    keys = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
+    ordinary, hot = split_hot(keys, "key")
+    assert rows(hot.groupBy("key").count()) == [(-1, 100_000)]
+    assert ordinary.count() == 200_000
+    assert split_hot(ordinary, "key")[1] is None
+
+
+def test_periods_are_the_same_for_ordinary_keys_and_for_hot_ones_stitched_across_days(frame):
     rng = random.Random(3)
-    observations, expected = [], []
-    for key in range(60):
-        times = [datetime(2023, 1, 1) + timedelta(days=n) for n in sorted(rng.sample(range(200), rng.randint(1, 20)))]
+    overruled, standing, expected = [(None, datetime(2023, 1, 1), "Open"), (1, None, "Open")], [], []
+    for key in range(100):
+        times = [datetime(2023, 1, 1) + timedelta(hours=n) for n in sorted(rng.sample(range(150), rng.randint(1, 20)))]
         history = [(key, time, rng.choice(["Open", "Open", "Open", "Shipped", None])) for time in times]
         starts = [next(run) for _, run in groupby(history, key=lambda observation: observation[2])]
         ends = [start[1] for start in starts[1:]] + [None]
         expected += [(key, n + 1, status, time, ends[n]) for n, (_, time, status) in enumerate(starts)]
-        observations += history
-    rng.shuffle(observations)
-    table = frame("key int, time timestamp_ntz, status string", observations)
-    assert rows(periods(table, "key", "time", "status")) == expected
+        overruled.append((key, rng.choice(times), "Cancelled"))
+        standing += history
+    rng.shuffle(standing)
+    arrivals = [(row, *observation) for row, observation in enumerate(overruled + standing)]
+    table = frame("source_row int, key int, time timestamp_ntz, status string", arrivals)
+    assert rows(periods(table, "key", "time", "status", hot_rows=8)) == expected
 
 
 def test_ancestors_follow_long_chains_and_stop_on_loops(frame):

@@ -7,8 +7,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallystar.analysis import queries
-from tallystar.analysis.sketches import CONCENTRATION_COLUMNS
-from tests.compare import connect, in_order, rows
+from tests.compare import in_order, rows, sql_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -24,44 +23,17 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
 
 
 def test_cube_counts_are_close_in_every_cell(spark, data_dir):
-    exact = connect(data_dir, "dated_lines", "product_members").sql(
-        """
-        SELECT grouping(year, category, channel), year, category, channel, coalesce(sum(sales_amount), 0),
-            count(DISTINCT order_id), count(DISTINCT customer_key)
-        FROM dated_lines LEFT JOIN product_members USING (product_key)
-        GROUP BY CUBE (year, category, channel)
-        """
-    )
-    assert_close_counts(rows(queries.approx_drill_counts(spark, data_dir)), in_order(exact.fetchall()))
+    exact = in_order(sql_rows("exact_drill_counts", data_dir))
+    assert_close_counts(rows(queries.approx_drill_counts(spark, data_dir)), exact)
 
 
 def test_trailing_customers_are_counted_once_across_months(spark, data_dir):
-    exact = connect(data_dir, "dated_lines").sql(
-        """
-        WITH lines AS (SELECT *, date_trunc('month', full_date)::DATE AS start FROM dated_lines)
-        SELECT month.channel, month.start, count(*) FILTER (lines.start = month.start),
-            count(DISTINCT customer_key) FILTER (lines.start = month.start), count(DISTINCT customer_key)
-        FROM (SELECT DISTINCT channel, start FROM lines) AS month
-        JOIN lines ON lines.channel IS NOT DISTINCT FROM month.channel
-            AND lines.start BETWEEN month.start - INTERVAL 11 MONTH AND month.start
-        GROUP BY month.channel, month.start
-        """
-    )
-    assert_close_counts(rows(queries.approx_rolling_customers(spark, data_dir)), in_order(exact.fetchall()))
+    exact = in_order(sql_rows("exact_rolling_customers", data_dir))
+    assert_close_counts(rows(queries.approx_rolling_customers(spark, data_dir)), exact)
 
 
 def test_percentiles_are_order_values_near_their_rank(spark, data_dir):
-    exact = connect(data_dir, "eligible_lines").sql(
-        """
-        SELECT channel, list(value ORDER BY value)
-        FROM (
-            SELECT channel, order_id, coalesce(sum(sales_amount), 0) AS value
-            FROM eligible_lines WHERE order_id IS NOT NULL GROUP BY ALL
-        )
-        GROUP BY channel
-        """
-    )
-    values_by_channel = dict(exact.fetchall())
+    values_by_channel = dict(sql_rows("sorted_order_values", data_dir))
     channels = queries.approx_order_value_percentiles(spark, data_dir).collect()
     assert {row.channel: row.orders for row in channels} == {key: len(v) for key, v in values_by_channel.items()}
     for row in channels:
@@ -73,13 +45,8 @@ def test_percentiles_are_order_values_near_their_rank(spark, data_dir):
 
 
 def test_all_frequent_keys_and_no_rare_ones_are_found(spark, data_dir):
-    database = connect(data_dir, "eligible_lines")
-    [(total,)] = database.sql("SELECT count(*) FROM eligible_lines").fetchall()
-    exact = {
-        (column, key): count
-        for column in CONCENTRATION_COLUMNS
-        for key, count in database.sql(f"SELECT {column}, count({column}) FROM eligible_lines GROUP BY 1").fetchall()
-    }
+    frequencies = sql_rows("key_frequencies", data_dir)
+    exact, total = {(column, key): count for column, key, count, _ in frequencies}, frequencies[0][-1]
     found = {(row.column_name, row.key_value): row for row in queries.approx_frequent_keys(spark, data_dir).collect()}
     assert found.keys() >= {key for key, count in exact.items() if count >= 0.01 * total} != set()
     for key, row in found.items():
