@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallystar.cleaning.sales import clean_lines
 from tallystar.cleaning.star import clean_dimensions, reporting_star
@@ -186,7 +187,13 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a named query over a landing folder."""
-    _deliver(named_queries()[args.name](spark, args.landing), args.output)
+    query = named_queries()[args.name]
+    if args.output and "dropped" in inspect.signature(query).parameters:
+        dropped = Observation()
+        _deliver(query(spark, args.landing, dropped), args.output)
+        log.info("%s: %s", args.name, dropped.get)
+    else:
+        _deliver(query(spark, args.landing), args.output)
     return True
 
 

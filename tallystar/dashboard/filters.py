@@ -21,7 +21,7 @@ FILTERS = {"date": (DIM_DATE, "full_date"), "region": (DIM_REGION, "region"), "s
 def latest_sales_date(star: Star) -> Column:
     """The last day with an eligible line. Periods end here, so they never depend on the clock."""
     days = with_attributes(eligible_lines(star).select("date_key").distinct(), star, ["full_date"])
-    return days.agg(F.max("full_date")).scalar()
+    return F.lit(days.agg(F.max("full_date")).first()[0]).cast("date")
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,19 @@ class Selection:
         return chosen
 
 
+def within_days(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines between the lowest and highest ``date_key`` of some days.
+
+    Unlike a join, this reaches the scan, where Parquet skips whatever holds only other days.
+    """
+    return lines.where(F.col("date_key").between(*days.agg(F.min("date_key"), F.max("date_key")).first()))
+
+
 def selected_lines(star: Star, selection: Selection, include_cancelled: bool = False) -> DataFrame:
     """The lines that pass every filter, as input for any measure query or drill-down."""
     lines = star["fact_sales"] if include_cancelled else eligible_lines(star)
     for name, keys in selection.chosen_keys(star).items():
-        lines = with_parent(lines, keys, FILTERS[name][0].key)
+        lines = with_parent(within_days(lines, keys) if name == "date" else lines, keys, FILTERS[name][0].key)
     return lines
 
 

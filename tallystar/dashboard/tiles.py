@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.dashboard.filters import latest_sales_date
+from tallystar.dashboard.filters import within_days
 from tallystar.functions.literals import records_frame
 from tallystar.functions.status import color
-from tallystar.measures import add_up, aggregate, eligible_lines, measure_column
+from tallystar.measures import add_up, aggregate, eligible_lines, measure_column, with_attributes
 from tallystar.model import Star
-from tallystar.operators.keys import members, union_all
+from tallystar.operators.keys import union_all
+from tallystar.sources.storage import materialize
 
 # The limits from which a widget shows green and yellow.
 COLOR_LIMITS = {
@@ -31,17 +32,19 @@ TILES = {
 def executive_tiles(star: Star, months: int = 12) -> DataFrame:
     """Each tile's value over the months up to the latest sale, with its comparison and colour.
 
-    The prior period is as many months again before those.
+    The prior period is as many months again before those. Daily sums give the latest sale and all
+    amounts, so only the lines of the two periods are read again, to count their orders.
     """
-    as_of, day = latest_sales_date(star), F.col("full_date")
+    lines, measures = eligible_lines(star), [*TILES, "target"]
+    sums = aggregate(lines, ["date_key"], ["revenue", "gross_margin", "target"])
+    days = materialize(with_attributes(sums, star, ["full_date"]).dropna(), "daily-sums").coalesce(1)
+    as_of, day = F.lit(days.agg(F.max("full_date")).first()[0]).cast("date"), F.col("full_date")
     period = F.when(day > F.add_months(as_of, -months), "current").otherwise("prior")
-    days = members(star["dim_date"], "date_key", ["full_date"]).where(day > F.add_months(as_of, -2 * months))
-    lines = eligible_lines(star).join(days.withColumn("period", period), "date_key")
+    days = days.where(day > F.add_months(as_of, -2 * months)).withColumn("period", period)
 
-    measures = [*TILES, "target"]
     parts = [
-        aggregate(lines, ["period"], ["revenue", "gross_margin", "target"]),
-        aggregate(lines, ["period"], ["orders"]),
+        days,
+        aggregate(within_days(lines, days).join(days.select("date_key", "period"), "date_key"), ["period"], ["orders"]),
         records_frame(lines.sparkSession, [{"period": "current"}, {"period": "prior"}], {"period": "string"}),
     ]
     periods = add_up(union_all(parts), ["period"], measures).select("period", *map(measure_column, measures))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.measures import with_attributes
 from tallystar.model import CHANNELS, Star
 from tallystar.quality.checks import evaluate, holds, in_range, not_null, one_of
 
@@ -49,6 +50,9 @@ AMOUNT_FORMULAS = {
     "sales_amount": "quantity * unit_price * (1 - discount_pct)",
 }
 
+# The days before which a product, a customer and a rep should have no sales.
+START_DATES = ("launch_date", "acquisition_date", "hire_date")
+
 _PER_COLUMN = ("table_name", "column_name", "rows_checked", "row_count", "passed")
 
 
@@ -87,3 +91,24 @@ def reconcile_amounts(star: Star, tolerance: float = 1.0, required_rate: float =
         rate.alias("match_rate"),
         (rate > required_rate).eqNullSafe(True).alias("passed"),
     )
+
+
+def premature_sales(star: Star) -> DataFrame:
+    """For each of the :data:`START_DATES`, the lines that are dated before it, of those with both dates.
+
+    ``least_days`` is the shortest time from a start to a sale. If it is negative, either the line
+    or the start date is wrong, which skews cohorts and acquisition rates.
+    """
+
+    def finding(start: str) -> Column:
+        days = F.datediff("full_date", start)
+        return F.struct(
+            F.lit(start).alias("column_name"),
+            F.count(days).alias("rows_checked"),
+            F.count_if(days < 0).alias("row_count"),
+            F.min(days).alias("least_days"),
+        )
+
+    lines = with_attributes(star["fact_sales"], star, ["full_date", *START_DATES])
+    findings = lines.agg(F.array(*map(finding, START_DATES)).alias("findings")).select(F.inline("findings"))
+    return findings.withColumn("passed", F.col("row_count") == 0)

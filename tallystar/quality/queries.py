@@ -80,8 +80,8 @@ def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_premature_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products, customers and reps with sales from before their launch, acquisition or hiring."""
-    return repairs.premature_sales(reporting_star(spark, data_dir))
+    """Whether any line predates its product's launch, its customer's acquisition or its rep's hiring."""
+    return audits.premature_sales(reporting_star(spark, data_dir))
 
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import line_sum
 from tallystar.functions.sales import is_cancelled
 from tallystar.functions.text import names_where
-from tallystar.measures import eligible_lines, with_attributes
-from tallystar.model import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIMENSIONS, TABLES, Star, Table
-from tallystar.operators.keys import members, orphan_keys, union_all
+from tallystar.model import DIMENSIONS, FACT_SALES, TABLES, Star, Table
+from tallystar.operators.keys import orphan_keys, union_all
 from tallystar.session import run_together
 from tallystar.sources.storage import materialize
 
 ORDER_LEVEL_COLUMNS = ("date_key", "customer_key", "region_key", "employee_key", "order_status", "channel")
 
-# The day before which a member of each dimension should have no sales.
-START_DATES = {DIM_PRODUCT: "launch_date", DIM_CUSTOMER: "acquisition_date", DIM_EMPLOYEE: "hire_date"}
-
 
 def missing_members(cleaned: Star) -> DataFrame:
     """Each key that order lines use but its dimension lacks, with the eligible revenue at stake.
@@ -55,56 +49,44 @@ def repeated_keys(star: Star) -> DataFrame:
     return union_all(run_together(star["fact_sales"].sparkSession, repeats, TABLES.values()).values())
 
 
-def premature_sales(star: Star) -> DataFrame:
-    """Each member with eligible lines dated before its :data:`START_DATES`, and their revenue.
-
-    Either the lines or the member's date are wrong, which skews cohorts and acquisition rates.
-    """
-    lines = eligible_lines(star)
-
-    def too_early(dimension: Table, start: str) -> DataFrame:
-        key = dimension.key
-        starts = members(star[dimension.name], key, [start]).withColumnRenamed(start, "start_date")
-        return (
-            with_attributes(lines.join(starts, key), star, ["full_date"])
-            .where("full_date < start_date")
-            .groupBy(F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "start_date")
-            .agg(
-                F.min("full_date").alias("first_sale_date"),
-                F.count("*").alias("line_count"),
-                line_sum("sales_amount").alias("revenue"),
-            )
-        )
-
-    return union_all(too_early(dimension, start) for dimension, start in START_DATES.items())
+def _conflicts(column: str) -> Column:
+    """Whether a group has two values in a column, null being one."""
+    return F.expr(f"min({column}) <> max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1")
 
 
-def inconsistent_orders(lines: DataFrame, columns: Sequence[str] = ORDER_LEVEL_COLUMNS) -> DataFrame:
-    """Orders whose lines disagree on an order-level column or repeat a line number.
+def inconsistent_orders(lines: DataFrame) -> DataFrame:
+    """Orders whose lines disagree on one of the :data:`ORDER_LEVEL_COLUMNS` or repeat a line number.
 
-    A column conflicts if its lowest and highest values differ or only some are null. Line numbers
-    are tallied as bits, 64 to a block. Nothing is kept per line, so an order crosses the network
-    as about one row.
+    The main pass keeps only a few numbers per order, so it needs no sort and no order can outgrow
+    it: known labels become codes, and the line numbers from 0 to 63 become bits. A second pass
+    covers the rare lines with other labels or numbers.
     """
-    number = F.col("line_number")
-    blocks = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", F.shiftright(number, 6))
+    lines = lines.dropna(subset="order_id")
+    labelled = [field for field in FACT_SALES.fields if field.values]
+    codes = {field.name: F.array_position(F.lit(list(field.values)), F.col(field.name)) for field in labelled}
+    has_bit = "(line_number BETWEEN 0 AND 63) IS TRUE"
+    usual = (
+        lines.withColumns(codes)
+        .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),
-            F.expr("bit_or(shiftleft(1L, nvl(line_number, 0) & 63)) AS numbers"),
-            *(F.expr(f"{of}({column}) AS {of}_{column}") for column in columns for of in ("min", "max", "count")),
+            F.expr(f"bit_count(bit_or(if({has_bit}, shiftleft(1L, line_number), 0))) AS numbers"),
+            *(_conflicts(column).alias(column) for column in ORDER_LEVEL_COLUMNS),
         )
     )
-    line_count = F.sum("line_count")
-
-    def conflicts(column: str) -> Column:
-        differs = F.min(f"min_{column}") != F.max(f"max_{column}")
-        return differs | F.sum(f"count_{column}").between(1, line_count - 1)
-
-    orders = blocks.groupBy("order_id").agg(
-        line_count.alias("line_count"),
-        names_where({column: conflicts(column) for column in columns}).alias("conflicting_columns"),
-        (line_count - F.sum(F.bit_count("numbers"))).alias("repeated_lines"),
+    rare = (
+        lines.where(~F.expr(has_bit) | (F.least(*codes.values()) == 0))
+        .groupBy("order_id")
+        .agg(
+            F.expr(f"count(DISTINCT if({has_bit}, NULL, struct(line_number))) AS rare_numbers"),
+            *(_conflicts(column).alias(f"rare_{column}") for column in codes),
+        )
+    )
+    conflicts = {name: F.expr(f"{name} OR rare_{name}" if name in codes else name) for name in ORDER_LEVEL_COLUMNS}
+    orders = usual.join(rare, "order_id", "left").select(
+        "order_id",
+        "line_count",
+        names_where(conflicts).alias("conflicting_columns"),
+        F.expr("line_count - numbers - nvl(rare_numbers, 0) AS repeated_lines"),
     )
     return orders.where("conflicting_columns <> '' OR repeated_lines > 0")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -86,10 +90,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    made = _made_in_scope.get()
+    if made is None:
+        files.deleteOnExit(location)
+    else:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within the session's broadcast threshold, going by the size of their files."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

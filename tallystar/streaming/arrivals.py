@@ -14,10 +14,13 @@ from tallystar.sources.storage import exists, make_folder, move, scratch_folder
 
 DELIVERIES = 3
 
+# By default Spark ignores a file that is a week older than the newest, such as one moved in late.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The raw lines in the Parquet files that appear in a folder or below it, oldest first."""
-    reader = spark.readStream.schema(ddl(FEED_TYPES["sales_extract"]))
+    reader = spark.readStream.schema(ddl(FEED_TYPES["sales_extract"])).option("maxFileAge", _ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox, recursiveFileLookup=True)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.operators.keys import union_all, with_parent
 from tallystar.sources.publication import Draft, current_release
+from tallystar.sources.storage import scratch_scope
 
 # An append-only table is rewritten as one part once it has this many.
 MAX_PARTS = 32
@@ -32,7 +33,8 @@ def publish_each_batch(updates: DataFrame, folder: str, apply: Callable[[DataFra
             batch.write.format("noop").mode("append").save()
             return
         draft = Draft(current)
-        apply(batch, draft)
+        with scratch_scope(batch.sparkSession):
+            apply(batch, draft)
         draft.commit(batch_id=batch_id)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")

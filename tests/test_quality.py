@@ -6,13 +6,14 @@ from collections import Counter
 
 import pytest
 
+from tallystar.cleaning.star import reporting_star
 from tallystar.model import SchemaError
-from tallystar.quality import audits, checks
+from tallystar.quality import audits, checks, repairs
 from tallystar.quality.conformance import schema_conformance
 from tallystar.quality.suites import GATE_CHECKS
 from tallystar.sources.feeds import landed_star
 from tests.compare import rows
-from tests.landing import line
+from tests.landing import customer, employee, first_members, line, product
 
 
 def test_the_gate_has_sixty_distinct_checks_of_which_three_only_warn():
@@ -56,8 +57,28 @@ def test_a_rate_exactly_on_its_limit_fails(spark, landing):
 def test_null_is_a_value_and_a_line_number_of_its_own_in_an_order(spark, landing):
     lines = [line(order_id="sound", line_number=number) for number in (None, 0, 64, -1, 63, -64)]
     lines += [line(order_id="odd", line_number=None, channel=channel) for channel in ("Direct", None)]
+    lines += [line(order_id="unknown", line_number=n, order_status=status) for n, status in enumerate(("Held", "held"))]
+    lines += [line(order_id="long", line_number=number, channel="Phone") for number in (5, 5, 200, 200, 264)]
     stored = landed_star(spark, landing(fact_sales=lines))["fact_sales"]
-    assert rows(audits.inconsistent_orders(stored)) == [("odd", 2, "channel", 1)]
+    assert rows(repairs.inconsistent_orders(stored)) == [
+        ("long", 5, "", 2),
+        ("odd", 2, "channel", 1),
+        ("unknown", 2, "order_status", 0),
+    ]
+
+
+def test_a_sale_is_premature_only_before_a_known_start_date(spark, landing):
+    tables = first_members() | {
+        "fact_sales": [line(1), line(2, date_key=None)],
+        "dim_product": [product(1, launch_date="2023-01-18")],
+        "dim_customer": [customer(1, acquisition_date="2023-01-15")],
+        "dim_employee": [employee(1, hire_date="unknown")],
+    }
+    assert rows(audits.premature_sales(reporting_star(spark, landing(**tables)))) == [
+        ("acquisition_date", 1, 0, 0, True),
+        ("hire_date", 0, 0, None, True),
+        ("launch_date", 1, 1, -3, False),
+    ]
 
 
 def test_conformance_names_a_missing_table_or_column(spark, sound_dir):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from tallystar.cleaning.queries import clean_fact_sales
+from tallystar.cleaning.star import reporting_star
+from tallystar.dashboard.filters import Selection, selected_lines
 from tallystar.dashboard.queries import revenue_by_category
 from tallystar.operators.keys import flag_matches, lookup
 from tallystar.operators.ranking import largest_first, top_n, top_n_per_group
@@ -30,6 +33,13 @@ def test_a_scan_reads_only_the_columns_and_lines_that_a_report_needs(spark, soun
     assert "ReadSchema: struct<product_key:bigint,sales_amount:decimal(14,2),order_status:string>" in scan
 
 
+def test_a_date_filter_reaches_the_scan_of_the_lines(spark, sound_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    january = Selection(first_day=date(2021, 1, 1), last_day=date(2021, 1, 31))
+    plan = physical_plan(selected_lines(reporting_star(spark, sound_dir), january))
+    assert "GreaterThanOrEqual(date_key,20210101), LessThanOrEqual(date_key,20210128)" in plan
+
+
 def test_the_code_that_cleans_lines_is_small_enough_to_be_compiled(spark, sound_dir, settings, capsys):
     settings({"spark.sql.adaptive.enabled": "false"})
     clean_fact_sales(spark, sound_dir).explain("codegen")

@@ -13,7 +13,7 @@ from tallystar.model import DIM_REGION, SchemaError
 from tallystar.sources.csv import read_csv, write_csv
 from tallystar.sources.feeds import read_feed
 from tallystar.sources.publication import Draft, current_release, publish
-from tallystar.sources.storage import CHECKPOINT_DIR, materialize, shared_root
+from tallystar.sources.storage import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope, shared_root
 from tallystar.sources.zones import read_raw
 from tests.compare import rows
 
@@ -85,6 +85,14 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark, settings,
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_scope_removes_only_the_folders_made_within_it(spark, settings, tmp_path):
+    settings(naming_folder(str(tmp_path)))
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope(spark):
+        assert materialize(spark.range(3), "numbers").count() == 3
+    assert [str(folder) for folder in tmp_path.iterdir()] == [earlier]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypatch):
     settings(naming_folder(""))
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
