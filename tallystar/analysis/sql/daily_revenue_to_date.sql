@@ -12,7 +12,8 @@ SELECT
     region_key,
     full_date,
     coalesce(amount, 0)::DECIMAL(24, 2) AS revenue,
-    (sum(revenue) OVER (PARTITION BY region_key, last_day(full_date) ORDER BY full_date))::DECIMAL(24, 2) AS month_to_date,
+    (sum(revenue) OVER (PARTITION BY region_key, last_day(full_date) ORDER BY full_date))::DECIMAL(24, 2)
+        AS month_to_date,
     (sum(revenue) OVER (PARTITION BY region_key, year(full_date) ORDER BY full_date))::DECIMAL(24, 2) AS year_to_date,
     (sum(revenue) OVER (PARTITION BY region_key ORDER BY full_date RANGE INTERVAL 27 DAY PRECEDING))::DECIMAL(24, 2)
         AS trailing_28_days

@@ -15,5 +15,6 @@ SELECT
     position,
     revenue,
     100 * reached / total AS cumulative_share_pct,
-    CASE WHEN reached - revenue < 0.8 * total THEN 'A' WHEN reached - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN reached - revenue < 0.8 * total THEN 'A' WHEN reached - revenue < 0.95 * total THEN 'B' ELSE 'C' END
+        AS abc_class
 FROM products

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallystar.model import DIM_CUSTOMER, SOURCE_ROW
 from tallystar.operators.keys import without_parent
 from tallystar.sources.csv import NULL_WORDS
+from tallystar.sources.storage import sized
 
 # Quoted with inner quotes doubled, or free of quotes. Possessive, so long fields never backtrack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -32,7 +33,7 @@ def parse_customer_records(records: DataFrame) -> DataFrame:
     """
     names = DIM_CUSTOMER.columns
     text = F.col("record_text")
-    headers = records.groupBy("file_name").agg(F.min(SOURCE_ROW).alias(SOURCE_ROW))
+    headers = sized(records.groupBy("file_name").agg(F.min(SOURCE_ROW).alias(SOURCE_ROW)), "headers")
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     split = without_parent(records.where(text != ""), headers, SOURCE_ROW).withColumn(

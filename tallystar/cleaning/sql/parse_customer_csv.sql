@@ -9,7 +9,8 @@ WITH split AS (
         ) AS texts,
         list_transform(
             texts,
-            lambda text: if(is_malformed OR text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, text)
+            lambda text:
+                if(is_malformed OR text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, text)
         ) AS fields
     FROM customer_csv_records
     QUALIFY source_row > min(source_row) OVER (PARTITION BY file_name) AND record_text <> ''

@@ -14,6 +14,7 @@ WITH blamed AS (
         ) AS bad_columns
     FROM typed_lines
 )
-SELECT source_row, sales_key, order_id, if(contains(bad_columns, '_key'), 'orphan', 'null_measure') AS reason, bad_columns
+SELECT
+    source_row, sales_key, order_id, if(contains(bad_columns, '_key'), 'orphan', 'null_measure') AS reason, bad_columns
 FROM blamed
 WHERE bad_columns <> ''

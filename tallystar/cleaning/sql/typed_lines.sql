@@ -5,7 +5,9 @@ WITH formed AS (
             quantity, unit_price, discount_pct, sales_amount, cogs, gross_margin, target_amount, created_at, updated_at
         ),
         regexp_extract(
-            COLUMNS(['quantity', 'unit_price', 'discount_pct', 'sales_amount', 'cogs', 'gross_margin', 'target_amount']),
+            COLUMNS([
+                'quantity', 'unit_price', 'discount_pct', 'sales_amount', 'cogs', 'gross_margin', 'target_amount'
+            ]),
             '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$',
             1
         ),

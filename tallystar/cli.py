@@ -1,4 +1,4 @@
-"""The command line. A command exits with 0 if all went well and with 1 if the data failed it."""
+"""The command line. A command exits with 0 if all went well, 1 if the data failed it and 2 if it was misused."""
 
 from __future__ import annotations
 
@@ -179,7 +179,7 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
     elif args.star:
         writer = STREAMS_WITH_DIMENSIONS[args.job](arrivals, _cleaned_star(spark, args), args.folder)
     else:
-        raise SchemaError(f"the {args.job} stream needs dimensions: name them with --star")
+        raise ValueError(f"the {args.job} stream needs dimensions: name them with --star")
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
     return True
@@ -261,3 +261,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SchemaError as error:
         log.error("%s", error)
         return 1
+    except ValueError as error:
+        log.error("%s", error)
+        return 2

@@ -52,6 +52,8 @@ def drill(
     the sums are rolled up from one row per key, and each distinct count from the distinct pairs
     of key and counted value.
     """
+    if depth is not None and depth < 1:
+        raise ValueError("a drill-down goes at least one level deep")
     lines = eligible_lines(star) if lines is None else lines
     hierarchy, key = dimension.hierarchy[:depth], dimension.key
     distinct = [name for name in totals_behind(measures) if TOTALS[name].distinct]

@@ -20,7 +20,8 @@ totals AS (
 tiles (tile, as_of, value, comparison_value, green, yellow) AS (
     SELECT 'revenue', as_of, revenue::DOUBLE, prior_revenue::DOUBLE, 10000000, 7000000 FROM totals
     UNION ALL
-    SELECT 'gross_margin_pct', as_of, 100 * margin / nullif(revenue, 0), 100 * prior_margin / nullif(prior_revenue, 0), 40, 25
+    SELECT 'gross_margin_pct', as_of, 100 * margin / nullif(revenue, 0),
+        100 * prior_margin / nullif(prior_revenue, 0), 40, 25
     FROM totals
     UNION ALL
     SELECT 'target_attainment_pct', as_of, 100 * revenue / nullif(target, 0), target, 100, 80 FROM totals

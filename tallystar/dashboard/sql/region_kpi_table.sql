@@ -15,7 +15,8 @@ WITH regions AS (
 SELECT
     is_total,
     region,
-    if(is_total, NULL, row_number() OVER (PARTITION BY is_total ORDER BY revenue DESC, region NULLS LAST))::INT AS position,
+    if(is_total, NULL, row_number() OVER (PARTITION BY is_total ORDER BY revenue DESC, region NULLS LAST))::INT
+        AS position,
     * EXCLUDE (is_total, region),
     CASE
         WHEN target_attainment_pct >= 100 THEN 'green'

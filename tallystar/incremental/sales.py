@@ -56,9 +56,12 @@ def merge_lines(draft: Draft, cleaned_lines: DataFrame) -> Merge:
     accepted_path = draft.stage(FACT_SALES.name, winners.select(*types, "action").fillna(INSERTED, "action"))
     accepted = read_parts(spark, types | {"action": "string"}, [accepted_path])
 
-    replaced = with_parent(rivals, accepted, _KEY)
+    replaced = with_parent(rivals.drop("updated_at").distinct(), accepted, _KEY)
     touched_files = {_plain(row.file) for row in replaced.select("file").distinct().collect()}
-    unchanged_paths = sorted({_plain(file) for file in stored.inputFiles()} - touched_files)
+    stored_files = set(map(_plain, stored.inputFiles()))
+    if not touched_files <= stored_files:
+        raise RuntimeError(f"cannot find {min(touched_files - stored_files)} among the files of the stored fact")
+    unchanged_paths = sorted(stored_files - touched_files)
     if touched_files:
         updates = accepted.where(F.col("action") == UPDATED)
         survivors = without_parent(read_parts(spark, types, sorted(touched_files)), updates, _KEY)

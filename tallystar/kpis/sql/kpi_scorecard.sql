@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT coalesce(sum(sales_amount), 0) AS revenue FROM eligible_lines WHERE product_key IS NOT NULL GROUP BY product_key
+    SELECT coalesce(sum(sales_amount), 0) AS revenue
+    FROM eligible_lines WHERE product_key IS NOT NULL GROUP BY product_key
 ),
 totals AS (
     SELECT

@@ -15,7 +15,8 @@ SELECT
     locations.*,
     region,
     country,
-    round_even((revenue * 1000000)::DOUBLE / nullif(sum(revenue) OVER () * 100, 0)::DOUBLE, 0) / 100 AS revenue_share_pct,
+    round_even((revenue * 1000000)::DOUBLE / nullif(sum(revenue) OVER () * 100, 0)::DOUBLE, 0) / 100
+        AS revenue_share_pct,
     round_even((gross_margin * 1000000)::DOUBLE / nullif(revenue * 100, 0)::DOUBLE, 0) / 100 AS gross_margin_pct,
     round_even((revenue * 1000000)::DOUBLE / nullif(target * 100, 0)::DOUBLE, 0) / 100 AS target_attainment_pct
 FROM locations

@@ -38,5 +38,6 @@ def customer_clusters(star: Star, clusters: int = 4, seed: int = 1) -> DataFrame
         return customers.withColumn("cluster", F.lit(0))
     scaled = ((log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    # The default solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -17,7 +17,7 @@ from tallystar.operators.keys import with_group_totals
 from tallystar.quality.checks import RowRule
 from tallystar.quality.suites import GATE_CHECKS
 from tallystar.session import run_together
-from tallystar.sources.storage import materialize
+from tallystar.sources.storage import materialize, sized
 
 # What is compared, on scales where the normal scatter is the same for large and small values.
 SIGNALS = {
@@ -115,7 +115,7 @@ def unusual_lines(star: Star, threshold: float = 3.5) -> DataFrame:
         extremes = (_deviation(signal, of, threshold) for signal in baselines for of in ("min", "max"))
         norms = _with_norms(moments, peers, baselines).where(F.coalesce(*extremes).isNotNull())
         columns = (f"{part}_{signal}" for signal in baselines for part in ("usual", "spread"))
-        return materialize(norms.select(key, *columns), "suspects")
+        return sized(norms.select(key, *columns), "suspects")
 
     judged = lines
     for key, norms in run_together(lines.sparkSession, suspects, comparisons).items():

@@ -16,7 +16,7 @@ from tallystar.measures import eligible_lines
 from tallystar.model import Star
 from tallystar.operators.keys import without_parent
 from tallystar.operators.ranking import largest_first, running_totals, top_n_per_group
-from tallystar.sources.storage import materialize
+from tallystar.sources.storage import materialize, sized
 
 # How many later first purchases of a customer count as neighbours of one.
 REACH = 3
@@ -37,7 +37,7 @@ _PAIR = ["customer_key", "product_key"]
 def _neighbours(owned: DataFrame) -> DataFrame:
     """A row ``(one, other)``, lower key first, each time two products were taken up close together."""
     sizes = owned.groupBy("customer_key").agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("lanes"))
-    long_histories = materialize(sizes.where("lanes > 1"), "long-histories")
+    long_histories = sized(sizes.where("lanes > 1"), "long-histories")
     sequence = Window.partitionBy("customer_key", "lane").orderBy("first_bought", "shuffled")
     following = F.array(*(F.lead("product_key", step).over(sequence) for step in range(1, REACH + 1)))
     return (
@@ -99,7 +99,7 @@ def recommend(star: Star, cutoff: date, n: int = 5) -> DataFrame:
     # Added up in whole millionths, so that the order of addition cannot break a tie differently.
     evidence = F.sum(F.col("purchases") * (F.col("confidence") * 1e6).cast("bigint")) / 1e6
     scored = (
-        owned.join(materialize(learn_rules(owned), "rules"), "product_key")
+        owned.join(sized(learn_rules(owned), "rules"), "product_key")
         .groupBy("customer_key", F.col("offer").alias("product_key"))
         .agg(evidence.alias("score"))
     )

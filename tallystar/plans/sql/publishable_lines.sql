@@ -10,7 +10,8 @@ WHERE sales_key IS NOT NULL
         SELECT date_key
         FROM clean_dim_date
         WHERE full_date IS NOT NULL
-            AND year BETWEEN 2000 AND 2030 AND month_number BETWEEN 1 AND 12 AND coalesce(day_of_month, 1) BETWEEN 1 AND 31
+            AND year BETWEEN 2000 AND 2030 AND month_number BETWEEN 1 AND 12
+            AND coalesce(day_of_month, 1) BETWEEN 1 AND 31
             AND quarter IN ('Q1', 'Q2', 'Q3', 'Q4')
     )
     AND product_key IN (
@@ -18,6 +19,10 @@ WHERE sales_key IS NOT NULL
         FROM clean_dim_product
         WHERE product_id || product_name || category IS NOT NULL AND unit_cost >= 0 AND list_price >= 0
     )
-    AND customer_key IN (SELECT customer_key FROM clean_dim_customer WHERE customer_id || customer_name || segment IS NOT NULL)
-    AND employee_key IN (SELECT employee_key FROM clean_dim_employee WHERE employee_id || full_name || department IS NOT NULL)
+    AND customer_key IN (
+        SELECT customer_key FROM clean_dim_customer WHERE customer_id || customer_name || segment IS NOT NULL
+    )
+    AND employee_key IN (
+        SELECT employee_key FROM clean_dim_employee WHERE employee_id || full_name || department IS NOT NULL
+    )
     AND region_key IN (SELECT region_key FROM clean_dim_region WHERE country || region || city || currency IS NOT NULL)

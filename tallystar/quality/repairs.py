@@ -11,7 +11,7 @@ from tallystar.functions.text import names_where
 from tallystar.model import DIMENSIONS, FACT_SALES, TABLES, Star, Table
 from tallystar.operators.keys import orphan_keys, union_all
 from tallystar.session import run_together
-from tallystar.sources.storage import materialize
+from tallystar.sources.storage import sized
 
 ORDER_LEVEL_COLUMNS = ("date_key", "customer_key", "region_key", "employee_key", "order_status", "channel")
 
@@ -41,7 +41,7 @@ def repeated_keys(star: Star) -> DataFrame:
     def repeats(table: Table) -> DataFrame:
         rows = star[table.name]
         counts = rows.groupBy(F.col(table.key).alias("key_value")).agg(F.count("*").alias("row_count"))
-        repeated = materialize(counts.where("row_count > 1"), "repeated-keys")
+        repeated = sized(counts.where("row_count > 1"), "repeated-keys")
         variants = rows.select(*table.columns).join(repeated, F.expr(f"{table.key} <=> key_value")).distinct()
         named = variants.groupBy(F.lit(table.name).alias("table_name"), "key_value", "row_count")
         return named.agg(F.count("*").alias("variants"))

@@ -1,5 +1,6 @@
 WITH counted (table_name, column_name, rows_checked, row_count) AS (
-    SELECT 'dim_date', 'date_key', count(*), count(*) FILTER (length(date_key::VARCHAR) IS DISTINCT FROM 8) FROM dim_date
+    SELECT 'dim_date', 'date_key', count(*), count(*) FILTER (length(date_key::VARCHAR) IS DISTINCT FROM 8)
+    FROM dim_date
     UNION ALL
     SELECT 'dim_product', 'product_id', count(*), count(*) FILTER (product_id NOT LIKE 'PRD-%') FROM dim_product
     UNION ALL

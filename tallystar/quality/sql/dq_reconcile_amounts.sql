@@ -2,7 +2,8 @@ WITH matching AS (
     SELECT
         count(*) AS rows_checked,
         count(*) FILTER (abs(sales_amount - cogs - gross_margin) < 1) AS gross_margin,
-        count(*) FILTER (abs(quantity * unit_price::DECIMAL(24, 2) * (1 - discount_pct) - sales_amount) < 1) AS sales_amount
+        count(*) FILTER (abs(quantity * unit_price::DECIMAL(24, 2) * (1 - discount_pct) - sales_amount) < 1)
+            AS sales_amount
     FROM fact_sales
 )
 SELECT

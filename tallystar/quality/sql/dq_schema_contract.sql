@@ -43,7 +43,8 @@ counted AS (
                 WHEN column_name = 'day_of_month' THEN TRY_CAST(text AS INT) NOT BETWEEN 1 AND 31
                 WHEN column_name = 'week_number' THEN TRY_CAST(text AS INT) NOT BETWEEN 1 AND 53
                 WHEN column_name = 'month_number' THEN TRY_CAST(text AS INT) NOT BETWEEN 1 AND 12
-                WHEN column_name = 'order_status' THEN text NOT IN ('Open', 'Confirmed', 'Shipped', 'Delivered', 'Cancelled')
+                WHEN column_name = 'order_status'
+                    THEN text NOT IN ('Open', 'Confirmed', 'Shipped', 'Delivered', 'Cancelled')
                 WHEN column_name = 'channel' THEN text NOT IN ('Direct', 'Partner', 'Online', 'Retail')
                 WHEN suffix(column_name, '_key') AND column_name <> 'sales_key' THEN is_known IS NULL
             END

@@ -5,7 +5,8 @@ WITH missing AS (
         UNION ALL BY NAME
         SELECT
             'dim_product' AS table_name,
-            count(*) - count(COLUMNS(['product_key', 'product_id', 'product_name', 'category', 'unit_cost', 'list_price']))
+            count(*)
+                - count(COLUMNS(['product_key', 'product_id', 'product_name', 'category', 'unit_cost', 'list_price']))
         FROM clean_dim_product
         UNION ALL BY NAME
         SELECT
@@ -48,12 +49,14 @@ bounded (table_name, col, low, high, n) AS (
     SELECT 'dim_date', 'month_number', '1', '12', count(*) FROM clean_dim_date WHERE month_number NOT BETWEEN 1 AND 12
     UNION ALL
     SELECT 'dim_date', 'day_of_month', '1', '31', count(*) FROM clean_dim_date WHERE day_of_month NOT BETWEEN 1 AND 31
-    UNION ALL SELECT 'dim_date', 'year', '2000', '2030', count(*) FROM clean_dim_date WHERE year NOT BETWEEN 2000 AND 2030
+    UNION ALL SELECT 'dim_date', 'year', '2000', '2030', count(*)
+    FROM clean_dim_date WHERE year NOT BETWEEN 2000 AND 2030
     UNION ALL SELECT 'dim_product', 'unit_cost', '0', NULL, count(*) FROM clean_dim_product WHERE unit_cost < 0
     UNION ALL SELECT 'dim_product', 'list_price', '0', NULL, count(*) FROM clean_dim_product WHERE list_price < 0
     UNION ALL SELECT 'fact_sales', 'quantity', '1', NULL, count(*) FROM fact_sales WHERE quantity < 1
     UNION ALL SELECT 'fact_sales', 'unit_price', '0.01', NULL, count(*) FROM fact_sales WHERE unit_price < 0.01
-    UNION ALL SELECT 'fact_sales', 'discount_pct', '0', '1.0', count(*) FROM fact_sales WHERE discount_pct NOT BETWEEN 0 AND 1
+    UNION ALL SELECT 'fact_sales', 'discount_pct', '0', '1.0', count(*)
+    FROM fact_sales WHERE discount_pct NOT BETWEEN 0 AND 1
     UNION ALL SELECT 'fact_sales', 'sales_amount', '0', NULL, count(*) FROM fact_sales WHERE sales_amount < 0
     UNION ALL SELECT 'fact_sales', 'cogs', '0', NULL, count(*) FROM fact_sales WHERE cogs < 0
 ),
@@ -88,7 +91,8 @@ counted (table_name, check_name, severity, problem, n) AS (
     FROM dim_customer
     WHERE (lower(segment) IN ('enterprise', 'mid-market', 'smb', 'startup')) IS NOT TRUE
     UNION ALL
-    SELECT 'fact_sales', 'gross_margin <= sales_amount', 'WARNING', 'rows do not meet gross_margin <= sales_amount', count(*)
+    SELECT 'fact_sales', 'gross_margin <= sales_amount', 'WARNING',
+        'rows do not meet gross_margin <= sales_amount', count(*)
     FROM fact_sales
     WHERE gross_margin > sales_amount
     UNION ALL

@@ -129,6 +129,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sized(rows: DataFrame, purpose: str) -> DataFrame:
+    """One side of a join that is probably far smaller than the table it is derived from.
+
+    Spark would go by that table's size and start to shuffle the other side. Stored first, the rows
+    are broadcast if their true size allows it.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 def materialize_counted(rows: DataFrame, purpose: str, condition: str = "true") -> tuple[DataFrame, int]:
     """:func:`materialize`, counting on the way the rows that meet a SQL condition."""
     tally = Observation()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.cleaning.sales import type_lines
-from tallystar.operators.keys import first_per_key, last_per_key
+from tallystar.operators.keys import first_per_key, last_per_key, union_all
 from tallystar.sources.publication import Draft, current_release
 from tallystar.streaming.sinks import KeyedHistory, publish_each_batch
 
@@ -28,11 +28,12 @@ def order_outcomes(milestones: DataFrame) -> DataFrame:
     """
     status, time = F.col("order_status"), F.col("updated_at")
     openings = milestones.where(status == OPENING).select("order_id", time.alias("opened_at"))
-    closes = status.isin(*CLOSINGS) & (time >= F.col("opened_at"))
+    opened = first_per_key(openings, ["order_id"], ["opened_at"])
+    closings = milestones.where(status.isin(*CLOSINGS)).join(opened, "order_id").where(time >= F.col("opened_at"))
     return (
-        milestones.join(first_per_key(openings, ["order_id"], ["opened_at"]), "order_id")
+        union_all([opened, closings.withColumn("closing", F.struct(time, status))])
         .groupBy("order_id", "opened_at")
-        .agg(F.min(F.when(closes, F.struct(time, status))).alias("closing"))
+        .agg(F.min("closing").alias("closing"))
         .selectExpr(
             "order_id",
             "opened_at",

@@ -17,6 +17,7 @@ SELECT
     order_id,
     opened_at,
     closed_at,
-    CASE WHEN closed_at IS NULL THEN 'Pending' WHEN closed_at = cancelled_at THEN 'Cancelled' ELSE 'Delivered' END AS outcome,
+    CASE WHEN closed_at IS NULL THEN 'Pending' WHEN closed_at = cancelled_at THEN 'Cancelled' ELSE 'Delivered' END
+        AS outcome,
     date_diff('second', opened_at, closed_at) AS seconds_to_close
 FROM closings

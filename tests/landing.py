@@ -264,7 +264,8 @@ def odd_tables(seed: int = 2, fault_rate: float = 0.04) -> Tables:
     for stored in rng.choices(tables["fact_sales"][:300], k=500):
         changed = stored["updated_at"] + timedelta(days=rng.choice((-2, 0, 1, 1, 40, 70)))
         version = stored | {"updated_at": changed, "order_status": rng.choice(ORDER_STATUSES)}
-        tables["sales_extract"].append(delivered(version, received_at=changed + timedelta(hours=rng.choice((1, 168, 169)))))
+        received = changed + timedelta(hours=rng.choice((1, 168, 169)))
+        tables["sales_extract"].append(delivered(version, received_at=received))
     del tables["fact_sales"][:100]
     for name, rows in tables.items():
         rows += [dict(row) for row in rng.choices(rows, k=len(rows) // 5)]

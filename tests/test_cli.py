@@ -56,3 +56,15 @@ def test_a_refresh_that_fails_validation_writes_no_report(tmp_path):
 def test_a_missing_table_ends_a_command_with_its_name(tmp_path, caplog):
     assert main(["measure", str(tmp_path)]) == 1
     assert "table fact_sales is missing" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "complaint"),
+    [
+        ("measure", ["--by", "colour"], "no table has the attribute"),
+        ("drill", ["dim_date", "--depth", "0"], "at least one level"),
+    ],
+)
+def test_a_question_without_an_answer_is_a_misuse(sound_dir, caplog, command, options, complaint):
+    assert main([command, sound_dir, *options, "--layout", "landing"]) == 2
+    assert complaint in caplog.text

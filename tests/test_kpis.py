@@ -51,10 +51,8 @@ def test_a_catalog_sets_labels_and_limits_adds_measures_and_skips_unknown_ids(sp
         {"id": "KPI-099", "name": "Unknown"},
     ]
     catalog = parse_catalog({"kpi_catalog": {"kpis": [entry | labels for entry in entries]}})
-    assert rows(queries.kpi_scorecard(spark, landing(fact_sales=SALES), catalog), "kpi_name", "value", "rag_status") == [
-        ("Cost", 1860, "AMBER"),
-        ("Turnover", 3100, "GREEN"),
-    ]
+    scorecard = queries.kpi_scorecard(spark, landing(fact_sales=SALES), catalog)
+    assert rows(scorecard, "kpi_name", "value", "rag_status") == [("Cost", 1860, "AMBER"), ("Turnover", 3100, "GREEN")]
 
 
 def test_a_misspelt_measure_is_refused():

@@ -140,6 +140,11 @@ def test_clusters_are_compact_and_customers_lie_in_their_nearest(results, folder
     assert np.choose(assigned, distances).sum() <= (points**2).sum() / 2
 
 
+def test_customers_who_are_all_alike_share_one_cluster(spark, landing):
+    folder = landing(fact_sales=[line(key, customer_key=key) for key in range(3)])
+    assert rows(queries.customer_clusters(spark, folder), "cluster") == [(0,)] * 3
+
+
 def test_planted_slips_are_flagged_and_ordinary_or_invalid_lines_are_not(spark, landing):
     lines = [
         line(key, product_key=key % 10, customer_key=key % 7, quantity=4 + key % 3, unit_price=99 + key % 3)
