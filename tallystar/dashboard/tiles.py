@@ -23,7 +23,7 @@ COLOR_LIMITS = {
 # Each tile's measure, and the period and measure that it is compared with.
 TILES = {
     "revenue": ("prior", "revenue"),
-    "gross_margin_pct": ("prior", "gross_margin_pct"),
+    "gross_margin_pct": ("year_before", "gross_margin_pct"),
     "target_attainment_pct": ("current", "target"),
     "avg_order_value": ("prior", "avg_order_value"),
 }
@@ -32,20 +32,26 @@ TILES = {
 def executive_tiles(star: Star, months: int = 12) -> DataFrame:
     """Each tile's value over the months up to the latest sale, with its comparison and colour.
 
-    The prior period is as many months again before those. Daily sums give the latest sale and all
-    amounts, so only the lines of the two periods are read again, to count their orders.
+    The prior period is as many months again before those, and the year before is the same months
+    a year earlier. Daily sums give the latest sale and all amounts, so only the lines of the
+    current and the prior period are read again, to count their orders.
     """
     lines, measures = eligible_lines(star), [*TILES, "target"]
     sums = aggregate(lines, ["date_key"], ["revenue", "gross_margin", "target"])
     days = materialize(with_attributes(sums, star, ["full_date"]).dropna(), "daily-sums").coalesce(1)
     as_of, day = F.lit(days.agg(F.max("full_date")).first()[0]).cast("date"), F.col("full_date")
-    period = F.when(day > F.add_months(as_of, -months), "current").otherwise("prior")
-    days = days.where(day > F.add_months(as_of, -2 * months)).withColumn("period", period)
+    months_back = {"current": 0, "prior": months, "year_before": 12}
+    own_periods = (
+        F.when((day > F.add_months(as_of, -back - months)) & (day <= F.add_months(as_of, -back)), period)
+        for period, back in months_back.items()
+    )
+    days = days.withColumn("period", F.explode(F.array_compact(F.array(*own_periods))))
+    recent = days.where("period <> 'year_before'").select("date_key", "period")
 
     parts = [
         days,
-        aggregate(within_days(lines, days).join(days.select("date_key", "period"), "date_key"), ["period"], ["orders"]),
-        records_frame(lines.sparkSession, [{"period": "current"}, {"period": "prior"}], {"period": "string"}),
+        aggregate(within_days(lines, recent).join(recent, "date_key"), ["period"], ["orders"]),
+        records_frame(lines.sparkSession, ({"period": period} for period in months_back), {"period": "string"}),
     ]
     periods = add_up(union_all(parts), ["period"], measures).select("period", *map(measure_column, measures))
 

@@ -70,8 +70,8 @@ def rounded_ratio(numerator: str, denominator: str, factor: int = 1, places: int
     The remainder of a whole-number division decides, as a quotient that has already been cut to
     a double or a decimal can look like a tie without being one.
     """
-    dividend, divisor = f"abs({numerator}) * {factor * 10**places}", f"abs({denominator})"
-    units, twice_the_rest = f"{dividend} DIV {divisor}", f"{dividend} % {divisor} * 2"
-    goes_up = f"{twice_the_rest} > {divisor} OR ({twice_the_rest} = {divisor} AND {units} % 2 = 1)"
+    half = f"abs({denominator})"
+    raised = f"(abs({numerator}) * {2 * factor * 10**places} + {half})"
+    half_up, tie_went_to_odd = f"{raised} DIV (2 * {half})", f"{raised} % (4 * {half}) = 2 * {half}"
     sign = f"int(sign({numerator}) * sign({denominator}))"
-    return F.expr(f"if({denominator} = 0, NULL, {sign} * ({units} + int({goes_up})) / {10**places})")
+    return F.expr(f"if({denominator} = 0, NULL, {sign} * ({half_up} - int({tie_went_to_odd})) / {10**places})")

@@ -33,8 +33,8 @@ def title_case(text: Column) -> Column:
 
 def canonical_label(text: Column, labels: Sequence[str]) -> Column:
     """The spelling in ``labels`` of text that differs from it in case only; other text is kept."""
-    spellings = F.map_from_arrays(F.lit([label.lower() for label in labels]), F.lit(list(labels)))
-    return F.coalesce(F.try_element_at(spellings, F.lower(text)), text)
+    spellings = (F.when(text.rlike(rf"(?iu)\A\Q{label}\E\z"), label) for label in labels)
+    return F.coalesce(*spellings, text)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

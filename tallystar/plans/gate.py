@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import Star
-from tallystar.quality.checks import ERROR
-from tallystar.quality.suites import validate, verdict
+from tallystar.quality.checks import ERROR, Check
+from tallystar.quality.suites import GATE_CHECKS, validate, verdict
 from tallystar.sources.publication import Release, publish
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,10 @@ class Verdict:
     blocking_tables: str
 
 
-def run_gate(spark: SparkSession, cleaned: Star, checks_dir: str) -> Verdict:
-    """Run all gate checks, log those that fail and keep the results in a new folder."""
+def run_gate(spark: SparkSession, cleaned: Star, checks_dir: str, checks: Sequence[Check] = GATE_CHECKS) -> Verdict:
+    """Run the checks, log those that fail and keep the results in a new folder."""
     path = f"{checks_dir}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    checked = validate(cleaned)
+    checked = validate(cleaned, {check.table for check in checks}, checks)
     checked.repartition(1).write.parquet(path)
     results = spark.read.schema(checked.schema).parquet(path).coalesce(1)
     for failed in results.where("NOT passed").collect():
@@ -41,11 +42,13 @@ def run_gate(spark: SparkSession, cleaned: Star, checks_dir: str) -> Verdict:
     return Verdict(results, **verdict(results).first().asDict())
 
 
-def publish_if_valid(spark: SparkSession, candidate: Star, root: str) -> tuple[Verdict, Release | None]:
+def publish_if_valid(
+    spark: SparkSession, candidate: Star, root: str, checks: Sequence[Check] = GATE_CHECKS
+) -> tuple[Verdict, Release | None]:
     """Publish all tables of ``candidate`` together, unless a check of severity ERROR fails.
 
     The check results are kept under ``<root>/checks`` either way. A blocked or stopped run leaves
     the current release as it was.
     """
-    outcome = run_gate(spark, candidate, f"{root}/checks")
+    outcome = run_gate(spark, candidate, f"{root}/checks", checks)
     return outcome, None if outcome.error_checks else publish(spark, root, candidate)

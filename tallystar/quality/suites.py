@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from tallystar.quality.checks import (
     ERROR,
     REPORT_COLUMNS,
     WARNING,
+    Check,
     evaluate,
     foreign_key,
     holds,
@@ -55,9 +56,11 @@ GATE_CHECKS = (
 )
 
 
-def validate(cleaned: Star, tables: Collection[str] = tuple(TABLES)) -> DataFrame:
-    """The result of every gate check on the given tables of a cleaned star."""
-    return evaluate(cleaned, [check for check in GATE_CHECKS if check.table in tables]).select(*REPORT_COLUMNS)
+def validate(
+    cleaned: Star, tables: Collection[str] = tuple(TABLES), checks: Sequence[Check] = GATE_CHECKS
+) -> DataFrame:
+    """The result of every check on the given tables of a cleaned star."""
+    return evaluate(cleaned, [check for check in checks if check.table in tables]).select(*REPORT_COLUMNS)
 
 
 def verdict(results: DataFrame) -> DataFrame:

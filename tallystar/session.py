@@ -25,9 +25,13 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Recording a Python call site for every column triples the time it takes to build a plan. This
-# can only be turned off before the session starts.
-_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These can only be set before the session starts.
+_AT_START = {
+    # Recording a Python call site for every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default keeps, and would compile some many times.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(name: str = "tallystar", settings: Mapping[str, str] | None = None) -> SparkSession:

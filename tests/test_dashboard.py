@@ -99,3 +99,9 @@ def test_tiles_end_at_the_latest_sale_and_exclude_the_same_day_a_year_before(sta
     tiles = {tile: tuple(rest) for tile, *rest in executive_tiles(star).collect()}
     assert tiles["revenue"] == (date(2023, 3, 31), 1500, 100, "red")
     assert tiles["avg_order_value"] == (date(2023, 3, 31), 750, 100, None)
+
+
+def test_a_shorter_period_compares_revenue_with_the_one_before_and_margin_with_last_year(star):
+    tiles = {row.tile: (row.value, row.comparison_value) for row in executive_tiles(star, months=3).collect()}
+    assert tiles["revenue"] == (900, 0)
+    assert tiles["gross_margin_pct"] == (100, 100)

@@ -13,9 +13,11 @@ from pyspark.errors import SparkRuntimeException
 from tallystar.model import TABLES, SchemaError
 from tallystar.plans import queries, refresh
 from tallystar.plans.export import FILE_ORDER, write_fact_by_month
+from tallystar.plans.gate import publish_if_valid
 from tallystar.plans.quarantine import QUARANTINE, publish_with_quarantine
 from tallystar.plans.refresh import FAILED, OK, SKIPPED, Outcome, run_stages
 from tallystar.plans.transform import transform
+from tallystar.quality.checks import in_range
 from tallystar.sources.feeds import landed_star, raw_star
 from tallystar.sources.publication import current_release
 from tallystar.sources.zones import read_processed
@@ -60,6 +62,11 @@ def test_warnings_let_a_star_through_and_an_error_leaves_the_last_release(spark,
     assert pq.read_table(tmp_path / "checks").num_rows == 2 * 60
 
 
+def test_a_gate_can_hold_any_table_to_checks_of_its_own(spark, tmp_path):
+    outcome, release = publish_if_valid(spark, {"ids": spark.range(5)}, str(tmp_path), [in_range("ids", "id", 1)])
+    assert (outcome.total_checks, outcome.blocking_tables, release) == (1, "ids", None)
+
+
 def test_a_stopped_refresh_goes_on_from_its_first_unfinished_stage(spark, sound_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as stopping, pytest.raises(Stop):
         stopping.setattr(refresh, "write_reports", stop)
