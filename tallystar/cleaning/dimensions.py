@@ -21,7 +21,7 @@ PRICES = ["unit_cost", "list_price"]
 def with_declared_types(raw: DataFrame, table: Table) -> DataFrame:
     """Parse the columns that arrive as text."""
     texts = [field for field in table.fields if field.arrives_as_text]
-    return raw.withColumns({field.name: parse_as(F.col(field.name), field.type) for field in texts})
+    return raw.withColumns({field.name: parse_as(field.name, field.type) for field in texts})
 
 
 def conform_calendar(raw: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def conform_calendar(raw: DataFrame) -> DataFrame:
 
 def conform_products(raw: DataFrame) -> DataFrame:
     """Type the prices, the flag and the launch date, and add the margin band."""
-    typed = with_declared_types(raw, DIM_PRODUCT)
-    return typed.withColumn("margin_band", margin_band(F.col("list_price"), F.col("unit_cost")))
+    return with_declared_types(raw, DIM_PRODUCT).withColumn("margin_band", margin_band())
 
 
 def require_readable_dates(raw: DataFrame) -> DataFrame:
@@ -40,9 +39,8 @@ def require_readable_dates(raw: DataFrame) -> DataFrame:
 
     The test is a filter, so it also runs when the date itself is not selected.
     """
-    text = F.col("full_date")
-    complaint = F.format_string("dim_date has an unreadable full_date: '%s'", text)
-    return raw.where(F.assert_true(~is_unreadable(text, "date"), complaint).isNull())
+    complaint = F.format_string("dim_date has an unreadable full_date: '%s'", "full_date")
+    return raw.where(F.assert_true(~is_unreadable("full_date", "date"), complaint).isNull())
 
 
 def clean_calendar(raw: DataFrame, strict: bool = True) -> DataFrame:

@@ -3,6 +3,9 @@
 Spark's casts accept more than a feed may hold (``2023`` as a date, a time with a zone) and would
 turn such text into a plausible wrong value. Each parser therefore tests the form first. Spaces
 around a value are ignored, and whatever is unreadable or too large for its type becomes null.
+
+The parsers take the name of a column. They are written as SQL because nearly every plan holds
+dozens of them, and each step of a column expression is a call into the JVM.
 """
 
 from __future__ import annotations
@@ -22,46 +25,57 @@ _TRUE = "(?i:true|t|yes|y|1)"
 _FALSE = "(?i:false|f|no|n|0)"
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A *+{form} *+\z")
+def _has_form(text: str, form: str) -> str:
+    return rf"({text} RLIKE r'\A *+{form} *+\z')"
 
 
-def _unless_vanishing(text: Column) -> Column:
+def _unless_vanishing(text: str) -> str:
     """Rescaling ``1e-999999999`` as a decimal would build a billion digits only to drop them."""
-    return F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    return f"if(try_cast({text} AS double) = 0, '0', {text})"
 
 
-def parse_decimal(text: Column, decimal_type: str) -> Column:
+def parse_decimal(text: str, decimal_type: str) -> Column:
     """A number such as ``12.50``, ``-3`` or ``1.2E3``, rounded half away from zero."""
-    number = F.when(_has_form(text, _DIGITS), text).when(_has_form(text, _SCIENTIFIC), _unless_vanishing(text))
-    return number.try_cast(decimal_type)
+    return F.expr(
+        f"""
+        try_cast(CASE
+            WHEN {_has_form(text, _DIGITS)} THEN {text}
+            WHEN {_has_form(text, _SCIENTIFIC)} THEN {_unless_vanishing(text)}
+        END AS {decimal_type})
+        """
+    )
 
 
-def parse_whole(text: Column) -> Column:
+def parse_whole(text: str) -> Column:
     """A number without a fractional part as an int: ``2.0`` is 2, ``2.5`` is null."""
-    precise = _unless_vanishing(text).try_cast("decimal(38,28)")
-    is_whole = (precise % 1 == 0) & ((precise != 0) | text.rlike(_ZERO_MANTISSA))
-    return F.when(_has_form(text, _WHOLE), text.try_cast("decimal(10,0)").try_cast("int")).when(
-        _has_form(text, _SCIENTIFIC) & is_whole, precise.try_cast("int")
+    precise = f"try_cast({_unless_vanishing(text)} AS decimal(38,28))"
+    is_whole = f"{precise} % 1 = 0 AND ({precise} <> 0 OR {text} RLIKE r'{_ZERO_MANTISSA}')"
+    return F.expr(
+        f"""
+        CASE
+            WHEN {_has_form(text, _WHOLE)} THEN try_cast(try_cast({text} AS decimal(10,0)) AS int)
+            WHEN {_has_form(text, _SCIENTIFIC)} AND {is_whole} THEN try_cast({precise} AS int)
+        END
+        """
     )
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A real day written ``yyyy-MM-dd``."""
-    return F.when(_has_form(text, _DAY), text.try_cast("date"))
+    return F.expr(f"if({_has_form(text, _DAY)}, try_cast({text} AS date), NULL)")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss``, also with ``T`` for the space. It has no time zone."""
-    return F.when(_has_form(text, _TIME), text.try_cast("timestamp_ntz"))
+    return F.expr(f"if({_has_form(text, _TIME)}, try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> Column:
     """False for ``false``, ``f``, ``no``, ``n`` or ``0`` in any case; otherwise true, also for null."""
-    return ~_has_form(text, _FALSE).eqNullSafe(True)
+    return F.expr(f"{_has_form(text, _FALSE)} IS NOT TRUE")
 
 
-def parse_as(text: Column, declared_type: str) -> Column:
+def parse_as(text: str, declared_type: str) -> Column:
     """Read text with the parser for a column's declared type."""
     if declared_type.startswith("decimal"):
         return parse_decimal(text, declared_type)
@@ -69,8 +83,8 @@ def parse_as(text: Column, declared_type: str) -> Column:
     return parsers[declared_type](text)
 
 
-def is_unreadable(text: Column, declared_type: str) -> Column:
+def is_unreadable(text: str, declared_type: str) -> Column:
     """Whether there is text that does not spell a value of the declared type."""
     if declared_type == "boolean":
-        return text.isNotNull() & ~_has_form(text, f"(?:{_TRUE}|{_FALSE})")
-    return text.isNotNull() & parse_as(text, declared_type).isNull()
+        return F.expr(_has_form(text, f"(?:{_TRUE}|{_FALSE})") + " IS FALSE")
+    return F.isnotnull(text) & F.isnull(parse_as(text, declared_type))

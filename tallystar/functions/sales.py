@@ -19,13 +19,11 @@ def discount_impact() -> Column:
     return F.bround(F.col("quantity") * F.col("unit_price") * F.col("discount_pct"), 2)
 
 
-def margin_band(list_price: Column, unit_cost: Column) -> Column:
+def margin_band() -> Column:
     """A product's margin band; null without a positive price and a margin within the bands.
 
     The comparison is cross-multiplied, so a margin exactly on an edge cannot slip across it.
     """
-    margin = (list_price - unit_cost) * 100
-    band = F.when((list_price <= 0) | (margin <= 0), None)
-    for edge, label in MARGIN_BANDS.items():
-        band = band.when(margin <= list_price * edge, label)
-    return band
+    margin = "(list_price - unit_cost) * 100"
+    bands = " ".join(f"WHEN {margin} <= list_price * {edge} THEN '{label}'" for edge, label in MARGIN_BANDS.items())
+    return F.expr(f"CASE WHEN list_price <= 0 OR {margin} <= 0 THEN NULL {bands} END")

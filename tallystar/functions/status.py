@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-import operator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The tiers of a KPI, best first, and the comparisons a tier may use.
 TIERS = ("excellent", "good", "warning", "critical")
-COMPARISONS = {">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt, "=": operator.eq}
+COMPARISONS = (">=", "<=", ">", "<", "=")
 TIER_TYPES = dict.fromkeys(TIERS, "struct<operator:string,value:double>")
 
 
-def meets(value: Column, tier: Column) -> Column:
-    """Whether a value meets a tier, given as ``struct<operator, value>``.
+def meets(value: str, tier: str) -> Column:
+    """Whether a column meets the tier in another, given as ``struct<operator, value>``.
 
     Nulls, unknown operators and NaN never do, although Spark orders NaN above every number.
     """
-    symbol, limit = tier["operator"], tier["value"]
-    outcome = F.when(F.isnan(value) | F.isnan(limit), False)
-    for known, compare in COMPARISONS.items():
-        outcome = outcome.when(symbol == known, compare(value, limit))
-    return outcome.eqNullSafe(True)
+    cases = " ".join(f"WHEN '{symbol}' THEN {value} {symbol} {tier}.value" for symbol in COMPARISONS)
+    return F.expr(f"NOT isnan({value}) AND NOT isnan({tier}.value) AND (CASE {tier}.operator {cases} END) IS TRUE")
 
 
-def rag_status(value: Column) -> Column:
-    """Grade a value against the :data:`TIERS` columns of its row.
+def rag_status(value: str) -> Column:
+    """Grade a column against the :data:`TIERS` columns of its row.
 
     INFO without any tier, GREEN if ``excellent`` or ``good`` is met, AMBER if ``warning`` is met
     and RED otherwise, which includes a null value.
     """
     return (
         F.when(F.coalesce(*TIERS).isNull(), "INFO")
-        .when(meets(value, F.col("excellent")) | meets(value, F.col("good")), "GREEN")
-        .when(meets(value, F.col("warning")), "AMBER")
+        .when(meets(value, "excellent") | meets(value, "good"), "GREEN")
+        .when(meets(value, "warning"), "AMBER")
         .otherwise("RED")
     )
 

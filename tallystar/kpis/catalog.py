@@ -9,9 +9,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import ratio, rounded_ratio
 from tallystar.functions.literals import records
 from tallystar.functions.status import TIER_TYPES, rag_status
 from tallystar.measures import RATIOS, TOTALS, Ratio
+from tallystar.model import TOTAL
 
 Tier = Mapping[str, Any]
 """A threshold such as ``{"operator": ">=", "value": 40}``."""
@@ -32,6 +34,8 @@ FORMULAS: dict[str, str | Ratio] = {
 
 ATTAINMENT = "KPI-005"
 
+_TERMS = f"struct<dividend: decimal(28,2), divisor: {TOTAL}, fallback: double>"
+
 
 @dataclass(frozen=True)
 class Kpi:
@@ -57,17 +61,15 @@ class Kpi:
         """A column of totals or a ratio of two; None if the KPI cannot be computed."""
         return RATIOS.get(self.measure, self.measure) or FORMULAS.get(self.id)
 
-    def value(self, places: int | None = None) -> Column:
-        """The KPI over a frame of totals, unrounded or rounded half-even.
+    def terms(self) -> Column:
+        """What :func:`kpi_value` needs from a frame of totals, in one shape for all KPIs.
 
-        A ratio is 0 unless its divisor is positive. A mean discount is null instead, as 0 would
-        grade a lack of data as the best result.
+        A ratio falls back to 0 unless its divisor is positive. A mean discount is null instead, as
+        0 would grade a lack of data as the best result.
         """
-        computation = self.computation
-        if isinstance(computation, str):
-            return F.col(computation).cast("double")
-        value = F.when(F.col(computation.denominator) > 0, computation.value(places))
-        return value if computation.denominator == "discount_lines" else value.otherwise(0.0)
+        parts = self.computation if isinstance(self.computation, Ratio) else Ratio(self.computation, "1")
+        fallback = "NULL" if parts.denominator == "discount_lines" else "0"
+        return F.expr(f"CAST(({parts.numerator} * {parts.factor}, {parts.denominator}, {fallback}) AS {_TERMS})")
 
 
 def _tiers(met: str, missed: str, **limits: float) -> dict[str, Tier]:
@@ -173,6 +175,21 @@ def inputs_of(kpis: Sequence[Kpi]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def terms_of(kpis: Sequence[Kpi]) -> Column:
+    """The :meth:`Kpi.terms` of some KPIs as an array."""
+    return F.array(*(kpi.terms() for kpi in kpis)).cast(f"array<{_TERMS}>")
+
+
+def kpi_value(terms: str, places: int | None = None) -> Column:
+    """The value of a column of :meth:`Kpi.terms`, unrounded or rounded half-even."""
+    dividend, divisor = F.col(f"{terms}.dividend"), F.col(f"{terms}.divisor")
+    if places is None:
+        total, quotient = dividend, ratio(dividend, divisor)
+    else:
+        total, quotient = F.bround(dividend, places), rounded_ratio(f"{terms}.dividend", f"{terms}.divisor", 1, places)
+    return F.when(divisor == 1, total.cast("double")).when(divisor > 0, quotient).otherwise(F.col(f"{terms}.fallback"))
+
+
 def graded(totals: DataFrame, catalog: Sequence[Kpi], places: int | None = None) -> DataFrame:
     """Each row of totals once per KPI, with its labels, ``value`` and ``rag_status``.
 
@@ -183,19 +200,13 @@ def graded(totals: DataFrame, catalog: Sequence[Kpi], places: int | None = None)
         (dict(zip(labels, (k.id, k.name, k.category, k.unit, k.formula))) | dict(k.thresholds) for k in catalog),
         labels | TIER_TYPES,
     )
-
-    def value(places: int | None) -> Column:
-        values = F.array(*(kpi.value(places) for kpi in catalog))
-        return values.cast("array<double>")[F.col("_slot")]
-
     rows = (
         totals.select("*", F.posexplode(entries).alias("_slot", "_kpi"))
-        .select("*", "_kpi.*", value(None).alias("value"))
-        .withColumn("rag_status", rag_status(F.col("value")))
+        .select("*", "_kpi.*", terms_of(catalog)[F.col("_slot")].alias("_terms"))
+        .withColumn("value", kpi_value("_terms"))
+        .withColumns({"rag_status": rag_status("value"), "value": kpi_value("_terms", places)})
     )
-    if places is not None:
-        rows = rows.withColumn("value", value(places))
-    return rows.drop("_slot", "_kpi", *TIER_TYPES)
+    return rows.drop("_slot", "_kpi", "_terms", *TIER_TYPES)
 
 
 def with_attainment(totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.status import rag_status
-from tallystar.kpis.catalog import CATALOG, Kpi, graded, inputs_of, with_ids
+from tallystar.kpis.catalog import CATALOG, Kpi, graded, inputs_of, kpi_value, terms_of, with_ids
 from tallystar.measures import MONTH, aggregate, eligible_lines, monthly_totals
 from tallystar.model import SOURCE_ROW, Star
 from tallystar.operators.series import previous
@@ -27,13 +27,14 @@ def status_by_location(star: Star, thresholds: DataFrame, kpi_ids: Sequence[str]
     kpis = with_ids(CATALOG, kpi_ids)
     inputs = inputs_of(kpis)
     totals = aggregate(eligible_lines(star), ["region_key"], inputs)
-    values = F.map_from_arrays(F.lit([kpi.id for kpi in kpis]), F.array(*(kpi.value() for kpi in kpis)))
+    terms = F.map_from_arrays(F.lit([kpi.id for kpi in kpis]), terms_of(kpis))
     return (
         thresholds.where(F.col("region_key").isNotNull() & F.col("kpi_id").isin(*kpi_ids))
         .join(totals, "region_key", "left")
         .fillna(0, subset=inputs)
-        .withColumn("value", values[F.col("kpi_id")])
-        .select(SOURCE_ROW, "region_key", "kpi_id", "value", rag_status(F.col("value")).alias("rag_status"))
+        .withColumn("terms", terms[F.col("kpi_id")])
+        .withColumn("value", kpi_value("terms"))
+        .select(SOURCE_ROW, "region_key", "kpi_id", "value", rag_status("value").alias("rag_status"))
     )
 
 

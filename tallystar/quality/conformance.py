@@ -21,7 +21,7 @@ def _declared_checks(table: str, field: Field, found_type: str) -> Iterator[Chec
     missing = "false" if field.nullable else f"{column} IS NULL"
     yield RowRule(table=table, column=column, name="null_rows", offence=missing, problem="rows are null")
     if found_type == "string" and field.arrives_as_text:
-        offence, problem = is_unreadable(F.col(column), field.type), f"rows are not {field.type}"
+        offence, problem = is_unreadable(column, field.type), f"rows are not {field.type}"
         yield RowRule(table=table, column=column, name="type_rows", offence=offence, problem=problem)
     if field.bounds:
         yield replace(in_range(table, column, *field.bounds), name="value_rows")

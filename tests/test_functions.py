@@ -24,9 +24,9 @@ LARGEST_AMOUNT = Decimal("999999999999.99")
 
 @pytest.fixture
 def applied(frame):
-    """Maps texts to what a column function makes of them."""
+    """Maps texts to what a function makes of the name of their column."""
     return lambda function, texts: dict(
-        frame("text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect()
+        frame("text string", [(text,) for text in texts]).select("text", function("text")).collect()
     )
 
 
@@ -83,12 +83,13 @@ def test_names_are_stripped_and_cased_like_python_strings(applied):
     rng = random.Random(2)
     alphabets = ["abAB '-4", "abABéÉжЖ霧 \t\n  '-4"]
     names = ["".join(rng.choices(letters, k=rng.randint(0, 8))) for letters in alphabets for _ in range(1500)]
-    assert applied(lambda text: title_case(strip(text)), names) == {n: n.strip().title() or None for n in names}
+    tidied = applied(lambda text: title_case(strip(F.col(text))), names)
+    assert tidied == {name: name.strip().title() or None for name in names}
 
 
 def test_only_the_case_of_a_segment_is_corrected(applied):
     segments = {"smb": "SMB", "MID-MARKET": "Mid-Market", " smb": " smb", "Other": "Other", None: None}
-    assert applied(lambda text: canonical_label(text, SEGMENTS), segments) == segments
+    assert applied(lambda text: canonical_label(F.col(text), SEGMENTS), segments) == segments
 
 
 def test_percentages_are_rounded_half_even_from_their_exact_value(frame):
@@ -120,7 +121,7 @@ def test_line_sums_stay_exact_beyond_64_bits_of_cents(spark):
 def test_a_margin_on_an_edge_belongs_to_the_band_below(frame):
     bands = {(100, 100 - edge): label for edge, label in MARGIN_BANDS.items()}
     bands |= {(100, 79): MARGIN_BANDS[40]} | dict.fromkeys([(100, 100), (100, 120), (100, -1), (0, -5), (-10, -20)])
-    banded = frame("price int, cost int", bands).select("*", margin_band(F.col("price"), F.col("cost")))
+    banded = frame("list_price int, unit_cost int", bands).select("*", margin_band())
     assert {(price, cost): band for price, cost, band in banded.collect()} == bands
 
 
@@ -144,10 +145,10 @@ def test_statuses_follow_the_tiers_of_their_row(frame):
         ("RED", 4.0, None, None, None, (">", 1.0)),
         ("INFO", 4.0, None, None, None, None),
     ]
-    graded = frame(f"expected string, value double, {ddl(TIER_TYPES)}", cases).select(rag_status(F.col("value")))
+    graded = frame(f"expected string, value double, {ddl(TIER_TYPES)}", cases).select(rag_status("value"))
     assert [row[0] for row in graded.collect()] == [case[0] for case in cases]
 
 
 def test_colours_start_at_their_limits(applied):
     colours = {"100": "green", "99.9": "yellow", "80": "yellow", "79.9": "red", None: None}
-    assert applied(lambda text: color(text.cast("double"), 100, 80), colours) == colours
+    assert applied(lambda text: color(F.col(text).cast("double"), 100, 80), colours) == colours

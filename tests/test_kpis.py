@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from tallystar.kpis import queries
-from tallystar.kpis.catalog import Kpi, at_most, parse_catalog
+from tallystar.kpis.catalog import CATALOG, Kpi, at_most, graded, parse_catalog
+from tallystar.model import TOTAL
 from tests.compare import rows
 from tests.landing import day, line
 
@@ -55,6 +58,12 @@ def test_a_catalog_sets_labels_and_limits_adds_measures_and_skips_unknown_ids(sp
     assert rows(scorecard, "kpi_name", "value", "rag_status") == [("Cost", 1860, "AMBER"), ("Turnover", 3100, "GREEN")]
 
 
+def test_totals_of_a_trillion_lines_do_not_overflow(frame):
+    totals = frame(f"revenue {TOTAL}, gross_margin {TOTAL}", [(Decimal(3 * 10**18), Decimal(10**18))])
+    assert rows(graded(totals, CATALOG[:2], places=4), "kpi_id", "value") == [("KPI-001", 3e18), ("KPI-002", 33.3333)]
+    assert rows(graded(totals, [], places=4)) == []
+
+
 def test_a_misspelt_measure_is_refused():
     with pytest.raises(ValueError, match="unknown measure 'cog'"):
         Kpi("COST", "Cost", "Own", "currency", "text", measure="cog")
