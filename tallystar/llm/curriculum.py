@@ -93,7 +93,7 @@ def _source_demands(sizes: DataFrame, schedules: DataFrame, mix: Mix) -> DataFra
         raise ValueError("all schedules must have the same number of weights, each finite and not negative")
 
     target = F.least(F.col("limit").cast("double"), F.col("weight") * _words_per_weight(sources, words * mix.share))
-    rates = F.expr("transform(weights, at -> try_divide(at * target, weight))")
+    rates = F.expr("transform(weights, at -> try_divide(at * target, weight * (size(weights) - 1)))")
     demands = sources.withColumn("target", target).withColumn("rates", rates)
     all_rates = demands.agg(*(_exact_sum(F.col("rates")[point]) for point in range(points))).first()
     return demands.withColumn("all_rates", F.lit(list(map(float, all_rates)))).select(
