@@ -41,6 +41,9 @@ from tallystar.sources.storage import materialize, materialize_counted
 # A bucket is split only if that is expected to leave at most this share of its comparisons.
 _WORTH_SPLITTING = 0.8
 
+# Beyond this many runs, another branch per split is the cheaper way to more recall.
+_MOST_RUNS = 10
+
 
 def _binomial(trials: int, chance: float) -> np.ndarray:
     return np.array([math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials + 1)])
@@ -65,23 +68,31 @@ class ChosenPath:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.width > 0):
             raise ValueError(f"threshold, recall or width out of range: {self}")
 
-    @property
-    def branches(self) -> int:
-        """Places that a bucket samples. Linked sets share 1.5 on average, so their paths seldom die out."""
-        return math.ceil(1.5 / self.threshold)
+    def _reaches_recall(self, branches: int, runs: int) -> bool:
+        """Whether paths of any depth lose at most half of the links that may be lost.
 
-    @cached_property
-    def runs(self) -> int:
-        """Runs after which the paths, however deep, lose at most half of the links that may be lost."""
+        The common paths of two sets are a branching process, in which a sampled place lives on if their
+        sketches agree in it. A link is lost if that process dies out in every run.
+        """
         agreement = np.linspace(0, 1, SKETCH_SIZE + 1)
         dies_out = np.zeros_like(agreement)
         for _ in range(1000):
-            dies_out = (1 - agreement + agreement * dies_out) ** self.branches
-        for runs in range(1, 200):
-            if _binomial(SKETCH_SIZE, self.threshold) @ dies_out**runs <= (1 - self.recall) / 2:
-                return runs
+            dies_out = (1 - agreement + agreement * dies_out) ** branches
+        return _binomial(SKETCH_SIZE, self.threshold) @ dies_out**runs <= (1 - self.recall) / 2
+
+    @cached_property
+    def branches(self) -> int:
+        """Places that a bucket samples: the fewest with which a handful of runs reach the recall."""
+        for branches in range(1, SKETCH_SIZE):
+            if self._reaches_recall(branches, _MOST_RUNS):
+                return branches
         raise ValueError(f"sketches of {SKETCH_SIZE} tokens cannot reach this recall: {self}")
 
+    @cached_property
+    def runs(self) -> int:
+        """The fewest runs that reach the recall."""
+        return next(runs for runs in count(1) if self._reaches_recall(self.branches, runs))
+
     @cached_property
     def max_distance(self) -> int:
         """Differing signature bits beyond which a pair is passed over, losing at most the other half."""
