@@ -130,11 +130,12 @@ def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
         return pa.concat_arrays([_word_counts(texts[span], rules.repeat_window) for span in spans(texts)])
 
     lines = docs.select(carried.alias("carried"), whole_text()).withColumn("lines", F.split("text", "\n"))
-    # Marked so, this step keeps a filter on the verdict above it, instead of running once more inside it.
+    # Spark would copy plain expressions into a filter on the verdict, and so judge every text twice. It
+    # copies neither a function that is marked as nondeterministic nor the output of a generator.
     measured = lines.select(
         "*",
         word_counts.asNondeterministic()("text").alias("words"),
-        F.transform("lines", lambda line: line_fault(line, rules)).alias("faults"),
+        F.explode(F.array(F.transform("lines", lambda line: line_fault(line, rules)))).alias("faults"),
         F.filter("lines", lambda line: line.rlike(WORD)).alias("worded"),
     )
     sound_lines = F.zip_with("lines", "faults", lambda line, fault: F.when(fault.isNull(), line))
