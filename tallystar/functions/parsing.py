@@ -10,6 +10,8 @@ dozens of them, and each step of a column expression is a call into the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ _TIME = _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 _TRUE = "(?i:true|t|yes|y|1)"
 _FALSE = "(?i:false|f|no|n|0)"
 
+# The letters of a date format: the part that each run stands for, and the digits it takes.
+_FORMAT_PARTS = {
+    "yyyy": ("year", "(?!0000)[0-9]{4}"),
+    "MM": ("month", "[0-9]{2}"),
+    "M": ("month", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"),
+    "d": ("day", "[0-9]{1,2}"),
+    "HH": ("hour", "[0-9]{2}"),
+    "H": ("hour", "[0-9]{1,2}"),
+    "mm": ("minute", "[0-9]{2}"),
+    "ss": ("second", "[0-5][0-9]"),
+}
+
 
 def _has_form(text: str, form: str) -> str:
     return rf"({text} RLIKE r'\A *+{form} *+\z')"
@@ -60,6 +75,12 @@ def parse_whole(text: str) -> Column:
     )
 
 
+def parse_key(text: str, whole_type: str) -> Column:
+    """A key or counter, which tools that hold it as a float write as ``7.0``. Cheaper than :func:`parse_whole`."""
+    without_point = rf"regexp_replace({text}, r'\.0*+ *+\z', '')"
+    return F.expr(f"try_cast(if(contains({text}, '.'), {without_point}, {text}) AS {whole_type})")
+
+
 def parse_date(text: str) -> Column:
     """A real day written ``yyyy-MM-dd``."""
     return F.expr(f"if({_has_form(text, _DAY)}, try_cast({text} AS date), NULL)")
@@ -70,6 +91,28 @@ def parse_time(text: str) -> Column:
     return F.expr(f"if({_has_form(text, _TIME)}, try_cast({text} AS timestamp_ntz), NULL)")
 
 
+def parse_formatted(text: str, date_format: str) -> Column:
+    """The real moment that text spells in a format such as ``dd/MM/yyyy HH:mm``. Missing time parts are 0.
+
+    A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``, of ``M``, ``d`` and ``H`` for
+    one or two digits, and of literal characters. Literal letters stand in single quotes.
+    """
+    form, groups = "", {}
+    for token in re.finditer(r"'([^']+)'|([A-Za-z])\2*|.", date_format):
+        part, digits = _FORMAT_PARTS.get(token[0], (None, None))
+        if token[2] and (part is None or part in groups):
+            raise ValueError(f"cannot read {token[0]!r} in the date format {date_format!r}")
+        if part:
+            form, groups[part] = f"{form}({digits})", f"${len(groups) + 1}"
+        else:
+            form += "".join(rf"\x{{{ord(character):x}}}" for character in token[1] or token[0])
+    if not groups.keys() >= {"year", "month", "day"}:
+        raise ValueError(f"the date format {date_format!r} needs a year, a month and a day")
+    iso = "{year}-{month}-{day} {hour}:{minute}:{second}".format_map({"hour": 0, "minute": 0, "second": 0} | groups)
+    rewritten = rf"regexp_replace({text}, r'\A *+{form} *+\z', '{iso}')"
+    return F.expr(f"if({_has_form(text, form)}, try_cast({rewritten} AS timestamp_ntz), NULL)")
+
+
 def parse_flag(text: str) -> Column:
     """False for ``false``, ``f``, ``no``, ``n`` or ``0`` in any case; otherwise true, also for null."""
     return F.expr(f"{_has_form(text, _FALSE)} IS NOT TRUE")

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.model import SOURCE_ROW, ddl, require_columns
+from tallystar.functions.parsing import parse_key
+from tallystar.model import SOURCE_ROW, SchemaError, ddl, require_columns
 
 # What source systems write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -30,6 +32,13 @@ _DIALECT = {
 # noncharacter) keeps the quoted empty field apart from it.
 _NO_TEXT = chr(0xFFFF)
 
+# A quoted field, a bare one or an empty one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+
+
+class MalformedCsv(SchemaError):
+    """A file holds something other than whole records with the fields of its header."""
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files. Null is a bare empty field, empty text a quoted one."""
@@ -38,24 +47,63 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True) -> DataFrame:
-    """Read CSV whose header lists exactly these columns; any other header fails the read."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+def read_csv(
+    spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV whose header lists exactly these columns. Any other header or a broken record fails the read."""
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    reader = spark.read.options(**_DIALECT, **strict, multiLine=multi_line)
     if keep_empty_text:
         reader = reader.option("nullValue", _NO_TEXT)
     return reader.schema(schema).csv(path)
 
 
+def require_whole_records(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> None:
+    """Raise :class:`MalformedCsv`, naming the file, for an open quote or a wrong number of fields.
+
+    Spark's parser notices neither reliably: it counts fields only if all columns are read, and lets a
+    quote that is never closed swallow the rest of the file. One pass over the lines settles it, unless
+    records do span lines. Only then are the files parsed as well.
+    """
+    is_record = F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z")
+    fragments = spark.read.text(path).where(~is_record).where("trim(value) <> ''")
+    has_open_quote = F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1
+    by_file = fragments.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        has_open_quote.alias("has_open_quote"), F.expr("min(left(value, 80)) AS example")
+    )
+    worst = by_file.orderBy(F.desc("has_open_quote"), "file").first()
+    if worst is None:
+        return
+    if not multi_line:
+        raise MalformedCsv(
+            f"{worst.file} has a line that is no record of {len(header)} fields: {worst.example!r}."
+            " If quoted fields span lines, read the table as multi-line"
+        )
+    if worst.has_open_quote:
+        raise MalformedCsv(f"{worst.file} has a quote that is never closed")
+    try:
+        read_csv(spark, path, ddl(dict.fromkeys(header, "string"))).write.format("noop").mode("append").save()
+    except Py4JJavaError as error:
+        if not any(sign in str(error) for sign in ("MALFORMED", "TextParsingException")):
+            raise
+        raise MalformedCsv(f"a record is malformed: {error.java_exception.getMessage()}") from error
+
+
 def read_csv_by_name(
-    spark: SparkSession, path: str, types: Mapping[str, str], null_words: Sequence[str] = ()
+    spark: SparkSession, path: str, types: Mapping[str, str], null_words: Sequence[str] = (), multi_line: bool = False
 ) -> DataFrame:
     """Read the declared columns from CSV that may order them differently or hold others.
 
-    Files without a ``source_row`` get one that rises with the position in the file.
+    The files are checked at once, so a job meets a broken one before it writes anything. A large file is
+    read by many tasks, unless ``multi_line`` allows quoted line breaks. Whole numbers may be padded or
+    written like ``1.0``. Files without a ``source_row`` get one that rises with the position in the file.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     require_columns(path, [SOURCE_ROW, *header], types)
-    rows = read_csv(spark, path, ddl({name: types.get(name, "string") for name in header}))
+    require_whole_records(spark, path, header, multi_line)
+    whole = {name: parse_key(name, types[name]) for name in header if types.get(name) in ("int", "bigint")}
+    read_as = {name: "string" if name in whole else types.get(name, "string") for name in header}
+    rows = read_csv(spark, path, ddl(read_as), multi_line=multi_line).withColumns(whole)
     if SOURCE_ROW not in header:
         rows = rows.withColumn(SOURCE_ROW, F.monotonically_increasing_id() + 1)
     rows = rows.select(*types)

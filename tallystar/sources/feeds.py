@@ -15,9 +15,8 @@ from tallystar.model import (
     LazyTables,
     SchemaError,
     Star,
-    ddl,
 )
-from tallystar.sources.storage import exists
+from tallystar.sources.storage import exists, read_parquet
 
 FEED_TYPES = {
     **{dimension.name: dimension.raw_types for dimension in DIMENSIONS},
@@ -52,8 +51,8 @@ def feed_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A feed with its declared schema, which saves the job that would infer one."""
-    rows = spark.read.schema(ddl(FEED_TYPES[name])).parquet(feed_path(spark, folder, name))
+    """A feed with its declared schema. A missing column is a :class:`SchemaError`."""
+    rows = read_parquet(spark, name, feed_path(spark, folder, name), FEED_TYPES[name])
     return TABLES[name].partitioned(rows) if name in TABLES else rows
 
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.model import ddl, require_columns
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_choosing_root = Lock()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,6 +44,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order and without those that Spark hides. A missing folder has none."""
+    files, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in files.listStatus(location)) if files.exists(location) else ()
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_parquet(spark: SparkSession, table: str, path: str, types: Mapping[str, str]) -> DataFrame:
+    """A table with its declared types. A column that its files lack is a :class:`SchemaError`, not all null.
+
+    Like Spark's own inference this goes by one file, but it reads that file's footer without starting a job.
+    """
+    rows = spark.read.schema(ddl(types)).parquet(path)
+    stored_files = rows._jdf.inputFiles()
+    if len(stored_files):
+        input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = input_file.fromPath(_locate(spark, unquote(stored_files[0]))[1], spark._jsc.hadoopConfiguration())
+        with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            require_columns(table, filter(reader.getFileMetaData().getSchema().containsField, types), types)
+    return rows
+
+
+def fingerprint(spark: SparkSession, tables: Iterable[DataFrame]) -> int | None:
+    """A hash of the names, sizes and times of the files behind some tables; None if there are no files."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for rows in tables for uri in rows.inputFiles()]
+    if not paths:
+        return None
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it is there."""
     files, location = _locate(spark, path)
@@ -60,8 +98,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def latest_entry(spark: SparkSession, journal: str) -> dict[str, Any] | None:
-    """The highest-numbered entry of a journal, which is a folder of JSON files; None if it has none."""
+def entry_path(journal: str, number: int) -> str:
+    """The file of one entry of a journal, which is a folder of numbered JSON files."""
+    return f"{journal}/{number:012d}.json"
+
+
+def latest_entry(spark: SparkSession, journal: str, known_number: int = 0) -> dict[str, Any] | None:
+    """The highest-numbered entry of a journal; None if it has none.
+
+    The folder is not listed while ``known_number`` is still the highest.
+    """
+    known, following = entry_path(journal, known_number), entry_path(journal, known_number + 1)
+    if known_number and exists(spark, known) and not exists(spark, following):
+        return read_json(spark, known)
     files, pattern = _locate(spark, f"{journal}/*.json")
     in_order = files.globStatus(pattern) or []
     return read_json(spark, in_order[len(in_order) - 1].getPath().toString()) if in_order else None
@@ -76,19 +125,27 @@ def append_entry(spark: SparkSession, journal: str, entry: Mapping[str, Any]) ->
         stream.write(json.dumps(entry, indent=1).encode())
     finally:
         stream.close()
-    move(spark, unfinished, f"{journal}/{entry['number']:012d}.json")
+    move(spark, unfinished, entry_path(journal, entry["number"]))
+
+
+@cache
+def _local_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="tallystar-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for working data that must outlive an executor."""
+    """The folder that the cluster names for working data that must outlive an executor.
+
+    Only a local session may leave it unnamed. It then gets a temporary folder that goes with this process.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        return _local_root().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -119,7 +176,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within the session's broadcast threshold, going by the size of their files."""
+    """Whether rows are within the session's broadcast threshold, going by the size of their files.
+
+    Callers store what is larger. A cluster without a folder for that is refused whatever the size, so
+    that a job fails on its first run and not on the day a table has grown.
+    """
+    shared_root(rows.sparkSession)
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 

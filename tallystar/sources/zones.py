@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.model import TABLES, LazyTables, SchemaError, Star, ddl
+from tallystar.model import TABLES, LazyTables, SchemaError, Star
 from tallystar.session import run_together
 from tallystar.sources.csv import NULL_WORDS, read_csv_by_name, write_csv
-from tallystar.sources.storage import exists
+from tallystar.sources.storage import exists, read_parquet
 
 FORMATS = ("parquet", "csv")
 
@@ -27,12 +27,17 @@ def write_raw(spark: SparkSession, raw: Star, folder: str) -> None:
     run_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv"), tables)
 
 
-def read_raw(spark: SparkSession, folder: str, null_words: Sequence[str] = NULL_WORDS) -> Star:
-    """The six raw CSV tables with their declared schemas. Each is a file or a folder of files."""
+def read_raw(
+    spark: SparkSession, folder: str, null_words: Sequence[str] = NULL_WORDS, multi_line: Collection[str] = ()
+) -> Star:
+    """The six raw CSV tables with their declared schemas. Each is a file or a folder of files.
+
+    Only the tables named in ``multi_line`` may hold quoted line breaks. Their files cannot be split over tasks.
+    """
 
     def read(name: str) -> DataFrame:
         path = _table_path(spark, folder, name, "csv")
-        return read_csv_by_name(spark, path, TABLES[name].raw_types, null_words)
+        return read_csv_by_name(spark, path, TABLES[name].raw_types, null_words, name in multi_line)
 
     return LazyTables(TABLES, read)
 
@@ -47,12 +52,12 @@ def write_processed(rows: DataFrame, folder: str, name: str, file_format: str =
 
 
 def read_processed(spark: SparkSession, folder: str, file_format: str = "parquet") -> Star:
-    """The cleaned tables with their declared schemas."""
+    """The cleaned tables with their declared schemas. A missing column is a :class:`SchemaError`."""
 
     def read(name: str) -> DataFrame:
         path, types = _table_path(spark, folder, name, file_format), TABLES[name].processed_types
         if file_format == "csv":
-            return read_csv_by_name(spark, path, types)
-        return spark.read.load(path, format=file_format, schema=ddl(types))
+            return read_csv_by_name(spark, path, types, multi_line=True)
+        return read_parquet(spark, name, path, types)
 
     return LazyTables(TABLES, lambda name: TABLES[name].partitioned(read(name)))
