@@ -1,26 +1,31 @@
 """Merge new and changed order lines into the published fact.
 
-The stored lines are never shuffled whole. One narrow scan decides which changes win and which
-files hold the rows they replace. Only those files are written again; all others pass into the new
-release as they are.
+The first merge lays the fact out in one folder per range of ``sales_key``. From then on a merge reads
+only the ranges that its changes fall in, and writes again only those in which a line is replaced. All
+other folders pass into the new release as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.sales import NEWEST_LAST
 from tallystar.model import FACT_SALES, SOURCE_ROW
-from tallystar.operators.keys import last_per_key, with_parent, without_parent
+from tallystar.operators.keys import last_per_key, split_by_parent, with_parent
+from tallystar.session import run_together
 from tallystar.sources.publication import Draft, read_parts
+from tallystar.sources.ranges import KeyRanges
 from tallystar.sources.storage import materialize
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# About 300 MB of order lines, if keys have no gaps.
+KEYS_PER_RANGE = 10_000_000
+
 _KEY = FACT_SALES.key
 
 
@@ -37,41 +42,48 @@ class Merge:
         return self.unchanged.withColumn("action", F.lit(UNCHANGED)).unionByName(self.accepted)
 
 
-def merge_lines(draft: Draft, cleaned_lines: DataFrame) -> Merge:
+def _named(paths: Sequence[str], folders: Collection[str]) -> list[str]:
+    return [path for path in paths if path.rpartition("/")[2] in folders]
+
+
+def merge_lines(draft: Draft, cleaned_lines: DataFrame, keys_per_range: int = KEYS_PER_RANGE) -> Merge:
     """Put into ``draft`` the fact of its base release with cleaned lines merged in.
 
     The newest version of each line is inserted if its key is new. It replaces all stored rows of
     its key if it is later than every one of them, and is otherwise ignored, so merging the same
     lines again alters nothing. Lines without a key or a time of change are ignored too.
     """
-    stored = draft.base[FACT_SALES.name]
-    spark, types = stored.sparkSession, dict(stored.dtypes)
+    name, ranges = FACT_SALES.name, KeyRanges(_KEY, keys_per_range)
+    types = dict(draft.base[name].dtypes)
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        return read_parts(draft.base.spark, types, paths)
+
+    def stage(rows: DataFrame) -> list[str]:
+        return draft.stage_by(name, ranges.assign(rows.select(*types)), ranges.column)
+
+    stored = draft.base.parts[name]["paths"]
+    if not all(path.rpartition("/")[2].startswith(f"{ranges.column}=") for path in stored):
+        stored = stage(draft.base[name])
+
     versions = cleaned_lines.select(*dict.fromkeys([*types, SOURCE_ROW])).dropna(subset=[_KEY, "updated_at"])
     changes = materialize(last_per_key(versions, [_KEY], NEWEST_LAST).select(*types), "changes")
-
-    located = stored.select(_KEY, "updated_at", "date_key", F.col("_metadata.file_path").alias("file"))
-    rivals = materialize(with_parent(located, changes, _KEY), "stored-versions")
+    nearby = read(_named(stored, ranges.folders_of(changes))).select(_KEY, "updated_at", "date_key")
+    rivals = materialize(split_by_parent(nearby, changes, _KEY)[0], "stored-versions")
     latest = rivals.groupBy(_KEY).agg(F.max("updated_at").alias("stored_at"), F.lit(UPDATED).alias("action"))
     winners = changes.join(latest, _KEY, "left").where("stored_at IS NULL OR updated_at > stored_at")
-    accepted_path = draft.stage(FACT_SALES.name, winners.select(*types, "action").fillna(INSERTED, "action"))
-    accepted = read_parts(spark, types | {"action": "string"}, [accepted_path])
-
-    replaced = with_parent(rivals.drop("updated_at").distinct(), accepted, _KEY)
-    touched_files = {_plain(row.file) for row in replaced.select("file").distinct().collect()}
-    stored_files = set(map(_plain, stored.inputFiles()))
-    if not touched_files <= stored_files:
-        raise RuntimeError(f"cannot find {min(touched_files - stored_files)} among the files of the stored fact")
-    unchanged_paths = sorted(stored_files - touched_files)
-    if touched_files:
-        updates = accepted.where(F.col("action") == UPDATED)
-        survivors = without_parent(read_parts(spark, types, sorted(touched_files)), updates, _KEY)
-        unchanged_paths.append(draft.stage(FACT_SALES.name, survivors))
-
-    draft.define(FACT_SALES.name, types, [*unchanged_paths, accepted_path])
-    touched_date_keys = replaced.select("date_key").union(accepted.select("date_key")).distinct()
-    return Merge(accepted, read_parts(spark, types, unchanged_paths), touched_date_keys)
-
-
-def _plain(uri: str) -> str:
-    """One spelling for a file, which Spark reports escaped and as ``file:/`` or ``file:///``."""
-    return unquote(uri).replace(":///", ":/", 1)
+    winners = materialize(winners.fillna(INSERTED, "action"), "winners")
+    added = run_together(
+        draft.base.spark, lambda action: stage(winners.where(F.col("action") == action)), (INSERTED, UPDATED)
+    )
+    inserts, updates = (read(paths).withColumn("action", F.lit(action)) for action, paths in added.items())
+
+    outdated = _named(stored, {path.rpartition("/")[2] for path in added[UPDATED]})
+    unchanged = sorted(set(stored).difference(outdated))
+    if outdated:
+        unchanged += stage(split_by_parent(read(outdated), updates, _KEY)[1])
+    draft.define(name, types, [*unchanged, *added[INSERTED], *added[UPDATED]])
+
+    accepted = inserts.unionByName(updates)
+    touched_date_keys = with_parent(rivals, updates, _KEY).select("date_key").union(accepted.select("date_key"))
+    return Merge(accepted, read(unchanged), touched_date_keys.distinct())

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tallystar.model import SOURCE_ROW
 from tallystar.sources.storage import fits_broadcast, materialize
 
+# Neighbouring keys that :func:`split_by_parent` first looks up as one.
+_BLOCK_KEYS = 128
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
@@ -69,6 +72,21 @@ def without_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return rows.join(parent.select(key), key, "left_anti")
 
 
+def split_by_parent(rows: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`with_parent` and :func:`without_parent` for integer keys that lie close together in ``parent``.
+
+    If there are too many to broadcast, the blocks of keys that they fall in may still be few enough. The
+    rows of all other blocks then stay out of the shuffle.
+    """
+    if not fits_broadcast(parent.select(key)):
+        block = F.expr(f"{key} DIV {_BLOCK_KEYS}")
+        blocks = materialize(parent.select(block.alias("_block")).distinct(), "key-blocks")
+        if fits_broadcast(blocks):
+            near, far = (rows.join(blocks, block == F.col("_block"), how) for how in ("left_semi", "left_anti"))
+            return with_parent(near, parent, key), far.unionByName(without_parent(near, parent, key))
+    return with_parent(rows, parent, key), without_parent(rows, parent, key)
+
+
 def flag_matches(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key occurs in ``parent``."""
     known = parent.groupBy(key).agg(F.min(key).alias(flag)).select(flag)

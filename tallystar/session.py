@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from threading import Thread
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+
+log = logging.getLogger(__name__)
 
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+# Streaming state lives on disk, and only its changes are uploaded after each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these settings; speed and memory use do.
 TUNING = {
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per group stay in a hash map instead of forcing a sort of the order lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Streaming state lives on disk, and only its changes are uploaded after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These can only be set before the session starts.
@@ -37,13 +46,17 @@ _AT_START = {
 def build_session(name: str = "tallystar", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with :data:`TUNING` wherever the deployment is silent."""
     spark = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {})).getOrCreate()
-    deployment = spark.sparkContext.getConf()
-    for key, value in TUNING.items():
-        if not deployment.contains(key):
-            spark.conf.set(key, value)
+    set_defaults(spark, TUNING)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings for which the session has not been given a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, action: Callable[[Name], Result], names: Iterable[Name]) -> dict[Name, Result]:
     """Run an action for each name at once, so that small tables do not wait for large ones.
 
@@ -52,3 +65,13 @@ def run_together(spark: SparkSession, action: Callable[[Name], Result], names: I
     with ThreadPoolExecutor() as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: future.result() for name, future in running.items()}
+
+
+def log_when_known(counts: Observation, subject: str) -> None:
+    """Log what an observation counted as soon as its rows have been computed, without waiting for that."""
+
+    def wait_and_log() -> None:
+        with suppress(Py4JError, ConnectionError):
+            log.warning("%s: %s", subject, counts.get)
+
+    Thread(target=wait_and_log, daemon=True).start()

@@ -7,7 +7,7 @@ them the current release. A job that stops before that has changed nothing::
     <root>/releases/<number>.json which files and folders make up each table
 
 One job at a time may publish under a root. Earlier releases stay readable until an operator
-removes them.
+removes what :func:`expired_paths` lists.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.functions.literals import records_frame
 from tallystar.model import LazyTables, ddl
 from tallystar.session import run_together
-from tallystar.sources.storage import append_entry, latest_entry
+from tallystar.sources.storage import append_entry, latest_entry, names_in, read_json
 
 
 def read_parts(spark: SparkSession, types: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
@@ -43,40 +43,69 @@ class Release(LazyTables):
         super().__init__(self.parts, lambda name: read_parts(spark, **self.parts[name]))
 
 
-def current_release(spark: SparkSession, root: str) -> Release:
-    """The latest release under ``root``; number 0, without tables, if there is none yet."""
-    manifest = latest_entry(spark, f"{root}/releases") or {"number": 0, "notes": {}, "tables": {}}
+def current_release(spark: SparkSession, root: str, known_number: int = 0) -> Release:
+    """The latest release under ``root``; number 0, without tables, if there is none yet.
+
+    A caller that asks again and again saves a listing by passing the last number it has seen.
+    """
+    manifest = latest_entry(spark, f"{root}/releases", known_number) or {"number": 0, "notes": {}, "tables": {}}
     return Release(spark, root, manifest)
 
 
+def expired_paths(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """What only the releases before the last ``keep`` need: their data under ``root``, and then their manifests.
+
+    Removing these in order spares every later release, and any that a running job is still writing.
+    """
+    if keep < 1:
+        raise ValueError("the current release must be kept")
+    manifests = [f"{root}/releases/{name}" for name in names_in(spark, f"{root}/releases")]
+
+    def data_of(some: Sequence[str]) -> set[str]:
+        tables = (table for manifest in some for table in read_json(spark, manifest)["tables"].values())
+        return {path for table in tables for path in table["paths"] if path.startswith(f"{root}/data/")}
+
+    return sorted(data_of(manifests[:-keep]) - data_of(manifests[-keep:])) + manifests[:-keep]
+
+
 class Draft:
     """The next release in the making. Tables that it leaves alone carry over from ``base``."""
 
-    def __init__(self, base: Release) -> None:
+    def __init__(self, base: Release, notes: Mapping[str, Any] | None = None) -> None:
         self.base = base
+        self.notes = dict(notes or {})
         self._parts = dict(base.parts)
 
-    def stage(self, name: str, rows: DataFrame) -> str:
-        """Write rows to a new folder that belongs to no table yet, and return its path."""
-        path = f"{self.base.root}/data/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return path
+    def _new_folder(self, name: str) -> str:
+        return f"{self.base.root}/data/{name}-{uuid.uuid4().hex}"
+
+    def stage_by(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        """Write rows to a new folder per value of a column. The folders belong to no table yet."""
+        path = self._new_folder(name)
+        rows.write.parquet(path, partitionBy=column)
+        return [f"{path}/{folder}" for folder in names_in(self.base.spark, path)]
 
     def define(self, name: str, types: Mapping[str, str], paths: Sequence[str]) -> None:
         """Let a table consist of Parquet files and folders that are already there."""
         self._parts[name] = {"types": dict(types), "paths": list(paths)}
 
-    def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Replace a table's rows, or add to them. Returns the new rows as they were stored."""
-        kept = self._parts[name]["paths"] if append and name in self._parts else []
-        types, path = dict(rows.dtypes), self.stage(name, rows)
-        self.define(name, types, [*kept, path])
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's rows. Returns them as they were stored."""
+        types, path = dict(rows.dtypes), self._new_folder(name)
+        rows.write.parquet(path)
+        self.define(name, types, [path])
         return read_parts(self.base.spark, types, [path])
 
+    def _manifest(self, **notes: Any) -> dict[str, Any]:
+        return {"number": self.base.number + 1, "notes": self.notes | notes, "tables": dict(self._parts)}
+
+    def preview(self) -> Release:
+        """The tables as a commit would publish them."""
+        return Release(self.base.spark, self.base.root, self._manifest())
+
     def commit(self, **notes: Any) -> Release:
         """Make this the current release. Fails if another has followed ``base`` meanwhile."""
-        spark, root = self.base.spark, self.base.root
-        manifest = {"number": self.base.number + 1, "notes": notes, "tables": self._parts}
+        spark, root, manifest = self.base.spark, self.base.root, self._manifest(**notes)
         append_entry(spark, f"{root}/releases", manifest)
         return Release(spark, root, manifest)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,13 +14,17 @@ from tallystar.kpis.catalog import with_attainment
 from tallystar.measures import aggregate
 from tallystar.operators.keys import last_per_key
 from tallystar.sources.publication import Draft
-from tallystar.streaming.sinks import KeyedHistory, added_to_stored, publish_each_batch
+from tallystar.sources.ranges import KeyRanges
+from tallystar.streaming.sinks import KEYS_PER_RANGE, added_to_stored, publish_each_batch, record_batch
 
 TABLE = "live_attainment"
 COLUMNS = ("sales_key", *NEWEST_LAST, "region_key", "order_status", "sales_amount", "target_amount")
 
 _TOTALS = ("line_count", "revenue", "target")
-_VERSIONS = KeyedHistory("line_versions", "sales_key", lambda rows: last_per_key(rows, ["sales_key"], NEWEST_LAST))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["sales_key"], NEWEST_LAST)
 
 
 def _contribution(versions: DataFrame) -> DataFrame:
@@ -26,16 +32,16 @@ def _contribution(versions: DataFrame) -> DataFrame:
     return aggregate(versions.where(~is_cancelled()), ["region_key"], _TOTALS)
 
 
-def _apply(batch: DataFrame, draft: Draft) -> None:
-    arrived, earlier = _VERSIONS.record(draft, batch)
-    before = _VERSIONS.compact(earlier)
+def _apply(batch: DataFrame, draft: Draft, ranges: KeyRanges) -> None:
+    arrived, earlier = record_batch(draft, "line_versions", _newest(batch), "sales_key", ranges)
+    before = _newest(earlier)
     taken_back = _contribution(before).withColumns({name: -F.col(name) for name in _TOTALS})
-    added = _contribution(_VERSIONS.compact(before.unionByName(arrived)))
+    added = _contribution(_newest(before.unionByName(arrived)))
     totals = added_to_stored(draft, TABLE, ["region_key"], added.unionByName(taken_back))
     draft.write(TABLE, with_attainment(totals.where("line_count > 0")))
 
 
-def track_attainment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
+def track_attainment(arrivals: DataFrame, folder: str, keys_per_range: int = KEYS_PER_RANGE) -> DataStreamWriter:
     """Keep each location's totals equal to those of the newest version of every line.
 
     The versions seen so far are a stored table. For the lines in a batch, and only for those, what
@@ -43,4 +49,4 @@ def track_attainment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     when a line moves to another location, is cancelled or arrives outdated.
     """
     versions = type_lines(arrivals).select(*COLUMNS).dropna(subset=["sales_key", "updated_at"])
-    return publish_each_batch(versions, folder, _apply)
+    return publish_each_batch(versions, folder, partial(_apply, ranges=KeyRanges("sales_key", keys_per_range)))

@@ -8,12 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.cleaning.sales import type_lines
 from tallystar.functions.arithmetic import money_sum
+from tallystar.model import SOURCE_ROW
+from tallystar.session import STATE_ON_DISK, set_defaults
 from tallystar.sources.publication import Draft
 from tallystar.streaming.sinks import added_to_stored, publish_each_batch
 
 TABLE = "daily_bookings"
 EVENT = ("sales_key", "updated_at", "order_status", "sales_amount")
-COLUMNS = (*EVENT, "received_at")
+COLUMNS = (*EVENT, SOURCE_ROW, "received_at")
+
+# The copies of one event are first thinned out in up to this many tasks.
+_LANES = 256
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:
@@ -21,7 +26,7 @@ def _apply(batch: DataFrame, draft: Draft) -> None:
     changes = batch.groupBy(*day).agg(
         F.count_if("is_booked").alias("event_count"),
         money_sum(F.when(F.col("is_booked"), F.col("sales_amount"))).alias("amount"),
-        (F.count_if("is_new") - F.count_if("is_booked")).alias("late_events"),
+        (F.count_if(~F.col("is_booked")) - F.count_if("is_booked")).alias("late_events"),
     )
     draft.write(TABLE, added_to_stored(draft, TABLE, day, changes).repartition(1))
 
@@ -29,26 +34,22 @@ def _apply(batch: DataFrame, draft: Draft) -> None:
 def track_bookings(arrivals: DataFrame, folder: str, grace_hours: int = 168) -> DataStreamWriter:
     """Count every distinct event once: as booked if a delivery came within the grace, else as late.
 
-    The state store remembers, per event, the batch that first saw it and the batch that first saw
-    it on time, so a batch costs only its own events. It is an aggregation and not
-    ``dropDuplicates`` because that merges copies before the shuffle. There is no watermark, since
-    a repeat must be recognised however late it comes.
+    Every delivery reports its event as seen, and one that is on time also reports it as booked. Spark's
+    state store lets each report through once, so no clock is involved and a batch costs only its own
+    events. There is no watermark, since a repeat must be recognised however late it comes. The state
+    therefore grows, and is kept on disk unless the session has chosen another store.
     """
-    # In a stream this is fixed per batch and checkpointed, so it names the batch also on a retry.
-    this_batch = F.current_timestamp()
-    on_time = F.expr(f"received_at <= updated_at + INTERVAL {grace_hours:d} HOURS")
-    firsts = (
+    set_defaults(arrivals.sparkSession, STATE_ON_DISK)
+    reports = (
         type_lines(arrivals)
         .dropna(subset=["sales_key", "updated_at"])
-        .select(*EVENT, this_batch.alias("seen"), F.when(on_time, this_batch).alias("seen_on_time"))
-        .groupBy(*EVENT)
-        .agg(F.min("seen").alias("seen"), F.min("seen_on_time").alias("seen_on_time"))
-        .select(
-            F.col("updated_at").cast("date").alias("event_date"),
-            "order_status",
-            "sales_amount",
-            (F.col("seen") == this_batch).alias("is_new"),
-            (F.col("seen_on_time") == this_batch).alias("is_booked"),
+        .selectExpr(
+            *EVENT,
+            f"received_at <= updated_at + INTERVAL {grace_hours:d} HOURS AS on_time",
+            f"pmod(hash({SOURCE_ROW}), {_LANES}) AS lane",
         )
+        .dropDuplicates()
+        .selectExpr(*EVENT, "explode(if(on_time, array(false, true), array(false))) AS is_booked")
+        .dropDuplicates()
     )
-    return publish_each_batch(firsts, folder, _apply)
+    return publish_each_batch(reports.withColumn("event_date", F.col("updated_at").cast("date")), folder, _apply)

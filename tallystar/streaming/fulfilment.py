@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallystar.cleaning.sales import type_lines
 from tallystar.operators.keys import first_per_key, last_per_key, union_all
 from tallystar.sources.publication import Draft, current_release
-from tallystar.streaming.sinks import KeyedHistory, publish_each_batch
+from tallystar.sources.ranges import KeyRanges
+from tallystar.streaming.sinks import BATCH, KEYS_PER_RANGE, append_batch, appended, publish_each_batch, record_batch
 
 COLUMNS = ("order_id", "order_status", "updated_at")
 
@@ -17,8 +20,13 @@ OPENING = "Open"
 CLOSINGS = ("Cancelled", "Delivered")
 PENDING = "Pending"
 
-_MILESTONES = KeyedHistory("order_milestones", "order_id", lambda rows: rows.distinct())
-_OUTCOMES = KeyedHistory("order_outcomes", "order_id", lambda rows: last_per_key(rows, ["order_id"], ["release"]))
+_OUTCOMES = "order_outcomes"
+_OUTCOME_SCHEMA = (
+    "order_id string, opened_at timestamp_ntz, closed_at timestamp_ntz, outcome string, seconds_to_close bigint"
+)
+
+# Order ids are text, and are kept in ranges of the number in them.
+_ORDER_NUMBER = "bigint(regexp_substr(order_id, '[0-9]{1,18}'))"
 
 
 def order_outcomes(milestones: DataFrame) -> DataFrame:
@@ -44,22 +52,22 @@ def order_outcomes(milestones: DataFrame) -> DataFrame:
     )
 
 
-def _apply(batch: DataFrame, draft: Draft) -> None:
-    arrived, earlier = _MILESTONES.record(draft, batch)
-    outcomes = order_outcomes(arrived.unionByName(earlier))
-    _OUTCOMES.append(draft, outcomes.withColumn("release", F.lit(draft.base.number + 1)))
+def _apply(batch: DataFrame, draft: Draft, ranges: KeyRanges) -> None:
+    arrived, earlier = record_batch(draft, "order_milestones", batch.distinct(), "order_id", ranges)
+    append_batch(draft, _OUTCOMES, order_outcomes(arrived.unionByName(earlier)))
 
 
-def track_fulfilment(arrivals: DataFrame, folder: str) -> DataStreamWriter:
+def track_fulfilment(arrivals: DataFrame, folder: str, keys_per_range: int = KEYS_PER_RANGE) -> DataStreamWriter:
     """Keep :func:`order_outcomes` current while status changes arrive in any order.
 
     A late opening can make an earlier closing count, so the distinct milestones are kept, as rows
     of a table and not as a list per order. A batch redoes and appends only the orders it touches.
     """
-    milestones = type_lines(arrivals).select(*COLUMNS).dropna()
-    return publish_each_batch(milestones.where(F.col("order_status").isin(OPENING, *CLOSINGS)), folder, _apply)
+    milestones = type_lines(arrivals).select(*COLUMNS).dropna().where(F.col("order_status").isin(OPENING, *CLOSINGS))
+    return publish_each_batch(milestones, folder, partial(_apply, ranges=KeyRanges(_ORDER_NUMBER, keys_per_range)))
 
 
 def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every order as of the last batch that :func:`track_fulfilment` finished."""
-    return _OUTCOMES.compact(current_release(spark, folder)[_OUTCOMES.table]).drop("release")
+    outcomes = appended(current_release(spark, folder), _OUTCOMES, _OUTCOME_SCHEMA)
+    return last_per_key(outcomes, ["order_id"], [BATCH]).drop(BATCH)

@@ -3,42 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.operators.keys import union_all, with_parent
-from tallystar.sources.publication import Draft, current_release
-from tallystar.sources.storage import scratch_scope
+from tallystar.sources.publication import Draft, Release, current_release
+from tallystar.sources.ranges import KeyRanges
+from tallystar.sources.storage import materialize, scratch_scope
 
-# An append-only table is rewritten as one part once it has this many.
-MAX_PARTS = 32
+BATCH = "batch_id"
+
+# The width of the key ranges in which a stream keeps what it has seen. A job must keep its first width.
+KEYS_PER_RANGE = 1_000_000
 
 
 def publish_each_batch(updates: DataFrame, folder: str, apply: Callable[[DataFrame, Draft], None]) -> DataStreamWriter:
     """A writer that makes one release under ``folder`` of what ``apply`` does with each batch.
 
-    The release records its batch, so a batch that Spark repeats after a stop is not applied again.
+    The release notes its batch, so a batch that Spark repeats after a stop is not applied again.
     """
+    known_number = 0
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        current = current_release(batch.sparkSession, folder)
-        applied = current.notes.get("batch_id", -1)
+        nonlocal known_number
+        current = current_release(batch.sparkSession, folder, known_number)
+        applied = current.notes.get(BATCH, -1)
         if batch_id < applied:
             raise RuntimeError(f"the tables in {folder} are ahead of the stream's checkpoint")
         if batch_id == applied:
             # The batch must still run, so that stateful operators store their state for it.
             batch.write.format("noop").mode("append").save()
             return
-        draft = Draft(current)
+        draft = Draft(current, {BATCH: batch_id})
         with scratch_scope(batch.sparkSession):
             apply(batch, draft)
-        draft.commit(batch_id=batch_id)
+        known_number = draft.commit().number
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(publish_batch)
+    return updates.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish_batch)
 
 
 def added_to_stored(draft: Draft, table: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
@@ -48,30 +51,33 @@ def added_to_stored(draft: Draft, table: str, keys: Sequence[str], changes: Data
     return union_all(parts).groupBy(*keys).agg(*amounts)
 
 
-@dataclass(frozen=True)
-class KeyedHistory:
-    """An append-only table of what a stream has seen. ``compact`` drops the rows that are outdated."""
-
-    table: str
-    key: str
-    compact: Callable[[DataFrame], DataFrame]
-
-    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as stored. When due, the older parts are merged in key order."""
-        if self.table in draft.base and len(draft.base.parts[self.table]["paths"]) >= MAX_PARTS:
-            draft.write(self.table, self.compact(draft.base[self.table]).orderBy(self.key))
-        return draft.write(self.table, rows, append=True)
-
-    def record(self, draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append a compacted batch. Returns it, and the earlier rows of its keys.
-
-        The batch's range of keys goes into the scan. As keys rise with time and changes concern
-        recent orders, Parquet then skips most of the history.
-        """
-        span = Observation()
-        bounds = F.min(self.key).alias("low"), F.max(self.key).alias("high")
-        arrived = self.append(draft, self.compact(batch).observe(span, *bounds))
-        if self.table not in draft.base:
-            return arrived, arrived.limit(0)
-        nearby = draft.base[self.table].where(F.col(self.key).between(span.get["low"], span.get["high"]))
-        return arrived, with_parent(nearby, arrived, self.key)
+def append_batch(draft: Draft, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    """Add a batch's rows to a plain Parquet table. A repeated batch replaces its own partitions."""
+    stamped = rows.withColumn(BATCH, F.lit(draft.notes[BATCH]).cast("bigint"))
+    writer = stamped.write.partitionBy(*partition_by, BATCH).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{draft.base.root}/{table}", mode="overwrite")
+
+
+def appended(release: Release, table: str, schema: str) -> DataFrame:
+    """What :func:`append_batch` has added up to a release, each row with its batch."""
+    rows = release.spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{release.root}/{table}")
+    return rows.where(F.col(BATCH) <= release.notes.get(BATCH, -1))
+
+
+def record_batch(draft: Draft, table: str, rows: DataFrame, key: str, ranges: KeyRanges) -> tuple[DataFrame, DataFrame]:
+    """Append a batch to a table that is partitioned by key range. Returns it, and the earlier rows of its keys.
+
+    Only the folders of the batch's own ranges are opened, and nothing stored is ever written again.
+    """
+    if draft.base.notes.get(table, ranges.column) != ranges.column:
+        raise ValueError(f"{table} is partitioned by {draft.base.notes[table]}, not by {ranges.column}")
+    draft.notes[table] = ranges.column
+    arrived = materialize(rows, table)
+    append_batch(draft, table, ranges.assign(arrived).hint("rebalance", ranges.column), [ranges.column])
+    path = f"{draft.base.root}/{table}"
+    folders = [f"{path}/{folder}" for folder in ranges.folders_of(arrived)]
+    if not folders:
+        return arrived, arrived
+    reader = rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, {BATCH} bigint").option("basePath", path)
+    earlier = reader.parquet(*folders).where(F.col(BATCH) < draft.notes[BATCH])
+    return arrived, with_parent(earlier.select(*rows.columns), arrived, key)

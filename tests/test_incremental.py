@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from tallystar.cleaning.sales import type_lines
 from tallystar.incremental import queries
+from tallystar.incremental.sales import merge_lines
 from tallystar.model import DIM_CUSTOMER, FACT_SALES
-from tallystar.sources.publication import Draft, current_release
+from tallystar.sources.feeds import read_feed
+from tallystar.sources.publication import Draft, current_release, publish
 from tests.compare import rows
 from tests.faults import Stop, stop
 from tests.landing import customer, day, delivered, first_members, line, write_feed, write_landing
@@ -37,7 +40,7 @@ def changes_dir(tmp_path) -> str:
     return str(folder)
 
 
-def test_only_later_versions_win_and_untouched_files_are_kept(spark, changes_dir, tmp_path):
+def test_only_later_versions_win_and_merging_them_again_alters_nothing(spark, changes_dir, tmp_path):
     root = str(tmp_path / "stored 100%")
     merged = queries.upsert_fact_sales(spark, changes_dir, root)
     assert rows(merged, "sales_key", "sales_amount", "action") == [
@@ -47,13 +50,33 @@ def test_only_later_versions_win_and_untouched_files_are_kept(spark, changes_dir
         (3, 30, "unchanged"),
         (4, 40, "inserted"),
     ]
-    files = {path.rpartition("/")[2] for path in current_release(spark, root)[FACT_SALES.name].inputFiles()}
-    assert "march.parquet" in files and "january.parquet" not in files
 
     again = queries.upsert_fact_sales(spark, changes_dir, root)
     assert rows(again) == [(*row, "unchanged") for row in rows(merged, *FACT_SALES.columns)]
 
 
+def test_a_merge_opens_only_the_key_ranges_of_its_changes_and_rewrites_only_replaced_ones(spark, landing, tmp_path):
+    def merge(release, changes: list[dict]):
+        draft, extract = Draft(release), landing(sales_extract=list(map(delivered, changes)))
+        merge_lines(draft, type_lines(read_feed(spark, extract, "sales_extract")), keys_per_range=10)
+        return draft.commit()
+
+    stored = read_feed(spark, landing(fact_sales=[line(key) for key in (None, 1, 2, 11, 21)]), FACT_SALES.name)
+    before = merge(publish(spark, str(tmp_path), {FACT_SALES.name: stored}), [])
+    (between,) = tmp_path.glob("data/*/range_of_10=1/*.parquet")
+    content = between.read_bytes()
+    # Deliberately corrupted for the length of the merge, so that reading this range would fail.
+    between.write_bytes(b"unreadable")
+    after = merge(before, [line(1, 150, updated_at=LATER), line(22, 7)])
+    between.write_bytes(content)
+
+    replaced = set(before.parts[FACT_SALES.name]["paths"]) - set(after.parts[FACT_SALES.name]["paths"])
+    assert [path.rpartition("/")[2] for path in replaced] == ["range_of_10=0"]
+    assert dict(rows(after[FACT_SALES.name], "sales_key", "sales_amount")) == {
+        None: 100, 1: 150, 2: 100, 11: 100, 21: 100, 22: 7
+    }
+
+
 def test_a_stopped_refresh_keeps_the_old_tables_and_a_rerun_completes_it(spark, changes_dir, tmp_path, monkeypatch):
     root, commit = str(tmp_path / "stored"), Draft.commit
     with monkeypatch.context() as stopping, pytest.raises(Stop):

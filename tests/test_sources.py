@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallystar.model import DIM_REGION, SchemaError
-from tallystar.sources.csv import read_csv, write_csv
+from tallystar.operators.keys import flag_orphans
+from tallystar.sources.csv import MalformedCsv, read_csv, write_csv
 from tallystar.sources.feeds import read_feed
-from tallystar.sources.publication import Draft, current_release, publish
+from tallystar.sources.publication import Draft, current_release, expired_paths, publish
 from tallystar.sources.storage import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope, shared_root
-from tallystar.sources.zones import read_raw
+from tallystar.sources.zones import read_processed, read_raw
 from tests.compare import rows
 
 # Text that careless CSV handling damages, made up for the test.
@@ -51,6 +52,59 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         read_feed(spark, str(tmp_path), "fact_sales")
 
 
+def regions_file(folder, records: list[str]) -> str:
+    (folder / "dim_region.csv").write_text("\n".join([",".join(DIM_REGION.columns), *records, ""]))
+    return str(folder)
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize("multi_line", [(), ("dim_region",)])
+@pytest.mark.parametrize(
+    "broken", ['9,"open,b,c,d,e', '9,a,b,c,d,"open', "9,a,b,c,d,e,extra", "9,short", '8,a,b,c,d,"x\n9,a,b,c,d,"y']
+)
+def test_a_broken_record_fails_the_read_at_once_and_names_its_file(spark, tmp_path, broken, multi_line):
+    folder = regions_file(tmp_path, ["1,a,b,c,d,e", broken, "2,a,b,c,d,e"])
+    with pytest.raises(MalformedCsv, match="dim_region.csv"):
+        read_raw(spark, folder, multi_line=multi_line)["dim_region"]
+
+
+def test_quoted_line_breaks_are_read_only_on_request(spark, tmp_path):
+    folder = regions_file(tmp_path, ['1,a,b,c,"two\nlines",e', "", "2,a,b,c,d,e"])
+    with pytest.raises(MalformedCsv, match="multi-line"):
+        read_raw(spark, folder)["dim_region"]
+    assert rows(read_raw(spark, folder, multi_line=["dim_region"])["dim_region"], "city") == [("d",), ("two\nlines",)]
+
+
+def test_one_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4KB"})
+    regions = read_raw(spark, regions_file(tmp_path, [f'{key},a,b,"c, c",5" d,e' for key in range(2000)]))["dim_region"]
+    assert regions.rdd.getNumPartitions() > 10
+    assert [key for _, key in rows(regions, "source_row", "region_key")] == list(range(2000))
+
+
+def test_keys_may_be_padded_or_written_as_floats(spark, tmp_path):
+    keys = {"1.0": 1, " 2": 2, "30.00 ": 30, "9007199254740993.0": 9007199254740993, "2.5": None, "NA": None, "": None}
+    regions = read_raw(spark, regions_file(tmp_path, [f"{key},a,b,c,d,e" for key in keys]))["dim_region"]
+    assert [key for _, key in rows(regions, "source_row", "region_key")] == list(keys.values())
+
+
+def test_a_column_that_parquet_files_lack_is_named_and_not_read_as_null(spark, sound_dir, tmp_path):
+    lines = read_feed(spark, sound_dir, "fact_sales").drop("gross_margin", "target_amount")
+    lines.write.parquet(str(tmp_path / "fact_sales.parquet"))
+    with pytest.raises(SchemaError, match="fact_sales lacks declared columns: gross_margin, target_amount"):
+        read_feed(spark, str(tmp_path), "fact_sales")
+    with pytest.raises(SchemaError, match="gross_margin, target_amount"):
+        read_processed(spark, str(tmp_path))["fact_sales"]
+
+
+def test_only_what_no_kept_release_needs_has_expired(spark, tmp_path):
+    root = str(tmp_path)
+    first = publish(spark, root, {"a": spark.range(1), "b": spark.range(1)})
+    publish(spark, root, {"a": spark.range(2)})
+    assert expired_paths(spark, root, keep=2) == []
+    assert expired_paths(spark, root, keep=1) == [*first.parts["a"]["paths"], f"{root}/releases/{1:012d}.json"]
+
+
 def test_a_release_replaces_all_of_its_tables_or_none(spark, tmp_path):
     root = str(tmp_path)
 
@@ -99,3 +153,5 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypat
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_root(spark)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        flag_orphans(spark.range(1), {"id": spark.range(1)})

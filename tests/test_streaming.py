@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.cleaning.star import dimension_keys
 from tallystar.session import run_together
 from tallystar.sources.feeds import raw_star
 from tallystar.sources.publication import current_release
-from tallystar.streaming import attainment, bookings, cleaning, fulfilment, sinks
+from tallystar.streaming import attainment, bookings, cleaning, fulfilment
 from tallystar.streaming.arrivals import read_arrivals
-from tests.compare import assert_matches_sql, stored_rows
-from tests.landing import write_feed
+from tests.compare import assert_matches_sql, rows, stored_rows
+from tests.landing import delivered, line, write_feed
 
 
 def published(table: str):
     return lambda spark, folder: current_release(spark, folder)[table]
 
 
-def without_dimensions(job):
-    return lambda arrivals, _dimensions, folder: job(arrivals, folder)
+def without_dimensions(job, **options):
+    return lambda arrivals, _dimensions, folder: job(arrivals, folder, **options)
+
+
+in_narrow_ranges = partial(without_dimensions, keys_per_range=200)
 
 
 # By the statement that describes its table: each job, and how to read that table.
@@ -30,8 +36,8 @@ JOBS = {
     "clean_fact_sales": (cleaning.append_clean_lines, cleaning.appended_lines),
     "stream_quality_monitor": (cleaning.monitor_quality, published(cleaning.QUALITY_TABLE)),
     "stream_daily_bookings": (without_dimensions(bookings.track_bookings), published(bookings.TABLE)),
-    "stream_live_attainment": (without_dimensions(attainment.track_attainment), published(attainment.TABLE)),
-    "stream_order_fulfilment": (without_dimensions(fulfilment.track_fulfilment), fulfilment.current_outcomes),
+    "stream_live_attainment": (in_narrow_ranges(attainment.track_attainment), published(attainment.TABLE)),
+    "stream_order_fulfilment": (in_narrow_ranges(fulfilment.track_fulfilment), fulfilment.current_outcomes),
 }
 
 
@@ -41,32 +47,55 @@ def forget_commit(folder: Path, batch: int) -> None:
         (folder / "checkpoint" / "commits" / name).unlink()
 
 
+def catch_up(spark, name: str, root: Path, dimensions=None, **deliveries: list[dict]) -> DataFrame:
+    """Start a job anew on more deliveries, and return its table once it has worked through them."""
+    (job, read), inbox = JOBS[name], root / "inbox"
+    inbox.mkdir(parents=True, exist_ok=True)
+    for delivery, lines in deliveries.items():
+        write_feed(inbox / f"{delivery}.parquet", "sales_extract", lines)
+    writer = job(read_arrivals(spark, str(inbox), max_files_per_batch=1), dimensions, str(root / "job"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read(spark, str(root / "job"))
+
+
 @pytest.fixture(scope="module")
 def final_tables(spark, odd_dir, tmp_path_factory) -> dict[str, DataFrame]:
-    """Each job's table after rows in no order of time, an empty delivery, a stop and a compaction."""
+    """Each job's table after rows in no order of time, an empty delivery and a stop."""
     star, root = dimension_keys(raw_star(spark, odd_dir)), tmp_path_factory.mktemp("streams")
     extract = stored_rows(star["fact_sales"])
 
     def run(name: str) -> DataFrame:
-        (job, read), inbox, folder = JOBS[name], root / name / "inbox", root / name / "job"
-        inbox.mkdir(parents=True)
+        catch_up(spark, name, root / name, star, first=extract[0::3], second=extract[1::3])
+        forget_commit(root / name / "job", batch=1)
+        return catch_up(spark, name, root / name, star, empty=[], last=extract[2::3])
 
-        def catch_up(**deliveries: list[dict]) -> None:
-            for delivery, lines in deliveries.items():
-                write_feed(inbox / f"{delivery}.parquet", "sales_extract", lines)
-            writer = job(read_arrivals(spark, str(inbox), max_files_per_batch=1), star, str(folder))
-            writer.trigger(availableNow=True).start().awaitTermination()
-
-        catch_up(first=extract[0::3], second=extract[1::3])
-        forget_commit(folder, batch=1)
-        catch_up(empty=[], last=extract[2::3])
-        return read(spark, str(folder))
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(sinks, "MAX_PARTS", 3)
-        return run_together(spark, run, JOBS)
+    return run_together(spark, run, JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_resumed_job_loses_and_doubles_no_row(final_tables, odd_dir, name):
     assert_matches_sql(final_tables[name], name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("stream_live_attainment", "revenue", [350]),
+        ("stream_order_fulfilment", "outcome", ["Delivered", "Pending", "Pending"]),
+    ],
+)
+def test_a_batch_with_an_old_and_a_new_key_leaves_the_history_between_alone(spark, tmp_path, name, column, expected):
+    catch_up(spark, name, tmp_path, first=[delivered(line(key, order_status="Open")) for key in (1, 300)])
+    (between,) = tmp_path.glob("job/*/range_of_200=1/*/*.parquet")
+    # Deliberately corrupted, so that reading or rewriting this range would fail.
+    between.write_bytes(b"unreadable")
+    changes = [line(1, 150, updated_at=datetime(2023, 2, 1)), line(500, order_status="Open")]
+    table = catch_up(spark, name, tmp_path, second=list(map(delivered, changes)))
+    assert [value for (value,) in rows(table, column)] == expected
+
+
+def test_a_repeat_after_a_restart_under_an_earlier_clock_changes_no_booking(spark, tmp_path, monkeypatch):
+    catch_up(spark, "stream_daily_bookings", tmp_path, first=[delivered(line(1))])
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.expr("current_timestamp() - INTERVAL 5 MINUTES"))
+    table = catch_up(spark, "stream_daily_bookings", tmp_path, again=[delivered(line(1), source_row=9)])
+    assert rows(table, "event_count", "amount", "late_events") == [(1, 100, 0)]
