@@ -15,31 +15,34 @@ from pyspark.sql import functions as F
 from tallystar.measures import aggregate, eligible_lines, with_attributes, with_month_start
 from tallystar.model import TOTAL, Star
 
-HISTORY_MONTHS = 36
-
-# The age, in months, at which a month counts half towards a region's share.
+# The age, in months, at which a month counts half: towards season and growth, and towards a region's share.
+SEASON_HALF_LIFE = 36
 SHARE_HALF_LIFE = 12
 
 
 def _company_forecast(history: DataFrame, horizon: int) -> DataFrame:
     """The ``expected`` total of each origin's months ``ahead``.
 
-    That is the mean of the same month in earlier years, each grown by the yearly rate. A month
-    that the history lacks gets the mean of all months.
+    That is the mean of the same month in earlier years, each grown by the yearly rate. All years
+    count, the recent ones most. A month that the history lacks gets the mean of all months.
     """
     origin = Window.partitionBy("origin")
     year_before = F.sum("total").over(origin.orderBy("age").rangeBetween(12, 12))
     comparable = F.expr("total > 0 AND year_before > 0")
-    now, before = (F.sum(F.when(comparable, F.col(name))).over(origin) for name in ("total", "year_before"))
+    weight = F.when(comparable, F.col("weight"))
+    now, before = (F.sum(weight * F.col(name)).over(origin) for name in ("total", "year_before"))
     months = (
         history.groupBy("origin", "age")
         .agg(F.sum("revenue").alias("total"))
-        .withColumn("year_before", year_before)
-        .withColumn("growth", F.coalesce(now.cast("double") / before.cast("double"), F.lit(1.0)))
+        .withColumns({"year_before": year_before, "weight": F.pow(0.5, F.col("age") / SEASON_HALF_LIFE)})
+        .withColumn("growth", F.coalesce(F.try_divide(now, before), F.lit(1.0)))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     )
-    grown = "avg(total * pow(growth, (age + ahead) / 12)) FILTER (WHERE (age + ahead) % 12 = 0)"
-    return months.groupBy("origin", "ahead").agg(F.expr(f"greatest(nvl({grown}, avg(total)), 0) AS expected"))
+    same_month = "FILTER (WHERE (age + ahead) % 12 = 0)"
+    grown = f"try_divide(sum(weight * total * pow(growth, (age + ahead) / 12)) {same_month}, sum(weight) {same_month})"
+    # Growth carried over centuries, as from a mistyped year, can overflow.
+    expected = f"greatest(if({grown} < double('inf'), {grown}, avg(total)), 0) AS expected"
+    return months.groupBy("origin", "ahead").agg(F.expr(expected))
 
 
 def forecast_revenue(star: Star, origins: Sequence[date], horizon: int = 6) -> DataFrame:
@@ -63,7 +66,7 @@ def forecast_revenue(star: Star, origins: Sequence[date], horizon: int = 6) -> D
         .where(F.col("first_month") < min(origins))
     )
     return (
-        shares.join(_company_forecast(history.where(F.col("age") <= HISTORY_MONTHS), horizon), "origin")
+        shares.join(_company_forecast(history, horizon), "origin")
         .withColumn("month_start", F.add_months("origin", "ahead"))
         .join(actuals, ["region", "month_start"], "left")
         .select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.cleaning.star import reporting_star
 from tallystar.learning import clusters, discounts, forecast, outliers, recommendations, risk
+from tallystar.learning.recommendations import RuleSettings
 
 CUTOFF = date(2023, 7, 1)
 FORECAST_ORIGINS = (CUTOFF, date(2024, 1, 1))
@@ -44,9 +45,11 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.discount_response(reporting_star(spark, data_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """Five products to offer each customer next."""
-    return recommendations.recommend(reporting_star(spark, data_dir), cutoff)
+    return recommendations.recommend(reporting_star(spark, data_dir), cutoff, settings=settings)
 
 
 def unusual_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ with the purchases and not with the pairs of products in a history.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,52 +15,67 @@ from pyspark.sql import functions as F
 
 from tallystar.measures import eligible_lines
 from tallystar.model import Star
-from tallystar.operators.keys import without_parent
+from tallystar.operators.keys import with_group_totals, without_parent
 from tallystar.operators.ranking import largest_first, running_totals, top_n_per_group
+from tallystar.operators.skew import HOT_ROWS, split_hot
 from tallystar.sources.storage import materialize, sized
 
-# How many later first purchases of a customer count as neighbours of one.
-REACH = 3
+_PAIR = ["customer_key", "product_key"]
 
-# A rule must have been seen this often, and in this fraction of its product's neighbourhoods.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
 
-# Added to a product's sightings, so that rules of rarely bought products count for less.
-SMOOTHING = 5
+@dataclass(frozen=True)
+class RuleSettings:
+    """The parameters of the model."""
 
-# A longer history is dealt into several sequences of about this length, to spread it over tasks.
-SEQUENCE_LENGTH = 100_000
+    # How many later first purchases of a customer count as neighbours of one.
+    reach: int = 3
+    # A rule must have been seen this often, and in this fraction of its product's neighbourhoods. A
+    # product thus has at most 1 / min_confidence rules, which bounds the candidates per purchase.
+    min_support: int = 2
+    min_confidence: float = 0.02
+    # Added to a product's sightings, so that rules of rarely bought products count for less.
+    smoothing: int = 5
 
-_PAIR = ["customer_key", "product_key"]
 
+def _neighbours(owned: DataFrame, reach: int, slice_length: int) -> DataFrame:
+    """A row ``(one, other)``, lower key first, each time two products were taken up close together.
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """A row ``(one, other)``, lower key first, each time two products were taken up close together."""
-    sizes = owned.groupBy("customer_key").agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("lanes"))
-    long_histories = sized(sizes.where("lanes > 1"), "long-histories")
-    sequence = Window.partitionBy("customer_key", "lane").orderBy("first_bought", "shuffled")
-    following = F.array(*(F.lead("product_key", step).over(sequence) for step in range(1, REACH + 1)))
+    A long history is cut by time into slices. Each also gets the ``reach`` rows that follow it, so the
+    pairs are those of the uncut history.
+    """
+    in_turn = [F.col("first_bought"), F.xxhash64(*_PAIR), F.col("product_key")]
+    short, long = split_hot(owned.select(*_PAIR, "first_bought"), "customer_key", slice_length)
+    sliced = short.selectExpr("*", "0L AS own_slice", "0L AS slice")
+    if long is not None:
+        carried = running_totals(long, in_turn, {"place": F.lit(1)}, ["customer_key"]).selectExpr(
+            *short.columns,
+            f"place DIV {slice_length} AS own_slice",
+            f"explode(sequence(greatest(place - {reach}, 0) DIV {slice_length}, place DIV {slice_length})) AS slice",
+        )
+        sliced = sliced.unionByName(carried)
+    sequence = Window.partitionBy("customer_key", "slice").orderBy(*in_turn)
+    following = F.array(*(F.lead("product_key", step).over(sequence) for step in range(1, reach + 1)))
     return (
-        owned.join(long_histories, "customer_key", "left")
-        .withColumns({"lane": F.expr("pmod(hash(product_key), lanes)"), "shuffled": F.xxhash64(*_PAIR)})
-        .select("product_key", following.alias("following"))
+        sliced.withColumn("following", following)
+        .where("slice = own_slice")
         .selectExpr("product_key", "explode(following) AS neighbour")
         .dropna()
         .selectExpr("least(product_key, neighbour) AS one", "greatest(product_key, neighbour) AS other")
     )
 
 
-def learn_rules(owned: DataFrame) -> DataFrame:
-    """``(product_key, offer, confidence)`` from each customer's products and ``first_bought`` times."""
-    pairs = _neighbours(owned).groupBy("one", "other").agg(F.count("*").alias("support"))
+def learn_rules(owned: DataFrame, settings: RuleSettings = RuleSettings(), slice_length: int = HOT_ROWS) -> DataFrame:
+    """``(product_key, offer, confidence)`` from each customer's products and ``first_bought`` times.
+
+    ``slice_length`` bounds the part of a history that one task sorts, and never changes a rule.
+    """
+    pairs = _neighbours(owned, settings.reach, slice_length).groupBy("one", "other").agg(F.count("*").alias("support"))
     both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (product_key, offer)", "support")
-    sightings = both_ways.groupBy("product_key").agg(F.sum("support").alias("sightings"))
     return (
-        both_ways.where(F.col("support") >= MIN_SUPPORT)
-        .join(sightings, "product_key")
-        .select("product_key", "offer", (F.col("support") / (F.col("sightings") + SMOOTHING)).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        with_group_totals(both_ways, ["product_key"], F.sum("support").alias("sightings"))
+        .where(F.col("support") >= settings.min_support)
+        .selectExpr("product_key", "offer", f"support / (sightings + {settings.smoothing:d}) AS confidence")
+        .where(F.col("confidence") >= settings.min_confidence)
     )
 
 
@@ -83,7 +99,7 @@ def _best_sellers_lacking(owned: DataFrame, served: DataFrame, n: int) -> DataFr
     return offers.join(ranks, "rank").selectExpr(*_PAIR, "double(-rank) AS score")
 
 
-def recommend(star: Star, cutoff: date, n: int = 5) -> DataFrame:
+def recommend(star: Star, cutoff: date, n: int = 5, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """The ``n`` best products that each customer had not bought before ``cutoff``.
 
     A product's score adds up the rules that lead to it from the customer's purchases, each as
@@ -99,7 +115,7 @@ def recommend(star: Star, cutoff: date, n: int = 5) -> DataFrame:
     # Added up in whole millionths, so that the order of addition cannot break a tie differently.
     evidence = F.sum(F.col("purchases") * (F.col("confidence") * 1e6).cast("bigint")) / 1e6
     scored = (
-        owned.join(sized(learn_rules(owned), "rules"), "product_key")
+        owned.join(sized(learn_rules(owned, settings), "rules"), "product_key")
         .groupBy("customer_key", F.col("offer").alias("product_key"))
         .agg(evidence.alias("score"))
     )

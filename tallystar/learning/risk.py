@@ -19,36 +19,32 @@ from tallystar.sources.storage import materialize
 
 RIDGE_PENALTY = 1e-3
 
+# The last digits of a coefficient depend on the order in which tasks end, so only these places are kept.
+_PLACES = 5
+
 
 def _indicators(column: str, labels: Sequence[str]) -> list[str]:
     return [f"{column} <=> '{label}'" for label in labels]
 
 
-def _log_step(value: str, steps: int) -> str:
-    """The logarithm of 1 + a value on a grid of ``steps`` per unit. Negatives count as 0."""
-    return f"round(ln(1 + greatest({value}, 0)) * {steps})"
+def _logarithm(value: str) -> str:
+    """The logarithm of 1 + a value. Negatives count as 0."""
+    return f"log1p(greatest({value}, 0))"
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a logistic regression of a boolean column on SQL expressions; return it as a column.
 
-    Features must lie on a coarse grid; a null counts as 0. Equal examples are counted into one
-    weighted row, so the data is read once and the optimizer iterates over a table no larger than
-    the grid. Sorting that table makes the fit the same on every run. A pseudo-count for each
-    class keeps it defined where a class has no examples.
+    Every example counts, and each pass of the optimizer is spread over the cluster. A null feature counts
+    as 0. One pseudo-example of each class keeps the fit defined where a class has none.
     """
     values = [F.expr(f"nvl(double({feature}), 0)") for feature in features]
-    cells = examples.groupBy(F.array(*values).alias("x"), F.col(label).cast("double").alias("label")).count()
-    cells = materialize(cells, "examples")
-    prior = ({"x": [0] * len(features), "label": outcome, "count": 1} for outcome in (0, 1))
-    training = (
-        cells.unionByName(records_frame(examples.sparkSession, prior, dict(cells.dtypes)))
-        .repartition(1)
-        .sortWithinPartitions(*cells.columns)
-        .withColumn("features", array_to_vector(F.col("x")))
-    )
-    model = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY).fit(training)
-    logit = sum((value * float(weight) for value, weight in zip(values, model.coefficients)), F.lit(model.intercept))
+    rows = materialize(examples.select(F.array(*values).alias("x"), F.expr(f"double({label}) AS label")), "examples")
+    prior = ({"x": [0] * len(features), "label": outcome} for outcome in (0, 1))
+    training = rows.unionByName(records_frame(examples.sparkSession, prior, dict(rows.dtypes)))
+    model = LogisticRegression(regParam=RIDGE_PENALTY).fit(training.withColumn("features", array_to_vector(F.col("x"))))
+    intercept, *weights = (round(float(weight), _PLACES) for weight in (model.intercept, *model.coefficients.toArray()))
+    logit = sum((value * weight for value, weight in zip(values, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-logit))
 
 
@@ -77,9 +73,8 @@ def cancellation_risk(star: Star, cutoff: date) -> DataFrame:
     features = [
         *channels,
         *_indicators("segment", SEGMENTS),
-        "round(discount * 50)",
-        _log_step("order_value", 1),
-        "least(line_count, 5)",
+        "discount",
+        *map(_logarithm, ("order_value", "line_count")),
     ]
     is_past = F.col("entered_at") < cutoff
     risk = learn_probability(orders.where(is_past), features, "is_cancelled")
@@ -119,10 +114,8 @@ def churn_risk(star: Star, cutoff: date, months: int = 6) -> DataFrame:
     """
     features = [
         *_indicators("segment", SEGMENTS),
-        _log_step("past_orders", 3),
-        _log_step("recent_orders", 3),
-        _log_step("tenure_days", 2),
-        "least(round(idle_days / 30), 24)",
+        *map(_logarithm, ("past_orders", "recent_orders", "tenure_days")),
+        "idle_days / 30",
     ]
     earlier = _customers_as_of(star, F.add_months(F.lit(cutoff), -months), months)
     risk = learn_probability(earlier, features, "churned").alias("risk")

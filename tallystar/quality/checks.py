@@ -22,8 +22,6 @@ WARNING = "WARNING"
 
 REPORT_COLUMNS = ("table_name", "check_name", "passed", "message", "severity", "row_count")
 
-VALUES_IN_MESSAGE = 100
-
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Check(ABC):
@@ -60,7 +58,10 @@ class RowRule(Check):
 
 
 class ValueRule(RowRule):
-    """Counts the distinct values in offending rows, null being one, and names them."""
+    """Counts the distinct values in offending rows, null being one, and names them all.
+
+    The names go into one message, so this suits tables of fixed size and columns of labels.
+    """
 
     @classmethod
     def count(cls, rows: DataFrame, checks: Sequence[RowRule], star: Star) -> DataFrame:
@@ -69,8 +70,7 @@ class ValueRule(RowRule):
             return rows.where(checks[slot].offended()).select(F.lit(slot).alias("slot"), value).distinct()
 
         def listing(values: DataFrame) -> Column:
-            named = values.orderBy("value").limit(VALUES_IN_MESSAGE)
-            return named.selectExpr("array_join(array_sort(array_agg(nvl(value, 'null'))), ', ')").scalar()
+            return values.selectExpr("array_join(array_sort(array_agg(nvl(value, 'null'))), ', ')").scalar()
 
         found = [bad_values(slot) for slot in range(len(checks))]
         counts = F.array(*(F.count_if(F.col("slot") == slot) for slot in range(len(checks))))

@@ -12,10 +12,11 @@ import pytest
 
 from tallystar.learning import queries
 from tallystar.learning.clusters import TRAITS
+from tallystar.learning.recommendations import RuleSettings, learn_rules
 from tallystar.session import run_together
 from tallystar.sources.feeds import read_feed
 from tests.compare import assert_same_rows, rows, sql_rows
-from tests.landing import customer, line, odd_tables, product, write_landing
+from tests.landing import customer, day, line, odd_tables, product, region, write_landing
 
 CUTOFF = datetime.combine(queries.CUTOFF, time())
 PREDICTIONS = ("cancellation_risk", "customer_churn_risk", "product_recommendations", "forecast_monthly_revenue")
@@ -127,6 +128,36 @@ def test_every_region_gets_twelve_usable_forecasts(results):
     assert all((row.actual_revenue is None) == (row.month_start >= date(2024, 1, 1)) for row in forecasts)
 
 
+@pytest.mark.parametrize("days", [["2020-09-01"], ["2020-03-01"], ["0001-07-01", "0002-07-01"]])
+def test_sales_of_any_age_give_twelve_forecasts(spark, landing, days):
+    calendar = [day(text, date_key=key) for key, text in enumerate(days)]
+    lines = [line(key, 100**key * 100, date_key=key) for key in range(len(days))]
+    folder = landing(dim_date=calendar, dim_region=[region(1)], fact_sales=lines)
+    forecasts = [value for (value,) in rows(queries.forecast_monthly_revenue(spark, folder), "forecast_revenue")]
+    assert len(forecasts) == 12 and all(0 < value < float("inf") for value in forecasts)
+
+
+def test_what_is_sold_after_its_origin_changes_no_forecast(spark, landing, results):
+    tables = odd_tables()
+    later = {row["date_key"] for row in tables["dim_date"] if (row["date_key"] or 0) >= 20230701}
+    tables["fact_sales"] = [sale for sale in tables["fact_sales"] if sale["date_key"] not in later]
+    without = queries.forecast_monthly_revenue(spark, landing(**tables)).collect()
+    assert_same_rows(
+        *(
+            [(row.region, row.month_start, row.forecast_revenue) for row in forecasts if row.month_start.year == 2023]
+            for forecasts in (without, results["forecast_monthly_revenue", "odd"])
+        )
+    )
+
+
+@pytest.mark.parametrize("slice_length", [2, 25])
+def test_cutting_long_histories_into_slices_changes_no_rule(spark, slice_length):
+    owned = spark.range(600).selectExpr("if(id < 200, 0, id % 40) AS customer_key", "id % 211 AS product_key")
+    owned = owned.distinct().selectExpr("*", "pmod(hash(customer_key, product_key), 9) AS first_bought")
+    every_rule = RuleSettings(min_support=1, min_confidence=0)
+    assert rows(learn_rules(owned, every_rule, slice_length)) == rows(learn_rules(owned, every_rule, 10**9))
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_clusters_are_compact_and_customers_lie_in_their_nearest(results, folders, tables):
     customers = results["customer_clusters", tables]
