@@ -12,7 +12,16 @@ from tallystar.dashboard.tiles import COLOR_LIMITS
 from tallystar.functions.arithmetic import percent
 from tallystar.functions.sales import is_cancelled
 from tallystar.functions.status import color
-from tallystar.measures import MONTH, measure_column, measure_query, monthly_totals, totals_by, with_attributes
+from tallystar.measures import (
+    MONTH,
+    eligible_lines,
+    looking_back,
+    measure_column,
+    measure_query,
+    monthly_totals,
+    totals_by,
+    with_attributes,
+)
 from tallystar.model import DIM_PRODUCT, DIM_REGION, TOTAL, Star
 from tallystar.operators.ranking import largest_first, top_n, with_position
 from tallystar.operators.series import average, growth_pct, previous, share_pct
@@ -23,6 +32,10 @@ WIDE_LABELS = (*MONTH, "category", "product_name", "region", "country", "full_na
 
 def monthly_chart_series(star: Star) -> DataFrame:
     """Monthly revenue with its average line, attainment, margin and growth."""
+    return looking_back(star, _monthly_series, MONTH, ["growth_pct"])
+
+
+def _monthly_series(star: Star) -> DataFrame:
     return monthly_totals(star, ["revenue", "target", "gross_margin"]).select(
         *MONTH,
         "revenue",
@@ -51,6 +64,10 @@ def revenue_by_segment(star: Star) -> DataFrame:
 
 def revenue_yoy_variance(star: Star) -> DataFrame:
     """Yearly revenue with its change from the year with lines before, as steps of a waterfall."""
+    return looking_back(star, _yearly_steps, ["year"], ["previous_revenue", "variance", "variance_pct"])
+
+
+def _yearly_steps(star: Star) -> DataFrame:
     return (
         totals_by(star, ["year"], ["revenue"])
         .dropna(subset="year")
@@ -65,11 +82,15 @@ def revenue_by_channel_month(star: Star) -> DataFrame:
     return monthly_totals(star, ["revenue"], ["channel"])
 
 
-def region_kpi_table(star: Star) -> DataFrame:
-    """Revenue against target, margin and orders per macro region, with a total row and colours."""
+def region_kpi_table(star: Star, location_sums: Star | None = None) -> DataFrame:
+    """Revenue against target, margin and orders per macro region, with a total row and colours.
+
+    ``location_sums`` may hold the same lines summed by ``region_key``, which saves a pass over them.
+    """
     measures = ["revenue", "target", "gross_margin_pct", "target_attainment_pct", "orders"]
+    nodes = drill(star, DIM_REGION, measures, depth=1, summed_lines=eligible_lines(location_sums or star))
     is_total = F.col("level") == 0
-    ranked = with_position(drill(star, DIM_REGION, measures, depth=1), [is_total, *largest_first("revenue", "region")])
+    ranked = with_position(nodes, [is_total, *largest_first("revenue", "region")])
     return ranked.select(
         is_total.alias("is_total"),
         "region",

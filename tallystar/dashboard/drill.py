@@ -41,7 +41,12 @@ def _distinct_counts(
 
 
 def drill(
-    star: Star, dimension: Table, measures: Sequence[str], depth: int | None = None, lines: DataFrame | None = None
+    star: Star,
+    dimension: Table,
+    measures: Sequence[str],
+    depth: int | None = None,
+    lines: DataFrame | None = None,
+    summed_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Measures for every node of a hierarchy, from the grand total (level 0) down to ``depth``.
 
@@ -50,7 +55,7 @@ def drill(
 
     One ``rollup`` of the lines would copy each of them once per level and distinct count. Instead
     the sums are rolled up from one row per key, and each distinct count from the distinct pairs
-    of key and counted value.
+    of key and counted value. ``summed_lines`` may stand in for the lines where amounts are added up.
     """
     if depth is not None and depth < 1:
         raise ValueError("a drill-down goes at least one level deep")
@@ -59,7 +64,7 @@ def drill(
     distinct = [name for name in totals_behind(measures) if TOTALS[name].distinct]
     sums = [name for name in totals_behind([*measures, "line_count"]) if name not in distinct]
 
-    per_key = aggregate(lines, [key], sums)
+    per_key = aggregate(lines if summed_lines is None else summed_lines, [key], sums)
     parts = []
     for name in distinct:
         if TOTALS[name].column == key:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.measures import TOTALS, eligible_lines, with_attributes
+from tallystar.measures import ALL_DATES, TOTALS, eligible_lines, with_attributes
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_REGION, Star
 from tallystar.operators.keys import members, with_parent
 
@@ -18,10 +18,10 @@ from tallystar.operators.keys import members, with_parent
 FILTERS = {"date": (DIM_DATE, "full_date"), "region": (DIM_REGION, "region"), "segment": (DIM_CUSTOMER, "segment")}
 
 
-def latest_sales_date(star: Star) -> Column:
+def latest_sales_date(star: Star) -> date | None:
     """The last day with an eligible line. Periods end here, so they never depend on the clock."""
     days = with_attributes(eligible_lines(star).select("date_key").distinct(), star, ["full_date"])
-    return F.lit(days.agg(F.max("full_date")).first()[0]).cast("date")
+    return days.agg(F.max("full_date")).first()[0]
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,16 @@ class Selection:
     regions: Sequence[str] = ()
     segments: Sequence[str] = ()
 
+    @property
+    def audience(self) -> Selection:
+        """Only the regions and segments."""
+        return Selection(regions=self.regions, segments=self.segments)
+
+    @property
+    def period(self) -> Selection:
+        """Only the date range."""
+        return replace(self, regions=(), segments=())
+
     def chosen_keys(self, star: Star) -> dict[str, DataFrame]:
         """The dimension keys that pass each filter in use, by the filter's name."""
         day, tests = F.col("full_date"), []
@@ -46,7 +56,7 @@ class Selection:
         if self.last_day is not None:
             tests.append(("date", day <= self.last_day))
         if self.last_months is not None:
-            end = latest_sales_date(star) if self.last_day is None else F.lit(self.last_day)
+            end = F.lit(self.last_day or latest_sales_date(star)).cast("date")
             tests.append(("date", day > F.add_months(end, -self.last_months)))
         if self.regions:
             tests.append(("region", F.col("region").isin(*self.regions)))
@@ -71,7 +81,7 @@ def within_days(lines: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def selected_lines(star: Star, selection: Selection, include_cancelled: bool = False) -> DataFrame:
-    """The lines that pass every filter, as input for any measure query or drill-down."""
+    """The lines that pass every filter, as input for a drill-down."""
     lines = star["fact_sales"] if include_cancelled else eligible_lines(star)
     for name, keys in selection.chosen_keys(star).items():
         lines = with_parent(within_days(lines, keys) if name == "date" else lines, keys, FILTERS[name][0].key)
@@ -79,8 +89,15 @@ def selected_lines(star: Star, selection: Selection, include_cancelled: bool = F
 
 
 def narrowed(star: Star, selection: Selection) -> Star:
-    """The star with only the selected lines, as input for any report or dataset."""
-    return ChainMap({"fact_sales": selected_lines(star, selection, include_cancelled=True)}, star)
+    """The star with only the selected lines, as input for any measure query, report or dataset.
+
+    It remembers the lines of all dates, so that the first selected month still has one to grow from.
+    """
+    tables = {"fact_sales": selected_lines(star, selection, include_cancelled=True)}
+    if ALL_DATES in star or selection.period != Selection():
+        undated = ChainMap({"fact_sales": star.get(ALL_DATES, star["fact_sales"])}, star)
+        tables[ALL_DATES] = selected_lines(undated, selection.audience, include_cancelled=True)
+    return ChainMap(tables, star)
 
 
 def filtered_overview(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.dashboard.filters import within_days
+from tallystar.dashboard.filters import Selection, within_days
 from tallystar.functions.literals import records_frame
 from tallystar.functions.status import color
 from tallystar.measures import add_up, aggregate, eligible_lines, measure_column, with_attributes
 from tallystar.model import Star
-from tallystar.operators.keys import union_all
+from tallystar.operators.keys import flag_matches, union_all
 from tallystar.sources.storage import materialize
 
 # The limits from which a widget shows green and yellow.
@@ -24,39 +26,49 @@ COLOR_LIMITS = {
 TILES = {
     "revenue": ("prior", "revenue"),
     "gross_margin_pct": ("year_before", "gross_margin_pct"),
-    "target_attainment_pct": ("current", "target"),
+    "target_attainment_pct": ("unfiltered", "target"),
     "avg_order_value": ("prior", "avg_order_value"),
 }
 
 
-def executive_tiles(star: Star, months: int = 12) -> DataFrame:
-    """Each tile's value over the months up to the latest sale, with its comparison and colour.
+def executive_tiles(
+    star: Star,
+    months: int = 12,
+    period: Selection = Selection(),
+    as_of: date | None = None,
+    daily_sums: Star | None = None,
+) -> DataFrame:
+    """Each tile's value over the months up to ``as_of`` or the latest sale, with its comparison and colour.
 
     The prior period is as many months again before those, and the year before is the same months
-    a year earlier. Daily sums give the latest sale and all amounts, so only the lines of the
-    current and the prior period are read again, to count their orders.
+    a year earlier. The dates of ``period`` narrow the values but not the comparisons.
+
+    Daily sums give the latest sale and all amounts, so only the lines of the current and the prior
+    period are read again, to count their orders. ``daily_sums`` may hold such sums already.
     """
     lines, measures = eligible_lines(star), [*TILES, "target"]
-    sums = aggregate(lines, ["date_key"], ["revenue", "gross_margin", "target"])
+    sums = aggregate(eligible_lines(daily_sums or star), ["date_key"], ["revenue", "gross_margin", "target"])
     days = materialize(with_attributes(sums, star, ["full_date"]).dropna(), "daily-sums").coalesce(1)
-    as_of, day = F.lit(days.agg(F.max("full_date")).first()[0]).cast("date"), F.col("full_date")
-    months_back = {"current": 0, "prior": months, "year_before": 12}
+    end, day = F.lit(as_of or days.agg(F.max("full_date")).first()[0]).cast("date"), F.col("full_date")
+    months_back = {"current": 0, "unfiltered": 0, "prior": months, "year_before": 12}
     own_periods = (
-        F.when((day > F.add_months(as_of, -back - months)) & (day <= F.add_months(as_of, -back)), period)
-        for period, back in months_back.items()
+        F.when((day > F.add_months(end, -back - months)) & (day <= F.add_months(end, -back)), name)
+        for name, back in months_back.items()
     )
     days = days.withColumn("period", F.explode(F.array_compact(F.array(*own_periods))))
-    recent = days.where("period <> 'year_before'").select("date_key", "period")
+    if (chosen_days := period.chosen_keys(star).get("date")) is not None:
+        days = flag_matches(days, chosen_days, "date_key", "is_chosen").where("is_chosen OR period <> 'current'")
+    recent = days.where("period IN ('current', 'prior')").select("date_key", "period")
 
     parts = [
         days,
         aggregate(within_days(lines, recent).join(recent, "date_key"), ["period"], ["orders"]),
-        records_frame(lines.sparkSession, ({"period": period} for period in months_back), {"period": "string"}),
+        records_frame(lines.sparkSession, ({"period": name} for name in months_back), {"period": "string"}),
     ]
     periods = add_up(union_all(parts), ["period"], measures).select("period", *map(measure_column, measures))
 
-    def value_in(period: str, measure: str) -> Column:
-        return F.max(F.when(F.col("period") == period, F.col(measure))).cast("double")
+    def value_in(name: str, measure: str) -> Column:
+        return F.max(F.when(F.col("period") == name, F.col(measure))).cast("double")
 
     def tile(name: str) -> Column:
         value = value_in("current", name)
@@ -69,4 +81,4 @@ def executive_tiles(star: Star, months: int = 12) -> DataFrame:
         )
 
     tiles = periods.agg(F.array(*map(tile, TILES)).alias("tiles")).select(F.inline("tiles"))
-    return tiles.select("tile", as_of.alias("as_of"), "value", "comparison_value", "color")
+    return tiles.select("tile", end.alias("as_of"), "value", "comparison_value", "color")

@@ -7,37 +7,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallystar.kpis.catalog import CATALOG, Kpi
-from tallystar.kpis.scorecard import scorecard
+from tallystar.kpis.scorecard import revenue_per_key, scorecard
 from tallystar.measures import (
     MONTH,
     Ratio,
     aggregate,
     eligible_lines,
+    looking_back,
     measure_column,
     monthly_totals,
+    revenue_by_keys,
     totals_by,
     with_attributes,
 )
-from tallystar.model import LazyTables, Star
+from tallystar.model import DIM_CUSTOMER, DIM_PRODUCT, LazyTables, Star, Table
 from tallystar.operators.keys import lookup, with_parent
 from tallystar.operators.ranking import largest_first, with_position
 from tallystar.operators.series import growth_pct, last_periods, overall, ratio_to_peak
 
 LIST_LENGTH = 20
 
+_NAMED_MONTH = [*MONTH, "month_name", "quarter"]
+
 
 def monthly_trend(star: Star) -> DataFrame:
     """Revenue, margin, cost, orders, customers, discount and growth for each month with lines."""
-    month = [*MONTH, "month_name", "quarter"]
+    return looking_back(star, _months, _NAMED_MONTH, ["revenue_growth_mom"]).orderBy(*_NAMED_MONTH)
+
+
+def _months(star: Star) -> DataFrame:
     measures = ["revenue", "gross_margin", "cogs", "orders", "customers", "avg_discount"]
-    months = totals_by(star, month, measures).dropna(subset=month)
+    months = totals_by(star, _NAMED_MONTH, measures).dropna(subset=_NAMED_MONTH)
     return months.select(
-        *month,
+        *_NAMED_MONTH,
         *map(measure_column, measures),
         measure_column("gross_margin_pct", places=2),
         measure_column("avg_discount_pct", places=2),
-        growth_pct("revenue", month).alias("revenue_growth_mom"),
-    ).orderBy(*month)
+        growth_pct("revenue", _NAMED_MONTH).alias("revenue_growth_mom"),
+    )
 
 
 def recent_months_vs_peak(star: Star, months: int = 12) -> DataFrame:
@@ -49,31 +56,31 @@ def recent_months_vs_peak(star: Star, months: int = 12) -> DataFrame:
 
 
 def _leaders(
-    star: Star, dimension: str, key: str, n: int, measures: Sequence[str], labels: Sequence[str]
+    star: Star, dimension: Table, revenues: DataFrame, n: int, measures: Sequence[str], labels: Sequence[str]
 ) -> DataFrame:
     """The ``n`` keys with the most revenue, with their position, measures and labels.
 
-    A first pass finds them from revenue alone. Distinct orders are then counted, and labels
+    They are found from ``revenues`` alone. Distinct orders are then counted, and labels
     tidied, for these few keys instead of for all.
     """
-    lines, order = eligible_lines(star).dropna(subset=key), largest_first("revenue", key)
-    keys = aggregate(lines, [key], ["revenue"]).orderBy(*order).limit(n)
-    totals = aggregate(with_parent(lines, keys, key), [key], measures)
-    return with_position(lookup(totals, with_parent(star[dimension], keys, key), key, labels), order)
+    key, order = dimension.key, largest_first("revenue", dimension.key)
+    keys = revenues.orderBy(*order).limit(n)
+    totals = aggregate(with_parent(eligible_lines(star), keys, key), [key], measures)
+    return with_position(lookup(totals, with_parent(star[dimension.name], keys, key), key, labels), order)
 
 
-def top_products(star: Star, n: int = LIST_LENGTH) -> DataFrame:
+def top_products(star: Star, n: int = LIST_LENGTH, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The products with the most revenue. Unknown products compete, without labels."""
     measures, labels = ["revenue", "gross_margin", "orders", "quantity"], ["product_name", "category"]
-    return _leaders(star, "dim_product", "product_key", n, measures, labels).select(
+    return _leaders(star, DIM_PRODUCT, revenue_per_key(star, "product_key", stored), n, measures, labels).select(
         "position", "product_key", *measures, *labels, measure_column("gross_margin_pct", places=2)
     )
 
 
-def top_customers(star: Star, n: int = LIST_LENGTH) -> DataFrame:
+def top_customers(star: Star, n: int = LIST_LENGTH, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The customers with the most revenue. Unknown customers compete, without labels."""
     measures, labels = ["revenue", "orders"], ["customer_name", "segment"]
-    return _leaders(star, "dim_customer", "customer_key", n, measures, labels).select(
+    return _leaders(star, DIM_CUSTOMER, revenue_per_key(star, "customer_key", stored), n, measures, labels).select(
         "position", "customer_key", *measures, *labels, measure_column("avg_order_value", places=2)
     )
 
@@ -95,12 +102,16 @@ def regional_performance(star: Star) -> DataFrame:
 
 
 def kpi_reports(star: Star, catalog: Sequence[Kpi] = CATALOG) -> Mapping[str, DataFrame]:
-    """The scorecard and its four reports, by the names they are delivered under."""
+    """The scorecard and its four reports, by the names they are delivered under.
+
+    One stored pass gives the revenue per product, customer and rep to the scorecard and both top lists.
+    """
+    stored = revenue_by_keys(star, ["product_key", "customer_key", "employee_key"])
     builders = {
-        "kpi_results": lambda star: scorecard(star, catalog),
-        "kpi_monthly_trend": monthly_trend,
-        "top_products": top_products,
-        "top_customers": top_customers,
-        "regional_performance": regional_performance,
+        "kpi_results": lambda: scorecard(star, catalog, stored),
+        "kpi_monthly_trend": lambda: monthly_trend(star),
+        "top_products": lambda: top_products(star, stored=stored),
+        "top_customers": lambda: top_customers(star, stored=stored),
+        "regional_performance": lambda: regional_performance(star),
     }
-    return LazyTables(builders, lambda name: builders[name](star))
+    return LazyTables(builders, lambda name: builders[name]())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,30 @@ def _sums_and_last_change(star: Star) -> DataFrame:
     )
 
 
-def scorecard_totals(star: Star, wanted: Sequence[str]) -> DataFrame:
+def revenue_per_key(star: Star, key: str, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Each non-null value of a key with its eligible revenue, from ``stored`` if it is there."""
+    if stored and key in stored:
+        return stored[key]
+    return aggregate(eligible_lines(star).dropna(subset=key), [key], ["revenue"])
+
+
+def scorecard_totals(star: Star, wanted: Sequence[str], stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row with the wanted inputs of the KPI formulas.
 
-    Each distinct count is its own two-column scan. In one aggregate Spark would copy every line
-    once per count and drag all the sums through the shuffle.
+    Each distinct count is its own two-column scan, unless the revenue per value of its column is
+    ``stored``. In one aggregate Spark would copy every line once per count and drag all the sums
+    through the shuffle.
     """
-    lines = eligible_lines(star)
+
+    def total(name: str) -> DataFrame:
+        if stored and TOTALS[name].column in stored:
+            return stored[TOTALS[name].column].agg(F.count("*").alias(name))
+        return aggregate(eligible_lines(star), [], [name])
+
     parts = [_sums_and_last_change(star)]
-    parts += [aggregate(lines, [], [name]) for name in wanted if name in TOTALS and name not in _SUMS]
+    parts += [total(name) for name in wanted if name in TOTALS and name not in _SUMS]
     if "product_revenue" in wanted:
-        products = aggregate(lines.dropna(subset="product_key"), ["product_key"], ["revenue"])
+        products = revenue_per_key(star, "product_key", stored)
         leaders = products.orderBy(F.desc("revenue")).limit(TOP_PRODUCTS)
         parts.append(products.agg(money_sum("revenue").alias("product_revenue")))
         parts.append(leaders.agg(money_sum("revenue").alias("top_product_revenue")))
@@ -53,9 +66,9 @@ def scorecard_totals(star: Star, wanted: Sequence[str]) -> DataFrame:
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
-def scorecard(star: Star, catalog: Sequence[Kpi] = CATALOG) -> DataFrame:
+def scorecard(star: Star, catalog: Sequence[Kpi] = CATALOG, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """A row for each KPI with its value and status. Entries that cannot be computed are skipped."""
     known = [kpi for kpi in catalog if kpi.computation]
-    totals = scorecard_totals(star, inputs_of(known))
+    totals = scorecard_totals(star, inputs_of(known), stored)
     columns = ("kpi_id", "kpi_name", "category", "value", "unit", "rag_status", "formula")
     return graded(totals, known, PLACES).select(*columns)

@@ -7,7 +7,8 @@ those attributes are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import line_sum, ratio, rounded_ratio
 from tallystar.functions.sales import is_cancelled
-from tallystar.model import AMOUNT, DIM_DATE, DIMENSIONS, TOTAL, Star, Table
+from tallystar.model import AMOUNT, DIM_DATE, DIMENSIONS, TOTAL, LazyTables, Star, Table
 from tallystar.operators.keys import lookup, members
 from tallystar.operators.series import growth_pct
+from tallystar.sources.storage import materialize
 
 MONTH = ("year", "month_number")
 
+ALL_DATES = "sales_of_all_dates"
+"""Where a star that is narrowed to some dates keeps the lines that growth is measured against."""
+
 
 @dataclass(frozen=True)
 class Total:
@@ -89,10 +94,15 @@ GROWTH = "revenue_growth_pct"
 """The change in revenue from the nearest earlier month of the same other attributes."""
 
 
+def is_eligible(lines: DataFrame) -> Column:
+    """Whether an order line counts as revenue: by the stored flag if there is one, else by status."""
+    return F.col("is_revenue_eligible") if "is_revenue_eligible" in lines.columns else ~is_cancelled()
+
+
 def eligible_lines(star: Star) -> DataFrame:
-    """The order lines that count as revenue: by the stored flag if there is one, else by status."""
+    """The order lines that count as revenue."""
     lines = star["fact_sales"]
-    return lines.where("is_revenue_eligible" if "is_revenue_eligible" in lines.columns else ~is_cancelled())
+    return lines.where(is_eligible(lines))
 
 
 def totals_behind(measures: Iterable[str]) -> list[str]:
@@ -175,29 +185,54 @@ def totals_by(
     return add_up(with_attributes(parts, star, by), by, measures)
 
 
+def revenue_by_keys(star: Star, keys: Sequence[str]) -> Mapping[str, DataFrame]:
+    """For each key column its non-null values with their eligible revenue, stored by one pass on first use."""
+    lines = eligible_lines(star)
+    sums = lines.groupingSets([[key] for key in keys], *keys).agg(TOTALS["revenue"].over(lines).alias("revenue"))
+    stored = LazyTables(["sums"], lambda purpose: materialize(sums, purpose))
+    return LazyTables(keys, lambda key: stored["sums"].select(key, "revenue").dropna(subset=key))
+
+
+def looking_back(
+    star: Star, report: Callable[[Star], DataFrame], keys: Sequence[str], comparisons: Sequence[str]
+) -> DataFrame:
+    """A report whose ``comparisons`` with earlier periods are those it would show without a date filter."""
+    rows = report(star)
+    if ALL_DATES not in star:
+        return rows
+    row_key = F.struct(*keys).alias("_key")
+    unfiltered = report(ChainMap({"fact_sales": star[ALL_DATES]}, star)).select(row_key, *comparisons)
+    return rows.drop(*comparisons).select("*", row_key).join(unfiltered, "_key").select(*rows.columns)
+
+
 def monthly_totals(star: Star, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`totals_by` calendar month. Lines that the calendar gives no month are left out."""
     return totals_by(star, [*MONTH, *by], measures).dropna(subset=list(MONTH))
 
 
 def measure_query(
-    star: Star, by: Sequence[str], measures: Sequence[str], lines: DataFrame | None = None
+    star: Star, by: Sequence[str], measures: Sequence[str], include_cancelled: bool = False
 ) -> DataFrame:
     """Any measures by any attributes of the order lines or their dimensions.
 
-    ``lines`` defaults to the eligible lines; pass the whole fact to include cancelled orders, or
-    filtered lines to narrow the answer. Asking by year and month leaves out lines without them.
+    Asking by year and month leaves out lines without them. In a star that is narrowed to some dates,
+    growth still sees the months before those.
     """
     by_month = set(MONTH) <= set(by)
     if GROWTH in measures:
         finer = set(by) & set(DIM_DATE.columns) - {*MONTH, "month_name", "quarter", "fiscal_period"}
         if not by_month or finer:
             raise ValueError(f"{GROWTH} needs year and month_number, and no finer date attribute")
-    totals = totals_by(star, by, measures, lines)
-    if by_month:
-        totals = totals.dropna(subset=list(MONTH))
-    if GROWTH in measures:
+
+    def totals(tables: Star) -> DataFrame:
+        wanted = measures if tables is star else ["revenue"]
+        rows = totals_by(tables, by, wanted, tables["fact_sales"] if include_cancelled else None)
+        return rows.dropna(subset=list(MONTH)) if by_month else rows
+
+    def with_growth(tables: Star) -> DataFrame:
         series = [attribute for attribute in by if attribute not in DIM_DATE.columns]
         period = [*MONTH, *(attribute for attribute in by if attribute not in (*MONTH, *series))]
-        totals = totals.withColumn(GROWTH, growth_pct("revenue", period, series))
-    return totals.select(*by, *map(measure_column, measures))
+        return totals(tables).withColumn(GROWTH, growth_pct("revenue", period, series))
+
+    answer = looking_back(star, with_growth, by, [GROWTH]) if GROWTH in measures else totals(star)
+    return answer.select(*by, *map(measure_column, measures))

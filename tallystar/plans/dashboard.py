@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.dashboard import datasets, tiles
+from tallystar.dashboard.filters import Selection, latest_sales_date, narrowed
 from tallystar.functions.arithmetic import line_sum
 from tallystar.measures import eligible_lines
 from tallystar.model import FACT_SALES, LazyTables, Star
@@ -15,40 +18,40 @@ from tallystar.session import run_together
 from tallystar.sources.publication import Release, publish
 from tallystar.sources.storage import materialize
 
-# Sums of the order lines that several datasets share: the columns they are kept by, and those added.
-SUMMARIES = {
-    "daily": (("date_key", "channel", "region_key"), ("sales_amount", "gross_margin", "target_amount")),
-    "product": (("product_key",), ("sales_amount",)),
-}
-
-# How each dataset is made, and the summary that is enough for it. The others need the lines.
-DATASETS = {
-    "executive_tiles": (tiles.executive_tiles, None),
-    "monthly_chart_series": (datasets.monthly_chart_series, "daily"),
-    "revenue_by_category": (datasets.revenue_by_category, "product"),
-    "revenue_by_country": (datasets.revenue_by_country, "daily"),
-    "revenue_by_segment": (datasets.revenue_by_segment, None),
-    "revenue_yoy_variance": (datasets.revenue_yoy_variance, "daily"),
-    "revenue_by_channel_month": (datasets.revenue_by_channel_month, "daily"),
-    "region_kpi_table": (datasets.region_kpi_table, None),
-    "top_product_names": (datasets.top_product_names, "product"),
-    "product_revenue_vs_margin": (datasets.product_revenue_vs_margin, None),
-    "revenue_category_tree": (datasets.revenue_category_tree, "product"),
-}
-
-
-def publish_dashboard(spark: SparkSession, star: Star, root: str) -> Release:
-    """Write all datasets and replace the earlier ones together."""
-
-    def summarise(name: str) -> Star:
-        grain, amounts = SUMMARIES[name]
-        sums = eligible_lines(star).groupBy(*grain).agg(*(line_sum(amount).alias(amount) for amount in amounts))
-        return ChainMap({FACT_SALES.name: materialize(sums, name).withColumn("is_revenue_eligible", F.lit(True))}, star)
-
-    summarised = run_together(spark, summarise, SUMMARIES)
-
-    def dataset(name: str) -> DataFrame:
-        build, summary = DATASETS[name]
-        return build(summarised.get(summary, star))
-
-    return publish(spark, root, LazyTables(DATASETS, dataset))
+
+def _summarised(star: Star, grain: Sequence[str], amounts: Sequence[str]) -> Star:
+    """The star with stored sums in place of its eligible lines, for the datasets that need no more."""
+    sums = eligible_lines(star).groupBy(*grain).agg(*(line_sum(amount).alias(amount) for amount in amounts))
+    return ChainMap({FACT_SALES.name: materialize(sums, "sums").withColumn("is_revenue_eligible", F.lit(True))}, star)
+
+
+def publish_dashboard(spark: SparkSession, star: Star, root: str, selection: Selection = Selection()) -> Release:
+    """Write all datasets over the selected lines, and replace the earlier ones together.
+
+    Growth and comparisons keep the chosen regions and segments but also see the days before the date
+    range. Periods end at its last day or else at the latest sale of any region and segment.
+    """
+    as_of = None if selection == Selection() else selection.last_day or latest_sales_date(star)
+    period = replace(selection.period, last_day=as_of) if selection.last_months else selection.period
+    audience = narrowed(star, selection.audience)
+    selected = narrowed(audience, period)
+    summaries = {
+        "daily": (audience, ("date_key", "channel", "region_key"), ("sales_amount", "gross_margin", "target_amount")),
+        "product": (selected, ("product_key",), ("sales_amount",)),
+    }
+    all_days, by_product = run_together(spark, lambda name: _summarised(*summaries[name]), summaries).values()
+    by_day = narrowed(all_days, period)
+    builders = {
+        "executive_tiles": lambda: tiles.executive_tiles(audience, period=period, as_of=as_of, daily_sums=all_days),
+        "monthly_chart_series": lambda: datasets.monthly_chart_series(by_day),
+        "revenue_by_category": lambda: datasets.revenue_by_category(by_product),
+        "revenue_by_country": lambda: datasets.revenue_by_country(by_day),
+        "revenue_by_segment": lambda: datasets.revenue_by_segment(selected),
+        "revenue_yoy_variance": lambda: datasets.revenue_yoy_variance(by_day),
+        "revenue_by_channel_month": lambda: datasets.revenue_by_channel_month(by_day),
+        "region_kpi_table": lambda: datasets.region_kpi_table(selected, location_sums=by_day),
+        "top_product_names": lambda: datasets.top_product_names(by_product),
+        "product_revenue_vs_margin": lambda: datasets.product_revenue_vs_margin(selected),
+        "revenue_category_tree": lambda: datasets.revenue_category_tree(by_product),
+    }
+    return publish(spark, root, LazyTables(builders, lambda name: builders[name]()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.sales import is_cancelled
-from tallystar.measures import eligible_lines
+from tallystar.measures import is_eligible
 from tallystar.model import TOTAL, Star
 from tallystar.operators.keys import union_all
 
@@ -49,11 +49,12 @@ def within_bounds(figures: DataFrame, bounds: Mapping[str, str]) -> DataFrame:
 def acceptance(star: Star, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Hold a star and the KPI reports made from it to :data:`ACCEPTANCE_BOUNDS`."""
     kpis = (f"max(value) FILTER (WHERE kpi_id = '{kpi_id}') AS {name}" for name, kpi_id in _OBSERVED_KPIS.items())
+    lines = star["fact_sales"]
+    wrongly_eligible = is_cancelled() & is_eligible(lines)
     observations = union_all(
         [
-            star["fact_sales"].selectExpr("count(*) AS fact_rows"),
+            lines.agg(F.count("*").alias("fact_rows"), F.count_if(wrongly_eligible).alias("cancelled_eligible")),
             star["dim_date"].selectExpr("count(DISTINCT struct(date_key)) AS calendar_rows"),
-            eligible_lines(star).agg(F.count_if(is_cancelled()).alias("cancelled_eligible")),
             reports["kpi_results"].selectExpr("count(*) AS kpi_rows", *kpis),
             reports["kpi_monthly_trend"].selectExpr("count(*) AS trend_rows"),
             reports["top_products"].selectExpr("count(*) AS top_product_rows"),

@@ -13,9 +13,11 @@ from tallystar.dashboard.drill import drill
 from tallystar.dashboard.filters import Selection, narrowed, selected_lines
 from tallystar.dashboard.queries import drill_product
 from tallystar.dashboard.tiles import executive_tiles
+from tallystar.kpis.reports import monthly_trend
 from tallystar.measures import GROWTH, measure_query
 from tallystar.model import DIM_PRODUCT
 from tallystar.operators.skew import split_hot
+from tallystar.plans.dashboard import publish_dashboard
 from tests.compare import assert_matches_sql, rows
 from tests.landing import customer, day, line, product, region, write_landing
 
@@ -57,9 +59,9 @@ def test_a_narrowed_star_feeds_any_dataset(star):
 
 
 def test_cancelled_lines_count_only_on_request(star):
-    every_line = selected_lines(star, Selection(), include_cancelled=True)
+    by_segment = measure_query(star, ["segment"], ["revenue"], include_cancelled=True)
     assert rows(measure_query(star, [], ["revenue", "orders"])) == [(1600, 3)]
-    assert rows(measure_query(star, ["segment"], ["revenue"], every_line)) == [("SMB", 6000), ("Startup", 600)]
+    assert rows(by_segment) == [("SMB", 6000), ("Startup", 600)]
 
 
 def test_growth_is_from_the_nearest_earlier_month_of_the_same_series(star):
@@ -105,3 +107,18 @@ def test_a_shorter_period_compares_revenue_with_the_one_before_and_margin_with_l
     tiles = {row.tile: (row.value, row.comparison_value) for row in executive_tiles(star, months=3).collect()}
     assert tiles["revenue"] == (900, 0)
     assert tiles["gross_margin_pct"] == (100, 100)
+
+
+def test_growth_under_a_date_filter_still_sees_the_months_before(star):
+    recent = narrowed(star, Selection(first_day=date(2023, 1, 1)))
+    assert rows(measure_query(recent, ["year", "month_number"], ["revenue", GROWTH])) == [(2023, 3, 900, 50)]
+    assert rows(monthly_trend(narrowed(recent, Selection(segments=["SMB"]))), "revenue_growth_mom") == [(800,)]
+
+
+def test_a_date_range_narrows_the_dashboard_but_not_its_comparisons(spark, star, tmp_path):
+    written = publish_dashboard(spark, star, str(tmp_path), Selection(first_day=date(2023, 1, 1)))
+    tiles = {row.tile: (row.value, row.comparison_value) for row in written["executive_tiles"].collect()}
+    assert (tiles["revenue"], tiles["target_attainment_pct"]) == ((900, 100), (100, 1500))
+    assert rows(written["monthly_chart_series"], "revenue", "average_revenue", "growth_pct") == [(900, 900, 50)]
+    assert rows(written["revenue_yoy_variance"], "year", "previous_revenue", "variance") == [(2023, 700, 200)]
+    assert rows(written["region_kpi_table"], "region", "revenue", "orders") == [(None, 900, 1), ("South", 900, 1)]

@@ -11,8 +11,12 @@ from tallystar.cleaning.queries import clean_fact_sales
 from tallystar.cleaning.star import reporting_star
 from tallystar.dashboard.filters import Selection, selected_lines
 from tallystar.dashboard.queries import revenue_by_category
-from tallystar.operators.keys import flag_matches, lookup
+from tallystar.kpis.reports import kpi_reports
+from tallystar.operators.keys import flag_matches, lookup, split_by_parent
 from tallystar.operators.ranking import largest_first, top_n, top_n_per_group
+from tallystar.plans.dashboard import publish_dashboard
+from tallystar.plans.reports import write_reports
+from tallystar.quality.acceptance import acceptance
 from tests.compare import physical_plan
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
@@ -67,3 +71,32 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     rows, order = spark.range(100).selectExpr("id AS key", "id % 2 AS team", "id AS sold"), largest_first("sold", "key")
     assert "TakeOrderedAndProject(limit=3" in physical_plan(top_n(rows, 3, order))
     assert "row_number(), 3, Partial" in physical_plan(top_n_per_group(rows, 3, ["team"], order))
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        (write_reports, 7),
+        (lambda _spark, star, _folder: acceptance(star, kpi_reports(star)).collect(), 7),
+        (publish_dashboard, 6),
+    ],
+)
+def test_the_outputs_of_a_job_share_their_passes_over_the_lines(spark, sound_dir, tmp_path, job, most_scans):
+    star, lines_read = dict(reporting_star(spark, sound_dir)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    lines = star["fact_sales"]
+    job(spark, star | {"fact_sales": lines.mapInArrow(counted, lines.schema)}, str(tmp_path))
+    assert 0 < lines_read.value <= most_scans * lines.count()
+
+
+def test_rows_far_from_all_listed_keys_stay_out_of_the_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4KB"})
+    listed, rows = spark.range(0, 6000, 2), spark.range(-1, 50_000).selectExpr("nullif(id, -1) AS id")
+    found, others = split_by_parent(rows, listed, "id")
+    assert (found.count(), others.count()) == (3000, 47_001)
+    assert physical_plan(others).count("BroadcastHashJoin") == 2
