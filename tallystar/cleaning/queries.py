@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tallystar.cleaning import calendar, dimensions, pricing, records, sales, totals
+from tallystar.cleaning import calendar, dimensions, formats, pricing, records, sales, totals
 from tallystar.cleaning.star import clean_star, dimension_keys
 from tallystar.model import SOURCE_ROW
+from tallystar.session import log_when_known
 from tallystar.sources.feeds import raw_star, read_feed
 
 
@@ -17,11 +18,12 @@ def clean_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.clean_calendar(read_feed(spark, data_dir, "dim_date"))
 
 
-def clean_dim_product(
-    spark: SparkSession, data_dir: str, dropped: Observation | str = "dropped_products"
-) -> DataFrame:
-    """The typed and banded catalog. Products without both prices are counted in ``dropped``."""
-    return dimensions.clean_products(read_feed(spark, data_dir, "dim_product"), dropped)
+def clean_dim_product(spark: SparkSession, data_dir: str, dropped: Observation | None = None) -> DataFrame:
+    """The typed and banded catalog. Products without both prices are counted in the log and in ``dropped``."""
+    dropped = dropped or Observation()
+    products = dimensions.clean_products(read_feed(spark, data_dir, "dim_product"), dropped)
+    log_when_known(dropped, "products dropped")
+    return products
 
 
 def clean_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +41,19 @@ def clean_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.clean_regions(read_feed(spark, data_dir, "dim_region"))
 
 
-def clean_fact_sales(
-    spark: SparkSession, data_dir: str, dropped: Observation | str = "dropped_lines"
-) -> DataFrame:
-    """The delivered lines that are fit to load. The others are counted, by reason, in ``dropped``."""
-    raw = raw_star(spark, data_dir)
-    return sales.clean_lines(raw["fact_sales"], dimension_keys(raw), dropped)
+def clean_fact_sales(spark: SparkSession, data_dir: str, dropped: Observation | None = None) -> DataFrame:
+    """The delivered lines that are fit to load. The others are counted, by reason, in the log and in ``dropped``."""
+    raw, dropped = raw_star(spark, data_dir), dropped or Observation()
+    lines = sales.clean_lines(raw["fact_sales"], dimension_keys(raw), dropped)
+    log_when_known(dropped, "order lines dropped")
+    return lines
+
+
+def parse_mixed_dates(spark: SparkSession, data_dir: str, date_formats: formats.Formats | None = None) -> DataFrame:
+    """Every date and time of the raw feeds as its column's formats read it; by default ISO or day first."""
+    feeds = ("dim_date", "dim_product", "dim_customer", "dim_employee", "sales_extract")
+    date_formats = date_formats or dict.fromkeys(formats.TEMPORAL_TYPES, formats.COMMON_FORMATS)
+    return formats.date_readings({name: read_feed(spark, data_dir, name) for name in feeds}, date_formats)
 
 
 def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

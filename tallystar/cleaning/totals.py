@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.sales import type_lines
+from tallystar.cleaning.sales import NULL_MEASURE, ORPHAN, screen_lines, type_lines
 from tallystar.functions.arithmetic import ratio
 from tallystar.functions.literals import records_frame
 from tallystar.measures import TOTALS, add_up, aggregate
@@ -14,6 +14,14 @@ from tallystar.operators.keys import union_all
 from tallystar.operators.rollup import distinct_subtotals, subtotals
 
 
+# The stages of a load that others must add up to.
+BALANCES = {"raw": (ORPHAN, NULL_MEASURE, "written"), "written": ("cancelled", "eligible")}
+
+
+class LoadImbalance(RuntimeError):
+    """Some raw lines or their revenue were neither dropped for a reason nor written."""
+
+
 def control_totals(raw_lines: DataFrame) -> DataFrame:
     """Rows, revenue and distinct orders before any cleaning, per delivery day and overall.
 
@@ -48,3 +56,34 @@ def load_summary(cleaned: Star) -> DataFrame:
         *(TOTALS[name].over(lines).alias(name) for name in ("orders", "customers", "products")),
     )
     return figures.withColumn("span", span.scalar()).select(*figures.columns, "span.*")
+
+
+def load_stages(raw_lines: DataFrame, processed: Star) -> DataFrame:
+    """Lines, revenue and distinct counts of the six stages in :data:`BALANCES`, also of empty ones.
+
+    The last three describe the processed fact as it is stored, and have its mean line margin too.
+    """
+    counts, sums = ("orders", "customers", "products"), ("line_count", "revenue")
+    columns = ["sales_amount", *(TOTALS[name].column for name in counts)]
+    flagged = "CASE is_revenue_eligible WHEN true THEN 'eligible' WHEN false THEN 'cancelled' END"
+    before = screen_lines(raw_lines, processed).selectExpr(*columns, "array('raw', reason) AS stages")
+    after = processed["fact_sales"].selectExpr(
+        *columns, f"array('written', {flagged}) AS stages", f"CAST(gross_margin_pct AS {TOTAL}) AS margin"
+    )
+    lines = union_all([before, after]).withColumn("stage", F.explode(F.array_compact("stages")))
+    figures = lines.groupBy("stage").agg(
+        *(TOTALS[name].over(lines).alias(name) for name in (*sums, *counts)),
+        ratio(F.sum("margin").cast(TOTAL), F.count("margin")).alias("avg_gross_margin_pct"),
+    )
+    names = ({"stage": stage} for stage in ("raw", *BALANCES["raw"], *BALANCES["written"]))
+    stages = records_frame(lines.sparkSession, names, {"stage": "string"}).join(figures, "stage", "left")
+    return stages.withColumns({name: F.zeroifnull(name).cast(TOTALS[name].type) for name in (*sums, *counts)})
+
+
+def require_balance(stages: DataFrame) -> None:
+    """Raise :class:`LoadImbalance` unless the lines and revenue of :func:`load_stages` add up."""
+    figures = {row.stage: row for row in stages.collect()}
+    for whole, parts in BALANCES.items():
+        for measure in ("line_count", "revenue"):
+            if missing := figures[whole][measure] - sum(figures[part][measure] for part in parts):
+                raise LoadImbalance(f"{measure} of {whole} differs by {missing} from that of {', '.join(parts)}")

@@ -3,35 +3,36 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.cleaning.sales import clean_lines
+from tallystar.cleaning.formats import with_iso_dates
 from tallystar.cleaning.star import clean_dimensions, reporting_star
+from tallystar.cleaning.totals import LoadImbalance, load_stages, require_balance
 from tallystar.dashboard.drill import drill
 from tallystar.dashboard.filters import Selection, narrowed, selected_lines
-from tallystar.incremental.sales import merge_lines
 from tallystar.kpis.catalog import CATALOG, Kpi, parse_catalog
 from tallystar.measures import measure_query
 from tallystar.model import DIMENSIONS, TABLES, SchemaError, Star
 from tallystar.plans.dashboard import publish_dashboard
 from tallystar.plans.export import export_csv, write_fact_by_month
 from tallystar.plans.gate import publish_if_valid, run_gate
-from tallystar.plans.quarantine import QUARANTINE, publish_with_quarantine
+from tallystar.plans.merge import merge_behind_gate
+from tallystar.plans.quarantine import QUARANTINE, GateClosed, publish_with_quarantine
 from tallystar.plans.refresh import OK, refresh
 from tallystar.plans.reports import write_reports
-from tallystar.plans.transform import transform
+from tallystar.plans.transform import report_closing_figures, transform
+from tallystar.quality.audits import audit
 from tallystar.registry import named_queries
 from tallystar.session import build_session
 from tallystar.sources.feeds import landed_star, raw_star
-from tallystar.sources.publication import Draft, current_release
-from tallystar.sources.storage import read_json, scratch_folder
+from tallystar.sources.publication import current_release, expired_paths
+from tallystar.sources.storage import materialize, read_json, scratch_folder, shared_root
 from tallystar.sources.zones import FORMATS, read_processed, read_raw
 from tallystar.streaming.arrivals import read_arrivals
 from tallystar.streaming.attainment import track_attainment
@@ -44,7 +45,7 @@ log = logging.getLogger(__name__)
 ROWS_SHOWN = 100
 
 # The ways in which a folder can hold raw tables, and those in which it can hold a star.
-RAW_LAYOUTS = {"csv": read_raw, "landing": raw_star}
+RAW_LAYOUTS = ("csv", "landing")
 STAR_LAYOUTS = {
     "parquet": read_processed,
     "csv": partial(read_processed, file_format="csv"),
@@ -57,7 +58,8 @@ STREAMS_WITH_DIMENSIONS = {"clean": append_clean_lines, "quality": monitor_quali
 
 
 def _raw(spark: SparkSession, args: Namespace) -> Star:
-    return RAW_LAYOUTS[args.layout](spark, args.raw)
+    raw = read_raw(spark, args.raw, multi_line=args.multi_line) if args.layout == "csv" else raw_star(spark, args.raw)
+    return with_iso_dates(raw, {column: formats for column, *formats in args.date_formats})
 
 
 def _star(spark: SparkSession, args: Namespace) -> Star:
@@ -73,9 +75,8 @@ def _catalog(spark: SparkSession, args: Namespace) -> Sequence[Kpi]:
     return parse_catalog(read_json(spark, args.catalog)) if args.catalog else CATALOG
 
 
-def _selected(star: Star, args: Namespace) -> DataFrame:
-    selection = Selection(args.first_day, args.last_day, args.last_months, args.regions, args.segments)
-    return selected_lines(star, selection, args.include_cancelled)
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.first_day, args.last_day, args.last_months, tuple(args.regions), tuple(args.segments))
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -87,8 +88,15 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 
 def _transform(spark: SparkSession, args: Namespace) -> bool:
-    """Clean six raw tables and write the processed star."""
-    transform(spark, _raw(spark, args), args.processed, args.format)
+    """Clean six raw tables and write the processed star, then log its closing figures."""
+    raw = _raw(spark, args)
+    transform(spark, raw, args.processed, args.format)
+    processed = read_processed(spark, args.processed, args.format)
+    report_closing_figures(processed)
+    if args.reconcile:
+        stages = materialize(load_stages(raw["fact_sales"], processed), "stages")
+        _deliver(stages)
+        require_balance(stages)
     return True
 
 
@@ -99,6 +107,13 @@ def _validate(spark: SparkSession, args: Namespace) -> bool:
     return not verdict.error_checks
 
 
+def _audit(spark: SparkSession, args: Namespace) -> bool:
+    """Show the 26 data tests of a processed folder or a release; fail if one does."""
+    results = materialize(audit(_star(spark, args)), "audit")
+    _deliver(results.orderBy("passed", "test_name", "table_name", "column_name"))
+    return results.where("NOT passed").isEmpty()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Publish a star as a new release, if it passes the checks."""
     _, release = publish_if_valid(spark, _cleaned_star(spark, args), args.root)
@@ -128,18 +143,26 @@ def _quarantine(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> bool:
-    """Clean new raw order lines against a published star and merge them into its fact."""
-    draft = Draft(current_release(spark, args.root))
-    merge = merge_lines(draft, clean_lines(_raw(spark, args)["fact_sales"], draft.base))
-    draft.commit()
-    _deliver(merge.accepted.groupBy("action").count())
+    """Merge new raw order lines into a published star, if the result passes the checks."""
+    merged = merge_behind_gate(current_release(spark, args.root), _raw(spark, args)["fact_sales"], args.quarantine)
+    if merged.release is None:
+        return False
+    if args.reports:
+        write_reports(spark, merged.release, args.reports, _catalog(spark, args))
+    _deliver(merged.merge.accepted.groupBy("action").count())
+    return True
+
+
+def _expired(spark: SparkSession, args: Namespace) -> bool:
+    """Print the files and folders that only older releases need, in the order in which they may be removed."""
+    for path in expired_paths(spark, args.root, args.keep):
+        print(path)
     return True
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> bool:
-    """Publish the datasets behind the dashboard, for all sales or for some regions and segments."""
-    audience = Selection(regions=args.regions, segments=args.segments)
-    publish_dashboard(spark, narrowed(_star(spark, args), audience), args.root)
+    """Publish the datasets behind the dashboard, for all sales or under its filters."""
+    publish_dashboard(spark, _star(spark, args), args.root, _selection(args))
     return True
 
 
@@ -158,15 +181,16 @@ def _partition(spark: SparkSession, args: Namespace) -> bool:
 
 def _measure(spark: SparkSession, args: Namespace) -> bool:
     """Answer any measures by any attributes, under the dashboard's filters."""
-    star = _star(spark, args)
-    _deliver(measure_query(star, args.by, args.measures, _selected(star, args)), args.output)
+    star = narrowed(_star(spark, args), _selection(args))
+    _deliver(measure_query(star, args.by, args.measures, args.include_cancelled), args.output)
     return True
 
 
 def _drill(spark: SparkSession, args: Namespace) -> bool:
     """Answer any measures at every level of a dimension's hierarchy, under the dashboard's filters."""
     star, dimension = _star(spark, args), TABLES[args.dimension]
-    nodes = drill(star, dimension, args.measures, args.depth, _selected(star, args))
+    lines = selected_lines(star, _selection(args), args.include_cancelled)
+    nodes = drill(star, dimension, args.measures, args.depth, lines)
     _deliver(nodes.orderBy("level", *dimension.hierarchy[: args.depth]), args.output)
     return True
 
@@ -187,13 +211,9 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a named query over a landing folder."""
-    query = named_queries()[args.name]
-    if args.output and "dropped" in inspect.signature(query).parameters:
-        dropped = Observation()
-        _deliver(query(spark, args.landing, dropped), args.output)
-        log.info("%s: %s", args.name, dropped.get)
-    else:
-        _deliver(query(spark, args.landing), args.output)
+    rows = named_queries()[args.name](spark, args.landing)
+    # Showing the first rows would not compute the others, and so not count those that cleaning drops.
+    _deliver(rows if args.output else materialize(rows, "result"), args.output)
     return True
 
 
@@ -210,16 +230,27 @@ def _parser() -> argparse.ArgumentParser:
             if layouts:
                 about = f"how {folder} holds its tables (default: %(default)s)"
                 added.add_argument("--layout", choices=layouts, default=layouts[0], help=about)
+        if "raw" in folders:
+            about = "CSV tables whose quoted fields may span lines; each of their files is then read by one task"
+            added.add_argument("--multi-line", nargs="+", choices=TABLES, default=[], metavar="TABLE", help=about)
+            about = "a column, then formats such as dd/MM/yyyy that it may have besides ISO; may be repeated"
+            added.add_argument("--date-formats", nargs="+", action="append", default=[], help=about)
         return added
 
-    command(_transform, "raw", "processed").add_argument("--format", choices=FORMATS, default=FORMATS[0])
+    load = command(_transform, "raw", "processed")
+    load.add_argument("--format", choices=FORMATS, default=FORMATS[0])
+    load.add_argument("--reconcile", action="store_true", help="account for every raw line and its revenue")
     command(_validate, "star").add_argument("--checks", help="a folder that keeps the results of every run")
+    command(_audit, "star")
     command(_publish, "star", "root")
     reports, staged = command(_reports, "star", "folder"), command(_refresh, "raw", "folder")
     staged.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
-    for reporting in (reports, staged, command(_quarantine, "raw", "folder")):
+    merge = command(_merge, "raw", "root")
+    merge.add_argument("--quarantine", action="store_true", help="set offending lines aside instead of failing")
+    merge.add_argument("--reports", help="a folder that receives the KPI reports of the new release")
+    for reporting in (reports, staged, merge, command(_quarantine, "raw", "folder")):
         reporting.add_argument("--catalog", help="a JSON file that replaces the standard KPI catalog")
-    command(_merge, "raw", "root")
+    command(_expired, "root").add_argument("--keep", type=int, default=2, help="releases to keep (default: 2)")
     dashboard = command(_dashboard, "star", "root")
     command(_export, "star", "folder")
     command(_partition, "star", "folder")
@@ -231,11 +262,11 @@ def _parser() -> argparse.ArgumentParser:
     for filtered in (measure, drill_down, dashboard):
         filtered.add_argument("--regions", nargs="+", default=[], help="macro regions (default: all)")
         filtered.add_argument("--segments", nargs="+", default=[], help="customer segments (default: all)")
+        filtered.add_argument("--first-day", type=date.fromisoformat)
+        filtered.add_argument("--last-day", type=date.fromisoformat)
+        filtered.add_argument("--last-months", type=int, help="up to --last-day or else the latest sale")
     for measuring in (measure, drill_down):
         measuring.add_argument("--measures", nargs="+", default=["revenue"])
-        measuring.add_argument("--first-day", type=date.fromisoformat)
-        measuring.add_argument("--last-day", type=date.fromisoformat)
-        measuring.add_argument("--last-months", type=int, help="up to --last-day or else the latest sale")
         measuring.add_argument("--include-cancelled", action="store_true")
 
     stream = command(_stream, "inbox", "folder", "--star")
@@ -256,9 +287,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
+    spark = build_session()
+    shared_root(spark)
     try:
-        return 0 if args.run(build_session(), args) else 1
-    except SchemaError as error:
+        return 0 if args.run(spark, args) else 1
+    except (SchemaError, GateClosed, LoadImbalance) as error:
         log.error("%s", error)
         return 1
     except ValueError as error:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.cleaning.dimensions import clean_customers
 from tallystar.cleaning.records import parse_customer_records
 from tallystar.cleaning.sales import type_lines
-from tallystar.cleaning.star import clean_star
+from tallystar.cleaning.star import clean_star, dimension_keys
 from tallystar.incremental import summary
+from tallystar.incremental.backfill import daily_kpis
 from tallystar.incremental.customers import merge_customers, unusable_records
 from tallystar.incremental.history import daily_backlog, status_history
 from tallystar.incremental.sales import merge_lines
@@ -32,8 +33,8 @@ def _release_with_fact(spark: SparkSession, data_dir: str, root: str) -> Release
     release = current_release(spark, root)
     if FACT_SALES.name in release:
         return release
-    draft = Draft(release)
-    draft.define(FACT_SALES.name, FACT_SALES.types, [feed_path(spark, data_dir, FACT_SALES.name)])
+    draft, types = Draft(release), dict(read_feed(spark, data_dir, FACT_SALES.name).dtypes)
+    draft.define(FACT_SALES.name, types, [feed_path(spark, data_dir, FACT_SALES.name)])
     return draft.commit()
 
 
@@ -64,6 +65,12 @@ def refresh_changed_months(spark: SparkSession, data_dir: str, output_dir: str |
     return summary.restatement(before[name], after, months)
 
 
+def backfill_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPIs as they would have stood after each morning's merge of the lines delivered by then."""
+    raw = raw_star(spark, data_dir)
+    return daily_kpis(read_feed(spark, data_dir, FACT_SALES.name), raw[FACT_SALES.name], dimension_keys(raw))
+
+
 def upsert_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the CSV deliveries of accounts into the dimension, and return it with each row's action."""
     root, name = output_dir or scratch_folder(spark, "customers"), DIM_CUSTOMER.name

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.model import Star
+from tallystar.model import TABLES, Star, require_columns
 from tallystar.quality.checks import ERROR, Check
 from tallystar.quality.suites import GATE_CHECKS, validate, verdict
 from tallystar.sources.publication import Release, publish
@@ -31,7 +31,12 @@ class Verdict:
 
 
 def run_gate(spark: SparkSession, cleaned: Star, checks_dir: str, checks: Sequence[Check] = GATE_CHECKS) -> Verdict:
-    """Run the checks, log those that fail and keep the results in a new folder."""
+    """Run the checks, log those that fail and keep the results in a new folder.
+
+    A table of the star that lacks a declared column is an error, also if no check reads that column.
+    """
+    for name in sorted({check.table for check in checks} & TABLES.keys()):
+        require_columns(name, cleaned[name].columns, TABLES[name].columns)
     path = f"{checks_dir}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     checked = validate(cleaned, {check.table for check in checks}, checks)
     checked.repartition(1).write.parquet(path)

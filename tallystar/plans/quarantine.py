@@ -20,24 +20,35 @@ class GateClosed(RuntimeError):
     """The rows that remain after the quarantine fail a blocking check."""
 
 
-def publish_with_quarantine(spark: SparkSession, raw: Star, root: str) -> Release:
-    """Publish the six tables without their offending rows, and a ``quarantine`` that lists those.
-
-    Every raw row ends in exactly one of the two. They belong to one release, so a stop or a
-    second run can neither lose nor double a row.
-    """
+def judge_dimensions(spark: SparkSession, raw: Star) -> dict[str, DataFrame]:
+    """The five raw dimensions, conformed and stored, with a ``reason`` on the rows that cannot be published."""
 
     def judge(name: str) -> DataFrame:
         return materialize(judge_dimension(raw, TABLES[name]), name)
 
-    judged = run_together(spark, judge, (dimension.name for dimension in DIMENSIONS))
-    remaining = {name: kept(rows) for name, rows in judged.items()}
-    judged[FACT_SALES.name] = materialize(judge_lines(raw, remaining), FACT_SALES.name)
-    remaining[FACT_SALES.name] = with_line_measures(kept(judged[FACT_SALES.name]))
+    return run_together(spark, judge, (dimension.name for dimension in DIMENSIONS))
 
-    candidate = {name: rows.select(*TABLES[name].processed_types) for name, rows in remaining.items()}
-    candidate[QUARANTINE] = union_all(withheld(rows, name) for name, rows in judged.items())
+
+def publish_remaining(spark: SparkSession, remaining: Star, root: str) -> Release:
+    """Publish tables that have been rid of their offending rows, after the gate has confirmed it."""
+    candidate = {
+        name: rows.select(*TABLES[name].processed_types) if name in TABLES else rows for name, rows in remaining.items()
+    }
     verdict, release = publish_if_valid(spark, candidate, root)
     if release is None:
         raise GateClosed(f"{verdict.error_checks} checks still fail in {verdict.blocking_tables}")
     return release
+
+
+def publish_with_quarantine(spark: SparkSession, raw: Star, root: str) -> Release:
+    """Publish the six tables without their offending rows, and a ``quarantine`` that lists those.
+
+    Every raw row ends in exactly one of the two. They belong to one release, so a stop or a
+    second run can neither lose nor double a row.
+    """
+    judged = judge_dimensions(spark, raw)
+    remaining = {name: kept(rows) for name, rows in judged.items()}
+    judged[FACT_SALES.name] = materialize(judge_lines(raw, remaining), FACT_SALES.name)
+    remaining[FACT_SALES.name] = with_line_measures(kept(judged[FACT_SALES.name]))
+    remaining[QUARANTINE] = union_all(withheld(rows, name) for name, rows in judged.items())
+    return publish_remaining(spark, remaining, root)

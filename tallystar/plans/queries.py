@@ -9,27 +9,34 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.star import clean_dimensions, reporting_star
+from tallystar.cleaning.totals import load_stages, require_balance
+from tallystar.dashboard.filters import Selection
+from tallystar.dashboard.queries import OPENING_SELECTION
 from tallystar.functions.literals import records_frame
 from tallystar.functions.sales import is_cancelled
+from tallystar.incremental.sales import INSERTED, UPDATED
 from tallystar.kpis.catalog import CATALOG, Kpi
+from tallystar.kpis.scorecard import scorecard
 from tallystar.measures import aggregate
-from tallystar.model import TOTAL
+from tallystar.model import TABLES, TOTAL
 from tallystar.operators.keys import lookup, union_all
 from tallystar.plans.dashboard import publish_dashboard
 from tallystar.plans.export import export_csv, write_fact_by_month
 from tallystar.plans.gate import publish_if_valid
-from tallystar.plans.quarantine import QUARANTINE, publish_with_quarantine
+from tallystar.plans.merge import WITHHELD_CHANGES, merge_behind_gate, publish_first_release
+from tallystar.plans.quarantine import QUARANTINE, GateClosed, publish_with_quarantine
 from tallystar.plans.refresh import refresh
 from tallystar.plans.reports import write_reports
-from tallystar.plans.transform import transform
+from tallystar.plans.transform import report_closing_figures, transform
 from tallystar.quality.suites import verdict
 from tallystar.sources.feeds import landed_star, raw_star, read_feed
-from tallystar.sources.storage import scratch_folder
-from tallystar.sources.zones import read_raw, write_raw
+from tallystar.sources.publication import current_release
+from tallystar.sources.storage import materialize, scratch_folder
+from tallystar.sources.zones import read_processed, read_raw, write_raw
 
 _LOAD_TYPES = {"table_name": "string"} | dict.fromkeys(
     ("rows_read", "rows_written", "rows_dropped", "orphan_rows"), "bigint"
@@ -44,6 +51,30 @@ _REVENUE = {
     "revenue_category_tree": "if(level = 2, revenue, 0)",
 }
 
+# The columns that name a row of each dashboard dataset, and those that compare it with an earlier period.
+_DATASET_KEYS = {
+    "executive_tiles": ("tile",),
+    "monthly_chart_series": ("year", "month_number"),
+    "revenue_by_category": ("category",),
+    "revenue_by_country": ("country",),
+    "revenue_by_segment": ("segment",),
+    "revenue_yoy_variance": ("year",),
+    "revenue_by_channel_month": ("year", "month_number", "channel"),
+    "region_kpi_table": ("is_total", "region"),
+    "top_product_names": ("product_name",),
+    "product_revenue_vs_margin": ("product_name",),
+    "revenue_category_tree": ("level", "category", "sub_category"),
+}
+_COMPARISONS = {
+    "executive_tiles": "comparison_value",
+    "monthly_chart_series": "growth_pct",
+    "revenue_yoy_variance": "variance_pct",
+}
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return rows.agg(F.count("*")).scalar()
+
 
 def _control_figures(spark: SparkSession, written: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows and the revenue of each written output, to hold them against each other."""
@@ -60,10 +91,21 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land the feeds as raw CSV and transform those into the processed star; a row per table."""
     folder = output_dir or scratch_folder(spark, "star")
     write_raw(spark, raw_star(spark, data_dir), f"{folder}/raw")
-    loads = transform(spark, read_raw(spark, f"{folder}/raw", null_words=()), f"{folder}/processed")
+    loads = transform(spark, read_raw(spark, f"{folder}/raw", null_words=(), multi_line=TABLES), f"{folder}/processed")
     return records_frame(spark, map(asdict, loads.values()), _LOAD_TYPES)
 
 
+def reconcile_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Transform the delivered lines and account for each as dropped, cancelled or eligible; a row per stage."""
+    raw, folder = raw_star(spark, data_dir), output_dir or scratch_folder(spark, "processed")
+    transform(spark, raw, folder, strict_calendar=False)
+    processed = read_processed(spark, folder)
+    report_closing_figures(processed)
+    stages = materialize(load_stages(raw["fact_sales"], processed), "stages")
+    require_balance(stages)
+    return stages
+
+
 def publish_after_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stored lines and cleaned dimensions if they pass the gate; one row on how it went."""
     candidate = clean_dimensions(landed_star(spark, data_dir))
@@ -97,23 +139,62 @@ def refresh_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str
     """Publish and report on the delivered rows that pass the gate; the scorecard with line counts."""
     folder = output_dir or scratch_folder(spark, "quarantine")
     release = publish_with_quarantine(spark, raw_star(spark, data_dir), f"{folder}/published")
-    scorecard = write_reports(spark, release, f"{folder}/reports")["kpi_results"]
-    withheld = release[QUARANTINE].where("table_name = 'fact_sales'")
-    return scorecard.select(
+    return write_reports(spark, release, f"{folder}/reports")["kpi_results"].select(
         "kpi_id",
         "value",
         "rag_status",
-        release["fact_sales"].agg(F.count("*")).scalar().alias("published_lines"),
-        withheld.agg(F.count("*")).scalar().alias("withheld_lines"),
+        _row_count(release["fact_sales"]).alias("published_lines"),
+        _row_count(release[QUARANTINE].where("table_name = 'fact_sales'")).alias("withheld_lines"),
     )
 
 
+def merge_after_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the sound delivered lines into the published star; its KPIs before and after, with line counts.
+
+    If nothing is published yet, the sound rows of the stored tables are published first.
+    """
+    folder = output_dir or scratch_folder(spark, "merge")
+    before = current_release(spark, f"{folder}/published")
+    if not before.number:
+        before = publish_first_release(spark, landed_star(spark, data_dir), before.root)
+    merged = merge_behind_gate(before, read_feed(spark, data_dir, "sales_extract"), quarantine=True)
+    if merged.release is None:
+        raise GateClosed(f"{merged.verdict.error_checks} checks fail in {merged.verdict.blocking_tables}")
+    after = write_reports(spark, merged.release, f"{folder}/reports")["kpi_results"]
+    counted = {
+        **{action: merged.merge.accepted.where(F.col("action") == action) for action in (INSERTED, UPDATED)},
+        "withheld": merged.release[WITHHELD_CHANGES],
+        "published": merged.release["fact_sales"],
+    }
+    counts = (_row_count(lines).alias(f"{name}_lines") for name, lines in counted.items())
+    both = scorecard(before).selectExpr("kpi_id", "value AS previous_value").join(after, "kpi_id")
+    return both.select("kpi_id", "previous_value", "value", "rag_status", *counts)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's eleven datasets; a row per dataset, taken from what was written."""
     root = output_dir or scratch_folder(spark, "dashboard")
     return _control_figures(spark, publish_dashboard(spark, reporting_star(spark, data_dir), root), "dataset")
 
 
+def dashboard_for_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = OPENING_SELECTION
+) -> DataFrame:
+    """Publish the dashboard under its global filters; each written row's keys, value and comparison."""
+    root = output_dir or scratch_folder(spark, "dashboard")
+    written = publish_dashboard(spark, reporting_star(spark, data_dir), root, selection)
+    rows = union_all(
+        written[name].selectExpr(
+            f"'{name}' AS dataset",
+            *(f"string({key}) AS key_{number}" for number, key in enumerate(keys, start=1)),
+            f"double({'value' if name == 'executive_tiles' else 'revenue'}) AS value",
+            f"double({_COMPARISONS.get(name, 'NULL')}) AS comparison",
+        )
+        for name, keys in _DATASET_KEYS.items()
+    )
+    return rows.select("dataset", "key_1", "key_2", "key_3", "value", "comparison")
+
+
 def export_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export order lines and products as CSV; every line with its product name, read back."""
     tables = {

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 from tallystar.kpis.catalog import CATALOG, Kpi
-from tallystar.model import FACT_SALES, Star
+from tallystar.model import FACT_SALES, SchemaError, Star
 from tallystar.plans.gate import run_gate
 from tallystar.plans.reports import read_reports, write_reports
-from tallystar.plans.transform import transform
+from tallystar.plans.transform import report_closing_figures, transform
 from tallystar.quality.acceptance import acceptance
-from tallystar.sources.storage import append_entry, latest_entry
+from tallystar.sources.storage import append_entry, fingerprint, latest_entry
 from tallystar.sources.zones import read_processed
 
 log = logging.getLogger(__name__)
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
+# How Spark words the end of a job that was stopped from outside.
+_CANCELLED = re.compile(r"SPARK_JOB_CANCELLED|Job \d+ cancelled|stopped SparkContext|SparkContext has been shutdown")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -33,30 +37,40 @@ class Outcome:
 
 
 def run_stages(
-    spark: SparkSession, stages: Mapping[str, Callable[[], Outcome]], journal: str, resume: bool = True
+    spark: SparkSession,
+    stages: Mapping[str, Callable[[], Outcome]],
+    journal: str,
+    resume: bool = True,
+    inputs: int | None = None,
 ) -> dict[str, Outcome]:
     """Run stages in order until one fails, recording the outcomes so far after each.
 
-    If the journal ends with a run that was stopped, that run goes on from its first unfinished
-    stage. After a run that came to an end, well or badly, the next starts afresh.
+    If the journal ends with a run that was stopped or cancelled, and the fingerprint of the ``inputs`` is
+    still the same, that run goes on from its first unfinished stage. Otherwise this one starts afresh.
     """
     last = latest_entry(spark, journal) or {"number": 0, "outcomes": {}}
-    was_stopped = resume and len(last["outcomes"]) < len(stages)
+    was_stopped = resume and len(last["outcomes"]) < len(stages) and last.get("inputs") == inputs
     outcomes = {name: Outcome(**fields) for name, fields in last["outcomes"].items()} if was_stopped else {}
     number = last["number"]
+    if not was_stopped:
+        # The first stage overwrites what an earlier run left, so that run must not be resumed any more.
+        number += 1
+        append_entry(spark, journal, {"number": number, "inputs": inputs, "outcomes": {}})
     for name, stage in stages.items():
         if name in outcomes:
             continue
         try:
             outcomes[name] = stage()
         except Exception as error:
+            if _CANCELLED.search(str(error)):
+                raise
             log.exception("stage %s ended in an error", name)
             outcomes[name] = Outcome(FAILED, error=str(error))
         if outcomes[name].status == FAILED:
             outcomes = {later: outcomes.get(later, Outcome(SKIPPED)) for later in stages}
         number += 1
         recorded = {done: asdict(outcome) for done, outcome in outcomes.items()}
-        append_entry(spark, journal, {"number": number, "outcomes": recorded})
+        append_entry(spark, journal, {"number": number, "inputs": inputs, "outcomes": recorded})
     return outcomes
 
 
@@ -66,13 +80,14 @@ def refresh(
     """Take a raw star through all four stages, or finish the run that was stopped in ``work_dir``.
 
     ``work_dir`` receives the folders ``processed``, ``checks``, ``reports`` and ``journal``. Each
-    stage reads what the ones before it wrote.
+    stage reads what the ones before it wrote. A stopped run is finished only if the raw files are unchanged.
     """
     processed_dir, reports_dir = f"{work_dir}/processed", f"{work_dir}/reports"
     processed = read_processed(spark, processed_dir)
 
     def transform_stage() -> Outcome:
         lines = transform(spark, raw, processed_dir)[FACT_SALES.name]
+        report_closing_figures(processed)
         return Outcome(OK, lines.rows_written, lines.rows_dropped)
 
     def validate_stage() -> Outcome:
@@ -91,4 +106,9 @@ def refresh(
         return Outcome(FAILED if failures else OK, len(results), len(failures))
 
     stages = {"transform": transform_stage, "validate": validate_stage, "kpis": kpi_stage, "tests": test_stage}
-    return run_stages(spark, stages, f"{work_dir}/journal", resume)
+    try:
+        inputs = fingerprint(spark, raw.values())
+    except SchemaError:
+        # The transform meets the same error, and is recorded as failed.
+        inputs = None
+    return run_stages(spark, stages, f"{work_dir}/journal", resume and inputs is not None, inputs)

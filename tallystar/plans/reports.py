@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from tallystar.kpis.reports import kpi_reports
 from tallystar.model import TOTAL, LazyTables, Star
 from tallystar.session import run_together
 from tallystar.sources.csv import read_csv, write_csv
+from tallystar.sources.storage import exists, move
 
 # The columns of each report's file.
 REPORT_SCHEMAS = {
@@ -53,17 +55,24 @@ def write_reports(
     catalog: Sequence[Kpi] = CATALOG,
     calculated_at: datetime | None = None,
 ) -> Mapping[str, DataFrame]:
-    """Overwrite the five reports, and return them as read back from their files.
+    """Replace the five reports, and return them as read back from their files.
 
     A report has a row per KPI, month, list position or location, so each is one file, ordered by
-    those leading columns.
+    those leading columns. All five are written aside first, and all earlier ones move to ``_archive``
+    before a new one appears, so a stop never leaves reports of two runs side by side.
     """
     reports = kpi_reports(star, catalog)
     stamp = F.lit((calculated_at or datetime.now()).isoformat()).cast("timestamp_ntz")
+    aside = f"{reports_dir}/_archive/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def deliver(name: str) -> None:
         rows = reports[name].withColumn("calculated_at", stamp) if name == "kpi_results" else reports[name]
-        write_csv(rows.repartition(1).sortWithinPartitions(*rows.columns), f"{reports_dir}/{name}.csv")
+        write_csv(rows.repartition(1).sortWithinPartitions(*rows.columns), f"{aside}/{name}.new")
 
     run_together(spark, deliver, reports)
+    for name in reports:
+        if exists(spark, f"{reports_dir}/{name}.csv"):
+            move(spark, f"{reports_dir}/{name}.csv", f"{aside}/{name}.csv")
+    for name in reports:
+        move(spark, f"{aside}/{name}.new", f"{reports_dir}/{name}.csv")
     return read_reports(spark, reports_dir)

@@ -9,8 +9,10 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.dimensions import require_readable_dates
+from tallystar.cleaning.formats import Formats, with_iso_dates
 from tallystar.cleaning.sales import clean_lines
 from tallystar.cleaning.star import clean_dimensions
+from tallystar.cleaning.totals import load_summary
 from tallystar.model import DIM_DATE, DIMENSIONS, FACT_SALES, TABLES, Star
 from tallystar.session import run_together
 from tallystar.sources.zones import read_processed, write_processed
@@ -29,13 +31,23 @@ class TableLoad:
     orphan_rows: int
 
 
-def transform(spark: SparkSession, raw: Star, processed_dir: str, file_format: str = "parquet") -> dict[str, TableLoad]:
+def transform(
+    spark: SparkSession,
+    raw: Star,
+    processed_dir: str,
+    file_format: str = "parquet",
+    date_formats: Formats | None = None,
+    strict_calendar: bool = True,
+) -> dict[str, TableLoad]:
     """Clean the dimensions, then the order lines against them, and overwrite all six tables.
 
-    A missing table or an unreadable calendar date fails the job before anything is written.
+    ``date_formats`` lists, by column, how dates and times may be written besides in ISO form. A missing
+    table fails the job before anything is written. So does an unreadable calendar date, which without
+    ``strict_calendar`` becomes null.
     """
-    tables = run_together(spark, lambda name: raw[name], TABLES)
-    calendar_rows = require_readable_dates(tables[DIM_DATE.name]).count()
+    tables = run_together(spark, with_iso_dates(raw, date_formats or {}).__getitem__, TABLES)
+    calendar = tables[DIM_DATE.name]
+    calendar_rows = (require_readable_dates(calendar) if strict_calendar else calendar).count()
     processed = read_processed(spark, processed_dir, file_format)
 
     def account(name: str, rows_read: int, orphan_rows: int = 0) -> TableLoad:
@@ -56,3 +68,9 @@ def transform(spark: SparkSession, raw: Star, processed_dir: str, file_format: s
     fact, dropped = FACT_SALES.name, Observation()
     write_processed(clean_lines(tables[fact], processed, dropped), processed_dir, fact, file_format)
     return loads | {fact: account(fact, dropped.get["rows_read"], dropped.get["orphan_rows"])}
+
+
+def report_closing_figures(processed: Star) -> None:
+    """Log the rows, revenue, mean margin, distinct counts and calendar range of what a transform wrote."""
+    figures = load_summary(processed).first().asDict()
+    log.info("closing figures: %s", ", ".join(f"{name}={value}" for name, value in figures.items()))

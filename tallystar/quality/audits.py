@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.literals import records_frame
 from tallystar.measures import with_attributes
-from tallystar.model import CHANNELS, Star
-from tallystar.quality.checks import evaluate, holds, in_range, not_null, one_of
+from tallystar.model import CHANNELS, DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, SEGMENTS, TABLES, Star, require_columns
+from tallystar.operators.keys import members, union_all
+from tallystar.quality.checks import RowRule, evaluate, holds, implies, in_range, not_null, one_of
+from tallystar.sources.storage import materialize_counted, sized
 
 # The prefixes of business ids, and the width of a date key.
 ID_FORMATS = (
@@ -51,7 +54,11 @@ AMOUNT_FORMULAS = {
 }
 
 # The days before which a product, a customer and a rep should have no sales.
-START_DATES = ("launch_date", "acquisition_date", "hire_date")
+START_DATES = {"launch_date": DIM_PRODUCT, "acquisition_date": DIM_CUSTOMER, "hire_date": DIM_EMPLOYEE}
+
+# The share of nulls that a critical column must stay below, and of matching amounts that must be exceeded.
+NULL_LIMIT = 0.01
+MATCH_LIMIT = 0.99
 
 _PER_COLUMN = ("table_name", "column_name", "rows_checked", "row_count", "passed")
 
@@ -66,7 +73,7 @@ def strict_ranges(cleaned: Star) -> DataFrame:
     return evaluate(cleaned, STRICT_RANGES).select(*_PER_COLUMN)
 
 
-def null_rates(star: Star, columns: Sequence[str] = CRITICAL_COLUMNS, limit: float = 0.01) -> DataFrame:
+def null_rates(star: Star, columns: Sequence[str] = CRITICAL_COLUMNS, limit: float = NULL_LIMIT) -> DataFrame:
     """The fraction of order lines that lack each column. It must be below ``limit``."""
     rate = F.try_divide("row_count", "rows_checked")
     return evaluate(star, not_null("fact_sales", *columns)).select(
@@ -77,14 +84,17 @@ def null_rates(star: Star, columns: Sequence[str] = CRITICAL_COLUMNS, limit: flo
     )
 
 
-def reconcile_amounts(star: Star, tolerance: float = 1.0, required_rate: float = 0.99) -> DataFrame:
-    """How often each stored amount is within ``tolerance`` of its formula; a null never is."""
-    checks = [
+def _amount_checks(tolerance: float = 1.0) -> list[RowRule]:
+    return [
         holds("fact_sales", column, f"abs({column} - ({formula})) < {tolerance}", nulls_fail=True)
         for column, formula in AMOUNT_FORMULAS.items()
     ]
+
+
+def reconcile_amounts(star: Star, tolerance: float = 1.0, required_rate: float = MATCH_LIMIT) -> DataFrame:
+    """How often each stored amount is within ``tolerance`` of its formula; a null never is."""
     rate = F.try_divide(F.col("rows_checked") - F.col("row_count"), "rows_checked")
-    return evaluate(star, checks).select(
+    return evaluate(star, _amount_checks(tolerance)).select(
         "column_name",
         "rows_checked",
         F.col("row_count").alias("mismatched_rows"),
@@ -93,22 +103,64 @@ def reconcile_amounts(star: Star, tolerance: float = 1.0, required_rate: float =
     )
 
 
+def audit(processed: Star) -> DataFrame:
+    """All 26 data tests of processed tables as they are stored, from one pass over each table.
+
+    A missing table or column is a :class:`~tallystar.model.SchemaError`.
+    """
+    for table in TABLES.values():
+        declared = (field.name for field in (*table.fields, *table.derived))
+        require_columns(table.name, processed[table.name].columns, declared)
+    flag = "is_revenue_eligible"
+    # Each test's checks, and when one of them counts as passed.
+    tests = {
+        "dq_id_format": (ID_FORMATS, "passed"),
+        "dq_strict_range": (STRICT_RANGES, "passed"),
+        "dq_null_rate": (not_null("fact_sales", *CRITICAL_COLUMNS), f"row_count < {NULL_LIMIT} * rows_checked"),
+        "dq_reconcile_amounts": (_amount_checks(), f"rows_checked - row_count > {MATCH_LIMIT} * rows_checked"),
+        "valid_segment": ([one_of("dim_customer", "segment", SEGMENTS, "valid_segment")], "passed"),
+        "cancelled_eligible": (
+            [implies("fact_sales", flag, "order_status = 'Cancelled'", f"{flag} IS NOT TRUE", "cancelled_eligible")],
+            "passed",
+        ),
+    }
+    outcomes = [f"struct('{name}' AS name, {rule} AS passed)" for name, (checks, rule) in tests.items() for _ in checks]
+    results = evaluate(processed, [check for checks, _ in tests.values() for check in checks])
+    judged = results.withColumn("test", F.expr(f"array({', '.join(outcomes)})[position]"))
+    return judged.selectExpr("test.name AS test_name", *_PER_COLUMN[:-1], "test.passed")
+
+
 def premature_sales(star: Star) -> DataFrame:
     """For each of the :data:`START_DATES`, the lines that are dated before it, of those with both dates.
 
     ``least_days`` is the shortest time from a start to a sale. If it is negative, either the line
     or the start date is wrong, which skews cohorts and acquisition rates.
-    """
 
-    def finding(start: str) -> Column:
-        days = F.datediff("full_date", start)
-        return F.struct(
-            F.lit(start).alias("column_name"),
-            F.count(days).alias("rows_checked"),
-            F.count_if(days < 0).alias("row_count"),
-            F.min(days).alias("least_days"),
-        )
-
-    lines = with_attributes(star["fact_sales"], star, ["full_date", *START_DATES])
-    findings = lines.agg(F.array(*map(finding, START_DATES)).alias("findings")).select(F.inline("findings"))
-    return findings.withColumn("passed", F.col("row_count") == 0)
+    Only each key's count and first sale meet the dimensions. The lines are read again for the keys
+    that offend, if there are any.
+    """
+    dimensions, member = START_DATES.values(), ["slot", "key"]
+    dated = with_attributes(star["fact_sales"], star, ["full_date"]).dropna(subset="full_date")
+    sales = dated.select("full_date", F.posexplode(F.array(*(table.key for table in dimensions))).alias(*member))
+    starts = union_all(
+        members(star[table.name], table.key, [start]).toDF("key", "start").withColumn("slot", F.lit(slot))
+        for slot, (start, table) in enumerate(START_DATES.items())
+    )
+    per_key = sales.groupBy(*member).agg(F.count("*").alias("rows_checked"), F.min("full_date").alias("first_sale"))
+    per_key = per_key.join(starts.dropna(), member).withColumn("least_days", F.datediff("first_sale", "start"))
+    per_key, any_offend = materialize_counted(per_key, "first-sales", "least_days < 0")
+
+    names = ({"slot": slot, "column_name": start, "row_count": 0} for slot, start in enumerate(START_DATES))
+    types = {"slot": "int", "column_name": "string", "row_count": "bigint"}
+    parts = [per_key, records_frame(dated.sparkSession, names, types)]
+    if any_offend:
+        offenders = sized(per_key.where("least_days < 0").select(*member, "start"), "premature-keys")
+        parts.append(sales.join(offenders, member).where("full_date < start").selectExpr("slot", "1L AS row_count"))
+    figures = (
+        "max(column_name) AS column_name",
+        "nvl(sum(rows_checked), 0) AS rows_checked",
+        "sum(row_count) AS row_count",
+        "min(least_days) AS least_days",
+        "sum(row_count) = 0 AS passed",
+    )
+    return union_all(parts).groupBy("slot").agg(*map(F.expr, figures)).drop("slot")

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.dimensions import PRICES
-from tallystar.cleaning.sales import NEWEST_LAST, screen_lines
+from tallystar.cleaning.sales import NEWEST_LAST, screen_lines, type_lines
 from tallystar.cleaning.star import conform_dimensions, dimension_keys
 from tallystar.model import DIM_DATE, DIM_PRODUCT, FACT_SALES, SOURCE_ROW, Star, Table
-from tallystar.operators.keys import first_per_key, flag_orphans, last_per_key
+from tallystar.operators.keys import first_per_key, flag_matches, flag_orphans, last_per_key, without_parent
 from tallystar.quality.checks import ERROR, ForeignKey, RowRule
 from tallystar.quality.suites import GATE_CHECKS
+from tallystar.sources.storage import materialize, sized
 
 REPEATED_KEY = "repeated_key"
 SUPERSEDED = "superseded"
+UNDATED = "no_time_of_change"
 UNPRICED = "unpriced"
 
 
@@ -41,9 +43,13 @@ def _withhold(rows: DataFrame, *reasons: Column) -> DataFrame:
 def _withhold_all_but_one(
     rows: DataFrame, key: str, choose: Callable[..., DataFrame], order: Sequence[str], reason: str
 ) -> DataFrame:
-    """Of the rows still in play, keep one per key. Only key and order columns are aggregated."""
-    chosen = choose(kept(rows).select(key, *order), [key], order).select(SOURCE_ROW, F.lit(True).alias("_chosen"))
-    return _withhold(rows.join(chosen, SOURCE_ROW, "left"), F.when(F.isnull("_chosen"), reason)).drop("_chosen")
+    """Of the rows still in play, keep one per key.
+
+    The others are found from the key and order columns alone, and only their numbers are joined back.
+    """
+    rivals = kept(rows).select(key, *order)
+    losers = materialize(without_parent(rivals.select(SOURCE_ROW), choose(rivals, [key], order), SOURCE_ROW), reason)
+    return _withhold(flag_matches(rows, losers, SOURCE_ROW, "_lost"), F.when(F.col("_lost"), reason)).drop("_lost")
 
 
 def _withhold_offenders(rows: DataFrame, table: Table, parents: Star) -> DataFrame:
@@ -83,6 +89,21 @@ def judge_lines(raw: Star, remaining: Star) -> DataFrame:
     offends a check. Keys are judged by ``remaining``, the dimensions as they will be published.
     A bad newest version thus withholds its line instead of reviving an outdated one.
     """
-    screened = screen_lines(raw["fact_sales"], dimension_keys(raw)).drop("bad_columns")
-    newest = _withhold_all_but_one(screened, FACT_SALES.key, last_per_key, NEWEST_LAST, SUPERSEDED)
-    return _withhold_offenders(newest, FACT_SALES, remaining)
+    screened = screen_lines(raw["fact_sales"], dimension_keys(raw)).withColumn("dropped_as", F.col("reason"))
+    checked = _withhold_offenders(screened.drop("bad_columns"), FACT_SALES, remaining)
+    stored = materialize(checked, "screened").withColumnsRenamed({"reason": "offence", "dropped_as": "reason"})
+    newest = _withhold_all_but_one(stored, FACT_SALES.key, last_per_key, NEWEST_LAST, SUPERSEDED)
+    return _withhold(newest, F.col("offence")).drop("offence")
+
+
+def judge_changes(delivery: DataFrame, published: Star) -> DataFrame:
+    """All raw order lines of a delivery, typed, with a ``reason`` on those that must not be merged."""
+    typed = type_lines(delivery).withColumn("reason", F.when(F.isnull("updated_at"), UNDATED))
+    return _withhold_offenders(typed, FACT_SALES, published)
+
+
+def sound_lines(stored: DataFrame, remaining: Star) -> DataFrame:
+    """The typed order lines that offend no blocking check and share their key with no other line."""
+    repeated = stored.groupBy(FACT_SALES.key).count().where("count > 1").drop("count")
+    judged = _withhold_offenders(stored.withColumn("reason", F.lit(None).cast("string")), FACT_SALES, remaining)
+    return without_parent(kept(judged), sized(repeated, "repeated-keys"), FACT_SALES.key).drop("reason")

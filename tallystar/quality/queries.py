@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.cleaning.star import clean_dimensions, dimension_keys, reporting_star
 from tallystar.kpis.reports import kpi_reports
+from tallystar.plans.transform import transform
 from tallystar.quality import audits, repairs
 from tallystar.quality.acceptance import acceptance
 from tallystar.quality.conformance import schema_conformance
 from tallystar.quality.suites import validate
-from tallystar.sources.feeds import landed_star, read_feed, star_as_found
+from tallystar.sources.feeds import landed_star, raw_star, read_feed, star_as_found
+from tallystar.sources.storage import scratch_folder
+from tallystar.sources.zones import read_processed
 
 
 def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,10 @@ def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve closing tests, over the stored order lines and their KPI reports."""
     star = reporting_star(spark, data_dir)
     return acceptance(star, kpi_reports(star))
+
+
+def audit_processed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Transform the delivered lines, and run the 26 data tests on the tables as they were stored."""
+    folder = output_dir or scratch_folder(spark, "processed")
+    transform(spark, raw_star(spark, data_dir), folder, strict_calendar=False)
+    return audits.audit(read_processed(spark, folder))

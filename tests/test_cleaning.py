@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import time
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -88,3 +89,28 @@ def test_the_calendar_agrees_with_pythons_across_a_leap_year_and_its_turns(spark
         day(str(each), full_date=each, is_weekend=each.weekday() >= 5, is_holiday=f"{each:%m-%d}" in holidays)
         for each in (first + timedelta(days=offset) for offset in range(400))
     ]
+
+
+def test_dropped_rows_are_logged_without_being_asked_for(spark, landing, caplog):
+    queries.clean_dim_product(spark, landing(dim_product=[product(1), product(2, unit_cost=None)])).collect()
+    message, deadline = "products dropped: {'rows_read': 2, 'unpriced_rows': 1}", time.monotonic() + 30
+    while message not in caplog.text and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert message in caplog.text
+
+
+def test_the_first_format_that_fits_a_whole_text_reads_it(spark, landing):
+    readings = {
+        " 2020-02-29 ": (1, datetime(2020, 2, 29)),
+        "2023-03-12 02:30:00": (2, datetime(2023, 3, 12, 2, 30)),
+        "1582-10-10T23:59:59": (3, datetime(1582, 10, 10, 23, 59, 59)),
+        "03/04/2020": (4, datetime(2020, 4, 3)),
+        "31/12/2020 07:05": (5, datetime(2020, 12, 31, 7, 5)),
+    }
+    # Deliberately impossible or misshapen dates, made up for the test.
+    unreadable = ["30/02/2020", "3/4/2020", "0000-01-01", "2020-01-01 24:00:00", "2020-01-01 23:59:60", "\t2020-01-01"]
+    readings |= dict.fromkeys([*unreadable, "2020-01-01\n", "", None], (None, None))
+    folder = landing(dim_product=[product(1, launch_date=text) for text in readings])
+    assert {row[3]: row[4:] for row in queries.parse_mixed_dates(spark, folder).collect()} == readings
+    with pytest.raises(ValueError, match="cannot read 'yy'"):
+        queries.parse_mixed_dates(spark, folder, {"launch_date": ["dd/MM/yy"]})

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallystar.cli import main
+from tallystar.sources.publication import current_release
 from tests.landing import delivered, first_members, line
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -25,13 +26,18 @@ def raw_folder(folder: Path, lines: list[dict]) -> str:
     return str(folder)
 
 
-def test_a_load_and_a_later_merge_show_in_a_drill_down(tmp_path):
+def test_a_load_and_a_sound_merge_show_in_a_drill_down_and_an_offending_merge_does_not(spark, tmp_path, caplog):
     first = raw_folder(tmp_path / "first", [line(1, 100), line(2, 200)])
     later = raw_folder(tmp_path / "later", [line(2, 250, updated_at=datetime(2023, 2, 1)), line(3, 1000)])
     processed, published, answer = (str(tmp_path / name) for name in ("processed", "published", "answer"))
+    offending = raw_folder(tmp_path / "offending", [line(4), line(5, -500, quantity=0, order_status="On Hold")])
 
-    assert main(["transform", first, processed]) == 0
+    assert main(["transform", first, processed, "--reconcile"]) == 0
+    assert "closing figures: total_rows=2, eligible_rows=2, revenue=300.00" in caplog.text
     assert main(["publish", processed, published]) == 0
+    assert main(["audit", published, "--layout", "release"]) == 0
+    assert main(["merge", offending, published]) == 1
+    assert current_release(spark, published).number == 1
     assert main(["merge", later, published]) == 0
     options = ["--layout", "release", "--depth", "1", "--measures", "revenue", "orders", "--output", answer]
     assert main(["drill", published, "dim_region", *options]) == 0
@@ -47,6 +53,13 @@ def test_validation_shows_every_result_before_it_fails(odd_dir, capsys):
     assert (shown.count("|ERROR"), shown.count("|WARNING")) == (57, 3)
 
 
+def test_an_audit_shows_every_result_before_it_fails(tmp_path, capsys):
+    assert main(["transform", raw_folder(tmp_path / "raw", [line(1, channel="Phone")]), str(tmp_path)]) == 0
+    assert main(["audit", str(tmp_path)]) == 1
+    shown = capsys.readouterr().out
+    assert (shown.count("|true"), shown.count("|false")) == (25, 1)
+
+
 def test_a_refresh_that_fails_validation_writes_no_report(tmp_path):
     repeated_key = raw_folder(tmp_path / "raw", [line(1), line(1)])
     assert main(["refresh", repeated_key, str(tmp_path / "work")]) == 1

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import csv
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,10 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tallystar.cleaning.star import clean_dimensions, clean_star
+from tallystar.cleaning.totals import LoadImbalance, load_stages, require_balance
 from tallystar.model import TABLES, SchemaError
-from tallystar.plans import queries, refresh
+from tallystar.plans import queries, refresh, reports
 from tallystar.plans.export import FILE_ORDER, write_fact_by_month
 from tallystar.plans.gate import publish_if_valid
+from tallystar.plans.merge import WITHHELD_CHANGES
 from tallystar.plans.quarantine import QUARANTINE, publish_with_quarantine
 from tallystar.plans.refresh import FAILED, OK, SKIPPED, Outcome, run_stages
 from tallystar.plans.transform import transform
@@ -23,7 +29,7 @@ from tallystar.sources.publication import current_release
 from tallystar.sources.zones import read_processed
 from tests.compare import assert_matches_sql, rows, stored_rows
 from tests.faults import Stop, stop
-from tests.landing import customer, day, first_members, line
+from tests.landing import customer, day, delivered, first_members, line, write_feed
 
 
 def report(folder: Path, name: str) -> list[dict[str, str]]:
@@ -78,6 +84,82 @@ def test_a_stopped_refresh_goes_on_from_its_first_unfinished_stage(spark, sound_
     assert_matches_sql(stages, "full_refresh", sound_dir)
 
 
+def test_a_stopped_refresh_starts_afresh_once_its_input_has_changed(spark, landing, tmp_path, monkeypatch):
+    folder = landing(**first_members(), sales_extract=[delivered(line(1))])
+    with monkeypatch.context() as stopping, pytest.raises(Stop):
+        stopping.setattr(refresh, "write_reports", stop)
+        queries.full_refresh(spark, folder, str(tmp_path))
+    write_feed(Path(folder) / "sales_extract.parquet", "sales_extract", [delivered(line(1))] * 2)
+    assert rows(queries.full_refresh(spark, folder, str(tmp_path)), "stage_number", "status", "items") == [
+        (1, OK, 2), (2, FAILED, 60), (3, SKIPPED, None), (4, SKIPPED, None)
+    ]
+
+
+def test_a_cancelled_job_is_no_failure_and_the_next_run_resumes_at_its_stage(spark, tmp_path):
+    def endless() -> Outcome:
+        spark.sparkContext.setJobGroup("endless", "runs until it is cancelled")
+        return Outcome(OK, spark.range(0, 10**15, 1, 1).where("hash(id) = 0").count())
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_stages, spark, {"first": lambda: Outcome(OK, 1), "second": endless}, str(tmp_path))
+        while not running.done():
+            time.sleep(0.2)
+            spark.sparkContext.cancelJobGroup("endless")
+    assert "cancelled" in str(running.exception())
+    resumed = run_stages(spark, {"first": stop, "second": lambda: Outcome(OK, 2)}, str(tmp_path))
+    assert resumed == {"first": Outcome(OK, 1), "second": Outcome(OK, 2)}
+
+
+@pytest.mark.parametrize(("moves", "old", "new"), [(0, 5, 0), (7, 0, 2)])
+def test_a_stop_never_leaves_old_and_new_reports_side_by_side(spark, empty_dir, tmp_path, monkeypatch, moves, old, new):
+    for name in reports.REPORT_SCHEMAS:
+        (tmp_path / f"{name}.csv").mkdir()
+        (tmp_path / f"{name}.csv" / "earlier.csv").touch()
+    steps = iter([reports.move] * moves)
+    monkeypatch.setattr(reports, "move", lambda *paths: next(steps, stop)(*paths))
+    with pytest.raises(Stop):
+        queries.write_kpi_reports(spark, empty_dir, str(tmp_path))
+    assert [len(list(tmp_path.glob(f"*.csv/{files}"))) for files in ("earlier.csv", "part-*")] == [old, new]
+
+
+def test_a_gate_refuses_tables_that_lack_a_column_which_no_check_reads(spark, sound_dir, tmp_path):
+    star = dict(clean_dimensions(landed_star(spark, sound_dir)))
+    with pytest.raises(SchemaError, match="fact_sales lacks declared columns: target_amount"):
+        publish_if_valid(spark, star | {"fact_sales": star["fact_sales"].drop("target_amount")}, str(tmp_path))
+
+
+def test_withheld_changes_supersede_nothing_and_a_second_merge_alters_no_line(spark, landing, tmp_path):
+    february, march = datetime(2023, 2, 1), datetime(2023, 3, 1)
+    changes = [line(1, 150, updated_at=february), line(1, -5, updated_at=march), line(3, 30), line(4, updated_at=None)]
+    stored = [line(1), line(2), line(2), line(5, quantity=0)]
+    folder = landing(**first_members(), fact_sales=stored, sales_extract=list(map(delivered, changes)))
+    for expected in [(100, 180, "RED", 1, 1, 2, 2), (180, 180, "RED", 0, 0, 2, 2)]:
+        assert rows(queries.merge_after_gate(spark, folder, str(tmp_path)))[0] == ("KPI-001", *expected)
+    withheld = current_release(spark, str(tmp_path / "published"))[WITHHELD_CHANGES]
+    assert rows(withheld, "source_row", "reason") == [(2, "range.unit_price in [0.01, None]"), (4, "no_time_of_change")]
+
+
+def test_a_load_that_loses_a_line_does_not_balance(spark, sound_dir):
+    raw = raw_star(spark, sound_dir)
+    processed = dict(clean_star(raw))
+    processed["fact_sales"] = processed["fact_sales"].where("sales_key <> 7")
+    with pytest.raises(LoadImbalance, match="line_count of raw differs by 1"):
+        require_balance(load_stages(raw["fact_sales"], processed))
+
+
+def test_a_transform_reads_dates_in_the_formats_it_is_given(spark, landing, tmp_path):
+    tables = first_members() | {
+        "dim_date": [day("2023-01-15", full_date="15.1.2023")],
+        "sales_extract": [delivered(line(1), created_at="14/01/2023 09:30")],
+    }
+    formats = {"full_date": ["d.M.yyyy"], "created_at": ["dd/MM/yyyy", "dd/MM/yyyy HH:mm"], "updated_at": ["d.M.yyyy"]}
+    transform(spark, raw_star(spark, landing(**tables)), str(tmp_path), date_formats=formats)
+    processed = read_processed(spark, str(tmp_path))
+    assert rows(processed["dim_date"], "full_date") == [(date(2023, 1, 15),)]
+    times = rows(processed["fact_sales"], "created_at", "updated_at")
+    assert times == [(datetime(2023, 1, 14, 9, 30), datetime(2023, 1, 15, 12))]
+
+
 def test_an_error_skips_the_later_stages_and_the_next_run_starts_afresh(spark, tmp_path):
     stages = {"first": lambda: Outcome(OK, 1, 0), "second": lambda: 1 / 0, "third": stop}
     assert run_stages(spark, stages, str(tmp_path)) == {

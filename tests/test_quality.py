@@ -8,12 +8,13 @@ import pytest
 
 from tallystar.cleaning.star import reporting_star
 from tallystar.model import SchemaError
-from tallystar.quality import audits, checks, repairs
+from tallystar.quality import audits, checks, queries, repairs
+from tallystar.quality.acceptance import ACCEPTANCE_BOUNDS, acceptance
 from tallystar.quality.conformance import schema_conformance
 from tallystar.quality.suites import GATE_CHECKS
 from tallystar.sources.feeds import landed_star
 from tests.compare import rows
-from tests.landing import customer, employee, first_members, line, product
+from tests.landing import customer, day, employee, first_members, line, product
 
 
 def test_the_gate_has_sixty_distinct_checks_of_which_three_only_warn():
@@ -69,15 +70,16 @@ def test_null_is_a_value_and_a_line_number_of_its_own_in_an_order(spark, landing
 
 def test_a_sale_is_premature_only_before_a_known_start_date(spark, landing):
     tables = first_members() | {
-        "fact_sales": [line(1), line(2, date_key=None)],
+        "dim_date": [day("2023-01-15"), day("2023-01-18")],
+        "fact_sales": [line(1), line(2, date_key=None), line(3, date_key=20230118)],
         "dim_product": [product(1, launch_date="2023-01-18")],
         "dim_customer": [customer(1, acquisition_date="2023-01-15")],
         "dim_employee": [employee(1, hire_date="unknown")],
     }
     assert rows(audits.premature_sales(reporting_star(spark, landing(**tables)))) == [
-        ("acquisition_date", 1, 0, 0, True),
+        ("acquisition_date", 2, 0, 0, True),
         ("hire_date", 0, 0, None, True),
-        ("launch_date", 1, 1, -3, False),
+        ("launch_date", 2, 1, -3, False),
     ]
 
 
@@ -88,3 +90,26 @@ def test_conformance_names_a_missing_table_or_column(spark, sound_dir):
     del star["dim_region"]
     with pytest.raises(SchemaError, match="dim_region is missing"):
         schema_conformance(star)
+
+
+def test_every_invalid_quarter_is_named(spark, landing):
+    labels = [f"X{number:03d}" for number in range(130)]
+    calendar = [day("2023-01-15", date_key=key, quarter=label) for key, label in enumerate(labels)]
+    results = queries.dq_suite_date(spark, landing(dim_date=calendar)).where("NOT passed")
+    assert rows(results, "message") == [(f"130 unknown values of quarter: {', '.join(labels)}",)]
+
+
+def test_each_acceptance_test_can_fail(frame):
+    kpis = [("KPI-001", 0.0), ("KPI-002", 100.01), ("KPI-004", -1.0), ("KPI-005", None), ("KPI-007", -0.01)]
+    star = {
+        "fact_sales": frame("order_status string, is_revenue_eligible boolean", [("Cancelled", True)] * 999),
+        "dim_date": frame("date_key bigint", []),
+    }
+    reports = {
+        "kpi_results": frame("kpi_id string, value double", kpis),
+        "kpi_monthly_trend": frame("year int", [(2023,)] * 11),
+        "top_products": frame("position int", []),
+        "regional_performance": frame("revenue_share_pct double", [(60.0,), (38.99,)]),
+    }
+    observed = [999, 0, 999, 5, 0, 100.01, -1, None, -0.01, 11, 0, 98.99]
+    assert rows(acceptance(star, reports)) == sorted(zip(ACCEPTANCE_BOUNDS, observed, [False] * 12))
