@@ -6,6 +6,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallystar.crosscheck import has_sql
 from tallystar.registry import named_queries
@@ -17,6 +18,23 @@ QUERIES = named_queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes():
+    """Holds the plan of every table that a job writes along the way to the same rule as its result."""
+
+    def guarded(write):
+        def check_and_write(writer, *arguments, **options):
+            assert not UNSCALABLE.findall(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "save"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
+        yield
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected comparisons, started side by side: one small query leaves most cores idle."""
