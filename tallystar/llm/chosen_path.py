@@ -12,13 +12,16 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 
 Two sets may meet in many buckets, but only the first of those answers for them. Pairs therefore need
 no deduplication, and :func:`similarity_classes` never shuffles a pair at all.
+
+A huge group of near copies would still take time by the square of its size. Its sets are first compared
+with one central set. Those close to it form a *core*, whose links are known without comparing them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import count, groupby, islice
 from operator import attrgetter
@@ -35,7 +38,7 @@ from tallystar.llm.batches import Batches, map_batches, slices
 from tallystar.llm.documents import identified, only, whole_text
 from tallystar.llm.shingles import SIGNATURE_WORDS, SKETCH_SIZE, overlaps, shingle_sets, sketches
 from tallystar.operators.graph import components
-from tallystar.operators.keys import union_all
+from tallystar.operators.keys import union_all, with_group_totals
 from tallystar.sources.storage import materialize, materialize_counted
 
 # A bucket is split only if that is expected to leave at most this share of its comparisons.
@@ -55,7 +58,7 @@ class ChosenPath:
 
     A pair exactly at the threshold is found with a probability of at least ``recall``, and a more
     similar one with a higher. No link is ever false. ``block_sets`` and ``block_shingles`` say what a
-    small bucket is, and so bound the memory of a task.
+    small bucket is, and so bound the memory of a task. A core is sought beyond ``huge_blocks`` blocks.
     """
 
     threshold: float = 0.8
@@ -63,6 +66,7 @@ class ChosenPath:
     recall: float = 0.9999
     block_sets: int = 500
     block_shingles: int = 1_000_000
+    huge_blocks: int = 16
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.width > 0):
@@ -156,6 +160,11 @@ def _per_bucket(rows: DataFrame, *aggregates: str) -> DataFrame:
     return rows.groupBy(F.col("path").alias("key")).agg(*map(F.expr, ("min(path) AS path", *aggregates))).drop("key")
 
 
+def _blocks(join: ChosenPath) -> str:
+    """SQL for the number of blocks that a bucket of so many ``members`` and ``shingles`` is cut into."""
+    return f"int(least(members, ceil(greatest(members / {join.block_sets}, shingles / {join.block_shingles}))))"
+
+
 def _final_buckets(sets: DataFrame, join: ChosenPath) -> DataFrame:
     """The ``node``, ``path`` and number of ``blocks`` for each set in a bucket where splitting ends."""
     # Two sets agree in a signature bit with probability (1 + similarity) / 2, so the squared bias of the
@@ -182,26 +191,57 @@ def _final_buckets(sets: DataFrame, join: ChosenPath) -> DataFrame:
         if depth == 0:
             rows = materialize(rows.join(sets.select("node", "tokens"), "node"), "crowded")
         rows = _split(rows, join)
-    blocks = f"int(least(members, ceil(greatest(members / {join.block_sets}, shingles / {join.block_shingles}))))"
-    return union_all(part.selectExpr("node", "path", f"{blocks} AS blocks") for part in final)
+    return union_all(part.selectExpr("node", "path", f"{_blocks(join)} AS blocks") for part in final)
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
-    """The texts that each tile must compare, tile after tile.
+def _in_blocks(buckets: DataFrame, cores: DataFrame | None) -> DataFrame:
+    """Each set's ``own`` block in each of its buckets, and how many of the first blocks are its ``rivals``.
+
+    The largest core of a bucket gets blocks of its own after the others, and those meet only the others.
+    """
+    if cores is None:
+        return buckets.selectExpr("*", "pmod(hash(node), blocks) AS own", "blocks AS rivals", "bigint(NULL) AS core")
+    members = buckets.join(cores.select("node", "core"), "node", "left")
+    largest = _per_bucket(
+        members.groupBy("path", "core").count(),
+        "max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest",
+        "sum(count) AS members",
+    )
+    return members.join(largest, "path").selectExpr(
+        "*",
+        "int(ceil(blocks * zeroifnull(largest.count) / members)) AS core_blocks",
+        "int(ceil(blocks * (members - zeroifnull(largest.count)) / members)) AS loose_blocks",
+        "if(core = largest.core, loose_blocks + pmod(hash(node), core_blocks), pmod(hash(node), loose_blocks)) AS own",
+        "if(core = largest.core, loose_blocks, loose_blocks + core_blocks) AS rivals",
+    )
+
+
+def _with_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of tiles with their texts, tile after tile."""
+    return (
+        _texts(docs).join(members.hint("shuffle_hash"), ["doc_id", "fingerprint"])
+        .dropDuplicates(["doc_id", "fingerprint", "tile", "side"])
+        .repartition("tile")
+        .sortWithinPartitions("tile", "doc_id", "fingerprint")
+    )
+
+
+def _tiles(docs: DataFrame, sets: DataFrame, blocks: DataFrame, join: ChosenPath) -> DataFrame:
+    """The texts that each tile must compare.
 
     A tile pairs the block on ``side`` -1 with that on side 1, or has one block on side 0. A text goes only
-    to tiles that answer for a pair of it whose signatures are close.
+    to tiles that answer for a pair of it whose signatures are close. A core counts as the earliest bucket.
     """
-    buckets = F.sort_array(F.collect_set(F.struct("path", "blocks"))).alias("buckets")
+    buckets = F.sort_array(F.collect_set(F.struct("path", "own", "rivals"))).alias("buckets")
     members = (
-        _final_buckets(sets, join).groupBy("node").agg(buckets)
+        blocks.where("rivals > 0").groupBy("node").agg(buckets, F.collect_set("core").alias("cores"))
         .join(sets.select("node", "doc_id", "fingerprint", "copies", "signature"), "node")
         .selectExpr("*", "posexplode(buckets) AS (place, bucket)")
-        .selectExpr("*", "pmod(hash(node), bucket.blocks) AS own", "explode(sequence(0, bucket.blocks - 1)) AS other")
+        .selectExpr("*", "bucket.own", "explode(sequence(0, bucket.rivals - 1)) AS other")
         .selectExpr(
             "xxhash64(bucket.path, least(own, other), greatest(own, other)) AS tile",
             "int(sign(own - other)) AS side",
-            "slice(buckets.path, 1, place) AS earlier",
+            "concat(cores, slice(buckets.path, 1, place)) AS earlier",
             *("node", "doc_id", "fingerprint", "copies", "signature"),
         )
     )
@@ -211,13 +251,7 @@ def _tiles(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
         "a.tile = b.tile AND a.side = -b.side AND a.node <> b.node"
         f" AND {distance} <= {join.max_distance} AND NOT arrays_overlap(a.earlier, b.earlier)"
     )
-    wanted = members.alias("a").join(members.alias("b"), is_candidate, "left_semi").drop("signature")
-    return (
-        _texts(docs).join(wanted.hint("shuffle_hash"), ["doc_id", "fingerprint"])
-        .dropDuplicates(["doc_id", "fingerprint", "tile"])
-        .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id", "fingerprint")
-    )
+    return _with_texts(docs, members.alias("a").join(members.alias("b"), is_candidate, "left_semi").drop("signature"))
 
 
 _Report = Callable[[list[_Member], np.ndarray], Iterator[tuple]]
@@ -263,6 +297,55 @@ def _each_member(tile: list[_Member], similarity: np.ndarray) -> Iterator[tuple]
         yield tile[index].node, tile[index].doc_id, tile[lowest[index]].doc_id, partners[index]
 
 
+def _each_follower(tile: list[_Member], similarity: np.ndarray) -> Iterator[tuple]:
+    """Each member that is linked to the tile's one member on side -1, with that one."""
+    centre = next(index for index, member in enumerate(tile) if member.side < 0)
+    for index in np.flatnonzero(similarity[centre]):
+        yield tile[index].node, tile[index].doc_id, tile[index].copies, tile[centre].node, tile[centre].doc_id
+
+
+def _cores(docs: DataFrame, sets: DataFrame, huge: DataFrame, join: ChosenPath) -> DataFrame:
+    """The sets of huge buckets that are linked to their centre, whose node names the ``core``.
+
+    The centre of a group is the set that lies in most of its buckets.
+    """
+    standings = with_group_totals(huge, ["node"], F.count("*").alias("standing"))
+    centres = huge.join(_per_bucket(standings, "max(struct(standing, node)) AS centre"), "path")
+    described = sets.select("node", "doc_id", "fingerprint", "copies", "size")
+    followers = centres.groupBy("node").agg(F.max("centre")["node"].alias("core")).join(described, "node")
+    followers = with_group_totals(followers, ["core"], F.count("*").alias("members"), F.sum("size").alias("shingles"))
+    followers = materialize(followers.selectExpr("*", f"pmod(hash(node), {_blocks(join)}) AS block"), "followers")
+    leaders = followers.selectExpr("core", "block", "core AS node").distinct().join(described, "node")
+    members = union_all(
+        rows.selectExpr(*described.columns, "xxhash64(core, block) AS tile", f"{side} AS side")
+        for rows, side in ((leaders, -1), (followers, 1))
+    )
+    tiles = _with_texts(docs, members.withColumn("earlier", F.array().cast("array<long>")))
+    schema = "node long, doc_id long, copies long, core long, reached long"
+    return materialize(_compare(tiles, join, _each_follower, schema), "cores")
+
+
+def _classes(docs: DataFrame, join: ChosenPath, core_similarity: float) -> DataFrame:
+    """The result of :func:`similarity_classes`, taking all sets of a core as linked to each other."""
+    rows, sets = _distinct_sets(docs, join)
+    buckets, cores, parts = _final_buckets(sets, join), None, []
+    huge = buckets.where(F.col("blocks") > join.huge_blocks)
+    if not huge.isEmpty():
+        cores = _cores(docs, sets, huge, replace(join, threshold=core_similarity))
+        sized_cores = with_group_totals(cores, ["core"], F.sum("copies").alias("documents"))
+        parts.append(sized_cores.selectExpr("node", "doc_id", "reached", "documents - copies AS links"))
+    tiles = _tiles(docs, sets, _in_blocks(buckets, cores), join)
+    parts.append(_compare(tiles, join, _each_member, "node long, doc_id long, reached long, links long"))
+    linked = materialize(union_all(parts), "links")
+    roots = components(linked.select("doc_id", "reached")).withColumnRenamed("node", "doc_id")
+    classes = (
+        sets.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(roots, "doc_id", "left")
+        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "zeroifnull(links) + copies - 1 AS n_links")
+    )
+    return rows.join(classes, "digest").drop("digest")
+
+
 def similar_pairs(docs: DataFrame, join: ChosenPath = ChosenPath()) -> tuple[DataFrame, DataFrame]:
     """Every link between two different sets, and which set each document has.
 
@@ -271,7 +354,8 @@ def similar_pairs(docs: DataFrame, join: ChosenPath = ChosenPath()) -> tuple[Dat
     ``n * (n - 1) / 2`` links, so prefer :func:`similarity_classes`, which also defines the odd cases.
     """
     rows, sets = _distinct_sets(docs, join)
-    pairs = _compare(_tiles(docs, sets, join), join, _each_pair, "doc_a long, doc_b long, jaccard double")
+    tiles = _tiles(docs, sets, _in_blocks(_final_buckets(sets, join), None), join)
+    pairs = _compare(tiles, join, _each_pair, "doc_a long, doc_b long, jaccard double")
     return pairs, rows.join(sets.selectExpr("digest", "doc_id AS representative"), "digest").drop("digest")
 
 
@@ -282,18 +366,11 @@ def similarity_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Data
     same words, so null, empty and blank texts form one class. A repeated row is a copy of itself, rows
     that share an id share their class, and rows without an id are left out.
     """
-    rows, sets = _distinct_sets(docs, join)
-    linked = _compare(_tiles(docs, sets, join), join, _each_member, "node long, doc_id long, lowest long, links long")
-    linked = materialize(linked, "links")
-    roots = components(linked.select("doc_id", "lowest")).withColumnRenamed("node", "doc_id")
-    classes = (
-        sets.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(roots, "doc_id", "left")
-        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "zeroifnull(links) + copies - 1 AS n_links")
-    )
-    return rows.join(classes, "digest").drop("digest")
+    # Jaccard distance is a metric: sets within half the allowed distance of one centre are all linked.
+    return _classes(docs, join, core_similarity=(1 + join.threshold) / 2)
 
 
 def drop_near_copies(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """The document with the lowest id in each class, with all its columns. Of a repeated row one stays."""
-    return only(docs, similarity_classes(docs, join).where("doc_id = class_id"))
+    # No links are counted here, so a core may hold every set that is linked to its centre.
+    return only(docs, _classes(docs, join, core_similarity=join.threshold).where("doc_id = class_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallystar.llm import shingles
+from tallystar.llm import chosen_path, shingles
 from tallystar.llm.chosen_path import ChosenPath, drop_near_copies, similar_pairs, similarity_classes
 from tallystar.llm.queries import near_copy_classes
 from tests.compare import assert_same_rows, rows
@@ -56,7 +56,11 @@ def texts() -> dict[int, str | None]:
 
 @pytest.mark.parametrize(
     "join",
-    [ChosenPath(), ChosenPath(block_sets=12, block_shingles=3000), ChosenPath(0.6, 3, recall=0.99999, block_sets=60)],
+    [
+        ChosenPath(),
+        ChosenPath(block_sets=12, block_shingles=3000, huge_blocks=2),
+        ChosenPath(0.6, 3, recall=0.99999, block_sets=60),
+    ],
 )
 def test_classes_and_links_are_those_of_all_pairs_however_buckets_are_split(documents, texts, join):
     assert rows(similarity_classes(documents(texts.items()), join)) == all_classes(texts, join)
@@ -73,6 +77,25 @@ def test_each_pair_of_representatives_comes_once_with_its_exact_similarity(docum
     assert_same_rows(pairs.collect(), [(*pair, value) for pair, value in links.items() if chosen.issuperset(pair)])
 
 
+def test_a_wider_core_keeps_the_same_documents(documents, texts):
+    left = drop_near_copies(documents(texts.items()), ChosenPath(block_sets=20, huge_blocks=1))
+    assert rows(left, "doc_id") == sorted({(class_id,) for _, class_id, _ in all_classes(texts)})
+
+
+def test_a_huge_group_of_close_copies_is_compared_only_with_its_centre(documents, monkeypatch):
+    with_texts, shipped = chosen_path._with_texts, []
+
+    def counting(docs, members):
+        shipped.append(members.count())
+        return with_texts(docs, members)
+
+    monkeypatch.setattr(chosen_path, "_with_texts", counting)
+    docs = documents((doc_id, f"{prose(0, 300)} page{doc_id}") for doc_id in range(2000))
+    classes = similarity_classes(docs, ChosenPath(block_sets=50))
+    assert set(rows(classes, "class_id", "n_links")) == {(0, 1999)}
+    assert shipped == [2000 + 2000 // 50, 0]
+
+
 def test_repeated_rows_shared_ids_and_missing_ids_have_their_stated_results(documents):
     one, other = prose(1, 200), prose(2, 200)
     table = [(5, one), (5, one), (6, edited(one, 0, 1)), (6, other), (7, edited(other, 0, 1)), (None, one), (8, "x")]
