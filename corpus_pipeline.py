@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.llm.byte_bpe import Vocabulary, encode
 from tallystar.llm.chosen_path import drop_near_copies
 from tallystar.llm.curriculum import in_training_order, ramped_schedules
+from tallystar.llm.documents import written_order
 from tallystar.llm.exact_dedup import drop_copies
 from tallystar.llm.line_cleaning import clean_documents
 from tallystar.llm.queries import BYTE_RANKS, read_documents, tokenizer_file
@@ -45,14 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null text.
-
-    Spark reads files in any order, so ``sequence`` records where a row lay in them. Sorting by it
-    restores the training order.
-    """
-    shard = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int")
-    byte, row = F.input_file_block_start().alias("byte"), F.monotonically_increasing_id().alias("row")
-    rows = docs.select("doc_id", "source", "text", F.struct(shard.alias("shard"), byte, row).alias("sequence"))
+    """Give every row its token ids, none for a null text. Sorting by ``sequence`` restores the training order."""
+    rows = docs.select("doc_id", "source", "text", written_order(docs).alias("sequence"))
     return encode(rows, Vocabulary.from_file(tokenizer_file(BYTE_RANKS)), keep=["doc_id", "source", "sequence"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,22 @@ def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return listed.dropDuplicates(["doc_id", "text"]).select(*map(named, docs.columns))
 
 
+def written_order(docs: DataFrame) -> Column:
+    """A struct that sorts rows as they were written, although Spark reads a table's files in any order.
+
+    Rows that do not come straight from files sort as they stand.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        file = F.expr("struct('' AS file_name, 0L AS file_block_start)")
+    return F.struct(
+        F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int").alias("shard"),
+        file["file_block_start"].alias("byte"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def named(column: str) -> Column:
     """A column by its literal name, even if that holds dots or backticks."""
     return F.col("`" + column.replace("`", "``") + "`")

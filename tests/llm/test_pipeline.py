@@ -45,6 +45,11 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(results, name):
     assert results[name, False] == (columns, {})
 
 
+def test_the_last_stage_also_takes_rows_that_are_joined_from_several_files(spark, sample_folder):
+    docs, labels = (spark.read.parquet(f"{sample_folder}/{name}.parquet") for name in ("documents", "labels"))
+    assert STAGES[-1][1](spark, docs.join(labels, "doc_id"), "unused").count() == labels.count()
+
+
 def test_the_decisions_of_all_stages_show_in_the_tokens_and_their_order(spark, documents, tmp_path):
     clean = [(doc_id, prose(doc_id, 120), "web" if doc_id % 5 else "books") for doc_id in range(10, 50)]
     raw = [
