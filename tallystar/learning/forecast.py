@@ -57,8 +57,9 @@ def forecast_revenue(star: Star, origins: Sequence[date], horizon: int = 6) -> D
         actuals.withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.months_between("origin", "month_start").cast("int"))
         .where("age >= 1")
+        .withColumn("staleness", F.col("age") - F.min("age").over(Window.partitionBy("origin")))
     )
-    weight = F.greatest(F.sum(F.col("revenue") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE)), F.lit(0.0))
+    weight = F.greatest(F.sum(F.col("revenue") * F.pow(0.5, F.col("staleness") / SHARE_HALF_LIFE)), F.lit(0.0))
     shares = (
         history.groupBy("origin", "region")
         .agg(weight.alias("weight"), F.min("month_start").alias("first_month"))
