@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import string
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,19 @@ _BYTE_CLASS[list(string.whitespace.encode())] = _SPACE
 _BYTE_CLASS[[0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_SPACE
 
 
+@cache
+def _too_new() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows from a later Unicode version than ``tiktoken`` has.
+
+    Rank files belong to that library, and it splits such characters as it does symbols.
+    """
+    classes, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known_here = "".join(regex.findall(f"{classes}+", everything))
+    matcher = tiktoken.Encoding("classes", pat_str=classes, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known_here).difference(bytes(matcher.encode_ordinary(known_here)).decode())
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut texts at places that no match spans, so that the pattern runs once per distinct chunk.
 
@@ -72,6 +86,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self.ranks = dict(ranks)
+        self._too_new = _too_new()
 
     @classmethod
     def from_file(cls, path: str | Path) -> Vocabulary:
@@ -105,8 +120,14 @@ class Vocabulary:
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._merges.to_numpy()[self._merges.index.get_indexer(left << 32 | right)]
 
+    def _matches(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return SPLIT_PATTERN.findall(text)
+        masked = "".join("?" if character in self._too_new else character for character in text)
+        return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(masked)]
+
     def _encode_chunks(self, chunks: list[bytes]) -> np.ndarray:
-        matches = [match.encode() for chunk in chunks for match in SPLIT_PATTERN.findall(chunk.decode())]
+        matches = [match.encode() for chunk in chunks for match in self._matches(chunk.decode())]
         data, offsets = flat_bytes(pa.array(matches, pa.binary()))
         lengths = np.diff(offsets)
         apart = (lengths > _IN_STEP_BYTES) | np.fromiter(map(self.ranks.__contains__, matches), bool)

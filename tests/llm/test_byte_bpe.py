@@ -40,6 +40,13 @@ def test_ids_are_those_of_the_library(file):
     assert encoded(vocabulary, texts) == library_for(vocabulary).encode_ordinary_batch(texts)
 
 
+def test_characters_from_all_of_unicode_are_split_as_the_library_splits_them(vocabulary):
+    characters = [chr(code) for code in range(0, 0x40000, 13) if not 0xD800 <= code < 0xE000]
+    texts = [f"{character}'s 1{character}.\n\n{character}" for character in characters]
+    library = library_for(vocabulary)
+    assert encoded(vocabulary, texts) == list(map(library.encode_ordinary, texts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_both_kinds_of_tree_merge_the_leftmost_lowest_pair_whatever_the_ranks(seed):
     rng = random.Random(seed)
