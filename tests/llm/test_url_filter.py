@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tallystar.llm.__main__ import main
 from tallystar.llm.queries import URL_RULES
 from tallystar.llm.url_filter import MAX_TRIE_BYTES, judge_urls
 from tests.compare import in_order, physical_plan, rows
@@ -82,3 +83,9 @@ def test_empty_tables_and_incomplete_rules_have_their_stated_results(frame, page
     assert verdicts([(1, "http://a.org"), (2, None)], incomplete) == [(None, "allow"), ("a.org", "block")]
     with pytest.raises(ValueError, match="allow or block"):
         verdicts([], [(None, "a.org", "/")])
+
+
+def test_the_command_line_writes_a_verdict_for_every_page(spark, sample_folder, tmp_path):
+    main(["urls", sample_folder, str(tmp_path / "verdicts")])
+    written, pages = (spark.read.parquet(path) for path in (f"{tmp_path}/verdicts", f"{sample_folder}/pages.parquet"))
+    assert rows(written, "page_id") == rows(pages, "page_id")
