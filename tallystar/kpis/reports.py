@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -101,12 +101,14 @@ def regional_performance(star: Star) -> DataFrame:
     )
 
 
-def kpi_reports(star: Star, catalog: Sequence[Kpi] = CATALOG) -> Mapping[str, DataFrame]:
+def kpi_reports(star: Star, catalog: Sequence[Kpi] = CATALOG, without: Collection[str] = ()) -> Mapping[str, DataFrame]:
     """The scorecard and its four reports, by the names they are delivered under.
 
-    One stored pass gives the revenue per product, customer and rep to the scorecard and both top lists.
+    One stored pass over products, customers and reps serves the scorecard and both top lists. Nothing is
+    prepared for the reports in ``without``.
     """
-    stored = revenue_by_keys(star, ["product_key", "customer_key", "employee_key"])
+    ranked = ["product_key"] if "top_customers" in without else ["product_key", "customer_key"]
+    stored = revenue_by_keys(star, ranked, counted=["customer_key", "employee_key"])
     builders = {
         "kpi_results": lambda: scorecard(star, catalog, stored),
         "kpi_monthly_trend": lambda: monthly_trend(star),
@@ -114,4 +116,4 @@ def kpi_reports(star: Star, catalog: Sequence[Kpi] = CATALOG) -> Mapping[str, Da
         "top_customers": lambda: top_customers(star, stored=stored),
         "regional_performance": lambda: regional_performance(star),
     }
-    return LazyTables(builders, lambda name: builders[name]())
+    return LazyTables((name for name in builders if name not in without), lambda name: builders[name]())

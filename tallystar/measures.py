@@ -19,7 +19,7 @@ from tallystar.functions.sales import is_cancelled
 from tallystar.model import AMOUNT, DIM_DATE, DIMENSIONS, TOTAL, LazyTables, Star, Table
 from tallystar.operators.keys import lookup, members
 from tallystar.operators.series import growth_pct
-from tallystar.sources.storage import materialize
+from tallystar.sources.storage import fits_broadcast, materialize
 
 MONTH = ("year", "month_number")
 
@@ -165,6 +165,21 @@ def add_up(parts: DataFrame, by: Sequence[str | Column], measures: Iterable[str]
     return parts.groupBy(*by).agg(*(TOTALS[name].over_parts(name) for name in totals_behind(measures)))
 
 
+def _counted_apart(labelled: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """:func:`aggregate` with the distinct counts in a pass of their own.
+
+    Spark copies every line once per distinct count. Here the copies carry no sums and, if the groups are
+    few enough to broadcast, a group's number in place of its labels.
+    """
+    counts = [name for name in totals if TOTALS[name].distinct]
+    sums = aggregate(labelled, by, ["line_count", *(name for name in totals if name not in counts)])
+    groups = sums.withColumns({"_labels": F.struct(*by), "_number": F.monotonically_increasing_id()})
+    groups = materialize(groups, "groups")
+    lines, numbers = labelled.withColumn("_labels", F.struct(*by)), groups.select("_labels", "_number")
+    lines, group = (lines.join(numbers, "_labels"), "_number") if fits_broadcast(numbers) else (lines, "_labels")
+    return groups.join(aggregate(lines, [group], counts), group).select(*by, *totals)
+
+
 def totals_by(
     star: Star, by: Sequence[str], measures: Sequence[str], lines: DataFrame | None = None
 ) -> DataFrame:
@@ -176,7 +191,16 @@ def totals_by(
     lines = eligible_lines(star) if lines is None else lines
     owners = _owners(lines, by)
     growing = [dimension for dimension in owners if dimension.grows]
-    if not owners or len(growing) > 1 or any(TOTALS[name].distinct for name in totals_behind(measures)):
+    totals = totals_behind(measures)
+    counts = sum(TOTALS[name].distinct for name in totals)
+    if growing and counts > 1:
+        columns = dict.fromkeys([*by, *(TOTALS[name].column for name in totals if name != "line_count")])
+        labelled = with_attributes(lines, star, by).select(*columns)
+        if not all(fits_broadcast(star[table.name].select(table.key, *owners[table])) for table in growing):
+            # Stored, the lines are shuffled to meet their dimensions once and not once per pass.
+            labelled = materialize(labelled, "labelled-lines")
+        return _counted_apart(labelled, by, totals)
+    if not owners or len(growing) > 1 or counts:
         return aggregate(with_attributes(lines, star, by), by, measures)
     joined_last = (growing or list(owners))[0]
     others = [attribute for attribute in by if attribute not in owners[joined_last]]
@@ -185,12 +209,22 @@ def totals_by(
     return add_up(with_attributes(parts, star, by), by, measures)
 
 
-def revenue_by_keys(star: Star, keys: Sequence[str]) -> Mapping[str, DataFrame]:
-    """For each key column its non-null values with their eligible revenue, stored by one pass on first use."""
-    lines = eligible_lines(star)
-    sums = lines.groupingSets([[key] for key in keys], *keys).agg(TOTALS["revenue"].over(lines).alias("revenue"))
+def revenue_by_keys(star: Star, ranked: Sequence[str], counted: Sequence[str] = ()) -> Mapping[str, DataFrame]:
+    """For each key column its non-null values among the eligible lines, stored by one pass on first use.
+
+    The values of the ``ranked`` columns come with their revenue.
+    """
+    keys = list(dict.fromkeys([*ranked, *counted]))
+    uses = eligible_lines(star).select("sales_amount", F.posexplode(F.array(*keys)).alias("slot", "key"))
+    revenue = TOTALS["revenue"].over(uses, f"slot < {len(ranked)}").alias("revenue")
+    sums = uses.dropna(subset="key").groupBy("slot", "key").agg(revenue)
     stored = LazyTables(["sums"], lambda purpose: materialize(sums, purpose))
-    return LazyTables(keys, lambda key: stored["sums"].select(key, "revenue").dropna(subset=key))
+
+    def values_of(key: str) -> DataFrame:
+        values = stored["sums"].where(F.col("slot") == keys.index(key)).selectExpr(f"key AS {key}", "revenue")
+        return values if key in ranked else values.drop("revenue")
+
+    return LazyTables(keys, values_of)
 
 
 def looking_back(

@@ -25,7 +25,8 @@ written (dataset, keys, value, comparison) AS (
     WITH fact_sales AS (SELECT * FROM audience WHERE is_current)
     SELECT 'executive_tiles', ['revenue'], revenue::DOUBLE, prior_revenue::DOUBLE FROM periods
     UNION ALL SELECT 'executive_tiles', ['gross_margin_pct'], margin, prior_margin FROM periods
-    UNION ALL SELECT 'executive_tiles', ['target_attainment_pct'], 100 * revenue / nullif(target, 0), target FROM periods
+    UNION ALL
+    SELECT 'executive_tiles', ['target_attainment_pct'], 100 * revenue / nullif(target, 0), target FROM periods
     UNION ALL SELECT 'executive_tiles', ['avg_order_value'], order_value, prior_order_value FROM periods
     UNION ALL
     SELECT 'monthly_chart_series', [year::TEXT, month_number::TEXT], shown.revenue, all_months.growth_pct

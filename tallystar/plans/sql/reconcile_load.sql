@@ -1,6 +1,7 @@
 WITH staged AS (
     SELECT 'raw' AS reached, * FROM typed_lines
-    UNION ALL BY NAME SELECT reason AS reached, line.* FROM typed_lines AS line JOIN rejected_sales_lines USING (source_row)
+    UNION ALL BY NAME
+    SELECT reason AS reached, line.* FROM typed_lines AS line JOIN rejected_sales_lines USING (source_row)
     UNION ALL BY NAME SELECT 'written' AS reached, * FROM clean_fact_sales
     UNION ALL BY NAME SELECT if(is_revenue_eligible, 'eligible', 'cancelled') AS reached, * FROM clean_fact_sales
 )

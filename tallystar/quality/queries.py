@@ -90,7 +90,7 @@ def dq_premature_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve closing tests, over the stored order lines and their KPI reports."""
     star = reporting_star(spark, data_dir)
-    return acceptance(star, kpi_reports(star))
+    return acceptance(star, kpi_reports(star, without=["top_customers"]))
 
 
 def audit_processed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
