@@ -33,45 +33,37 @@ class Rule(NamedTuple):
     rule: str
 
 
-class _Node:
-    """A host or a folder. ``rules`` holds those that end here, by what follows their last slash."""
-
-    __slots__ = ("subdomains", "folders", "rules", "longest_stem")
-
-    def __init__(self) -> None:
-        self.subdomains: dict[str, _Node] = {}
-        self.folders: dict[str, _Node] = {}
-        self.rules: dict[str, Rule] = {}
-        self.longest_stem = -1
-
-
 class UrlTrie:
-    """A lookup takes time by the URL's labels and segments, whatever the number of rules."""
+    """A lookup takes time by the URL's labels and segments, whatever the number of rules.
+
+    Nodes are numbers and all edges lie in one table, so that a trie of any depth can be pickled.
+    """
 
     def __init__(self, rules: Iterable[tuple[str, str, Rule]]) -> None:
-        self._root = _Node()
+        self._children: dict[tuple[int, str], int] = {}
+        # The rules that end at a node, by what follows their last slash, and the lengths of those stems.
+        self._rules: dict[tuple[int, str], Rule] = {}
+        self._stem_lengths: dict[int, set[int]] = {}
         for host, path, rule in rules:
-            node = self._root
-            for label in reversed(host.split(".")):
-                node = node.subdomains.setdefault(label, _Node())
             *folders, stem = path.split("/")
-            for folder in folders:
-                node = node.folders.setdefault(folder, _Node())
-            node.rules[stem] = max(rule, node.rules.get(stem, rule))
-            node.longest_stem = max(node.longest_stem, len(stem))
+            node = 0
+            for edge in [f".{label}" for label in reversed(host.split("."))] + [f"/{folder}" for folder in folders]:
+                node = self._children.setdefault((node, edge), len(self._children) + 1)
+            self._rules[node, stem] = max(rule, self._rules.get((node, stem), rule))
+            self._stem_lengths.setdefault(node, set()).add(len(stem))
 
     def longest(self, host: str, path: str) -> Rule | None:
         """The greatest rule that fits."""
-        return max(self._fitting(host.split("."), path.split("/")), default=None)
+        return max(filter(None, self._fitting(host.split("."), path.split("/"))), default=None)
 
-    def _fitting(self, labels: list[str], segments: list[str]) -> Iterator[Rule]:
-        site = self._root
-        while labels and (site := site.subdomains.get(labels.pop())):
+    def _fitting(self, labels: list[str], segments: list[str]) -> Iterator[Rule | None]:
+        site = 0
+        while labels and (site := self._children.get((site, f".{labels.pop()}"))):
             node = site
             for segment in segments:
-                stems = (segment[:length] for length in range(min(len(segment), node.longest_stem) + 1))
-                yield from filter(None, map(node.rules.get, stems))
-                if not (node := node.folders.get(segment)):
+                for length in self._stem_lengths.get(node, ()):
+                    yield self._rules.get((node, segment[:length]))
+                if not (node := self._children.get((node, f"/{segment}"))):
                     break
 
 

@@ -73,12 +73,14 @@ def test_random_rules_with_ties_decide_as_trying_them_all_does(frame, pages, tri
 
 
 @both_ways
-def test_empty_tables_and_incomplete_rules_have_their_stated_results(frame, pages, trie_bytes):
+def test_empty_tables_and_odd_rules_have_their_stated_results(frame, pages, trie_bytes):
     def verdicts(table: list, rules: list) -> list[tuple]:
         return rows(judge_urls(pages(table), frame(RULES, rules), max_trie_bytes=trie_bytes), "rule", "verdict")
 
     assert verdicts([], URL_RULES) == []
     assert verdicts([(1, "http://a.org")], []) == [(None, "allow")]
+    deep = "/x" * 3000
+    assert verdicts([(1, f"http://a.org{deep}y")], [("block", "org", deep)]) == [(f"org{deep}", "block")]
     incomplete = [("block", "A.org", None), ("block", None, ""), ("block", "", "")]
     assert verdicts([(1, "http://a.org"), (2, None)], incomplete) == [(None, "allow"), ("a.org", "block")]
     with pytest.raises(ValueError, match="allow or block"):
