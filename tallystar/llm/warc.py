@@ -35,6 +35,7 @@ _FIELDS = {
 
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*\n?")
 _ROW_BYTES = 1024
+_LARGEST_VALUE = 1 << 31
 
 
 def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
@@ -53,6 +54,8 @@ def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
 def _read_record(stream: BinaryIO) -> dict[str, object]:
     fields = {name.lower(): value for name, value in _read_fields(stream)}
     length = int(fields.get("content-length", ""))
+    if not 0 <= length < _LARGEST_VALUE:
+        raise ValueError(f"a record cannot be {length} bytes long")
     block = stream.read(length)
     if len(block) != length:
         raise EOFError("the record is shorter than it says")
@@ -72,7 +75,7 @@ def _read_archive(content: bytes) -> Iterator[dict[str, object]]:
             if not line.startswith(b"WARC/"):
                 raise ValueError("a record must start with its version")
             yield _read_record(stream)
-    except (ValueError, OverflowError, EOFError, OSError, zlib.error) as fault:
+    except (ValueError, EOFError, OSError, zlib.error) as fault:
         yield {"record_type": "malformed", "payload": str(fault).encode()}
 
 

@@ -54,7 +54,8 @@ def test_an_archive_that_breaks_off_says_so(parsed):
     whole = response("first", "http://a/", 1)
     # Deliberately corrupted archives.
     broken = [whole + whole[:-8], whole + b"junk", gzip.compress(whole)[:-4], whole + b"WARC/1.1\r\n\r\n"]
-    assert rows(parsed(*broken, None, b""), "record_type") == [("malformed",)] * 4 + [("response",)] * 4
+    broken.append(gzip.compress(whole + b"WARC/1.1\r\nContent-Length: 1000000000000000\r\n\r\n"))
+    assert rows(parsed(*broken, None, b""), "record_type") == [("malformed",)] * 5 + [("response",)] * 5
 
 
 def test_spellings_of_one_address_share_a_canonical_form(frame):
