@@ -182,7 +182,7 @@ def _partition(spark: SparkSession, args: Namespace) -> bool:
 def _measure(spark: SparkSession, args: Namespace) -> bool:
     """Answer any measures by any attributes, under the dashboard's filters."""
     star = narrowed(_star(spark, args), _selection(args))
-    _deliver(measure_query(star, args.by, args.measures, args.include_cancelled), args.output)
+    _deliver(measure_query(star, args.by, args.measures, include_cancelled=args.include_cancelled), args.output)
     return True
 
 

@@ -245,7 +245,7 @@ def monthly_totals(star: Star, measures: Sequence[str], by: Sequence[str] = ())
 
 
 def measure_query(
-    star: Star, by: Sequence[str], measures: Sequence[str], include_cancelled: bool = False
+    star: Star, by: Sequence[str], measures: Sequence[str], *, include_cancelled: bool = False
 ) -> DataFrame:
     """Any measures by any attributes of the order lines or their dimensions.
 

@@ -62,7 +62,10 @@ def read_parquet(spark: SparkSession, table: str, path: str, types: Mapping[str,
         input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         file = input_file.fromPath(_locate(spark, unquote(stored_files[0]))[1], spark._jsc.hadoopConfiguration())
         with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-            require_columns(table, filter(reader.getFileMetaData().getSchema().containsField, types), types)
+            all_in_file = all(map(reader.getFileMetaData().getSchema().containsField, types))
+        if not all_in_file:
+            # The others may be partition columns, which only Spark's inference sees.
+            require_columns(table, map(str.lower, spark.read.parquet(path).columns), types)
     return rows
 
 

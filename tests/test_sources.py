@@ -97,6 +97,12 @@ def test_a_column_that_parquet_files_lack_is_named_and_not_read_as_null(spark, s
         read_processed(spark, str(tmp_path))["fact_sales"]
 
 
+def test_a_partition_column_does_not_count_as_missing(spark, sound_dir, tmp_path):
+    regions = read_feed(spark, sound_dir, "dim_region")
+    regions.write.parquet(str(tmp_path / "dim_region.parquet"), partitionBy="country")
+    assert rows(read_feed(spark, str(tmp_path), "dim_region"), *regions.columns) == rows(regions)
+
+
 def test_only_what_no_kept_release_needs_has_expired(spark, tmp_path):
     root = str(tmp_path)
     first = publish(spark, root, {"a": spark.range(1), "b": spark.range(1)})
