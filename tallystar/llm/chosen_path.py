@@ -14,29 +14,26 @@ Two sets may meet in many buckets, but only the first of those answers for them.
 no deduplication, and :func:`similarity_classes` never shuffles a pair at all.
 
 A huge group of near copies would still take time by the square of its size. Its sets are first compared
-with one central set. Those close to it form a *core*, whose links are known without comparing them.
+with their consensus. Those close to it form a *core*, whose links are known without comparing them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import count, groupby, islice
-from operator import attrgetter
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from tallystar.llm.batches import Batches, map_batches, slices
 from tallystar.llm.documents import identified, only, whole_text
-from tallystar.llm.shingles import SIGNATURE_WORDS, SKETCH_SIZE, overlaps, shingle_sets, sketches
+from tallystar.llm.shingles import SIGNATURE_WORDS, SKETCH_SIZE, shingle_sets, sketches
+from tallystar.llm.tiles import core_members, linked_members, linked_pairs, map_tiles
 from tallystar.operators.graph import components
 from tallystar.operators.keys import union_all, with_group_totals
 from tallystar.sources.storage import materialize, materialize_counted
@@ -47,6 +44,9 @@ _WORTH_SPLITTING = 0.8
 # Beyond this many runs, another branch per split is the cheaper way to more recall.
 _MOST_RUNS = 10
 
+# Sets of a huge group that vote on its consensus.
+_VOTERS = 9
+
 
 def _binomial(trials: int, chance: float) -> np.ndarray:
     return np.array([math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials + 1)])
@@ -106,18 +106,6 @@ class ChosenPath:
         return int(np.searchsorted(np.cumsum(distances), (1 + self.recall) / 2))
 
 
-class _Member(NamedTuple):
-    """A set in a tile, with the paths of the ``earlier`` buckets that hold it too."""
-
-    tile: int
-    node: int
-    doc_id: int
-    copies: int
-    side: int
-    earlier: np.ndarray
-    shingles: np.ndarray
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     """The ``fingerprint`` tells apart rows that share an id."""
     return identified(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("fingerprint"), whole_text())
@@ -216,21 +204,11 @@ def _in_blocks(buckets: DataFrame, cores: DataFrame | None) -> DataFrame:
     )
 
 
-def _with_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The members of tiles with their texts, tile after tile."""
-    return (
-        _texts(docs).join(members.hint("shuffle_hash"), ["doc_id", "fingerprint"])
-        .dropDuplicates(["doc_id", "fingerprint", "tile", "side"])
-        .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id", "fingerprint")
-    )
-
-
-def _tiles(docs: DataFrame, sets: DataFrame, blocks: DataFrame, join: ChosenPath) -> DataFrame:
-    """The texts that each tile must compare.
+def _tile_members(sets: DataFrame, blocks: DataFrame, join: ChosenPath) -> DataFrame:
+    """The sets that each tile must compare.
 
-    A tile pairs the block on ``side`` -1 with that on side 1, or has one block on side 0. A text goes only
-    to tiles that answer for a pair of it whose signatures are close. A core counts as the earliest bucket.
+    A set goes only to tiles that answer for a pair of it whose signatures are close. Its ``earlier`` marks
+    are its core and its buckets before this one.
     """
     buckets = F.sort_array(F.collect_set(F.struct("path", "own", "rivals"))).alias("buckets")
     members = (
@@ -251,91 +229,47 @@ def _tiles(docs: DataFrame, sets: DataFrame, blocks: DataFrame, join: ChosenPath
         "a.tile = b.tile AND a.side = -b.side AND a.node <> b.node"
         f" AND {distance} <= {join.max_distance} AND NOT arrays_overlap(a.earlier, b.earlier)"
     )
-    return _with_texts(docs, members.alias("a").join(members.alias("b"), is_candidate, "left_semi").drop("signature"))
-
-
-_Report = Callable[[list[_Member], np.ndarray], Iterator[tuple]]
-
-
-def _compare(tiles: DataFrame, join: ChosenPath, report: _Report, schema: str) -> DataFrame:
-    """The rows that ``report`` makes of each tile's members and similarities, which are 0 except for its own links."""
-    names = StructType.fromDDL(schema).names
-
-    def members(batches: Batches) -> Iterator[_Member]:
-        for batch in slices(batches):
-            columns = (batch[name].to_numpy(zero_copy_only=False) for name in _Member._fields[:-1])
-            yield from map(_Member, *columns, shingle_sets(batch["text"], join.width))
-
-    def links(tile: list[_Member]) -> Iterator[tuple]:
-        sizes, sides = np.array([(len(member.shingles), member.side) for member in tile]).T
-        shared = overlaps([member.shingles for member in tile])
-        similarity = shared / (sizes[:, None] + sizes - shared)
-        np.fill_diagonal(similarity, 0)
-        is_own = (sides[:, None] == -sides) & (overlaps([member.earlier for member in tile]) == 0)
-        return report(tile, np.where(is_own & (similarity >= join.threshold), similarity, 0))
-
-    def compared(batches: Batches) -> Batches:
-        rows = (row for _, tile in groupby(members(batches), attrgetter("tile")) for row in links(list(tile)))
-        while some := list(islice(rows, 10_000)):
-            yield pa.record_batch(dict(zip(names, map(np.array, zip(*some)))))
-
-    return map_batches(tiles, compared, schema)
-
-
-def _each_pair(tile: list[_Member], similarity: np.ndarray) -> Iterator[tuple]:
-    for first, second in zip(*np.nonzero(np.triu(similarity))):
-        yield tile[first].doc_id, tile[second].doc_id, similarity[first, second]
+    return members.alias("a").join(members.alias("b"), is_candidate, "left_semi").drop("signature")
 
 
-def _each_member(tile: list[_Member], similarity: np.ndarray) -> Iterator[tuple]:
-    """Each linked member with the documents it is linked to and the lowest that it reaches within the tile."""
-    linked, lowest = similarity > 0, np.arange(len(tile))
-    while not np.array_equal(reached := np.where(linked, lowest, lowest[:, None]).min(axis=1), lowest):
-        lowest = reached[reached]
-    partners = linked @ np.array([member.copies for member in tile])
-    for index in np.flatnonzero(partners):
-        yield tile[index].node, tile[index].doc_id, tile[lowest[index]].doc_id, partners[index]
+def _cores(docs: DataFrame, sets: DataFrame, huge: DataFrame, join: ChosenPath, all_linked: bool) -> DataFrame:
+    """The sets of huge buckets that are close to the consensus of their group, which names their ``core``.
 
-
-def _each_follower(tile: list[_Member], similarity: np.ndarray) -> Iterator[tuple]:
-    """Each member that is linked to the tile's one member on side -1, with that one."""
-    centre = next(index for index, member in enumerate(tile) if member.side < 0)
-    for index in np.flatnonzero(similarity[centre]):
-        yield tile[index].node, tile[index].doc_id, tile[index].copies, tile[centre].node, tile[centre].doc_id
-
-
-def _cores(docs: DataFrame, sets: DataFrame, huge: DataFrame, join: ChosenPath) -> DataFrame:
-    """The sets of huge buckets that are linked to their centre, whose node names the ``core``.
-
-    The centre of a group is the set that lies in most of its buckets.
+    The buckets of one group are told by the set that lies in most of them.
     """
     standings = with_group_totals(huge, ["node"], F.count("*").alias("standing"))
-    centres = huge.join(_per_bucket(standings, "max(struct(standing, node)) AS centre"), "path")
+    named = huge.join(_per_bucket(standings, "max(struct(standing, node)) AS foremost"), "path")
     described = sets.select("node", "doc_id", "fingerprint", "copies", "size")
-    followers = centres.groupBy("node").agg(F.max("centre")["node"].alias("core")).join(described, "node")
-    followers = with_group_totals(followers, ["core"], F.count("*").alias("members"), F.sum("size").alias("shingles"))
-    followers = materialize(followers.selectExpr("*", f"pmod(hash(node), {_blocks(join)}) AS block"), "followers")
-    leaders = followers.selectExpr("core", "block", "core AS node").distinct().join(described, "node")
+    grouped = named.groupBy("node").agg(F.max("foremost")["node"].alias("core"), F.count("*").alias("standing"))
+    grouped = materialize(grouped.join(described, "node"), "groups")
+
+    voters = F.array(*(F.max_by("node", F.struct("standing", F.hash("node", F.lit(seat)))) for seat in range(_VOTERS)))
+    sizes = F.count("*").alias("members"), F.sum("size").alias("shingles")
+    in_tiles = with_group_totals(grouped, ["core"], voters.alias("voters"), *sizes).selectExpr(
+        "*", f"xxhash64(core, pmod(hash(node), {_blocks(join)})) AS tile"
+    )
+    voting = in_tiles.select("tile", F.explode("voters").alias("node")).distinct().join(described, "node")
     members = union_all(
-        rows.selectExpr(*described.columns, "xxhash64(core, block) AS tile", f"{side} AS side")
-        for rows, side in ((leaders, -1), (followers, 1))
+        rows.selectExpr(*described.columns, "tile", f"{side} AS side", "CAST(array() AS array<bigint>) AS earlier")
+        for rows, side in ((voting, -1), (in_tiles, 1))
     )
-    tiles = _with_texts(docs, members.withColumn("earlier", F.array().cast("array<long>")))
-    schema = "node long, doc_id long, copies long, core long, reached long"
-    return materialize(_compare(tiles, join, _each_follower, schema), "cores")
+    report = partial(core_members, threshold=join.threshold, all_linked=all_linked)
+    return materialize(grouped.join(map_tiles(_texts(docs), members, join.width, report, "node long"), "node"), "cores")
 
 
-def _classes(docs: DataFrame, join: ChosenPath, core_similarity: float) -> DataFrame:
-    """The result of :func:`similarity_classes`, taking all sets of a core as linked to each other."""
+def _classes(docs: DataFrame, join: ChosenPath, count_links: bool) -> DataFrame:
+    """The result of :func:`similarity_classes`. Without ``n_links``, cores can be wider."""
     rows, sets = _distinct_sets(docs, join)
     buckets, cores, parts = _final_buckets(sets, join), None, []
     huge = buckets.where(F.col("blocks") > join.huge_blocks)
     if not huge.isEmpty():
-        cores = _cores(docs, sets, huge, replace(join, threshold=core_similarity))
-        sized_cores = with_group_totals(cores, ["core"], F.sum("copies").alias("documents"))
-        parts.append(sized_cores.selectExpr("node", "doc_id", "reached", "documents - copies AS links"))
-    tiles = _tiles(docs, sets, _in_blocks(buckets, cores), join)
-    parts.append(_compare(tiles, join, _each_member, "node long, doc_id long, reached long, links long"))
+        cores = _cores(docs, sets, huge, join, all_linked=count_links)
+        whole = with_group_totals(cores, ["core"], F.min("doc_id").alias("reached"), F.sum("copies").alias("documents"))
+        parts.append(whole.selectExpr("node", "doc_id", "reached", "documents - copies AS links"))
+    members = _tile_members(sets, _in_blocks(buckets, cores), join)
+    report = partial(linked_members, threshold=join.threshold)
+    schema = "node long, doc_id long, reached long, links long"
+    parts.append(map_tiles(_texts(docs), members, join.width, report, schema))
     linked = materialize(union_all(parts), "links")
     roots = components(linked.select("doc_id", "reached")).withColumnRenamed("node", "doc_id")
     classes = (
@@ -343,7 +277,7 @@ def _classes(docs: DataFrame, join: ChosenPath, core_similarity: float) -> DataF
         .join(roots, "doc_id", "left")
         .selectExpr("digest", "nvl(root, doc_id) AS class_id", "zeroifnull(links) + copies - 1 AS n_links")
     )
-    return rows.join(classes, "digest").drop("digest")
+    return rows.join(classes if count_links else classes.drop("n_links"), "digest").drop("digest")
 
 
 def similar_pairs(docs: DataFrame, join: ChosenPath = ChosenPath()) -> tuple[DataFrame, DataFrame]:
@@ -354,8 +288,9 @@ def similar_pairs(docs: DataFrame, join: ChosenPath = ChosenPath()) -> tuple[Dat
     ``n * (n - 1) / 2`` links, so prefer :func:`similarity_classes`, which also defines the odd cases.
     """
     rows, sets = _distinct_sets(docs, join)
-    tiles = _tiles(docs, sets, _in_blocks(_final_buckets(sets, join), None), join)
-    pairs = _compare(tiles, join, _each_pair, "doc_a long, doc_b long, jaccard double")
+    members = _tile_members(sets, _in_blocks(_final_buckets(sets, join), None), join)
+    report = partial(linked_pairs, threshold=join.threshold)
+    pairs = map_tiles(_texts(docs), members, join.width, report, "doc_a long, doc_b long, jaccard double")
     return pairs, rows.join(sets.selectExpr("digest", "doc_id AS representative"), "digest").drop("digest")
 
 
@@ -366,11 +301,9 @@ def similarity_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Data
     same words, so null, empty and blank texts form one class. A repeated row is a copy of itself, rows
     that share an id share their class, and rows without an id are left out.
     """
-    # Jaccard distance is a metric: sets within half the allowed distance of one centre are all linked.
-    return _classes(docs, join, core_similarity=(1 + join.threshold) / 2)
+    return _classes(docs, join, count_links=True)
 
 
 def drop_near_copies(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """The document with the lowest id in each class, with all its columns. Of a repeated row one stays."""
-    # No links are counted here, so a core may hold every set that is linked to its centre.
-    return only(docs, _classes(docs, join, core_similarity=join.threshold).where("doc_id = class_id"))
+    return only(docs, _classes(docs, join, count_links=False).where("doc_id = class_id"))

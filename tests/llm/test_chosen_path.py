@@ -82,18 +82,18 @@ def test_a_wider_core_keeps_the_same_documents(documents, texts):
     assert rows(left, "doc_id") == sorted({(class_id,) for _, class_id, _ in all_classes(texts)})
 
 
-def test_a_huge_group_of_close_copies_is_compared_only_with_its_centre(documents, monkeypatch):
-    with_texts, shipped = chosen_path._with_texts, []
+def test_a_huge_group_of_edited_copies_is_compared_only_with_its_consensus(documents, monkeypatch):
+    map_tiles, shipped = chosen_path.map_tiles, []
 
-    def counting(docs, members):
+    def counting(texts, members, *rest):
         shipped.append(members.count())
-        return with_texts(docs, members)
+        return map_tiles(texts, members, *rest)
 
-    monkeypatch.setattr(chosen_path, "_with_texts", counting)
-    docs = documents((doc_id, f"{prose(0, 300)} page{doc_id}") for doc_id in range(2000))
+    monkeypatch.setattr(chosen_path, "map_tiles", counting)
+    docs = documents((doc_id, edited(prose(0, 120), doc_id, 1)) for doc_id in range(2000))
     classes = similarity_classes(docs, ChosenPath(block_sets=50))
     assert set(rows(classes, "class_id", "n_links")) == {(0, 1999)}
-    assert shipped == [2000 + 2000 // 50, 0]
+    assert shipped[0] < 2500 and shipped[1:] == [0]
 
 
 def test_repeated_rows_shared_ids_and_missing_ids_have_their_stated_results(documents):
