@@ -7,10 +7,21 @@ from collections.abc import Sequence
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.sources.storage import scratch_folder
 
 
+def bounded_sample(rows: DataFrame, size: int, columns: Sequence[str], seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, those with the lowest seeded hash of some columns.
+
+    A limit alone would send ``size`` rows from every task to a single one. Rows whose hash is far too
+    high for the sample are therefore dropped first.
+    """
+    draw = F.xxhash64(F.lit(seed), *columns) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * size).orderBy(draw).limit(size)
+
+
 def fit_forest(examples: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int) -> str:
     """SQL over the ``features`` columns for the probability that ``label`` is 1.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.documents import whole_text
-from tallystar.llm.forest import fit_forest
+from tallystar.llm.forest import bounded_sample, fit_forest
 from tallystar.sources.storage import materialize_counted
 
 # Eight or more characters that are assigned to something, or sixteen or more of those that keys are made of.
@@ -136,7 +136,7 @@ def fit_secret_model(labelled: DataFrame, dictionary: Sequence[str], training: T
     Findings without a label are ignored. With none left, nothing is known to be false and all score 1.
     """
     findings = labelled.select("candidate", "path", "before", "after", "is_secret").where("is_secret IS NOT NULL")
-    sample = findings.orderBy(F.xxhash64(F.lit(training.seed), *findings.columns)).limit(training.max_findings)
+    sample = bounded_sample(findings, training.max_findings, findings.columns, training.seed)
     examples, features = _with_features(sample, dictionary)
     examples = examples.select(F.col("finding.is_secret").cast("double").alias("label"), *features)
     examples, any_examples = materialize_counted(examples, "labelled-findings")

@@ -12,7 +12,7 @@ import regex
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from tallystar.llm.forest import fit_forest
+from tallystar.llm.forest import bounded_sample, fit_forest
 from tallystar.llm.secret_scan import (
     CANDIDATE,
     SecretModel,
@@ -62,6 +62,12 @@ def test_held_out_findings_are_told_apart_by_text_neighbours_and_path(frame, mod
     assert sum((row.score >= 0.5) == row.is_secret for row in scored) >= 0.98 * len(scored)
 
 
+def test_a_sample_keeps_its_bound_and_is_the_same_however_rows_are_partitioned(spark):
+    samples = [rows(bounded_sample(spark.range(0, 5000, 1, parts), 100, ["id"])) for parts in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 100
+    assert bounded_sample(spark.range(60), 100, ["id"]).count() == 60
+
+
 def test_the_compiled_forest_gives_the_probabilities_of_the_fitted_one(spark):
     examples = spark.range(0, 400, 1, 2).selectExpr("sin(id) AS x", "cos(3 * id) AS y", "double(x * y > 0.1) AS label")
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(examples)
