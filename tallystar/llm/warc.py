@@ -6,10 +6,14 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
+from typing import Any, BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +37,9 @@ _FIELDS = {
     "payload_digest": "warc-payload-digest",
 }
 
+_VERSION_LINE = re.compile(rb"WARC/[\d.]+\s*")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*\n?")
+_READ_BYTES = 1 << 20
 _ROW_BYTES = 1024
 _LARGEST_VALUE = 1 << 31
 
@@ -68,30 +74,42 @@ def _read_record(stream: BinaryIO) -> dict[str, object]:
     return record
 
 
-def _read_archive(content: bytes) -> Iterator[dict[str, object]]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        for line in filter(bytes.strip, iter(stream.readline, b"")):
-            if not line.startswith(b"WARC/"):
+def _malformed(fault: Exception) -> dict[str, object]:
+    return {"record_type": "malformed", "payload": str(fault).encode()}
+
+
+def _read_records(stream: BinaryIO) -> Iterator[dict[str, object]]:
+    """A stretch that cannot be read is reported once, and ends at the next version line."""
+    damaged = False
+    for line in filter(bytes.strip, iter(partial(stream.readline, _READ_BYTES), b"")):
+        try:
+            if not _VERSION_LINE.fullmatch(line):
+                if damaged:
+                    continue
                 raise ValueError("a record must start with its version")
-            yield _read_record(stream)
-    except (ValueError, EOFError, OSError, zlib.error) as fault:
-        yield {"record_type": "malformed", "payload": str(fault).encode()}
+            record, damaged = _read_record(stream), False
+        except ValueError as fault:
+            record, damaged = _malformed(fault), True
+        yield record
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
-    """The :data:`RECORDS` in a binary column ``content``, each value of which is an archive, plain or gzipped.
+def _read_archive(file: BinaryIO) -> Iterator[dict[str, object]]:
+    """An error of the file system is no fault of the archive. It fails the task, which Spark then repeats."""
+    with io.BufferedReader(file) as stream:
+        try:
+            yield from _read_records(gzip.open(stream) if stream.peek().startswith(b"\x1f\x8b") else stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as fault:
+            yield _malformed(fault)
 
-    ``status`` and ``headers`` are null unless a record holds an HTTP response, and ``payload`` is the
-    rest. A null or empty archive has no records. One that breaks off gives the records before the fault,
-    and then a row of the type ``malformed`` whose payload tells what is wrong.
-    """
+
+def _records_of(archives: DataFrame, opened: Callable[[Any], BinaryIO]) -> DataFrame:
+    """The records of the archive that is ``opened`` from each value of a single column."""
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def parsed(batches: Batches) -> Batches:
-        contents = (content.as_py() or b"" for batch in batches for content in batch["content"])
+        files = (opened(value.as_py()) for batch in batches for value in batch[0] if value.is_valid)
         held, size = [], 0
-        for record in (record for content in contents for record in _read_archive(content)):
+        for record in chain.from_iterable(map(_read_archive, files)):
             held.append(record)
             size += len(record["payload"]) + _ROW_BYTES
             if size >= SLICE_BYTES:
@@ -99,9 +117,28 @@ def parse_archives(archives: DataFrame) -> DataFrame:
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return map_batches(archives.select("content"), parsed, RECORDS)
+    return map_batches(archives, parsed, RECORDS)
+
+
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """The :data:`RECORDS` in a binary column ``content``, each value of which is an archive, plain or gzipped.
+
+    ``status`` and ``headers`` are null unless a record holds an HTTP response, and ``payload`` is the
+    rest. A null or empty archive has no records. A damaged stretch gives one row of the type ``malformed``
+    whose payload tells what is wrong. The records after it are still read, unless the compression is broken.
+    """
+    return _records_of(archives.select("content"), io.BytesIO)
+
+
+def _open_file(path: str) -> BinaryIO:
+    files, name = FileSystem.from_uri(quote(path, safe="/:@"))
+    return files.open_input_stream(name, compression=None, buffer_size=_READ_BYTES)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`parse_archives` of the files at a path. A task holds a whole file, which must be under 2 GB."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+    """:func:`parse_archives` of the files at a path, which may be of any size.
+
+    Spark deals out their names, and each task streams its files a record at a time, so PyArrow must reach
+    them. Where it cannot, give :func:`parse_archives` what Spark's ``binaryFile`` source reads.
+    """
+    return _records_of(spark.read.format("binaryFile").load(path).select("path"), _open_file)

@@ -58,6 +58,32 @@ def test_an_archive_that_breaks_off_says_so(parsed):
     assert rows(parsed(*broken, None, b""), "record_type") == [("malformed",)] * 5 + [("response",)] * 5
 
 
+def test_the_records_after_a_damaged_stretch_are_still_read(parsed):
+    first, second, third = (response(name, "http://a/", 1) for name in ("first", "second", "third"))
+    # Deliberately corrupted: stray lines, and then a record without a readable length.
+    archive = first + b"stray\r\nWARC/ lines\r\n" + second + b"WARC/1.1\r\nContent-Length: x\r\n\r\nlost\r\n" + third
+    for content in (archive, gzip.compress(archive)):
+        found = [row.record_id or row.record_type for row in parsed(content).collect()]
+        assert found == ["first", "malformed", "second", "malformed", "third"]
+
+
+def test_files_are_streamed_and_never_loaded_whole(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    names = [f"page {number:03d}" for number in range(500)]
+    (tmp_path / "100% ö #1?.warc").write_bytes(b"".join(response(name, "http://a/", 1) for name in names))
+    (tmp_path / "empty.warc").touch()
+    assert rows(read_archives(spark, str(tmp_path)), "record_id") == [(name,) for name in names]
+
+
+def test_a_file_that_cannot_be_opened_fails_the_job_instead_of_counting_as_malformed(spark, tmp_path):
+    archive = tmp_path / "crawl.warc"
+    archive.write_bytes(response("page", "http://a/", 1))
+    records = read_archives(spark, str(tmp_path))
+    archive.unlink()
+    with pytest.raises(Exception, match="crawl.warc"):
+        records.collect()
+
+
 def test_spellings_of_one_address_share_a_canonical_form(frame):
     forms = {
         "HTTPS://WWW.Example.com.:443?b=2&utm_source=x&a=1#top": "example.com/?a=1&b=2",
