@@ -155,9 +155,13 @@ class Vocabulary:
         return pc.if_else(np.diff(faults) == 0, concatenated(tokens, offsets), None)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """The ``keep`` columns of every row, with ``n_tokens`` and ``ids``. There are no special tokens.
 
+    With ``verify``, all ids are decoded again, and the job fails rather than pass on any that spell another text.
+
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -165,6 +169,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     def encoded(batches: Batches) -> Batches:
         for batch in slices(batches):
             ids, offsets = shared.value.encode(batch["text"])
+            if verify and not shared.value.decode(ids, offsets).equals(batch["text"].cast(pa.binary())):
+                raise ValueError("token ids do not decode to their text; does the vocabulary use a rank twice?")
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
             yield pa.record_batch({"kept": batch["kept"], "n_tokens": np.diff(offsets), "ids": lists})
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from tallystar.llm.batches import PieceCache
 from tallystar.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
@@ -77,7 +78,7 @@ def test_a_full_cache_forgets_pieces_and_still_encodes_all():
 
 def test_odd_rows_are_encoded_and_decode_to_their_bytes(documents, vocabulary):
     table = [*enumerate([*ODD_TEXTS, prose(1, 400_000)]), (None, "no id"), (4, "a"), (4, "a")]
-    library, ids = library_for(vocabulary), encode(documents(table), vocabulary)
+    library, ids = library_for(vocabulary), encode(documents(table), vocabulary, verify=True)
     expected = [(doc_id, library.encode_ordinary(text or "")) for doc_id, text in table]
     assert rows(ids) == in_order((doc_id, len(tokens), tokens) for doc_id, tokens in expected)
     assert rows(decode(ids, vocabulary)) == in_order((doc_id, (text or "").encode()) for doc_id, text in table)
@@ -94,6 +95,13 @@ def test_unknown_ids_decode_to_null(frame, vocabulary):
     assert [text for _, text in rows(decode(ids, vocabulary))] == [b"a", b"", None, None, None, None, None]
 
 
+def test_verified_encoding_refuses_ids_that_spell_another_text(documents):
+    ambiguous = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"cd": 256})
+    assert rows(encode(documents([(1, "cd")]), ambiguous, verify=True)) == [(1, 1, [256])]
+    with pytest.raises(PythonException, match="do not decode to their text"):
+        encode(documents([(1, "cd"), (2, "ab")]), ambiguous, verify=True).collect()
+
+
 def test_an_empty_table_has_no_rows(documents, vocabulary):
     assert rows(decode(encode(documents([]), vocabulary), vocabulary)) == []
 
