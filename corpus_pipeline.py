@@ -45,9 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null text. Sorting by ``sequence`` restores the training order."""
+    """Give every row its token ids, none for a null text, and decode them again to prove that nothing is lost.
+
+    Sorting by ``sequence`` restores the training order.
+    """
     rows = docs.select("doc_id", "source", "text", written_order(docs).alias("sequence"))
-    return encode(rows, Vocabulary.from_file(tokenizer_file(BYTE_RANKS)), keep=["doc_id", "source", "sequence"])
+    vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
+    return encode(rows, vocabulary, keep=["doc_id", "source", "sequence"], verify=True)
 
 
 STAGES = [
