@@ -9,6 +9,7 @@ from tallystar.measures import MONTH, with_attributes
 from tallystar.model import FACT_SALES, Star, ddl
 from tallystar.session import run_together
 from tallystar.sources.csv import read_csv, write_csv
+from tallystar.sources.storage import replacing
 
 FILE_ORDER = ("year_month", "date_key", "product_key", "customer_key")
 
@@ -22,7 +23,7 @@ BLOOM_FILTERS = {
 
 
 def export_csv(spark: SparkSession, tables: Star, folder: str) -> dict[str, DataFrame]:
-    """Overwrite a CSV folder for each table, and return the tables as a reader of those sees them.
+    """Replace a CSV folder for each table, and return the tables as a reader of those sees them.
 
     Every value comes back as it was, except that empty text is read as null.
     """
@@ -36,7 +37,7 @@ def export_csv(spark: SparkSession, tables: Star, folder: str) -> dict[str, Data
 
 
 def write_fact_by_month(spark: SparkSession, star: Star, folder: str) -> DataFrame:
-    """Overwrite a copy of the fact with a folder per ``year_month``, and return it as stored.
+    """Replace a copy of the fact with a folder per ``year_month``, and return it as stored.
 
     Rows are spread over the tasks by ranges of :data:`FILE_ORDER`, so a large month makes many
     files, each of few days and products. The number of the reading task comes last in the range,
@@ -50,5 +51,6 @@ def write_fact_by_month(spark: SparkSession, star: Star, folder: str) -> DataFra
         .sortWithinPartitions(*FILE_ORDER)
         .select(*lines.columns, "year_month")
     )
-    laid_out.write.options(**BLOOM_FILTERS).parquet(path, mode="overwrite", partitionBy="year_month")
+    with replacing(spark, path) as target:
+        laid_out.write.options(**BLOOM_FILTERS).parquet(target, partitionBy="year_month")
     return spark.read.schema(laid_out.schema).parquet(path)

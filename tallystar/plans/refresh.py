@@ -53,7 +53,7 @@ def run_stages(
     outcomes = {name: Outcome(**fields) for name, fields in last["outcomes"].items()} if was_stopped else {}
     number = last["number"]
     if not was_stopped:
-        # The first stage overwrites what an earlier run left, so that run must not be resumed any more.
+        # The first stage replaces what an earlier run left, so that run must not be resumed any more.
         number += 1
         append_entry(spark, journal, {"number": number, "inputs": inputs, "outcomes": {}})
     for name, stage in stages.items():

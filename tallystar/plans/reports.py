@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -14,7 +13,7 @@ from tallystar.kpis.reports import kpi_reports
 from tallystar.model import TOTAL, LazyTables, Star
 from tallystar.session import run_together
 from tallystar.sources.csv import read_csv, write_csv
-from tallystar.sources.storage import exists, move
+from tallystar.sources.storage import exists, move, new_archive
 
 # The columns of each report's file.
 REPORT_SCHEMAS = {
@@ -63,7 +62,7 @@ def write_reports(
     """
     reports = kpi_reports(star, catalog)
     stamp = F.lit((calculated_at or datetime.now()).isoformat()).cast("timestamp_ntz")
-    aside = f"{reports_dir}/_archive/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    aside = new_archive(reports_dir)
 
     def deliver(name: str) -> None:
         rows = reports[name].withColumn("calculated_at", stamp) if name == "kpi_results" else reports[name]

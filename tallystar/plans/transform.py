@@ -39,7 +39,7 @@ def transform(
     date_formats: Formats | None = None,
     strict_calendar: bool = True,
 ) -> dict[str, TableLoad]:
-    """Clean the dimensions, then the order lines against them, and overwrite all six tables.
+    """Clean the dimensions, then the order lines against them, and replace all six tables.
 
     ``date_formats`` lists, by column, how dates and times may be written besides in ISO form. A missing
     table fails the job before anything is written. So does an unreadable calendar date, which without

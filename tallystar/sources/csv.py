@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.parsing import parse_key
 from tallystar.model import SOURCE_ROW, SchemaError, ddl, require_columns
+from tallystar.sources.storage import replacing
 
 # What source systems write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -41,10 +42,11 @@ class MalformedCsv(SchemaError):
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files. Null is a bare empty field, empty text a quoted one."""
-    rows.write.options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path, mode="overwrite")
+    """Replace a folder of CSV files. Null is a bare empty field, empty text a quoted one."""
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.options(
+            **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
+        ).csv(target)
 
 
 def read_csv(

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import datetime
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
@@ -91,6 +92,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot create {target}: another run has written it")
 
 
+def new_archive(folder: str) -> str:
+    """An unused, dated path under a folder's ``_archive``, for what a job displaces there."""
+    return f"{folder}/_archive/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write what is to stand at ``path`` once the block has ended well.
+
+    Spark's overwrite mode would delete first. Here an earlier table stays readable until the new one is
+    whole, and then moves to ``_archive`` beside it, so neither a failed job nor a mistyped path loses data.
+    """
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        yield path
+        return
+    archived = f"{new_archive(files.makeQualified(location).getParent().toString())}/{location.getName()}"
+    yield f"{archived}.new"
+    move(spark, path, archived)
+    move(spark, f"{archived}.new", path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     files, location = _locate(spark, path)

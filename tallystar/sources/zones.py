@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.model import TABLES, LazyTables, SchemaError, Star
 from tallystar.session import run_together
 from tallystar.sources.csv import NULL_WORDS, read_csv_by_name, write_csv
-from tallystar.sources.storage import exists, read_parquet
+from tallystar.sources.storage import exists, read_parquet, replacing
 
 FORMATS = ("parquet", "csv")
 
@@ -43,12 +43,13 @@ def read_raw(
 
 
 def write_processed(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
-    """Overwrite one cleaned table."""
+    """Replace one cleaned table."""
     path = f"{folder}/{name}.{file_format}"
     if file_format == "csv":
         write_csv(rows, path)
     else:
-        rows.write.save(path, format=file_format, mode="overwrite")
+        with replacing(rows.sparkSession, path) as target:
+            rows.write.save(target, format=file_format)
 
 
 def read_processed(spark: SparkSession, folder: str, file_format: str = "parquet") -> Star:

@@ -15,7 +15,7 @@ from tallystar.sources.csv import MalformedCsv, read_csv, write_csv
 from tallystar.sources.feeds import read_feed
 from tallystar.sources.publication import Draft, current_release, expired_paths, publish
 from tallystar.sources.storage import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope, shared_root
-from tallystar.sources.zones import read_processed, read_raw
+from tallystar.sources.zones import FORMATS, read_processed, read_raw, write_processed
 from tests.compare import rows
 
 # Text that careless CSV handling damages, made up for the test.
@@ -161,3 +161,22 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, settings, monkeypat
         shared_root(spark)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         flag_orphans(spark.range(1), {"id": spark.range(1)})
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_table_is_replaced_only_by_a_whole_one_and_never_deleted(spark, tmp_path, file_format):
+    def stored(path) -> list[tuple]:
+        return rows(spark.read.schema("id long").load(str(path), file_format, header=True))
+
+    table = tmp_path / f"numbers.{file_format}"
+    write_processed(spark.range(2), str(tmp_path), "numbers", file_format)
+    (table / "_notes.txt").write_text("put here by hand")
+    failing = spark.range(5).selectExpr("if(id = 3, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        write_processed(failing, str(tmp_path), "numbers", file_format)
+    assert stored(table) == [(0,), (1,)]
+
+    write_processed(spark.range(7, 8), str(tmp_path), "numbers", file_format)
+    (archived,) = tmp_path.glob(f"_archive/*/{table.name}")
+    assert (stored(table), stored(archived)) == ([(7,)], [(0,), (1,)])
+    assert (archived / "_notes.txt").exists()
