@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tallystar.llm.batches import Batches, cut_bytes, map_batches, slices
 from tallystar.llm.documents import identified, whole_text
 from tallystar.llm.planes import Layout, PlaneReader, PlaneWriter
 from tallystar.llm.text_encoder import TextEncoder
-from tallystar.sources.storage import make_folder, qualified
+from tallystar.sources.storage import exists, make_folder, qualified
 
 _SHARDS = "shard long, file string, documents long, tokens long"
 _BLOCKS_PER_BATCH = 16
@@ -46,6 +47,9 @@ def write_token_store(
     their texts. Rows without an id are left out, and an empty table makes a store without shards.
     """
     spark = docs.sparkSession
+    # Spark would notice the manifest only after the tasks had replaced the shards that it lists.
+    if exists(spark, f"{folder}/manifest"):
+        raise AnalysisException(f"a token store already exists in {folder}")
     make_folder(spark, folder)
     address = qualified(spark, folder)
     shared = spark.sparkContext.broadcast(encoder)
