@@ -5,27 +5,64 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallystar.llm import queries
+from tallystar.llm.byte_bpe import Vocabulary, encode
+from tallystar.llm.queries import BYTE_RANKS, END_ID, WORD_TOKENIZER, read_documents, tokenizer_file
+from tallystar.llm.revisits import resolve_revisits
+from tallystar.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
+from tallystar.llm.text_encoder import WordEncoder
+from tallystar.llm.token_store import write_token_store
+from tallystar.llm.warc import read_archives
 from tallystar.session import build_session
 
+
+def archived_revisits(spark: SparkSession, folder: str) -> DataFrame:
+    """The not-modified revisits in the WARC files under ``archives``, with the responses they stand for."""
+    return resolve_revisits(read_archives(spark, f"{folder}/archives"))
+
+
+def scored_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate, scored by a forest fitted to ``findings.parquet``. Without a ``path``, the source is used."""
+    docs = read_documents(spark, folder)
+    model = fit_secret_model(spark.read.parquet(f"{folder}/findings.parquet"), corpus_dictionary(docs))
+    return scan_secrets(docs if "path" in docs.columns else docs.withColumn("path", docs["source"]), model)
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level token ids, verified by decoding."""
+    return encode(read_documents(spark, folder), Vocabulary.from_file(tokenizer_file(BYTE_RANKS)), verify=True)
+
+
+# The commands that write a Parquet table, and the one that writes files of its own format.
 COMMANDS = {
+    "revisits": archived_revisits,
+    "urls": queries.url_verdicts,
     "quality": queries.quality_verdicts,
+    "secrets": scored_secrets,
     "copies": queries.exact_copies,
     "near-copies": queries.near_copy_classes,
-    "urls": queries.url_verdicts,
     "mix": queries.curriculum_plan,
     "token-counts": queries.document_token_counts,
+    "token-ids": token_ids,
 }
+TOKEN_STORE = "token-store"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser(prog="python -m tallystar.llm", description=__doc__)
-    parser.add_argument("command", choices=COMMANDS)
-    parser.add_argument("tables", help="the folder that holds documents.parquet or pages.parquet")
+    parser.add_argument("command", choices=[*COMMANDS, TOKEN_STORE])
+    parser.add_argument("tables", help="the folder with documents.parquet, pages.parquet, findings.parquet or archives")
     parser.add_argument("output", help="a new folder for the result")
     args = parser.parse_args(argv)
-    COMMANDS[args.command](build_session(), args.tables).write.parquet(args.output)
+    spark = build_session()
+    if args.command == TOKEN_STORE:
+        encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER))
+        write_token_store(read_documents(spark, args.tables), args.output, encoder, END_ID)
+    else:
+        COMMANDS[args.command](spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
