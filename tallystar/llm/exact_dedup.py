@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import SLICE_BYTES, Batches, map_batches, slices
-from tallystar.llm.documents import identified, only
+from tallystar.llm.documents import identified, named
 from tallystar.llm.patricia import ENTRY_BYTES, Entry, PatriciaTrie
 from tallystar.operators.keys import union_all
 from tallystar.sources.storage import materialize_counted
@@ -124,5 +124,15 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = TRIE
 
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = TRIE_BYTES) -> DataFrame:
-    """The owner of each distinct text, with all its columns. Of a repeated row one stays."""
-    return only(docs, text_owners(docs, keep, trie_bytes).selectExpr("keep_id AS doc_id"))
+    """The owner of each distinct text, with all its columns. Of a repeated row one stays.
+
+    Rows that share an id are judged each by its own text, so no text is left twice.
+    """
+    owners = text_owners(docs, keep, trie_bytes).selectExpr("keep_id AS doc_id", "unhex(text_sha256) AS digest")
+    digest = F.expr("unhex(sha2(binary(nvl(text, '')), 256)) AS digest")
+    return (
+        docs.select(F.col("doc_id").cast("long"), digest, F.struct(*map(named, docs.columns)).alias("row"))
+        .join(owners.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
+        .dropDuplicates(["doc_id", "digest"])
+        .select("row.*")
+    )

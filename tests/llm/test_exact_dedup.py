@@ -66,5 +66,11 @@ def test_dropping_copies_leaves_each_text_once_with_all_columns(documents):
     assert rows(left, "text") == sorted({(text or "",) for _, text in TABLE})
 
 
+def test_an_id_that_owns_one_text_does_not_keep_its_copy_of_another(documents):
+    table = [(6, "own"), (6, "shared"), (7, "shared"), (8, None), (8, "")]
+    left = drop_copies(documents(table), "largest").fillna("")
+    assert rows(left, "doc_id", "text") == [(6, "own"), (7, "shared"), (8, "")]
+
+
 def test_an_empty_table_has_no_copies(documents):
     assert rows(mark_copies(documents([]))) == []
