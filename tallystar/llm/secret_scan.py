@@ -3,7 +3,7 @@
 A generous pattern proposes candidates. The forest scores each by its length, the transitions between
 its characters, how much of it dictionary words cover, the path of its file and the words around it. It
 is learned from findings that someone has labelled, and compiled to SQL, so a scan uses only Spark's own
-functions. Only the candidates are shuffled, never the texts.
+functions. It shuffles nothing, so no credential is written to an executor's disk.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.documents import whole_text
@@ -66,24 +66,37 @@ def corpus_dictionary(docs: DataFrame, size: int = 5000) -> tuple[str, ...]:
     return tuple(row.word for row in frequent.collect())
 
 
+def _running_sums(values: Column) -> Column:
+    """The sum of an array up to each element. Every pass doubles the reach, so a long array takes few."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    reaches = F.lit([1 << power for power in range(31)])
+    return F.aggregate(
+        reaches, values, lambda sums, reach: F.when(reach < F.size(sums), doubled(sums, reach)).otherwise(sums)
+    )
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Each ``candidate`` with its ``doc_id``, ``path``, ``start`` in characters and the text ``before`` and ``after``.
 
     That text reaches no further than the next candidate. A null or empty text has no candidates.
     """
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path", whole_text()).withColumns(
+    parts = docs.select("doc_id", "path", whole_text()).withColumns(
         {"found": F.regexp_extract_all("text", F.lit(CANDIDATE), 0), "gaps": F.split("text", CANDIDATE)}
     )
-    candidates = found.selectExpr(
-        "row",
+    before, after = (F.slice("gaps", first, F.size("found")) for first in (1, 2))
+    ends = _running_sums(F.zip_with(before, "found", lambda gap, found: (F.length(gap) + F.length(found)).cast("long")))
+    zipped = F.arrays_zip("found", ends.alias("end"), before.alias("before"), after.alias("after"))
+    return parts.select("doc_id", "path", F.inline(zipped)).select(
         "doc_id",
         "path",
-        "inline(transform(arrays_zip(found, slice(gaps, 1, size(found)), slice(gaps, 2, size(found))),"
-        " (part, number) -> struct(number, part.found AS candidate, length(part.`1`) + length(part.found) AS stride,"
-        f" right(part.`1`, {CONTEXT_CHARS}) AS before, left(part.`2`, {CONTEXT_CHARS}) AS after)))",
+        (F.col("end") - F.length("found")).alias("start"),
+        F.col("found").alias("candidate"),
+        F.right("before", F.lit(CONTEXT_CHARS)).alias("before"),
+        F.left("after", F.lit(CONTEXT_CHARS)).alias("after"),
     )
-    start = F.sum("stride").over(Window.partitionBy("doc_id", "row").orderBy("number")) - F.length("candidate")
-    return candidates.select("doc_id", "path", start.alias("start"), "candidate", "before", "after")
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -102,14 +102,14 @@ def test_candidates_of_odd_rows_are_found_at_their_offsets(documents):
     assert ("😀é pw='", "hunter2!x", "' ") in rows(found, "before", "candidate", "after")
 
 
-def test_a_scan_flags_the_key_hides_its_text_and_runs_no_python(documents, model):
+def test_a_scan_flags_the_key_hides_its_text_and_needs_no_python_or_shuffle(documents, model):
     secret = key(random.Random(4))
     text = f'token = "{secret}"\n{prose(1, 30)}\ntoken = "DefaultEventHandlerFactory"'
     docs = documents([(1, text, "app/main.py"), (2, None), (3, "a" * 50_000)]).withColumnRenamed("source", "path")
     scanned = scan_secrets(docs, model)
     assert rows(scanned, "doc_id", "is_secret") == [(1, False), (1, True), (3, False)]
     assert rows(scanned.where("is_secret"))[0][1:4] == (9, len(secret), sha256(secret.encode()).hexdigest())
-    assert not re.search("Python|Pandas|Arrow|UDF", physical_plan(scanned))
+    assert not re.search("Python|Pandas|Arrow|UDF|Exchange", physical_plan(scanned))
     assert rows(scan_secrets(docs.limit(0), model)) == []
 
 
