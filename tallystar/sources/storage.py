@@ -88,6 +88,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name, which must be free."""
     files, destination = _locate(spark, target)
+    files.mkdirs(files.makeQualified(destination).getParent())
     if files.exists(destination) or not files.rename(_locate(spark, source)[1], destination):
         raise FileExistsError(f"cannot create {target}: another run has written it")
 
@@ -174,9 +175,9 @@ def shared_root(spark: SparkSession) -> str:
         return _local_root().name
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under :func:`shared_root`, to be removed when the application ends."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Make a new folder under ``parent`` or :func:`shared_root`, to be removed when the application ends."""
+    path = f"{parent or shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
     made = _made_in_scope.get()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallystar.operators.keys import union_all, with_parent
 from tallystar.sources.publication import Draft, Release, current_release
 from tallystar.sources.ranges import KeyRanges
-from tallystar.sources.storage import materialize, scratch_scope
+from tallystar.sources.storage import materialize, move, names_in, replacing, scratch_folder, scratch_scope
 
 BATCH = "batch_id"
 
@@ -51,11 +51,19 @@ def added_to_stored(draft: Draft, table: str, keys: Sequence[str], changes: Data
     return union_all(parts).groupBy(*keys).agg(*amounts)
 
 
-def append_batch(draft: Draft, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-    """Add a batch's rows to a plain Parquet table. A repeated batch replaces its own partitions."""
-    stamped = rows.withColumn(BATCH, F.lit(draft.notes[BATCH]).cast("bigint"))
-    writer = stamped.write.partitionBy(*partition_by, BATCH).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{draft.base.root}/{table}", mode="overwrite")
+def append_batch(draft: Draft, table: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+    """Add a batch's rows to a plain Parquet table. Returns the folders that have gained a partition.
+
+    What an unfinished attempt at the same batch has left moves to ``_archive``, where no reader looks.
+    """
+    spark, path = rows.sparkSession, f"{draft.base.root}/{table}"
+    staged = f"{scratch_folder(spark, '_batch', path)}/rows"
+    rows.write.parquet(staged, partitionBy=partition_by)
+    parts = [f"/{name}" for name in names_in(spark, staged)] if partition_by else [""]
+    for part in parts:
+        with replacing(spark, f"{path}{part}/{BATCH}={draft.notes[BATCH]}") as target:
+            move(spark, f"{staged}{part}", target)
+    return [f"{path}{part}" for part in parts]
 
 
 def appended(release: Release, table: str, schema: str) -> DataFrame:
@@ -73,11 +81,10 @@ def record_batch(draft: Draft, table: str, rows: DataFrame, key: str, ranges: Ke
         raise ValueError(f"{table} is partitioned by {draft.base.notes[table]}, not by {ranges.column}")
     draft.notes[table] = ranges.column
     arrived = materialize(rows, table)
-    append_batch(draft, table, ranges.assign(arrived).hint("rebalance", ranges.column), [ranges.column])
-    path = f"{draft.base.root}/{table}"
-    folders = [f"{path}/{folder}" for folder in ranges.folders_of(arrived)]
+    folders = append_batch(draft, table, ranges.assign(arrived).hint("rebalance", ranges.column), ranges.column)
     if not folders:
         return arrived, arrived
+    path = f"{draft.base.root}/{table}"
     reader = rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, {BATCH} bigint").option("basePath", path)
     earlier = reader.parquet(*folders).where(F.col(BATCH) < draft.notes[BATCH])
     return arrived, with_parent(earlier.select(*rows.columns), arrived, key)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.star import dimension_keys
 from tallystar.session import run_together
 from tallystar.sources.feeds import raw_star
-from tallystar.sources.publication import current_release
-from tallystar.streaming import attainment, bookings, cleaning, fulfilment
+from tallystar.sources.publication import Draft, current_release
+from tallystar.streaming import attainment, bookings, cleaning, fulfilment, sinks
 from tallystar.streaming.arrivals import read_arrivals
 from tests.compare import assert_matches_sql, rows, stored_rows
 from tests.landing import delivered, line, write_feed
@@ -99,3 +99,15 @@ def test_a_repeat_after_a_restart_under_an_earlier_clock_changes_no_booking(spar
     monkeypatch.setattr(F, "current_timestamp", lambda: F.expr("current_timestamp() - INTERVAL 5 MINUTES"))
     table = catch_up(spark, "stream_daily_bookings", tmp_path, again=[delivered(line(1), source_row=9)])
     assert rows(table, "event_count", "amount", "late_events") == [(1, 100, 0)]
+
+
+@pytest.mark.parametrize("partition_by", [None, "half"])
+def test_a_batch_that_is_tried_again_counts_once_and_its_first_attempt_is_archived(spark, tmp_path, partition_by):
+    for attempt in (1, 2):
+        draft = Draft(current_release(spark, str(tmp_path)), {sinks.BATCH: 0})
+        batch = spark.range(0, 4, 1, 1).selectExpr("id", f"{attempt} AS attempt", "id % 2 AS half")
+        sinks.append_batch(draft, "seen", batch, partition_by)
+    stored = sinks.appended(draft.commit(), "seen", "id long, attempt int, half long")
+    assert rows(stored, "id", "attempt") == [(number, 2) for number in range(4)]
+    archived = spark.read.parquet(*map(str, tmp_path.glob("seen/**/_archive/*/*/*.parquet")))
+    assert rows(archived, "id", "attempt") == [(number, 1) for number in range(4)]
