@@ -5,12 +5,13 @@ leaf holds the rank of the token joined with the next, and every node holds the
 ``(rank, position)`` below it. The root is thus the leftmost pair of lowest rank. A merge changes three
 leaves, so a piece of ``n`` bytes takes ``O(n log n)`` steps.
 
-:func:`merge_pairs` works on one piece of any length. :func:`merge_in_step` makes the same merges in
-thousands of short pieces at once.
+:func:`merge_pairs` works on one piece of any length, in about 30 bytes of memory for each of its own.
+:func:`merge_in_step` makes the same merges in thousands of short pieces at once.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -24,7 +25,8 @@ class PairTree:
 
     def __init__(self, ranks: Sequence[int]) -> None:
         self._leaves = len(ranks)
-        self._nodes = [0] * self._leaves + [rank << 32 | position for position, rank in enumerate(ranks)]
+        self._nodes = array("q", [0]) * self._leaves
+        self._nodes.extend(rank << 32 | position for position, rank in enumerate(ranks))
         for node in range(self._leaves - 1, 0, -1):
             self._nodes[node] = min(self._nodes[2 * node], self._nodes[2 * node + 1])
 
@@ -45,8 +47,8 @@ class PairTree:
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece."""
     size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
     tree = PairTree([ranks.get(piece[start : start + 2], NO_RANK) for start in range(size - 1)] + [NO_RANK])
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
     while (start := tree.least()) is not None:
         absorbed, before = following[start], preceding[start]
         end = following[start] = following[absorbed]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from hashlib import sha256
 from itertools import pairwise, product
 
@@ -117,3 +118,13 @@ def test_sample_digests_are_those_of_the_library(spark, sample_folder, sample_te
         (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text.encode()).hexdigest())
         for (doc_id, text), ids in zip(sample_texts.items(), tokens)
     ]
+
+
+def test_a_huge_match_is_merged_in_a_small_multiple_of_its_size():
+    piece, ranks = b"ab" * 5000, {b"a": 0, b"b": 1, b"ab": 2, b"abab": 3}
+    tracemalloc.start()
+    try:
+        assert merge_pairs(piece, ranks) == [3] * 2500
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(piece)
+    finally:
+        tracemalloc.stop()
