@@ -305,5 +305,8 @@ def similarity_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Data
 
 
 def drop_near_copies(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
-    """The document with the lowest id in each class, with all its columns. Of a repeated row one stays."""
+    """The document with the lowest id in each class, with all its columns. Of a repeated row one stays.
+
+    Rows that share that id but differ in their texts all stay.
+    """
     return only(docs, _classes(docs, join, count_links=False).where("doc_id = class_id"))
