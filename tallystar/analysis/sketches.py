@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import line_sum, money_sum, ratio
-from tallystar.measures import aggregate, eligible_lines, with_attributes, with_month_start
+from tallystar.measures import aggregate, eligible_lines, label_lines, with_month_start
 from tallystar.model import Star
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
@@ -38,14 +38,11 @@ def cube_counts(star: Star, by: Sequence[str] = ("year", "category", "channel"))
     Lines are sketched once, at the finest grain, and the subtotals merge those sketches.
     ``grouping_mask`` has a bit for each attribute left out, the last attribute's being lowest.
     """
-    cells = (
-        with_attributes(eligible_lines(star), star, by)
-        .groupBy(*by)
-        .agg(
-            line_sum("sales_amount").alias("revenue"),
-            _sketch("order_id").alias("orders"),
-            _sketch("customer_key").alias("customers"),
-        )
+    lines, _ = label_lines(eligible_lines(star), star, by)
+    cells = lines.groupBy(*by).agg(
+        line_sum("sales_amount").alias("revenue"),
+        _sketch("order_id").alias("orders"),
+        _sketch("customer_key").alias("customers"),
     )
     cube = cells.cube(*by).agg(
         F.grouping_id().cast("int").alias("grouping_mask"),

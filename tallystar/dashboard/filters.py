@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.measures import ALL_DATES, TOTALS, eligible_lines, with_attributes
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_REGION, Star
 from tallystar.operators.keys import members, with_parent
+from tallystar.operators.packing import flag_listed, only_listed
 
 # Each filter's dimension and the attribute it selects by.
 FILTERS = {"date": (DIM_DATE, "full_date"), "region": (DIM_REGION, "region"), "segment": (DIM_CUSTOMER, "segment")}
@@ -84,7 +85,9 @@ def selected_lines(star: Star, selection: Selection, include_cancelled: bool = F
     """The lines that pass every filter, as input for a drill-down."""
     lines = star["fact_sales"] if include_cancelled else eligible_lines(star)
     for name, keys in selection.chosen_keys(star).items():
-        lines = with_parent(within_days(lines, keys) if name == "date" else lines, keys, FILTERS[name][0].key)
+        dimension, _ = FILTERS[name]
+        select = only_listed if dimension.grows else with_parent
+        lines = select(within_days(lines, keys) if name == "date" else lines, keys, dimension.key)
     return lines
 
 
@@ -107,8 +110,11 @@ def filtered_overview(
     lines, chosen = eligible_lines(star), selection.chosen_keys(star)
     conditions = {"none": "true"} | dict.fromkeys(FILTERS, "true")
     for name, keys in chosen.items():
-        key, conditions[name] = FILTERS[name][0].key, f"passes_{name}"
-        lines = lines.join(keys.select(key, F.lit(True).alias(conditions[name])), key, "left")
+        dimension, conditions[name] = FILTERS[name][0], f"passes_{name}"
+        if dimension.grows:
+            lines = flag_listed(lines, keys, dimension.key, conditions[name])
+        else:
+            lines = lines.join(keys.select(dimension.key, F.lit(True).alias(conditions[name])), dimension.key, "left")
     conditions["all"] = " AND ".join(conditions.values())
 
     def overview(name: str) -> Column:

@@ -18,7 +18,9 @@ from tallystar.functions.arithmetic import line_sum, ratio, rounded_ratio
 from tallystar.functions.sales import is_cancelled
 from tallystar.model import AMOUNT, DIM_DATE, DIMENSIONS, TOTAL, LazyTables, Star, Table
 from tallystar.operators.keys import lookup, members
+from tallystar.operators.packing import pack_labels
 from tallystar.operators.series import growth_pct
+from tallystar.session import run_together
 from tallystar.sources.storage import fits_broadcast, materialize
 
 MONTH = ("year", "month_number")
@@ -149,6 +151,24 @@ def with_attributes(rows: DataFrame, star: Star, attributes: Iterable[str]) -> D
     return rows
 
 
+def label_lines(lines: DataFrame, star: Star, attributes: Sequence[str]) -> tuple[DataFrame, bool]:
+    """:func:`with_attributes` for unreduced order lines, and whether they must be shuffled for it.
+
+    A dimension that is too large to broadcast is packed first, which spares that shuffle if it then fits.
+    """
+    large = {
+        dimension.name: (star[dimension.name], dimension.key, columns)
+        for dimension, columns in _owners(lines, attributes).items()
+        if dimension.grows and not fits_broadcast(star[dimension.name].select(dimension.key, *columns))
+    }
+    packed = run_together(lines.sparkSession, lambda name: pack_labels(*large[name]), large)
+    shuffled = [column for name, (_, _, columns) in large.items() if not packed[name] for column in columns]
+    lines = with_attributes(lines, star, shuffled)
+    for labels in filter(None, packed.values()):
+        lines = labels.label(lines)
+    return with_attributes(lines, star, attributes), bool(shuffled)
+
+
 def with_month_start(rows: DataFrame, star: Star) -> DataFrame:
     """The rows that the calendar gives a date, with the first day of its month."""
     days = members(star["dim_date"], "date_key", ["full_date"]).dropna()
@@ -165,18 +185,27 @@ def add_up(parts: DataFrame, by: Sequence[str | Column], measures: Iterable[str]
     return parts.groupBy(*by).agg(*(TOTALS[name].over_parts(name) for name in totals_behind(measures)))
 
 
+def _label_hash(by: Sequence[str]) -> Column:
+    """Spark's hash passes over nulls, so their places are hashed as well."""
+    return F.xxhash64(*by, *map(F.isnull, by))
+
+
 def _counted_apart(labelled: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """:func:`aggregate` with the distinct counts in a pass of their own.
 
     Spark copies every line once per distinct count. Here the copies carry no sums and, if the groups are
-    few enough to broadcast, a group's number in place of its labels.
+    few enough to broadcast, a group's number in place of its labels. Beyond that they carry the labels'
+    hash, once the groups have shown that no two of them share one.
     """
     counts = [name for name in totals if TOTALS[name].distinct]
     sums = aggregate(labelled, by, ["line_count", *(name for name in totals if name not in counts)])
-    groups = sums.withColumns({"_labels": F.struct(*by), "_number": F.monotonically_increasing_id()})
-    groups = materialize(groups, "groups")
-    lines, numbers = labelled.withColumn("_labels", F.struct(*by)), groups.select("_labels", "_number")
-    lines, group = (lines.join(numbers, "_labels"), "_number") if fits_broadcast(numbers) else (lines, "_labels")
+    names = {"_labels": F.struct(*by), "_hash": _label_hash(by)}
+    groups = materialize(sums.withColumns(names | {"_number": F.monotonically_increasing_id()}), "groups")
+    lines, numbers = labelled.withColumns(names), groups.select("_labels", "_number")
+    if fits_broadcast(numbers):
+        lines, group = lines.join(numbers, "_labels"), "_number"
+    else:
+        group = "_hash" if groups.groupBy("_hash").count().where("count > 1").isEmpty() else "_labels"
     return groups.join(aggregate(lines, [group], counts), group).select(*by, *totals)
 
 
@@ -195,13 +224,13 @@ def totals_by(
     counts = sum(TOTALS[name].distinct for name in totals)
     if growing and counts > 1:
         columns = dict.fromkeys([*by, *(TOTALS[name].column for name in totals if name != "line_count")])
-        labelled = with_attributes(lines, star, by).select(*columns)
-        if not all(fits_broadcast(star[table.name].select(table.key, *owners[table])) for table in growing):
+        labelled, shuffled = label_lines(lines, star, by)
+        if shuffled:
             # Stored, the lines are shuffled to meet their dimensions once and not once per pass.
-            labelled = materialize(labelled, "labelled-lines")
+            labelled = materialize(labelled.select(*columns), "labelled-lines")
         return _counted_apart(labelled, by, totals)
     if not owners or len(growing) > 1 or counts:
-        return aggregate(with_attributes(lines, star, by), by, measures)
+        return aggregate(label_lines(lines, star, by)[0], by, measures)
     joined_last = (growing or list(owners))[0]
     others = [attribute for attribute in by if attribute not in owners[joined_last]]
     grain = list(dict.fromkeys([*others, joined_last.key]))

@@ -14,7 +14,8 @@ from tallystar.cleaning.dimensions import PRICES
 from tallystar.cleaning.sales import NEWEST_LAST, screen_lines, type_lines
 from tallystar.cleaning.star import conform_dimensions, dimension_keys
 from tallystar.model import DIM_DATE, DIM_PRODUCT, FACT_SALES, SOURCE_ROW, Star, Table
-from tallystar.operators.keys import first_per_key, flag_matches, flag_orphans, last_per_key, without_parent
+from tallystar.operators.keys import first_per_key, flag_orphans, last_per_key, without_parent
+from tallystar.operators.packing import flag_listed
 from tallystar.quality.checks import ERROR, ForeignKey, RowRule
 from tallystar.quality.suites import GATE_CHECKS
 from tallystar.sources.storage import materialize, sized
@@ -49,7 +50,7 @@ def _withhold_all_but_one(
     """
     rivals = kept(rows).select(key, *order)
     losers = materialize(without_parent(rivals.select(SOURCE_ROW), choose(rivals, [key], order), SOURCE_ROW), reason)
-    return _withhold(flag_matches(rows, losers, SOURCE_ROW, "_lost"), F.when(F.col("_lost"), reason)).drop("_lost")
+    return _withhold(flag_listed(rows, losers, SOURCE_ROW, "_lost"), F.when(F.col("_lost"), reason)).drop("_lost")
 
 
 def _withhold_offenders(rows: DataFrame, table: Table, parents: Star) -> DataFrame:

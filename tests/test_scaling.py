@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallystar import measures
 from tallystar.cleaning.queries import clean_fact_sales
 from tallystar.cleaning.star import reporting_star
 from tallystar.dashboard.filters import Selection, selected_lines
-from tallystar.dashboard.queries import revenue_by_category
+from tallystar.dashboard.queries import filtered_overview, measure_query, revenue_by_category
 from tallystar.kpis.reports import kpi_reports
 from tallystar.operators.keys import flag_matches, lookup, split_by_parent
+from tallystar.operators.packing import flag_listed, only_listed, pack_labels
 from tallystar.operators.ranking import largest_first, top_n, top_n_per_group
 from tallystar.plans.dashboard import publish_dashboard
 from tallystar.plans.reports import write_reports
 from tallystar.quality.acceptance import acceptance
-from tests.compare import physical_plan
+from tests.compare import assert_matches_sql, physical_plan
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
 COMPILER_LIMIT = 8000
@@ -100,3 +104,59 @@ def test_rows_far_from_all_listed_keys_stay_out_of_the_shuffle(spark, settings):
     found, others = split_by_parent(rows, listed, "id")
     assert (found.count(), others.count()) == (3000, 47_001)
     assert physical_plan(others).count("BroadcastHashJoin") == 2
+
+
+@pytest.mark.parametrize("values", [1, 3, 15, 16, 300])
+def test_packed_labels_are_those_of_a_join_whatever_the_width_of_their_codes(frame, values):
+    keys = [*range(-70, 400), -(2**63), 2**63 - 1, None, 5]
+    labels = [None, *map(str, range(1, values))]
+    table = [(number, key, labels[number % values]) for number, key in enumerate(keys) if key != 300]
+    dimension = frame("source_row long, key long, label string", table)
+    lines = frame("key long", [(key,) for key in (*keys, 400, 9000)])
+    labelled = pack_labels(dimension, "key", ["label"]).label(lines)
+    assert Counter(labelled.collect()) == Counter(lookup(lines, dimension, "key", ["label"]).collect())
+
+
+@pytest.mark.parametrize(("key", "label"), [("xxhash64(id)", "id % 2"), ("id", "id")])
+def test_scattered_keys_and_many_labels_are_not_packed(spark, settings, key, label):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100KB"})
+    dimension = spark.range(70_000).selectExpr("id AS source_row", f"{key} AS key", f"{label} AS label")
+    assert pack_labels(dimension, "key", ["label"]) is None
+
+
+def test_lines_get_the_few_labels_of_large_dimensions_without_a_shuffle(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "12KB"})
+    star = reporting_star(spark, str(sample_dir / "sf0.1"))
+    labelled, shuffled = measures.label_lines(star["fact_sales"], star, ["category", "segment"])
+    assert not shuffled and "Exchange hashpartitioning" not in physical_plan(labelled)
+
+
+@pytest.mark.parametrize(("threshold", "hashes_collide"), [("4KB", False), ("-1", True)])
+def test_measures_are_the_same_however_little_may_be_broadcast(
+    spark, sample_dir, settings, monkeypatch, threshold, hashes_collide
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    if hashes_collide:
+        monkeypatch.setattr(measures, "_label_hash", lambda by: F.xxhash64(*by) % 5)
+    folder = str(sample_dir / "sf0.01")
+    assert_matches_sql(measure_query(spark, folder), "measure_query", folder)
+
+
+@pytest.mark.parametrize(("threshold", "is_packed"), [("10MB", False), ("4KB", True), ("-1", False)])
+def test_listed_keys_are_found_whether_they_are_broadcast_packed_or_shuffled(spark, settings, threshold, is_packed):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    listed = spark.range(-600, 6000, 3).union(spark.range(1)).selectExpr("nullif(id, 3) AS id")
+    rows = spark.range(-700, 7000).selectExpr("nullif(id, 6) AS id")
+    expected = [key for key in range(-600, 6000, 3) if key not in (3, 6)]
+    found = only_listed(rows, listed, "id")
+    assert sorted(row.id for row in found.collect()) == expected and ("_packed" in physical_plan(found)) == is_packed
+    flags = Counter(row.known for row in flag_listed(rows, listed, "id", "known").collect())
+    assert flags == {True: len(expected), False: 7700 - len(expected)}
+
+
+def test_the_segment_filter_selects_the_same_lines_from_packed_customers(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2KB"})
+    folder = str(sample_dir / "sf0.01")
+    overview = filtered_overview(spark, folder)
+    assert "_packed" in physical_plan(overview)
+    assert_matches_sql(overview, "filtered_overview", folder)
